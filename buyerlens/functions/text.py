@@ -17,16 +17,12 @@ def normalise_text(text: Column | str, keep: str = "a-z0-9 ") -> Column:
 
 
 def row_digest(columns: Sequence[str]) -> Column:
-    """A 128-bit identity for the exact values of ``columns``.
+    """A 128-bit identity for the exact values of ``columns``, from two differently seeded hashes.
 
-    Every value is preceded by its length, so neither nulls nor separators inside a value can make
-    two different rows spell the same text.
+    Each value is hashed on its own, so separators inside a value cannot make two rows look alike.
     """
-    parts = ", ".join(
-        f"string(coalesce(octet_length(string(`{name}`)), -1)), string(`{name}`)"
-        for name in columns
-    )
-    return F.expr(f"unhex(left(sha2(concat_ws('|', {parts}), 256), 32))")
+    halves = [F.lpad(F.hex(F.xxhash64(F.lit(seed), *columns)), 16, "0") for seed in (1, 2)]
+    return F.unhex(F.concat(*halves))
 
 
 def commonest(value: Column, count: Column) -> Column:

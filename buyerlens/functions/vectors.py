@@ -30,6 +30,14 @@ def position_of_min(values: Column | str) -> Column:
     return (F.array_position(values, F.array_min(values)) - 1).cast("int")
 
 
+def cuts_below(value: str, cuts: str, most: int) -> Column:
+    """A value's bin: how many elements of the array ``cuts``, of at ``most`` so many, lie below it.
+
+    The comparisons are unrolled, because Spark does not compile the functions that take a lambda.
+    """
+    return F.expr(" + ".join(f"if(get({cuts}, {index}) < {value}, 1, 0)" for index in range(most)))
+
+
 def dot(weights: Iterable[float]) -> Column:
     """The dot product of ``vector`` with constant weights."""
     terms = [f"vector[{slot}] * {_literal(weight)}" for slot, weight in enumerate(weights)]
@@ -66,5 +74,10 @@ def spread(dims: int) -> Column:
     return F.expr(" + ".join(f"if(min({x}) = max({x}), 0D, var_pop({x}))" for x in slots))
 
 
+def sample_deviation(name: str) -> Column:
+    """Aggregate: a column's sample standard deviation, and exactly 0 if it is constant."""
+    return F.expr(f"if(min({name}) < max({name}), stddev_samp({name}), 0D)").alias(name)
+
+
 def _literal(value: float) -> str:
     return f"double('{float(value)!r}')"

@@ -1,4 +1,4 @@
-"""The dashboard's data job: from exported segment files to a table small enough to show."""
+"""The dashboard's data jobs: from exported segment files to tables small enough to show."""
 
 from __future__ import annotations
 
@@ -7,9 +7,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buyerlens.operators.profiles import cluster_summary
+from buyerlens.models.projection import density_grid, scatter_sample
+from buyerlens.operators.personas import cluster_personas
+from buyerlens.operators.profiles import cluster_sample, cluster_summary, kpi_cards
+from buyerlens.schemas import PERSONA_RULES
 from buyerlens.sources.files import store
-from buyerlens.sources.segment_files import read_runs
+from buyerlens.sources.segment_files import read_runs, read_segments
+from buyerlens.sources.tables import read_checked
+from buyerlens.sources.workspace import checkpoint
 
 
 def summarise_exports(
@@ -20,3 +25,31 @@ def summarise_exports(
     If an export is missing, this raises ``MissingExport`` and leaves ``output`` as it was.
     """
     return store(cluster_summary(read_runs(spark, exports_root, run_dates), ["run_date"]), output)
+
+
+def build_dashboard(
+    spark: SparkSession, segmentation: str, output: str, rules_path: str | None = None
+) -> dict[str, DataFrame]:
+    """Reduce the output of the segmentation job to one small table per panel of a dashboard.
+
+    Overwrites these folders under ``output`` and returns them by name:
+
+    * ``summary``: size, share and means of every cluster
+    * ``cards``: the same as display text
+    * ``sample``: ten customers per cluster
+    * ``density`` and ``scatter``: the customer map as a grid and as a sample of points
+    * ``personas``: a name per cluster, if ``rules_path`` points to a table of persona rules
+    """
+    segments = checkpoint(read_segments(spark, f"{segmentation}/segments"))
+    mapped = spark.read.parquet(f"{segmentation}/projection")
+    panels = {
+        "summary": cluster_summary(segments),
+        "cards": kpi_cards(segments),
+        "sample": cluster_sample(segments),
+        "density": density_grid(mapped, "prediction"),
+        "scatter": scatter_sample(mapped, "prediction"),
+    }
+    if rules_path:
+        rules = read_checked(spark, rules_path, PERSONA_RULES)
+        panels["personas"] = cluster_personas(segments, rules, runs=())
+    return {name: store(panel, f"{output}/{name}") for name, panel in panels.items()}

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from buyerlens.functions.dates import day_of
 from buyerlens.operators.cleaning import clean_lines
 from buyerlens.operators.joins import unseen
+from buyerlens.schemas import RAW_LINES
 from buyerlens.sources.sales_table import append_sales, read_sales
+from buyerlens.sources.tables import read_checked
 from buyerlens.sources.workspace import checkpoint, checkpoint_with, collect_at_most
 
 _MAX_MONTHS = 1200
@@ -41,7 +43,14 @@ def merge_into_sales(delivery: DataFrame, sales_path: str) -> None:
     append_sales(unseen(sales, same_months, ["line_id"]), sales_path)
 
 
-def merge_deliveries(spark: SparkSession, deliveries: Iterable[DataFrame], sales_path: str) -> DataFrame:
+def merge_delivery(spark: SparkSession, delivery_path: str, sales_path: str) -> None:
+    """Add the new lines in a Parquet table of raw lines to the stored sales table."""
+    merge_into_sales(read_checked(spark, delivery_path, RAW_LINES), sales_path)
+
+
+def merge_deliveries(
+    spark: SparkSession, deliveries: Iterable[DataFrame], sales_path: str
+) -> DataFrame:
     """Merge the deliveries in turn, and report each month of the table with the lines it gained."""
     months = read_sales(spark, sales_path).groupBy("month_year")
     before = checkpoint(months.agg(F.count("*").alias("n_before")))

@@ -5,8 +5,9 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from functools import reduce
+from posixpath import dirname
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from buyerlens.jobs.preprocess import clean_table
@@ -55,7 +56,7 @@ def run_all(spark: SparkSession, raw_path: str, output: str, stop_after: str | N
     work: dict[str, Callable[[], DataFrame]] = {
         "clean": lambda: clean_table(spark, raw_path, sales),
         "features": lambda: store(customer_features(read_sales(spark, sales)), features),
-        "segments": lambda: segment_features(spark.read.parquet(features), f"{output}/segmentation"),
+        "segments": lambda: segment_features(spark.read.parquet(features), dirname(segments)),
         "summary": lambda: store(cluster_summary(read_segments(spark, segments)), summary),
     }
     record(_STARTED)
@@ -107,7 +108,7 @@ def reconcile(spark: SparkSession, output: str) -> DataFrame:
     return reduce(DataFrame.unionByName, totals)
 
 
-def _read_journal(spark: SparkSession, output: str) -> list:
+def _read_journal(spark: SparkSession, output: str) -> list[Row]:
     if not exists(spark, f"{output}/journal"):
         return []
     entries = spark.read.schema(_JOURNAL).parquet(f"{output}/journal")

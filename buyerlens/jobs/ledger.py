@@ -15,8 +15,10 @@ from buyerlens.operators.customers import (
     with_recency,
 )
 from buyerlens.operators.joins import matching, unseen
+from buyerlens.schemas import RAW_LINES
 from buyerlens.sources.files import store
 from buyerlens.sources.keyed_table import KeyedTable
+from buyerlens.sources.tables import read_checked
 from buyerlens.sources.workspace import checkpoint
 
 TOTALS = (
@@ -36,9 +38,8 @@ class CustomerLedger:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._facts = f"{path}/facts"
-        self._customers = KeyedTable(
-            spark, f"{path}/customers", f"{TOTALS}, first_delivery int, last_delivery int", ["customer_id"]
-        )
+        schema = f"{TOTALS}, first_delivery int, last_delivery int"
+        self._customers = KeyedTable(spark, f"{path}/customers", schema, ["customer_id"])
 
     def is_open(self) -> bool:
         """Whether the opening delivery, normally the whole history, has been booked."""
@@ -75,7 +76,14 @@ class CustomerLedger:
             .when(F.col("last_delivery") > 0, "updated")
             .otherwise("unchanged")
         )
-        return with_recency(self._customers.read()).select(*RFM_COLUMNS, change_kind.alias("change_kind"))
+        rfm = with_recency(self._customers.read())
+        return rfm.select(*RFM_COLUMNS, change_kind.alias("change_kind"))
+
+
+def book_delivery(spark: SparkSession, delivery_path: str, ledger_path: str) -> None:
+    """Update the stored customer table with a Parquet table of raw lines, the history first."""
+    lines = valid_lines(read_checked(spark, delivery_path, RAW_LINES))
+    CustomerLedger(spark, ledger_path).book(lines)
 
 
 def _added_up(gains: DataFrame, stored: DataFrame) -> DataFrame:

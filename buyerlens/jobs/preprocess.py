@@ -39,10 +39,14 @@ def preprocess_csv(spark: SparkSession, csv_path: str, output: str) -> DataFrame
     write_sales(clean_lines(records), f"{output}/sales")
     sales = read_sales(spark, f"{output}/sales")
 
-    classes = dict(lines.groupBy("line_class").count().collect())
-    counts = [(name, classes.get(name, 0)) for name in ("header", "blank", "malformed", "mistyped")]
-    counts += [("before_cleaning", classes.get("good", 0)), ("after_cleaning", sales.count())]
-    publish(local_table(spark, counts, "stage string, n_rows bigint"), f"{output}/report/row_counts")
+    publish(_row_counts(lines, sales), f"{output}/report/row_counts")
     publish(quality.missing_profile(records), f"{output}/report/columns")
     publish(quality.preview(sales), f"{output}/report/preview")
     return sales
+
+
+def _row_counts(lines: DataFrame, sales: DataFrame) -> DataFrame:
+    classes = dict(lines.groupBy("line_class").count().collect())
+    counts = [(name, classes.get(name, 0)) for name in ("header", "blank", "malformed", "mistyped")]
+    counts += [("before_cleaning", classes.get("good", 0)), ("after_cleaning", sales.count())]
+    return local_table(lines.sparkSession, counts, "stage string, n_rows bigint")

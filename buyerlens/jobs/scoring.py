@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerlens.models.encoding import Encoding
-from buyerlens.models.mixture import Mixture, load_mixture, probabilities, save_mixture, with_assignment
+from buyerlens.models.mixture import (
+    Mixture,
+    load_mixture,
+    probabilities,
+    save_mixture,
+    with_assignment,
+)
 from buyerlens.models.segmenting import fit_segments
 from buyerlens.operators.cleaning import clean_lines, valid_lines
 from buyerlens.operators.features import FEATURE_KEY, customer_features, features_of_feed_buyers
@@ -35,15 +41,13 @@ def train(spark: SparkSession, history_path: str, model_path: str, k: int = 5) -
 def score_feed(
     spark: SparkSession, history_path: str, feed_path: str, model_path: str, output: str
 ) -> DataFrame:
-    """Segment the feed's buyers with a saved model, overwrite ``output`` and return it as stored."""
+    """Segment the feed's buyers with a saved model, and store them in ``output``."""
     encoding, mixture = load_model(spark, model_path)
     history = read_checked(spark, history_path, RAW_LINES)
     features = features_of_feed_buyers(history, read_checked(spark, feed_path, RAW_LINES))
     known = valid_lines(history).select("customer_id").distinct().withColumn("known", F.lit(True))
     scored = with_assignment(encoding.encode(features), probabilities(mixture))
-    return store(
-        scored.join(known, "customer_id", "left").select(
-            *FEATURE_KEY, "country_group", F.isnull("known").alias("is_new"), "prediction", "confidence"
-        ),
-        output,
+    buyers = scored.join(known, "customer_id", "left").select(
+        *FEATURE_KEY, "country_group", F.isnull("known").alias("is_new"), "prediction", "confidence"
     )
+    return store(buyers, output)

@@ -68,7 +68,8 @@ class PersonaHistory:
 
     def rebuild(self, exports: DataFrame, rules: DataFrame) -> None:
         """Replace the history with that of all runs in ``exports``, in one pass."""
-        self._table.replace(persona_stretches(customer_personas(exports, rules), run_dates(exports)))
+        personas = customer_personas(exports, rules)
+        self._table.replace(persona_stretches(personas, run_dates(exports)))
 
     def merge(self, exports: DataFrame, rules: DataFrame, run_date: date) -> None:
         """Extend, close and open stretches for the run of ``run_date`` in ``exports``.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from buyerlens.jobs.scoring import save_model
 from buyerlens.models.encoding import Encoding
-from buyerlens.models.fitting import DEFAULT_SEED, fitted_mixtures
+from buyerlens.models.fitting import DEFAULT_SEED
 from buyerlens.models.projection import Projection
 from buyerlens.models.selection import DEFAULT_KS, sweep
 from buyerlens.operators.features import FEATURE_KEY, CountryMode, customer_features
@@ -47,11 +47,10 @@ def segment_features(
     """
     spark = features.sparkSession
     encoding = Encoding.fit(features)
-    points = encoding.encode(features).select(*FEATURE_KEY, "country_group", *PROFILE_MEASURES, "vector")
-    result = sweep(points, encoding.dims, ks, seed)
+    needed = (*FEATURE_KEY, "country_group", *PROFILE_MEASURES, "vector")
+    result = sweep(encoding.encode(features).select(*needed), encoding.dims, ks, seed)
     publish(result.scores, f"{output}/scores")
-    [mixture] = fitted_mixtures([result.best])
-    save_model(spark, encoding, mixture, f"{output}/model")
+    save_model(spark, encoding, result.best.checked().mixture, f"{output}/model")
 
     labelled = result.best_labels()
     publish(cluster_profile(labelled).orderBy("prediction"), f"{output}/profile")

@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame
 
 from buyerlens.operators.arrow import to_matrix
 
-# Maps a group and a matrix of its points to numbered statistics that add up across blocks.
-Summary = Callable[[int, np.ndarray], Iterable[tuple[int, np.ndarray]]]
+# Numbered arrays that add up across blocks.
+Statistics = Iterable[tuple[int, np.ndarray]]
 
 _ROWS_PER_BLOCK = 1024
-_MIN_ROWS_PER_TASK = 8192
+_MIN_ROWS_PER_TASK = 2048
 _MAX_ROWS_PER_TASK = 500_000
 _MAX_TASKS_FETCHED = 32
+_BLOCKS = "group int, dims int, points binary"
 _TOTALS = "key int, total binary"
 
 
@@ -31,28 +32,23 @@ class PointBlocks:
     blocks: DataFrame
     n_tasks: int
 
-    def total(self, summarise: Summary) -> dict[int, np.ndarray]:
-        """One pass: every statistic that ``summarise`` yields, flattened and summed over all blocks.
+    def total(self, summarise: Callable[[int, np.ndarray], Statistics]) -> dict[int, np.ndarray]:
+        """One pass: what ``summarise(group, points)`` yields, flattened and summed over all blocks.
 
         Each task adds up its own blocks. With many tasks a second level adds up their sums, so
         that only about the square root of their number is fetched.
         """
 
         def sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            blocks = (block for batch in batches for block in batch.to_pylist())
-            yield _as_batch(
-                part
-                for block in blocks
-                for part in summarise(block["group"], np.frombuffer(block["points"]).reshape(-1, block["dims"]))
-            )
+            yield _summed(part for row in _rows(batches) for part in summarise(*_unpack(row)))
 
         def sum_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _as_batch(_parts(row for batch in batches for row in batch.to_pylist()))
+            yield _summed(_statistics(_rows(batches)))
 
         totals = self.blocks.mapInArrow(sum_blocks, _TOTALS)
         if self.n_tasks > _MAX_TASKS_FETCHED:
             totals = totals.repartition(math.isqrt(self.n_tasks)).mapInArrow(sum_totals, _TOTALS)
-        return _add_up(_parts(totals.collect()))
+        return _add_up(_statistics(totals.collect()))
 
 
 @contextmanager
@@ -62,13 +58,11 @@ def point_blocks(points: DataFrame, n_tasks: int | None = None) -> Iterator[Poin
     Rows are dealt out regardless of their group, so a dominant group is shared by all tasks. Lost
     blocks are rebuilt from ``points``.
     """
-    if n_tasks is None:
-        n_rows, cores = points.count(), points.sparkSession.sparkContext.defaultParallelism
-        n_tasks = max(1, min(cores, n_rows // _MIN_ROWS_PER_TASK), math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+    n_tasks = n_tasks or _task_count(points)
     blocks = (
         points.select("group", "vector")
         .repartition(n_tasks)
-        .mapInArrow(_pack, "group int, dims int, points binary")
+        .mapInArrow(_pack, _BLOCKS)
         .persist(StorageLevel.MEMORY_AND_DISK_DESER)
     )
     try:
@@ -77,28 +71,45 @@ def point_blocks(points: DataFrame, n_tasks: int | None = None) -> Iterator[Poin
         blocks.unpersist()
 
 
+def _task_count(points: DataFrame) -> int:
+    """A task per core if there is enough work for each, and more if tasks would grow too large."""
+    n_rows, n_cores = points.count(), points.sparkSession.sparkContext.defaultParallelism
+    worthwhile = min(n_cores, n_rows // _MIN_ROWS_PER_TASK)
+    return max(1, worthwhile, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema({"group": pa.int32(), "dims": pa.int32(), "points": pa.binary()})
     for batch in batches:
-        groups = batch["group"].to_numpy()
+        groups, matrix = batch["group"].to_numpy(), to_matrix(batch["vector"])
         for group in np.unique(groups):
-            points = to_matrix(batch["vector"])[groups == group]
-            blocks = np.array_split(points, math.ceil(len(points) / _ROWS_PER_BLOCK))
-            rows = [{"group": group, "dims": points.shape[1], "points": b.tobytes()} for b in blocks]
+            points = matrix[groups == group]
+            rows = [
+                {"group": group, "dims": block.shape[1], "points": block.tobytes()}
+                for block in np.array_split(points, math.ceil(len(points) / _ROWS_PER_BLOCK))
+            ]
             yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def _parts(rows: Iterable) -> Iterator[tuple[int, np.ndarray]]:
+def _unpack(row: dict) -> tuple[int, np.ndarray]:
+    return row["group"], np.frombuffer(row["points"]).reshape(-1, row["dims"])
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def _statistics(rows: Iterable) -> Statistics:
     return ((row["key"], np.frombuffer(row["total"])) for row in rows)
 
 
-def _add_up(parts: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
+def _add_up(statistics: Statistics) -> dict[int, np.ndarray]:
     totals: dict[int, np.ndarray] = {}
-    for key, part in parts:
+    for key, part in statistics:
         totals[key] = totals.get(key, 0.0) + part
     return totals
 
 
-def _as_batch(parts: Iterable[tuple[int, np.ndarray]]) -> pa.RecordBatch:
-    rows = [{"key": key, "total": total.tobytes()} for key, total in _add_up(parts).items()]
+def _summed(statistics: Statistics) -> pa.RecordBatch:
+    rows = [{"key": key, "total": total.tobytes()} for key, total in _add_up(statistics).items()]
     return pa.RecordBatch.from_pylist(rows, pa.schema({"key": pa.int32(), "total": pa.binary()}))

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buyerlens.functions.vectors import sample_deviation
 from buyerlens.operators.countries import country_group, largest_first
 from buyerlens.operators.features import FEATURE_KEY, NUMERIC_FEATURES
 from buyerlens.sources.files import overwrite
@@ -24,11 +25,6 @@ _GROUP_PREFIX = "country_group="
 _STORED = "slot int, feature string, deviation double"
 
 
-def sample_deviation(name: str) -> Column:
-    """Aggregate: a column's sample standard deviation, and exactly 0 if it is constant."""
-    return F.expr(f"if(min({name}) < max({name}), stddev_samp({name}), 0D)").alias(name)
-
-
 @dataclass(frozen=True)
 class Encoding:
     """The name of each slot, and the deviation that it is divided by; 0 marks a constant slot."""
@@ -82,7 +78,7 @@ class Encoding:
     def vector(self) -> Column:
         """The scaled values. The mean is not subtracted."""
         slots = zip(self._raw_values(), self.deviations)
-        return F.array(*[value / deviation if deviation else F.lit(0.0) for value, deviation in slots])
+        return F.array(*[value / scale if scale else F.lit(0.0) for value, scale in slots])
 
     def encode(self, features: DataFrame) -> DataFrame:
         """Add ``vector``, after grouping the countries as they were grouped in the fit."""
@@ -90,7 +86,7 @@ class Encoding:
         return regrouped.withColumn("vector", self.vector())
 
     def slot_rows(self, features: DataFrame) -> DataFrame:
-        """The vectors in long form, with each slot's name and its value before and after scaling."""
+        """The vectors in long form: each slot's name, and its value before and after scaling."""
         return (
             self.encode(features)
             .select("*", F.posexplode(F.array(*self._raw_values())).alias("slot", "raw_value"))
@@ -105,9 +101,6 @@ class Encoding:
         )
 
     def _raw_values(self) -> list[Column]:
-        group = F.col("country_group")
-        values = [
-            group == name.removeprefix(_GROUP_PREFIX) if name.startswith(_GROUP_PREFIX) else F.col(name)
-            for name in self.features
-        ]
-        return [value.cast("double") for value in values]
+        numbers = [F.col(name) for name in self.features if not name.startswith(_GROUP_PREFIX)]
+        flags = [F.col("country_group") == group for group in self.groups]
+        return [value.cast("double") for value in numbers + flags]

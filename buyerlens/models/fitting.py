@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
@@ -19,9 +19,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buyerlens.models.blocks import point_blocks
+from buyerlens.models.blocks import Statistics, point_blocks
 from buyerlens.models.kmeans import seed_centres, squared_distances
 from buyerlens.models.mixture import Mixture
+from buyerlens.models.moments import expect, maximise, score_coefficients, terms_of
 from buyerlens.operators.ranking import top_per_group
 
 log = logging.getLogger(__name__)
@@ -29,7 +30,6 @@ log = logging.getLogger(__name__)
 DEFAULT_SEED = 42
 
 _SEEDING_POINTS = 500
-_MIN_MASS = 1e-9
 
 
 @dataclass(frozen=True)
@@ -44,6 +44,9 @@ class FitSettings:
     ridge: float = 1e-3
 
 
+DEFAULT_SETTINGS = FitSettings()
+
+
 class FitRequest(NamedTuple):
     """A mixture of ``k`` components, wanted for the points of one ``group``."""
 
@@ -60,27 +63,29 @@ class Fit:
     group: int = 0
     n_iterations: int = 0
     mean_log_density: float | None = None
+    finished: bool = False
     failed: bool = False
 
+    def checked(self) -> Fit:
+        """This fit, for callers that cannot go on if it failed."""
+        if self.failed:
+            raise FitFailed("a mixture could not be fitted; check that all vectors are finite")
+        return self
+
 
 class FitFailed(ArithmeticError):
     """A mixture could not be fitted, which takes vectors that are not finite or are immense."""
 
 
 def fit_mixtures(
-    points: DataFrame, dims: int, requests: Sequence[FitRequest], settings: FitSettings = FitSettings()
+    points: DataFrame,
+    dims: int,
+    requests: Sequence[FitRequest],
+    settings: FitSettings = DEFAULT_SETTINGS,
 ) -> list[Fit]:
-    """Fit all requested mixtures to ``points``, which have a ``vector`` and maybe a ``group``.
-
-    Each fit starts from k-means++ centres among a fixed number of its distinct vectors. These are
-    chosen by hash, so neither the order nor the partitioning of the rows has a say.
-    """
+    """Fit all requested mixtures to ``points``, which have a ``vector`` and maybe a ``group``."""
     points = _grouped(points)
-    order = [F.xxhash64("vector"), "vector"]
-    candidates = defaultdict(list)
-    for row in sorted(top_per_group(points.distinct(), ["group"], order, _SEEDING_POINTS).collect()):
-        if np.isfinite(np.array(row.vector, dtype=float)).all():
-            candidates[row.group].append(row.vector)
+    candidates = _seeding_candidates(points)
     starts = [
         Fit(_start(np.array(candidates[group] or [[0.0] * dims]), k, seed, settings.ridge), group)
         for k, seed, group in requests
@@ -88,32 +93,19 @@ def fit_mixtures(
     return continue_fits(points, starts, settings)
 
 
-def fitted_mixtures(fits: Sequence[Fit]) -> list[Mixture]:
-    """The mixtures of fits that must all have succeeded."""
-    if any(fit.failed for fit in fits):
-        raise FitFailed("a mixture could not be fitted; check that all vectors are finite")
-    return [fit.mixture for fit in fits]
-
-
 def continue_fits(points: DataFrame, starts: Sequence[Fit], settings: FitSettings) -> list[Fit]:
     """Iterate from the given mixtures until each has converged. Components keep their numbers."""
-    fits = dict(enumerate(starts))
-    running = set(fits)
-    # Moments are taken about a point amid the data, so that little cancels when they are centred.
+    fits = list(starts)
     pivots = {fit.group: np.median(fit.mixture.centres, axis=0) for fit in starts}
     with point_blocks(_grouped(points)) as blocks:
-        while running:
+        while running := {index: fit for index, fit in enumerate(fits) if not fit.finished}:
             models = defaultdict(dict)
-            for key in running:
-                group = fits[key].group
-                models[group][key] = _log_score_coefficients(fits[key].mixture, pivots[group])
-            totals = blocks.total(partial(_expect, pivots, dict(models)))
-            running &= totals.keys()
-            for key in sorted(running):
-                fits[key], finished = _advance(fits[key], totals[key], pivots[fits[key].group], settings)
-                if finished:
-                    running.remove(key)
-    return list(fits.values())
+            for index, fit in running.items():
+                models[fit.group][index] = score_coefficients(fit.mixture, pivots[fit.group])
+            totals = blocks.total(partial(_summarise_block, pivots, dict(models)))
+            for index, fit in running.items():
+                fits[index] = _advance(fit, totals.get(index), pivots[fit.group], settings)
+    return fits
 
 
 def _grouped(points: DataFrame) -> DataFrame:
@@ -121,82 +113,63 @@ def _grouped(points: DataFrame) -> DataFrame:
     return points.select(group.alias("group"), "vector")
 
 
+def _seeding_candidates(points: DataFrame) -> Mapping[int, list[list[float]]]:
+    """A fixed number of each group's distinct vectors, to pick the first centres from.
+
+    They are chosen by hash, so neither the order nor the partitioning of the rows has a say.
+    """
+    by_hash = [F.xxhash64("vector"), "vector"]
+    drawn = top_per_group(points.distinct(), ["group"], by_hash, _SEEDING_POINTS)
+    candidates = defaultdict(list)
+    for row in drawn.collect():
+        if np.isfinite(np.array(row.vector, dtype=float)).all():
+            candidates[row.group].append(row.vector)
+    for vectors in candidates.values():
+        vectors.sort()
+    return candidates
+
+
 def _start(candidates: np.ndarray, k: int, seed: int, ridge: float) -> Mixture:
+    """Equal round components at k-means++ centres."""
     centres = seed_centres(candidates, k, seed)
     dims = centres.shape[1]
     variance = squared_distances(candidates, centres).min(axis=1).mean() / dims + ridge
     return Mixture(np.full(k, 1 / k), centres, np.tile(variance * np.eye(dims), (k, 1, 1)))
 
 
-def _log_score_coefficients(mixture: Mixture, pivot: np.ndarray) -> np.ndarray:
-    """Each component's log score as a linear function of a point's ``_products``."""
-    whitenings = mixture.whitenings()
-    shift = -whitenings @ (mixture.centres - pivot)[:, :, None]
-    affine = np.concatenate([shift, whitenings], axis=2)
-    forms = -affine.transpose(0, 2, 1) @ affine / 2
-    forms[:, 0, 0] += mixture.log_peaks()
-    rows, columns = np.triu_indices(len(pivot) + 1)
-    return forms[:, rows, columns] * np.where(rows == columns, 1, 2)
-
-
-def _products(points: np.ndarray) -> np.ndarray:
-    """Per point a column: 1, its coordinates and their pairwise products, as an upper triangle."""
-    padded = np.vstack([np.ones(len(points)), np.ascontiguousarray(points.T)])
-    return np.vstack([padded[row] * padded[row:] for row in range(len(padded))])
-
-
-def _expect(
+def _summarise_block(
     pivots: Mapping[int, np.ndarray],
     models: Mapping[int, Mapping[int, np.ndarray]],
     group: int,
     points: np.ndarray,
-) -> Iterator[tuple[int, np.ndarray]]:
-    """For one block and each model of its group: the summed log density, then weighted moments."""
-    if group not in models:
-        return
-    products = _products(points - pivots[group])
-    for key, coefficients in models[group].items():
-        log_scores = coefficients @ products
-        lead = log_scores.max(axis=0)
-        odds = np.exp(np.maximum(log_scores - lead, -100))
-        total_odds = odds.sum(axis=0)
-        yield key, np.append((lead + np.log(total_odds)).sum(), (odds / total_odds) @ products.T)
-
-
-def _advance(fit: Fit, totals: np.ndarray, pivot: np.ndarray, settings: FitSettings) -> tuple[Fit, bool]:
-    """Judge the mixture that produced ``totals``; return it as final, or else its successor."""
-    if np.isfinite(totals).all():
-        moments = totals[1:].reshape(fit.mixture.k, -1)
-        previous = fit.mean_log_density
-        fit = replace(fit, mean_log_density=float(totals[0] / moments[:, 0].sum()))
-        stalled = previous is not None and fit.mean_log_density - previous < settings.tolerance
-        if stalled or fit.n_iterations >= settings.max_iterations:
-            return fit, True
-        successor = _maximise(fit.mixture, moments, pivot, settings.ridge)
-        if _is_regular(successor):
-            return replace(fit, mixture=successor, n_iterations=fit.n_iterations + 1), False
+) -> Statistics:
+    """For each running model of the block's group: the log density, followed by the sums."""
+    if group in models:
+        terms = terms_of(points - pivots[group])
+        for index, coefficients in models[group].items():
+            yield index, np.append(*expect(coefficients, terms))
+
+
+def _advance(fit: Fit, totals: np.ndarray | None, pivot: np.ndarray, settings: FitSettings) -> Fit:
+    """Judge the mixture that produced ``totals``: finish with it, or go on to its successor."""
+    if totals is None:
+        return replace(fit, finished=True)
+    if not np.isfinite(totals).all():
+        return _give_up(fit)
+
+    sums = totals[1:].reshape(fit.mixture.k, -1)
+    before = fit.mean_log_density
+    fit = replace(fit, mean_log_density=float(totals[0] / sums[:, 0].sum()))
+    stalled = before is not None and fit.mean_log_density - before < settings.tolerance
+    if stalled or fit.n_iterations >= settings.max_iterations:
+        return replace(fit, finished=True)
+
+    successor = maximise(fit.mixture, sums, pivot, settings.ridge)
+    if not successor.is_regular():
+        return _give_up(fit)
+    return replace(fit, mixture=successor, n_iterations=fit.n_iterations + 1)
+
+
+def _give_up(fit: Fit) -> Fit:
     log.warning("The fit with k = %d failed after %d iterations", fit.mixture.k, fit.n_iterations)
-    return replace(fit, failed=True), True
-
-
-def _maximise(mixture: Mixture, moments: np.ndarray, pivot: np.ndarray, ridge: float) -> Mixture:
-    """The next mixture. A component that nobody belongs to keeps its centre and covariance."""
-    dims, mass = len(pivot), moments[:, 0]
-    rows, columns = np.triu_indices(dims + 1)
-    means = np.empty((mixture.k, dims + 1, dims + 1))
-    means[:, rows, columns] = means[:, columns, rows] = moments / np.maximum(mass, _MIN_MASS)[:, None]
-    offsets = means[:, 0, 1:]
-    covariances = means[:, 1:, 1:] - offsets[:, :, None] * offsets[:, None, :] + ridge * np.eye(dims)
-    idle = mass < _MIN_MASS
-    return Mixture(
-        mass / mass.sum(),
-        np.where(idle[:, None], mixture.centres, pivot + offsets),
-        np.where(idle[:, None, None], mixture.covariances, covariances),
-    )
-
-
-def _is_regular(mixture: Mixture) -> bool:
-    try:
-        return bool(np.isfinite(mixture.whitenings()).all())
-    except np.linalg.LinAlgError:
-        return False
+    return replace(fit, finished=True, failed=True)

@@ -1,8 +1,7 @@
-"""k-means from given centres, which MLlib's DataFrame API does not offer, and a way to pick them."""
+"""k-means from given centres, which MLlib's DataFrame API lacks, and a way to pick them."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -10,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.functions.vectors import position_of_min, squared_distance
-from buyerlens.models.blocks import point_blocks
+from buyerlens.models.blocks import Statistics, point_blocks
 
 _SEEDING_TRIALS = 4
 _SEEDING_STEPS = 10
@@ -19,19 +18,19 @@ _SEEDING_STEPS = 10
 def fit_kmeans(
     points: DataFrame, centres: np.ndarray, tolerance: float = 0.01, max_iterations: int = 100
 ) -> tuple[np.ndarray, int]:
-    """Move ``centres`` until none goes farther than ``tolerance``; also return the iterations run."""
+    """Move ``centres`` until none goes farther than ``tolerance``; also count the iterations."""
     n_iterations, moved = 0, np.inf
     with point_blocks(points.withColumn("group", F.lit(0))) as blocks:
         while moved > tolerance and n_iterations < max_iterations:
             totals = blocks.total(partial(_summarise, centres))
-            previous, centres = centres, _recentre(centres, totals[0]) if totals else centres
-            moved = np.linalg.norm(centres - previous, axis=1).max()
-            n_iterations += 1
+            means = _recentre(centres, totals[0]) if totals else centres
+            moved = np.linalg.norm(means - centres, axis=1).max()
+            centres, n_iterations = means, n_iterations + 1
     return centres, n_iterations
 
 
 def with_nearest_centre(points: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Add the nearest centre as ``prediction``, ties to the smaller number, and its ``distance``."""
+    """Add the nearest centre as ``prediction``, ties to the first, and its ``distance``."""
     return points.withColumn("squares", F.array(*map(squared_distance, centres))).select(
         *points.columns,
         position_of_min("squares").alias("prediction"),
@@ -40,7 +39,7 @@ def with_nearest_centre(points: DataFrame, centres: np.ndarray) -> DataFrame:
 
 
 def seed_centres(candidates: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """Starting centres out of a few hundred candidates: greedy k-means++, then some k-means steps."""
+    """Starting centres out of a few hundred candidates: greedy k-means++, then k-means steps."""
     random = np.random.default_rng(seed)
     centres = random.choice(candidates, 1)
     while len(centres) < k:
@@ -59,7 +58,7 @@ def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return ((points[:, None, :] - centres) ** 2).sum(axis=2)
 
 
-def _summarise(centres: np.ndarray, group: int, points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+def _summarise(centres: np.ndarray, group: int, points: np.ndarray) -> Statistics:
     yield group, _member_sums(centres, points)
 
 

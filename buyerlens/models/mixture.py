@@ -41,6 +41,13 @@ class Mixture(NamedTuple):
         weights = np.maximum(self.weights, np.finfo(float).tiny)
         return np.log(weights) - np.linalg.slogdet(2 * np.pi * self.covariances)[1] / 2
 
+    def is_regular(self) -> bool:
+        """Whether every covariance is positive definite, so that points can be scored."""
+        try:
+            return bool(np.isfinite(self.whitenings()).all())
+        except np.linalg.LinAlgError:
+            return False
+
 
 def mixtures_from_table(table: DataFrame) -> dict[int, Mixture]:
     """The mixtures of a table with one row per component, by their number of components."""
@@ -79,36 +86,31 @@ def with_scores(points: DataFrame, mixture: Mixture) -> DataFrame:
     ``log_density`` and the ``mahalanobis`` distance to the predicted centre. Scores are compared
     as logarithms, so they stay right for a point whose densities all underflow.
     """
+    components = range(mixture.k)
+    peaks = mixture.log_peaks().tolist()
+    squares = map(squared_distance, mixture.centres, mixture.whitenings())
+    log_scores = [peaks[c] - F.col("squares")[c] / 2 for c in components]
     prediction, lead = F.col("prediction"), F.array_max("log_scores")
-    odds = [f"exp(behind[{component}])" for component in range(mixture.k)]
-    weighted = [f"{term} * behind[{component}]" for component, term in enumerate(odds)]
-    others = F.transform("behind", lambda gap, component: F.when(component != prediction, gap))
+    others = F.array(*[F.when(prediction != c, F.col("behind")[c]) for c in components])
+    total_odds = F.expr(" + ".join(f"exp(behind[{c}])" for c in components))
+    total_lag = F.expr(" + ".join(f"-behind[{c}] * exp(behind[{c}])" for c in components))
     return (
-        points.withColumn("squares", F.array(*_squared_distances(mixture)))
-        .withColumn("log_scores", _log_scores(mixture, (F.col("squares")[c] for c in range(mixture.k))))
+        points.withColumn("squares", F.array(*squares))
+        .withColumn("log_scores", F.array(*log_scores))
         .withColumn("prediction", position_of_max("log_scores"))
-        .withColumn("behind", F.array(*[F.col("log_scores")[c] - lead for c in range(mixture.k)]))
-        .withColumn("total_odds", F.expr(" + ".join(odds)))
+        .withColumn("behind", F.array(*[F.col("log_scores")[c] - lead for c in components]))
         .select(
             *points.columns,
             prediction,
             position_of_max(others).alias("runner_up"),
-            (1 / F.col("total_odds")).alias("confidence"),
-            F.expr(f"total_odds * exp(-({' + '.join(weighted)}) / total_odds)").alias("effective_segments"),
-            (lead + F.log("total_odds")).alias("log_density"),
+            (1 / total_odds).alias("confidence"),
+            (total_odds * F.exp(total_lag / total_odds)).alias("effective_segments"),
+            (lead + F.log(total_odds)).alias("log_density"),
             F.sqrt(F.get("squares", prediction)).alias("mahalanobis"),
         )
     )
 
 
-def _squared_distances(mixture: Mixture) -> list[Column]:
-    return [squared_distance(*shape) for shape in zip(mixture.centres, mixture.whitenings())]
-
-
-def _log_scores(mixture: Mixture, squares: Iterable[Column]) -> Column:
-    return F.array(*[float(peak) - square / 2 for peak, square in zip(mixture.log_peaks(), squares)])
-
-
 def probabilities(mixture: Mixture) -> Column:
     """The array of posterior probabilities of ``vector``, computed on Arrow batches."""
     return probabilities_by_group({0: mixture}, F.lit(0))
@@ -116,7 +118,10 @@ def probabilities(mixture: Mixture) -> Column:
 
 def probabilities_by_group(mixtures: Mapping[int, Mixture], group: Column) -> Column:
     """The same with one mixture per ``group``, all with the same number of components."""
-    shapes = {key: list(zip(m.log_peaks(), m.centres, m.whitenings())) for key, m in mixtures.items()}
+    shapes = {
+        key: list(zip(mixture.log_peaks(), mixture.centres, mixture.whitenings()))
+        for key, mixture in mixtures.items()
+    }
     k = max(map(len, shapes.values()), default=0)
 
     @F.arrow_udf("array<double>")

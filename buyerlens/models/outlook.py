@@ -31,7 +31,7 @@ def is_held_out() -> Column:
 
 
 def backtest_table(sales: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """Past behaviour and later outcome of everyone who had bought ``horizon_days`` before the end."""
+    """Past behaviour and later outcome of all who had bought ``horizon_days`` before the end."""
     order_days, latest_day = with_latest_day(
         sales.groupBy("customer_id", "invoice_no", day_of("invoice_date").alias("day")).agg(
             F.count("*").alias("n_lines"), F.sum("total_amount").alias("spent")
@@ -77,12 +77,15 @@ def churn_report(scored: DataFrame) -> DataFrame:
         .groupBy("risk")
         .agg(F.sum(outcome).alias("n_churned"), F.sum(1 - outcome).alias("n_stayed"))
     )
-    return running_totals(per_risk, ["risk"], {"stayed": F.col("n_stayed")}).selectExpr(
-        "coalesce(sum(n_churned + n_stayed), 0) AS n_held_out",
-        "sum(n_churned * pow(1 - risk, 2) + n_stayed * pow(risk, 2)) / sum(n_churned + n_stayed)"
-        " AS mean_squared_error",
-        "try_divide(sum(n_churned * (stayed - n_stayed / 2)), double(sum(n_churned)) * sum(n_stayed))"
-        " AS area_under_roc",
+    churned, stayed, risk = F.col("n_churned"), F.col("n_stayed"), F.col("risk")
+    squared_errors = F.sum(churned * (1 - risk) ** 2 + stayed * risk**2)
+    # A churner is ranked rightly against each stayer of lower risk, and half rightly against a tie.
+    ranked_rightly = F.sum(churned * (F.col("stayed_so_far") - stayed / 2))
+    couples = F.sum(churned).cast("double") * F.sum(stayed)
+    return running_totals(per_risk, ["risk"], {"stayed_so_far": stayed}).agg(
+        F.zeroifnull(F.sum(churned + stayed)).alias("n_held_out"),
+        (squared_errors / F.sum(churned + stayed)).alias("mean_squared_error"),
+        F.try_divide(ranked_rightly, couples).alias("area_under_roc"),
     )
 
 
@@ -94,13 +97,14 @@ def with_spend_forecast(table: DataFrame) -> DataFrame:
     """
     inputs = _with_predictors(with_churn_risk(table)).withColumn("label", F.log("later_spend"))
     is_example = ~F.col("held_out") & F.isnotnull("label")
-    n_rows, lowest, highest = inputs.where(is_example).agg(F.count("*"), F.min("label"), F.max("label")).first()
+    examples = inputs.where(is_example)
+    n_rows, lowest, highest = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
     if not n_rows:
         return table.withColumn("forecast", F.lit(0.0))
     if lowest == highest:
         predicted = inputs.withColumn("prediction", F.lit(lowest))
     else:
-        model = LinearRegression(regParam=_PRIOR_WEIGHT / n_rows).fit(inputs.where(is_example))
+        model = LinearRegression(regParam=_PRIOR_WEIGHT / n_rows).fit(examples)
         predicted = model.transform(inputs)
     smearing = predicted.where(is_example).selectExpr("avg(exp(label - prediction))").first()[0]
     forecast = (1 - F.col("risk")) * F.exp("prediction") * smearing

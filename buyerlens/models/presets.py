@@ -13,21 +13,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.functions.vectors import rfm_vector
-from buyerlens.models.fitting import Fit, FitSettings, continue_fits, fitted_mixtures
+from buyerlens.models.fitting import Fit, FitSettings, continue_fits
 from buyerlens.models.kmeans import fit_kmeans, with_nearest_centre
-from buyerlens.models.mixture import Mixture, with_scores
+from buyerlens.models.mixture import Mixture, probabilities, with_assignment, with_scores
 from buyerlens.models.selection import choose_k
 from buyerlens.operators.ranking import with_rank
 from buyerlens.operators.silhouette import run_silhouettes
 from buyerlens.operators.value import by_customer_number
 from buyerlens.schemas import RFM_MEASURES
-from buyerlens.sources.workspace import checkpoint_with, local_table
+from buyerlens.sources.workspace import checkpoint, local_table
 
 REFINEMENT = FitSettings(ridge=0.01)
 
 _DIMS = len(RFM_MEASURES)
 # A weight, a centre and one triangle of a covariance.
 _PARAMETERS_PER_COMPONENT = 1 + _DIMS + _DIMS * (_DIMS + 1) // 2
+_COMPARISON = (
+    "k int, n_occupied int, log_likelihood double, bic double, silhouette double, chosen boolean"
+)
 
 
 def score_customers(rfm: DataFrame, mixture: Mixture) -> DataFrame:
@@ -37,41 +40,46 @@ def score_customers(rfm: DataFrame, mixture: Mixture) -> DataFrame:
 
 def compare_mixtures(rfm: DataFrame, mixtures: Mapping[int, Mixture]) -> DataFrame:
     """Likelihood, BIC and silhouette of each mixture on today's customers, and the best of them."""
+    kept = ("vector", "prediction", "log_density")
     scored = [
-        score_customers(rfm, mixture).select(F.lit(k).alias("k"), "vector", "prediction", "log_density")
+        score_customers(rfm, mixture).select(F.lit(k).alias("k"), *kept)
         for k, mixture in mixtures.items()
     ]
-    labelled, likelihoods = checkpoint_with(
-        reduce(DataFrame.unionByName, scored),
-        **{f"k{k}": F.sum(F.when(F.col("k") == k, F.col("log_density"))) for k in mixtures},
-    )
-    measured = run_silhouettes(labelled, ["k"], _DIMS).collect()
+    labelled = checkpoint(reduce(DataFrame.unionByName, scored))
+    measured = run_silhouettes(labelled, "k", _DIMS, F.sum("log_density")).collect()
     silhouettes = {row.k: row.silhouette for row in measured}
     rows = []
-    for k, n_rows, n_occupied, silhouette in measured:
-        likelihood = likelihoods[f"k{k}"]
+    for k, n_rows, n_occupied, silhouette, likelihood in measured:
         bic = (_PARAMETERS_PER_COMPONENT * k - 1) * math.log(n_rows) - 2 * likelihood
         rows.append((k, n_occupied, likelihood, bic, silhouette, k == choose_k(silhouettes)))
-    return local_table(
-        rfm.sparkSession,
-        rows,
-        "k int, n_occupied int, log_likelihood double, bic double, silhouette double, chosen boolean",
+    return local_table(rfm.sparkSession, rows, _COMPARISON)
+
+
+def overlap(rfm: DataFrame, mixture: Mixture) -> DataFrame:
+    """Per segment, its members' mean probability of every component.
+
+    Much probability outside a segment's own component means that the two are hard to tell apart.
+    """
+    return (
+        with_assignment(_points(rfm), probabilities(mixture))
+        .select("prediction", F.posexplode_outer("probabilities").alias("component", "probability"))
+        .groupBy("prediction", "component")
+        .agg(F.count("*").alias("n_members"), F.avg("probability").alias("mean_probability"))
     )
 
 
 def refine(rfm: DataFrame, mixture: Mixture, settings: FitSettings = REFINEMENT) -> Fit:
     """Carry a mixture on to today's customers. Its segments keep their numbers."""
-    fits = continue_fits(_points(rfm), [Fit(mixture)], settings)
-    fitted_mixtures(fits)
-    return fits[0]
+    [fit] = continue_fits(_points(rfm), [Fit(mixture)], settings)
+    return fit.checked()
 
 
 def describe_fit(rfm: DataFrame, fit: Fit) -> DataFrame:
     """Per component its weight, centre, variances and customers; no rows without customers."""
     sizes = dict(score_customers(rfm, fit.mixture).groupBy("prediction").count().collect())
     rows = [
-        (component, weight, *centre, *covariance.diagonal(), sizes.get(component, 0), fit.n_iterations)
-        for component, (weight, centre, covariance) in enumerate(zip(*fit.mixture))
+        (number, weight, *centre, *covariance.diagonal(), sizes.get(number, 0), fit.n_iterations)
+        for number, (weight, centre, covariance) in enumerate(zip(*fit.mixture))
     ]
     shape = [f"{part}_{name} double" for part in ("centre", "variance") for name in RFM_MEASURES]
     return local_table(

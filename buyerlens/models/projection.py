@@ -28,20 +28,20 @@ class Projection:
 
     @classmethod
     def fit(cls, points: DataFrame, encoding: Encoding) -> Projection:
-        """Find the axes of encoded ``points``. Each is turned so that its largest entry is positive."""
+        """Find the axes of encoded ``points``, each turned so that its largest entry is above 0."""
         varying = [slot for slot, deviation in enumerate(encoding.deviations) if deviation]
         if not varying:
             return cls(encoding, np.zeros((0, encoding.dims)), np.zeros(0))
-        # Constant slots are left out so that their loadings are exactly 0, but two axes need two slots.
+        # Leaving out constant slots makes their loadings exactly 0, but two axes need two slots.
         slots = varying if len(varying) > 1 else [*varying, encoding.deviations.index(0)]
-        values = F.expr(f"array({', '.join(f'vector[{slot}]' for slot in slots)})")
-        model = PCA(k=2, inputCol="values").fit(points.select(array_to_vector(values).alias("values")))
+        values = array_to_vector(F.array(*[F.get("vector", slot) for slot in slots]))
+        model = PCA(k=2, inputCol="values").fit(points.select(values.alias("values")))
         axes = np.zeros((2, encoding.dims))
         axes[:, slots] = [_oriented(axis) for axis in model.pc.toArray().T]
         return cls(encoding, axes, model.explainedVariance.toArray())
 
     def project(self, points: DataFrame) -> DataFrame:
-        """Add ``x`` and ``y``, without centring the vectors first. Without axes there are no rows."""
+        """Add ``x`` and ``y``, without centring the vectors. Without axes there are no rows."""
         x, y = self.axes if len(self.axes) else np.zeros((2, self.encoding.dims))
         return points.withColumns({"x": dot(x), "y": dot(y)}).where(F.lit(len(self.axes) > 0))
 
@@ -49,7 +49,7 @@ class Projection:
         """How much each slot contributes to each axis."""
         rows = [
             (component, slot, feature, axis[slot], share)
-            for component, (axis, share) in enumerate(zip(self.axes, self.explained_shares), start=1)
+            for component, axis, share in zip((1, 2), self.axes, self.explained_shares)
             for slot, feature in enumerate(self.encoding.features)
         ]
         schema = "component int, slot int, feature string, loading double, explained_share double"
@@ -63,7 +63,7 @@ def _oriented(axis: np.ndarray) -> np.ndarray:
 
 
 def density_grid(mapped: DataFrame, cluster: str, n_cells: int = 50) -> DataFrame:
-    """Points per cluster and cell of a square grid over the whole map, and their share of the cell."""
+    """Points per cluster and cell of a square grid over the map, and their share of the cell."""
     mapped, bounds = checkpoint_with(
         mapped.select(cluster, "x", "y"),
         **{axis: F.array(F.min(axis), F.max(axis)) for axis in ("x", "y")},
@@ -71,8 +71,8 @@ def density_grid(mapped: DataFrame, cluster: str, n_cells: int = 50) -> DataFram
 
     def cell(axis: str) -> Column:
         low, high = bounds[axis]
-        position = F.lit(0) if low == high else F.floor((F.col(axis) - low) / (high - low) * n_cells)
-        return F.least(position, F.lit(n_cells - 1)).cast("int").alias(f"cell_{axis}")
+        position = F.lit(0) if low == high else (F.col(axis) - low) / (high - low) * n_cells
+        return F.least(F.floor(position), F.lit(n_cells - 1)).cast("int").alias(f"cell_{axis}")
 
     return (
         mapped.groupBy(cluster, cell("x"), cell("y"))
@@ -87,6 +87,8 @@ def scatter_sample(mapped: DataFrame, cluster: str, n: int = 500, seed: int = 42
     The draw is by a hash of the row's key, so it does not depend on the order of the rows.
     """
     mapped = checkpoint(mapped.select(*FEATURE_KEY, cluster, "x", "y"))
-    weights = mapped.groupBy(cluster).agg(F.greatest(F.count("*") / n, F.lit(1.0)).alias("represents"))
-    drawn = top_per_group(mapped, [cluster], [F.xxhash64(F.lit(seed), *FEATURE_KEY), *FEATURE_KEY], n)
+    represents = F.greatest(F.count("*") / n, F.lit(1.0))
+    weights = mapped.groupBy(cluster).agg(represents.alias("represents"))
+    by_lot = [F.xxhash64(F.lit(seed), *FEATURE_KEY), *FEATURE_KEY]
+    drawn = top_per_group(mapped, [cluster], by_lot, n)
     return drawn.join(weights, cluster).select(*mapped.columns, "represents")

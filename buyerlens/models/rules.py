@@ -12,9 +12,10 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from buyerlens.functions.vectors import cuts_below
 from buyerlens.operators.joins import lookup_join
 from buyerlens.operators.ranking import top_per_group
 from buyerlens.schemas import RFM_MEASURES
@@ -32,6 +33,7 @@ _RULES = (
 _CONDITION_COST = 0.005
 _RULE_COST = 0.02
 
+# A rule as a range of bins on each axis of the histogram.
 Box = tuple[slice, ...]
 
 
@@ -42,39 +44,39 @@ def explain_segments(exports: DataFrame, max_rules: int = 3) -> DataFrame:
     cluster. ``precision`` and ``recall`` relate the latter to the former and to the whole cluster.
     """
     grids = checkpoint(_grids(exports))
-    bins = [f"size(filter({name}_cuts, cut -> cut < {name})) AS {name}" for name in RFM_MEASURES]
+    bins = [cuts_below(name, f"{name}_cuts", len(_QUANTILES)).alias(name) for name in RFM_MEASURES]
+    group_bin = F.array_position("groups", F.col("country_group")).alias("country_group")
     histograms = (
         lookup_join(exports, grids, ["run_date"])
-        .selectExpr("run_date", "prediction", *bins, "array_position(groups, country_group) AS country_group")
-        .groupBy("run_date", "prediction", *_AXES)
+        .groupBy("run_date", "prediction", *bins, group_bin)
         .agg(F.count("*").alias("n_rows"))
     )
 
     def explain_run(histogram: pd.DataFrame, grid: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(_rules_of_run(histogram, grid.iloc[0], max_rules))
 
-    return histograms.groupBy("run_date").cogroup(grids.groupBy("run_date")).applyInPandas(explain_run, _RULES)
+    runs = histograms.groupBy("run_date").cogroup(grids.groupBy("run_date"))
+    return runs.applyInPandas(explain_run, _RULES)
 
 
 def _grids(exports: DataFrame) -> DataFrame:
     """Per run, where rules may cut each measure (two significant digits) and whom they may name."""
-    cuts = [
-        F.expr(
-            f"array_distinct(transform(percentile_approx(double({name}), array{tuple(_QUANTILES)}, 1000),"
-            f" cut -> double(format_string('%.1e', cut)))) AS {name}_cuts"
-        )
-        for name in RFM_MEASURES
-    ]
+
+    def round_cuts(name: str) -> Column:
+        quantiles = F.percentile_approx(F.col(name).cast("double"), _QUANTILES, 1000)
+        rounded = F.transform(quantiles, lambda cut: F.format_string("%.1e", cut).cast("double"))
+        return F.array_distinct(rounded).alias(f"{name}_cuts")
+
     sizes = exports.groupBy("run_date", "country_group").count()
     groups = (
         top_per_group(sizes, ["run_date"], [F.desc("count"), "country_group"], _NAMED_GROUPS)
         .groupBy("run_date")
         .agg(F.sort_array(F.collect_list("country_group")).alias("groups"))
     )
-    return exports.groupBy("run_date").agg(*cuts).join(groups, "run_date")
+    return exports.groupBy("run_date").agg(*map(round_cuts, RFM_MEASURES)).join(groups, "run_date")
 
 
-def _rules_of_run(histogram: pd.DataFrame, grid: pd.Series, max_rules: int) -> Iterator[tuple]:
+def _rules_of_run(histogram: pd.DataFrame, grid: pd.Series, max_rules: int) -> Iterator[dict]:
     marks = [*(grid[f"{name}_cuts"] for name in RFM_MEASURES), grid["groups"]]
 
     def as_cube(cells: pd.DataFrame) -> np.ndarray:
@@ -87,8 +89,16 @@ def _rules_of_run(histogram: pd.DataFrame, grid: pd.Series, max_rules: int) -> I
         members = as_cube(cells)
         for rule_no, box in enumerate(_cover(members, everybody, max_rules), start=1):
             n_matched, n_members = everybody[box].sum(), members[box].sum()
-            shares = n_members / n_matched, n_members / members.sum()
-            yield grid["run_date"], prediction, rule_no, _wording(box, marks), n_matched, n_members, *shares
+            yield {
+                "run_date": grid["run_date"],
+                "prediction": prediction,
+                "rule_no": rule_no,
+                "rule": _wording(box, marks),
+                "n_matched": n_matched,
+                "n_members": n_members,
+                "precision": n_members / n_matched,
+                "recall": n_members / members.sum(),
+            }
 
 
 def _cover(members: np.ndarray, everybody: np.ndarray, max_rules: int) -> list[Box]:
@@ -109,19 +119,23 @@ def _cover(members: np.ndarray, everybody: np.ndarray, max_rules: int) -> list[B
 
 
 def _best_box(members: np.ndarray, everybody: np.ndarray, hits: int, size: int) -> Box:
-    """Maximise ``2 (hits + members inside) / (size + rows inside)``, changing one axis at a time."""
+    """Maximise ``2 (hits + members inside) / (size + rows inside)``, one axis at a time."""
     box = [slice(0, length) for length in members.shape]
     conditions = np.zeros(members.ndim)
     reached = -np.inf
+
+    def inside(cube: np.ndarray, axis: int, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        strip = np.moveaxis(cube[(*box[:axis], slice(None), *box[axis + 1 :])], axis, 0)
+        running = np.append(0, strip.reshape(len(strip), -1).sum(axis=1).cumsum())
+        return running[stops] - running[starts]
+
     while True:
         moves = []
         for axis, length in enumerate(members.shape):
             starts, stops, cost = _ranges(length, categorical=axis == members.ndim - 1)
-            strip = (*box[:axis], slice(None), *box[axis + 1 :])
-            across = tuple(other for other in range(members.ndim) if other != axis)
-            gained, matched = (np.append(0, cube[strip].sum(across).cumsum()) for cube in (members, everybody))
-            f1 = 2 * (hits + gained[stops] - gained[starts]) / (size + matched[stops] - matched[starts])
-            merit = f1 * (1 - _CONDITION_COST) ** (conditions.sum() - conditions[axis] + cost)
+            gained, matched = (inside(cube, axis, starts, stops) for cube in (members, everybody))
+            n_conditions = conditions.sum() - conditions[axis] + cost
+            merit = 2 * (hits + gained) / (size + matched) * (1 - _CONDITION_COST) ** n_conditions
             best = merit.argmax()
             moves.append((merit[best], axis, slice(starts[best], stops[best]), cost[best]))
         merit, axis, chosen, cost = max(moves, key=lambda move: move[0])

@@ -8,9 +8,9 @@ from string import ascii_lowercase
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buyerlens.functions.vectors import position_of_max
-from buyerlens.models.encoding import MAX_SLOTS, Encoding, sample_deviation
-from buyerlens.models.fitting import DEFAULT_SEED, FitRequest, fit_mixtures, fitted_mixtures
+from buyerlens.functions.vectors import position_of_max, sample_deviation
+from buyerlens.models.encoding import MAX_SLOTS, Encoding
+from buyerlens.models.fitting import DEFAULT_SEED, FitRequest, fit_mixtures
 from buyerlens.models.mixture import Mixture, probabilities, probabilities_by_group, with_assignment
 from buyerlens.models.selection import DEFAULT_KS, sweep
 from buyerlens.operators.columns import share_within
@@ -21,25 +21,31 @@ from buyerlens.sources.workspace import checkpoint, collect_at_most, local_table
 _HASH_RANGE = 1 << 30
 
 
-def fit_segments(features: DataFrame, k: int = 5, seed: int = DEFAULT_SEED) -> tuple[Encoding, Mixture]:
+def fit_segments(
+    features: DataFrame, k: int = 5, seed: int = DEFAULT_SEED
+) -> tuple[Encoding, Mixture]:
     """Fit the encoding and one mixture of a given size."""
     encoding = Encoding.fit(features)
-    fits = fit_mixtures(encoding.encode(features), encoding.dims, [FitRequest(k, seed)])
-    return encoding, fitted_mixtures(fits)[0]
+    [fit] = fit_mixtures(encoding.encode(features), encoding.dims, [FitRequest(k, seed)])
+    return encoding, fit.checked().mixture
 
 
 def membership(points: DataFrame, mixture: Mixture) -> DataFrame:
     """One row per feature row and component, with its probability and whether it is the highest."""
+    components = F.posexplode_outer("probabilities").alias("component", "probability")
     return (
         with_assignment(points, probabilities(mixture))
-        .select(*FEATURE_KEY, "prediction", F.posexplode_outer("probabilities").alias("component", "probability"))
+        .select(*FEATURE_KEY, "prediction", components)
         .withColumn("is_assigned", F.col("component") == F.col("prediction"))
         .drop("prediction")
     )
 
 
 def segment_from_sample(
-    features: DataFrame, fraction: float = 0.2, ks: Sequence[int] = DEFAULT_KS, seed: int = DEFAULT_SEED
+    features: DataFrame,
+    fraction: float = 0.2,
+    ks: Sequence[int] = DEFAULT_KS,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Choose and fit the mixture on a share of the customers, then label all of them in one pass.
 
@@ -52,7 +58,7 @@ def segment_from_sample(
     training = points.where("in_sample").select("vector")
     if training.distinct().count() < max(ks):
         training = points.select("vector")
-    [mixture] = fitted_mixtures([sweep(training, encoding.dims, ks, seed).best])
+    mixture = sweep(training, encoding.dims, ks, seed).best.checked().mixture
     return with_assignment(points, probabilities(mixture)).select(
         *FEATURE_KEY, "in_sample", F.lit(mixture.k).alias("k"), "prediction"
     )
@@ -66,25 +72,21 @@ def segment_each_market(
     All markets are fitted in the same passes and every task holds a part of each, so the home
     market is as distributed as if it were fitted alone.
     """
-    summary = features.groupBy("country_group").agg(
-        F.count("*").alias("n_rows"), F.array(*map(sample_deviation, NUMERIC_FEATURES)).alias("deviations")
-    )
-    markets = sorted(collect_at_most(summary.where(F.col("n_rows") >= min_rows), MAX_SLOTS, "markets"))
+    markets = _markets(features, min_rows)
     scales = local_table(
-        features.sparkSession,
-        [(market.country_group, group, market.deviations) for group, market in enumerate(markets)],
-        "country_group string, group int, deviations array<double>",
+        features.sparkSession, markets, "group int, country_group string, deviations array<double>"
+    )
+    everybody = features.join(F.broadcast(scales), "country_group", "left").withColumn(
+        "fitted", F.isnotnull("group")
     )
     vector = [
         F.expr(f"coalesce(try_divide({name}, deviations[{slot}]), 0D)")
         for slot, name in enumerate(NUMERIC_FEATURES)
     ]
-    everybody = features.join(F.broadcast(scales), "country_group", "left").withColumn(
-        "fitted", F.isnotnull("group")
-    )
     points = everybody.where("fitted").withColumn("vector", F.array(*vector))
     requests = [FitRequest(k, seed, group) for group in range(len(markets))]
-    mixtures = dict(enumerate(fitted_mixtures(fit_mixtures(points, len(vector), requests))))
+    fits = fit_mixtures(points, len(vector), requests)
+    mixtures = {fit.group: fit.checked().mixture for fit in fits}
     return (
         with_assignment(points, probabilities_by_group(mixtures, F.col("group")))
         .unionByName(everybody.where(~F.col("fitted")), allowMissingColumns=True)
@@ -92,7 +94,9 @@ def segment_each_market(
     )
 
 
-def segment_stability(features: DataFrame, k: int = 5, seeds: Sequence[int] = (42, 43, 44)) -> DataFrame:
+def segment_stability(
+    features: DataFrame, k: int = 5, seeds: Sequence[int] = (42, 43, 44)
+) -> DataFrame:
     """Label every row under several random starts, as ``prediction_a``, ``prediction_b`` and so on.
 
     ``stability`` is the share of the row's peers in the first fit who are its peers in all fits.
@@ -101,10 +105,22 @@ def segment_stability(features: DataFrame, k: int = 5, seeds: Sequence[int] = (4
     points = encoding.encode(features)
     fits = fit_mixtures(points, encoding.dims, [FitRequest(k, seed) for seed in seeds])
     labels = {
-        f"prediction_{ascii_lowercase[index]}": position_of_max(probabilities(mixture))
-        for index, mixture in enumerate(fitted_mixtures(fits))
+        f"prediction_{letter}": position_of_max(probabilities(fit.checked().mixture))
+        for letter, fit in zip(ascii_lowercase, fits)
     }
     labelled = checkpoint(points.withColumns(labels).select(*FEATURE_KEY, *labels))
     peers = labelled.groupBy(*labels).agg(F.count("*").alias("n_rows"))
     stability = peers.select(*labels, share_within("n_rows", ["prediction_a"]).alias("stability"))
     return lookup_join(labelled, stability, list(labels)).select(*labelled.columns, "stability")
+
+
+def _markets(features: DataFrame, min_rows: int) -> list[tuple[int, str, list[float]]]:
+    """Number, name and standard deviations of each country group that is large enough."""
+    deviations = F.array(*map(sample_deviation, NUMERIC_FEATURES))
+    large = (
+        features.groupBy("country_group")
+        .agg(deviations.alias("deviations"), F.count("*").alias("n_rows"))
+        .where(F.col("n_rows") >= min_rows)
+    )
+    rows = sorted(collect_at_most(large, MAX_SLOTS, "markets"))
+    return [(group, row.country_group, row.deviations) for group, row in enumerate(rows)]

@@ -7,19 +7,31 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.functions.vectors import position_of_max
-from buyerlens.models.fitting import DEFAULT_SEED, Fit, FitRequest, FitSettings, fit_mixtures
+from buyerlens.models.fitting import (
+    DEFAULT_SEED,
+    DEFAULT_SETTINGS,
+    Fit,
+    FitRequest,
+    FitSettings,
+    fit_mixtures,
+)
 from buyerlens.models.mixture import probabilities
 from buyerlens.operators.silhouette import run_silhouettes
-from buyerlens.sources.workspace import checkpoint_with, local_table
+from buyerlens.sources.workspace import checkpoint, local_table
 
 log = logging.getLogger(__name__)
 
 DEFAULT_KS = (3, 4, 5, 6, 7, 8)
 
+_SCORES = (
+    "k int, n_rows bigint, n_occupied int, silhouette double, chosen boolean,"
+    " n_iterations int, mean_log_density double"
+)
+
 
 @dataclass(frozen=True)
 class Sweep:
@@ -45,9 +57,13 @@ class Sweep:
 
 
 def choose_k(silhouettes: Mapping[int, float | None]) -> int:
-    """The k with the highest silhouette. Missing and NaN scores come last; ties go to the smaller."""
-    scored = {k: score for k, score in silhouettes.items() if score is not None and not math.isnan(score)}
-    return min(silhouettes, key=lambda k: (-scored.get(k, -math.inf), k))
+    """The k with the highest silhouette, missing and NaN scores last, ties to the smaller k."""
+
+    def shortfall(k: int) -> float:
+        score = silhouettes[k]
+        return math.inf if score is None or math.isnan(score) else -score
+
+    return min(sorted(silhouettes), key=shortfall)
 
 
 def labels_per_k(labelled: DataFrame, *kept: str) -> DataFrame:
@@ -60,34 +76,30 @@ def sweep(
     dims: int,
     ks: Sequence[int] = DEFAULT_KS,
     seed: int = DEFAULT_SEED,
-    settings: FitSettings = FitSettings(),
+    settings: FitSettings = DEFAULT_SETTINGS,
 ) -> Sweep:
     """Fit a mixture for every k in the same passes, label all points with each, and score them.
 
     A fit that fails gives no labels and no score, and the others go on.
     """
     fits = dict(zip(ks, fit_mixtures(points, dims, [FitRequest(k, seed) for k in ks], settings)))
-    entries = [
-        column
-        for k, fit in fits.items()
-        if not fit.failed
-        for column in (F.lit(k), position_of_max(probabilities(fit.mixture)))
-    ]
-    labelled, found = checkpoint_with(
-        points.withColumn("labels", F.create_map(*entries).cast("map<int,int>")), n_rows=F.count("*")
-    )
-    measured = run_silhouettes(labels_per_k(labelled, "vector"), ["k"], dims).collect()
+    labelled = checkpoint(points.withColumn("labels", _labels(fits)))
+
+    measured = run_silhouettes(labels_per_k(labelled, "vector"), "k", dims).collect()
+    n_rows = measured[0].n_rows if measured else labelled.count()
     occupied = dict.fromkeys(fits, 0) | {row.k: row.n_occupied for row in measured}
     silhouettes = dict.fromkeys(fits) | {row.k: row.silhouette for row in measured}
-    best_k = choose_k(silhouettes)
-    log.info("Silhouettes by k: %s; chose %d", silhouettes, best_k)
-    scores = local_table(
-        points.sparkSession,
-        [
-            (k, found["n_rows"], occupied[k], silhouettes[k], k == best_k, fit.n_iterations, fit.mean_log_density)
-            for k, fit in fits.items()
-        ],
-        "k int, n_rows bigint, n_occupied int, silhouette double, chosen boolean,"
-        " n_iterations int, mean_log_density double",
-    )
-    return Sweep(fits, labelled, scores, best_k)
+    best = choose_k(silhouettes)
+    log.info("Silhouettes by k: %s; chose %d", silhouettes, best)
+
+    scores = [
+        (k, n_rows, occupied[k], silhouettes[k], k == best, fit.n_iterations, fit.mean_log_density)
+        for k, fit in fits.items()
+    ]
+    return Sweep(fits, labelled, local_table(points.sparkSession, scores, _SCORES), best)
+
+
+def _labels(fits: Mapping[int, Fit]) -> Column:
+    usable = {k: fit.mixture for k, fit in fits.items() if not fit.failed}
+    predictions = F.array(*[position_of_max(probabilities(mixture)) for mixture in usable.values()])
+    return F.map_from_arrays(F.lit(list(usable)), predictions).cast("map<int,int>")

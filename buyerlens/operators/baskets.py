@@ -31,7 +31,7 @@ _TILE = ["segment", "block_a", "block_b"]
 def product_pairs(
     sales: DataFrame, segments: DataFrame, n: int = 50, min_baskets: int = 2, block_size: int = 256
 ) -> DataFrame:
-    """Each segment's ``n`` pairs with the most baskets, at least ``min_baskets``, and their lift."""
+    """Each segment's ``n`` pairs with the most baskets, at least ``min_baskets``, with lift."""
     distinct_items = sales.select("customer_id", "invoice_no", "stock_code").distinct()
     items = checkpoint(with_segment(distinct_items, segments, skewed=True))
     support = items.groupBy(*_PRODUCT).agg(F.count("*").alias("support"))

@@ -88,8 +88,9 @@ def top_products(sales: DataFrame, segments: DataFrame, n: int = 20) -> DataFram
         .agg(F.count("*").alias("n_buyers"), F.sum("revenue").cast("double").alias("revenue"))
         .withColumn("reach", total_within("n_buyers", ["stock_code"]) / found["n_customers"])
     )
+    by_popularity = [F.desc("n_buyers"), "stock_code"]
     return (
-        top_per_group(popularity, ["segment"], [F.desc("n_buyers"), "stock_code"], n, "product_rank")
+        top_per_group(popularity, ["segment"], by_popularity, n, "product_rank")
         .join(sizes, "segment")
         .join(names, "stock_code")
         .select(

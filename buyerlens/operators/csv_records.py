@@ -31,15 +31,10 @@ _DECLARED_TYPES = [field.dataType.simpleString() for field in RAW_LINES]
 def parse_records(lines: DataFrame) -> DataFrame:
     """Add the eight typed fields and a ``line_class``: blank, malformed, mistyped or good."""
     texts = [_field_value(F.get("fields", index)) for index in range(len(RAW_COLUMNS))]
-    typed = with_columns_once(
-        _with_fields(lines),
-        **{name: _read_as(text, kind) for name, text, kind in zip(RAW_COLUMNS, texts, _DECLARED_TYPES)},
-    )
-    lost = [
-        text.isNotNull() & F.isnull(name)
-        for name, text, kind in zip(RAW_COLUMNS, texts, _DECLARED_TYPES)
-        if kind != "string"
-    ]
+    fields = list(zip(RAW_COLUMNS, texts, _DECLARED_TYPES))
+    values = {name: _read_as(text, kind) for name, text, kind in fields}
+    typed = with_columns_once(_with_fields(lines), **values)
+    lost = [text.isNotNull() & F.isnull(name) for name, text, kind in fields if kind != "string"]
     line_class = (
         F.when(F.trim("raw_text") == "", "blank")
         .when(~_has_all_fields(), "malformed")

@@ -79,10 +79,11 @@ def purchase_facts(lines: DataFrame) -> DataFrame:
     Over facts that are distinct in ``FACT_KEY``, every total is a plain count, sum or extreme. That
     lets totals be kept current by adding only the facts never seen before.
     """
-    items = F.array("line_id", F.col("invoice_no").cast("binary"), F.col("stock_code").cast("binary"))
+    items = [F.col(name).cast("binary") for name in ("line_id", "invoice_no", "stock_code")]
     measures = ("invoice_date", "total_amount", "quantity")
-    facts = lines.select("customer_id", F.posexplode(items).alias("kind", "item"), *measures)
-    return facts.withColumns({name: F.when(F.col("kind") == _LINE, F.col(name)) for name in measures})
+    return lines.select("*", F.posexplode(F.array(*items)).alias("kind", "item")).select(
+        *FACT_KEY, *[F.when(F.col("kind") == _LINE, F.col(name)).alias(name) for name in measures]
+    )
 
 
 def totals_of_facts(facts: DataFrame) -> DataFrame:

@@ -3,17 +3,14 @@
 from __future__ import annotations
 
 from datetime import date
-from itertools import combinations
-from typing import Literal
+from typing import Literal, get_args
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerlens.operators import countries
 from buyerlens.operators.cleaning import clean_lines, valid_lines
 from buyerlens.operators.customers import RFM_COLUMNS, sales_until, with_recency
-from buyerlens.operators.joins import lookup_join
-from buyerlens.operators.ranking import value_distribution
 from buyerlens.schemas import RAW_COLUMNS
 
 # The measures with a long right tail. The models see their logarithms.
@@ -54,11 +51,18 @@ def customer_features(
     With ``country_mode="main"`` only the country with most of the customer's lines is kept, so
     nobody is clustered twice. The result rests on a checkpoint and is cheap to read repeatedly.
     """
-    totals = _totals_per_country(sales_until(sales, as_of), country_mode)
-    rfm = with_recency(totals, as_of)
+    if country_mode not in get_args(CountryMode):
+        raise ValueError(f"country_mode must be 'each' or 'main', not {country_mode!r}")
+    tallies = _tallies_per_country(sales_until(sales, as_of))
+    rfm = with_recency(_with_customer_totals(tallies, country_mode), as_of)
     leading = countries.leading_countries(countries.country_counts(rfm), n_leading)
+    return with_behaviour(rfm).withColumn("country_group", countries.country_group(leading))
+
+
+def with_behaviour(rfm: DataFrame) -> DataFrame:
+    """Add tenure, the timing of the last purchase, logarithms and ratios to ``customer_rfm``."""
     tenure = F.greatest(F.datediff("last_purchase", "first_purchase"), F.lit(1))
-    return rfm.withColumn("tenure", tenure).select(
+    return rfm.withColumns({"tenure": tenure, "monetary": F.col("monetary").cast("double")}).select(
         *RFM_COLUMNS,
         "tenure",
         F.dayofweek("last_purchase").alias("last_purchase_day_of_week"),
@@ -67,94 +71,63 @@ def customer_features(
         F.try_divide("monetary", "frequency").alias("avg_order_value"),
         F.try_divide("tenure", "frequency").alias("avg_days_between_purchases"),
         (F.col("frequency") > 1).cast("int").alias("is_returning"),
-        "country",
-        countries.country_group(leading).alias("country_group"),
+        *[name for name in rfm.columns if name not in RFM_COLUMNS],
     )
 
 
 def features_of_feed_buyers(history: DataFrame, feed: DataFrame) -> DataFrame:
-    """Features over two tables of raw lines, for the customers and countries that ``feed`` sold to."""
+    """Features over two tables of raw lines, for the customers and countries in ``feed``."""
     together = clean_lines(history.select(*RAW_COLUMNS).unionByName(feed.select(*RAW_COLUMNS)))
     buyers = countries.customer_countries(valid_lines(feed))
     return customer_features(together).join(buyers, list(FEATURE_KEY), "left_semi")
 
 
-def _totals_per_country(sales: DataFrame, country_mode: CountryMode) -> DataFrame:
-    """Each customer's totals next to each of its countries, from one pass over the sales."""
-    if country_mode not in ("each", "main"):
-        raise ValueError(f"country_mode must be 'each' or 'main', not {country_mode!r}")
+def _tallies_per_country(sales: DataFrame) -> DataFrame:
+    """Per customer a row of sums for each country, and a row without a country that has counts.
+
+    Countries, invoices and products are all found in the same pass over the sales. The first
+    shuffle is keyed by them, which spreads the lines of a dominant buyer over all tasks.
+    """
+
+    def per_country(measure: str) -> Column:
+        return F.when(F.grouping("country") == 0, F.col(measure))
+
     details = ("country", "invoice_no", "stock_code")
-    per_detail = (
+    summed = ("monetary", "total_quantity", "n_lines")
+    return (
         sales.fillna({"country": countries.UNKNOWN})
         .groupingSets([("customer_id", detail) for detail in details], "customer_id", *details)
         .agg(
-            F.min("invoice_date").alias("first_purchase"),
-            F.max("invoice_date").alias("last_purchase"),
-            F.sum("total_amount").alias("monetary"),
-            F.sum("quantity").alias("total_quantity"),
-            F.count("*").alias("n_lines"),
+            F.min(per_country("invoice_date")).alias("first_purchase"),
+            F.max(per_country("invoice_date")).alias("last_purchase"),
+            F.sum(per_country("total_amount")).alias("monetary"),
+            F.sum(per_country("quantity")).alias("total_quantity"),
+            F.count(per_country("quantity")).alias("n_lines"),
         )
-    )
-    # This leaves a customer one row of sums per country, and one row without a country that
-    # counts its invoices and products. The window below sees just those few rows.
-    has_country = F.col("country").isNotNull()
-    carried = ("first_purchase", "last_purchase", "monetary", "total_quantity", "n_lines")
-    per_country = per_detail.groupBy(*FEATURE_KEY).agg(
-        F.count("invoice_no").alias("frequency"),
-        F.count("stock_code").alias("product_diversity"),
-        *[F.max(F.when(has_country, F.col(name))).alias(name) for name in carried],
-    )
-    customer = Window.partitionBy("customer_id")
-    totals = per_country.select(
-        *FEATURE_KEY,
-        F.min("first_purchase").over(customer).alias("first_purchase"),
-        F.max("last_purchase").over(customer).alias("last_purchase"),
-        F.sum("monetary").over(customer).cast("double").alias("monetary"),
-        *[
-            F.sum(name).over(customer).alias(name)
-            for name in ("frequency", "product_diversity", "total_quantity")
-        ],
-        F.row_number().over(customer.orderBy(F.desc("n_lines"), "country")).alias("place"),
-    )
-    return totals.where(has_country if country_mode == "each" else F.col("place") == 1).drop("place")
-
-
-def feature_correlations(features: DataFrame) -> DataFrame:
-    """Pearson and Spearman correlation of every two numeric features; null if one is constant.
-
-    Values that agree to six decimals share their mean rank.
-    """
-    rounded = features.select(
-        *FEATURE_KEY, *[F.round(F.col(name).cast("double"), 6).alias(name) for name in NUMERIC_FEATURES]
-    )
-    mean_ranks = value_distribution(rounded, NUMERIC_FEATURES).select(
-        "feature", "value", (F.col("n_up_to") - (F.col("n_equal") - 1) / 2).alias("mean_rank")
-    )
-    values = rounded.unpivot(list(FEATURE_KEY), list(NUMERIC_FEATURES), "feature", "value")
-    ranks = (
-        lookup_join(values, mean_ranks, ["feature", "value"])
         .groupBy(*FEATURE_KEY)
         .agg(
-            *[
-                F.max(F.when(F.col("feature") == name, F.col("mean_rank"))).alias(name)
-                for name in NUMERIC_FEATURES
-            ]
+            F.min("first_purchase").alias("first_purchase"),
+            F.max("last_purchase").alias("last_purchase"),
+            *[F.sum(name).alias(name) for name in summed],
+            F.count("invoice_no").alias("frequency"),
+            F.count("stock_code").alias("product_diversity"),
         )
     )
-    return _correlations(features, "pearson").join(
-        _correlations(ranks, "spearman"), ["feature_a", "feature_b"]
-    )
-
 
-def _correlations(frame: DataFrame, name: str) -> DataFrame:
-    def coefficient(a: str, b: str) -> str:
-        # Spark's corr() divides by zero on a constant column, which ANSI mode makes an error.
-        ratio = f"covar_pop({a}, {b}) / stddev_pop({a}) / stddev_pop({b})"
-        both_vary = f"min({a}) < max({a}) AND min({b}) < max({b})"
-        return f"if({both_vary}, greatest(-1D, least(1D, {ratio})), NULL)"
 
-    pairs = ", ".join(
-        f"struct('{a}' AS feature_a, '{b}' AS feature_b, {coefficient(a, b)} AS {name})"
-        for a, b in combinations(NUMERIC_FEATURES, 2)
+def _with_customer_totals(tallies: DataFrame, country_mode: CountryMode) -> DataFrame:
+    """Give the country rows the totals of their customer. The window sees just those few rows."""
+    customer = Window.partitionBy("customer_id")
+    summed = ("frequency", "monetary", "product_diversity", "total_quantity")
+    if country_mode == "each":
+        wanted = F.isnotnull("country")
+    else:
+        wanted = F.row_number().over(customer.orderBy(F.desc("n_lines"), "country")) == 1
+    totals = tallies.select(
+        *FEATURE_KEY,
+        F.min("first_purchase").over(customer).alias("first_purchase"),
+        F.max("last_purchase").over(customer).alias("last_purchase"),
+        *[F.sum(name).over(customer).alias(name) for name in summed],
+        wanted.alias("wanted"),
     )
-    return frame.selectExpr(f"array({pairs}) AS pairs").select(F.inline_outer("pairs"))
+    return totals.where("wanted").drop("wanted")

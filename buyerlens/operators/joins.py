@@ -33,7 +33,9 @@ def lookup_join(
     return _salted_join(rows, table, list(keys), how)
 
 
-def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def matching(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
     """``batch``, computed once, and the stored rows that have one of its keys.
 
     Keys are unique on both sides. A small batch leaves the stored table unshuffled.

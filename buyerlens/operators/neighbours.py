@@ -26,14 +26,18 @@ _SEARCHER = ["cell", "customer_id", "vector", "radius"]
 _SEARCHERS_AT_ONCE = 256
 
 
-def nearest_neighbours(points: DataFrame, dims: int, n: int = 5, cell_size: int = 4096) -> DataFrame:
+def nearest_neighbours(
+    points: DataFrame, dims: int, n: int = 5, cell_size: int = 4096
+) -> DataFrame:
     """For each ``customer_id``, the ``n`` other customers whose ``vector`` is nearest, by rank."""
     if cell_size <= n:
         raise ValueError("cell_size must be greater than n")
     points = points.select("customer_id", "vector")
     # Any n + 1 customers of one point serve every search as well as all of them would.
     residents, found = checkpoint_with(
-        top_per_group(points, ["vector"], ["customer_id"], n + 1), size=F.count("*"), most=F.max("rank")
+        top_per_group(points, ["vector"], ["customer_id"], n + 1),
+        size=F.count("*"),
+        most=F.max("rank"),
     )
     placed, levels = _cut_into_cells(residents, found["size"], dims, cell_size)
 
@@ -48,7 +52,8 @@ def nearest_neighbours(points: DataFrame, dims: int, n: int = 5, cell_size: int
     )
     if found["most"] == n + 1:
         candidates = candidates.unionByName(_neighbours_in_crowds(points, residents, n))
-    ranked = top_per_group(candidates, ["customer_id"], ["distance", "neighbour_id"], n, "neighbour_rank")
+    nearest_first = ["distance", "neighbour_id"]
+    ranked = top_per_group(candidates, ["customer_id"], nearest_first, n, "neighbour_rank")
     return ranked.select("customer_id", "neighbour_rank", "neighbour_id", "distance")
 
 
@@ -100,9 +105,12 @@ def _describe_cells(placed: DataFrame, dims: int) -> DataFrame:
     def per_axis(template: str) -> Column:
         return F.expr(f"array({', '.join(template.format(x=f'vector[{i}]') for i in range(dims))})")
 
-    low, high = F.expr("lows[axis]"), F.expr("highs[axis]")
-    # A cut at the highest value would split nothing off, so it moves to the middle of the range.
-    middle = F.when((low + high) / 2 < high, (low + high) / 2).otherwise(low)
+    def usable(cut: Column) -> Column:
+        # A cut at the highest value would split nothing off, so it moves down into the range.
+        low, high = F.expr("lows[axis]"), F.expr("highs[axis]")
+        middle = (low + high) / 2
+        return F.when(cut < high, cut).when(middle < high, middle).otherwise(low)
+
     diagonal = " + ".join(f"pow(highs[{i}] - lows[{i}], 2)" for i in range(dims))
     return (
         placed.groupBy("cell")
@@ -120,7 +128,7 @@ def _describe_cells(placed: DataFrame, dims: int) -> DataFrame:
             "lows",
             "highs",
             "axis",
-            F.transform(F.expr("quartiles[axis]"), lambda cut: F.when(cut < high, cut).otherwise(middle)).alias("cuts"),
+            F.transform(F.expr("quartiles[axis]"), usable).alias("cuts"),
             F.expr(f"sqrt({diagonal}) * 1.000001").alias("diagonal"),
         )
     )
@@ -132,9 +140,8 @@ def _visits(searchers: DataFrame, levels: Sequence[DataFrame], dims: int) -> Dat
     within_reach = F.expr(f"sqrt({' + '.join(f'pow({gap}, 2)' for gap in gaps)}) < radius")
     visits = searchers.withColumns({"home": F.col("cell"), "cell": F.lit("")})
     for depth, cells in enumerate(levels):
-        children = cells.select(
-            F.substring("cell", 1, depth).alias("cell"), F.col("cell").alias("child"), "lows", "highs"
-        )
+        parent = F.substring("cell", 1, depth)
+        children = cells.select(parent.alias("cell"), F.col("cell").alias("child"), "lows", "highs")
         visits = (
             lookup_join(visits.select("home", *_SEARCHER), children, ["cell"], "left")
             .where(F.isnull("child") | within_reach)
@@ -145,7 +152,7 @@ def _visits(searchers: DataFrame, levels: Sequence[DataFrame], dims: int) -> Dat
 
 def _search(residents: DataFrame, searchers: DataFrame, n: int) -> DataFrame:
     """Add each searcher's nearest residents of its ``cell``, within its radius, nearest first."""
-    schema = f"{residents.select(*_SEARCHER).schema.toNullable().toDDL()}"
+    schema = residents.select(*_SEARCHER).schema.toNullable().toDDL()
     id_type = residents.schema["customer_id"].dataType.simpleString()
     return (
         residents.select(*_SEARCHER, F.lit(False).alias("searching"))
@@ -160,7 +167,7 @@ def _search(residents: DataFrame, searchers: DataFrame, n: int) -> DataFrame:
 
 
 def _search_tasks(frame: DataFrame) -> int:
-    # An explicit number keeps Spark from merging partitions that are small in bytes but not in work.
+    # An explicit number keeps Spark from merging partitions that have few bytes but much work.
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 

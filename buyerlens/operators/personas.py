@@ -16,22 +16,25 @@ UNASSIGNED = "Unassigned"
 MAX_RULES = 1000
 
 
-def cluster_personas(exports: DataFrame, rules: DataFrame) -> DataFrame:
+def cluster_personas(
+    exports: DataFrame, rules: DataFrame, runs: Sequence[str] = ("run_date",)
+) -> DataFrame:
     """Score each cluster against the others of its run and name it by the first matching rule.
 
-    A score is the share of the run's other clusters whose mean is strictly worse.
+    A score is the share of the run's other clusters whose mean is strictly worse. ``runs`` names
+    the columns that tell the runs apart.
     """
-    run = Window.partitionBy("run_date")
+    run = Window.partitionBy(*runs)
     worst_first = {"recency": F.desc, "frequency": F.asc, "monetary": F.asc}
     ordered_rules = sorted(
         collect_at_most(rules, MAX_RULES, "persona rules"), key=lambda rule: rule.rule_order
     )
     matches = [F.when(_holds(rule), rule.persona) for rule in ordered_rules]
     return (
-        exports.groupBy("run_date", "prediction")
-        .agg(F.count("*").alias("n_rows"), *[_steady_mean(name).alias(name) for name in RFM_MEASURES])
+        exports.groupBy(*runs, "prediction")
+        .agg(F.count("*").alias("n_rows"), *map(_steady_mean, RFM_MEASURES))
         .select(
-            "run_date",
+            *runs,
             "prediction",
             "n_rows",
             *[
@@ -46,7 +49,7 @@ def cluster_personas(exports: DataFrame, rules: DataFrame) -> DataFrame:
 def _steady_mean(name: str) -> Column:
     """A mean that does not depend on the order of the rows, so that equal means tie."""
     in_decimals = F.try_avg(F.col(name).try_cast("decimal(28,8)")).cast("double")
-    return F.when(F.max(name) < 1e19, in_decimals).otherwise(F.avg(name))
+    return F.when(F.max(name) < 1e19, in_decimals).otherwise(F.avg(name)).alias(name)
 
 
 def _holds(rule: Row) -> Column:
@@ -63,7 +66,9 @@ def _holds(rule: Row) -> Column:
 def customer_personas(exports: DataFrame, rules: DataFrame) -> DataFrame:
     """The persona of every customer in every run that lists it."""
     cluster = ["run_date", "prediction"]
-    clusters = exports.groupBy("customer_id", "run_date").agg(F.min("prediction").alias("prediction"))
+    clusters = exports.groupBy("customer_id", "run_date").agg(
+        F.min("prediction").alias("prediction")
+    )
     names = cluster_personas(exports, rules).select(*cluster, "persona")
     return lookup_join(clusters, names, cluster).select("customer_id", "run_date", "persona")
 
@@ -74,7 +79,7 @@ def persona_stretches(personas: DataFrame, runs: Sequence[date]) -> DataFrame:
     ``last_run`` is a stretch's last run and ``valid_to`` the run after, null while it is open.
     """
     calendar = F.lit(list(runs)).cast("array<date>")
-    # Within a stretch the run number and the row number rise together, so their difference is fixed.
+    # Within a stretch, run number and row number rise together, so their difference is fixed.
     same_persona = Window.partitionBy("customer_id", "persona").orderBy("run_date")
     stretch = F.array_position(calendar, F.col("run_date")) - F.row_number().over(same_persona)
     return (

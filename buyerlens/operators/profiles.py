@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerlens.functions.display import cluster_label, dollars, rounded_mean, with_unit
+from buyerlens.functions.vectors import sample_deviation
 from buyerlens.operators.columns import share_within, total_within
+from buyerlens.operators.features import NUMERIC_FEATURES
 from buyerlens.operators.ranking import top_per_group, with_rank
 from buyerlens.schemas import RFM_MEASURES
 
@@ -45,6 +47,30 @@ def cluster_profile(features: DataFrame, cluster: str = "prediction") -> DataFra
     )
 
 
+def feature_contrast(features: DataFrame, cluster: str = "prediction") -> DataFrame:
+    """Each cluster's mean of every model feature, next to the mean of all rows.
+
+    ``contrast`` is the difference in standard deviations of all rows, null for a constant feature.
+    The totals come from the same pass as the clusters.
+    """
+    values = features.unpivot(cluster, list(NUMERIC_FEATURES), "feature", "value")
+    means = values.groupingSets([("feature", cluster), ("feature",)], "feature", cluster).agg(
+        F.avg("value").alias("mean"),
+        sample_deviation("value").alias("deviation"),
+        (F.grouping(cluster) == 1).alias("is_total"),
+    )
+
+    def overall(name: str) -> Column:
+        return F.max(F.when(F.col("is_total"), F.col(name))).over(Window.partitionBy("feature"))
+
+    contrast = F.try_divide(F.col("mean") - overall("mean"), overall("deviation"))
+    return (
+        means.withColumns({"overall_mean": overall("mean"), "contrast": contrast})
+        .where(~F.col("is_total"))
+        .select(cluster, "feature", "mean", "overall_mean", "contrast")
+    )
+
+
 def kpi_cards(labelled: DataFrame) -> DataFrame:
     """One run's key figures per cluster, as text that a dashboard shows as it is."""
     totals = labelled.groupBy("prediction").agg(
@@ -83,7 +109,8 @@ def member_lists(labelled: DataFrame) -> DataFrame:
     members = top_per_group(labelled, member, ["country_group"], 1).select(
         *member, "country_group", *RFM_MEASURES
     )
-    ranked = with_rank(members, [F.desc("monetary"), "customer_id"], "spend_rank", by=["prediction"])
+    by_spend = [F.desc("monetary"), "customer_id"]
+    ranked = with_rank(members, by_spend, "spend_rank", by=["prediction"])
     return ranked.select(*members.columns, "spend_rank")
 
 

@@ -38,7 +38,8 @@ def match_returns(returns: DataFrame, purchases: DataFrame) -> DataFrame:
         lookup_join(purchases, returned.select(*_ITEM).distinct(), _ITEM, "left_semi")
         .groupBy(*_ITEM, "invoice_date", "invoice_no")
         .agg(F.sum("quantity").alias("units"))
-        .select(*_ITEM, "invoice_date", F.struct("invoice_date", "invoice_no", "units").alias("purchase"))
+        .withColumn("purchase", F.struct("invoice_date", "invoice_no", "units"))
+        .select(*_ITEM, "invoice_date", "purchase")
     )
     latest = _latest_purchases(returned.select(*_ITEM, "invoice_date"), candidates)
     return returned.join(latest, [*_ITEM, "invoice_date"]).select(
@@ -67,7 +68,8 @@ def _latest_purchases(asked: DataFrame, purchases: DataFrame) -> DataFrame:
         .withColumn("day", day_of("invoice_date"))
     )
     so_far_today = Window.partitionBy(*_ITEM, "day").orderBy("invoice_date")
-    earlier_days = Window.partitionBy(*_ITEM).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    by_day = Window.partitionBy(*_ITEM).orderBy("day")
+    earlier_days = by_day.rowsBetween(Window.unboundedPreceding, -1)
     overnight = (
         moments.groupBy(*_ITEM, "day")
         .agg(F.max("purchase").alias("purchase"))

@@ -4,25 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from datetime import date
-from itertools import combinations, pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from buyerlens.operators.columns import share_within, total_within
-from buyerlens.operators.ranking import running_totals
 from buyerlens.operators.segments import UNLISTED, run_dates
-from buyerlens.schemas import RFM_MEASURES
 from buyerlens.sources.workspace import collect_at_most, local_table
 
 MAX_OVERLAPS = 1_000_000
 
+# A cluster is named by its run and its number in that run.
+Cluster = tuple[date, int]
+
 
 def migration(exports: DataFrame) -> DataFrame:
     """How customers move between the clusters of consecutive runs; -1 stands for not listed."""
-    runs = run_dates(exports)
     return (
-        _overlaps(exports, runs, pairwise(range(len(runs))))
+        _overlaps(exports, run_dates(exports), reach=1)
         .where((F.col("from_cluster") != UNLISTED) | (F.col("to_cluster") != UNLISTED))
         .withColumn("share", share_within("n_customers", ["from_run", "from_cluster"]))
     )
@@ -31,41 +30,13 @@ def migration(exports: DataFrame) -> DataFrame:
 def agreement(exports: DataFrame) -> DataFrame:
     """Adjusted Rand index and purity of every two runs, over the customers that both list."""
     runs = run_dates(exports)
-    both = ["from_run", "to_run"]
-    in_both = (F.col("from_cluster") != UNLISTED) & (F.col("to_cluster") != UNLISTED)
-    cells = (
-        _overlaps(exports, runs, combinations(range(len(runs)), 2))
-        .withColumn("n", F.when(in_both, F.col("n_customers")).otherwise(0))
-        .withColumn("n_from", total_within("n", [*both, "from_cluster"]))
-    )
-
-    def couples(members: str, of: str) -> Column:
-        """Ordered pairs of one of ``members`` customers and another out of the same ``of``."""
-        return F.col(members).cast("decimal(19,0)") * (F.col(of) - 1).cast("decimal(18,0)")
-
-    counts = (
-        cells.groupBy(*both, "to_cluster")
-        .agg(
-            F.sum("n").alias("n_to"),
-            F.max("n").alias("n_pure"),
-            F.sum(couples("n", of="n")).alias("in_both"),
-            F.sum(couples("n", of="n_from")).alias("in_first"),
-        )
-        .groupBy(*both)
-        .agg(
-            F.sum("n_to").alias("n_shared"),
-            *[F.sum(name).alias(name) for name in ("n_pure", "in_both", "in_first")],
-            F.sum(couples("n_to", of="n_to")).alias("in_second"),
-        )
-        .withColumn("in_all", couples("n_shared", of="n_shared"))
-    )
     by_chance = "double(in_first) * in_second / in_all"
     adjusted_rand = (
         F.when(F.col("n_shared") < 2, None)
         .when(F.expr("in_both = in_first AND in_both = in_second"), 1.0)
         .otherwise(F.expr(f"(in_both - {by_chance}) / ((in_first + in_second) / 2D - {by_chance})"))
     )
-    return counts.select(
+    return _couples_kept_together(_overlaps(exports, runs, reach=len(runs))).select(
         F.col("from_run").alias("run_a"),
         F.col("to_run").alias("run_b"),
         "n_shared",
@@ -78,30 +49,18 @@ def align_labels(exports: DataFrame) -> DataFrame:
     """Match each run's clusters with those of the run before and trace them to their origin.
 
     Spark reduces the customers to one count per pair of clusters. Only those counts are fetched
-    for the greedy matching, which takes the largest overlap first.
+    for the matching.
     """
-    cluster_rows = collect_at_most(
-        exports.select("run_date", "prediction").distinct(), MAX_OVERLAPS, "clusters"
-    )
-    clusters = sorted(tuple(row) for row in cluster_rows)
-    runs = sorted({run for run, _ in clusters})
-    shared = _overlaps(exports, runs, pairwise(range(len(runs)))).where(
-        (F.col("from_cluster") != UNLISTED) & (F.col("to_cluster") != UNLISTED)
-    )
-    overlaps = collect_at_most(shared, MAX_OVERLAPS, "pairs of overlapping clusters")
-
-    matches, taken = {}, set()
-    for row in sorted(overlaps, key=lambda row: (-row.n_customers, row.from_cluster, row.to_cluster)):
-        earlier, later = (row.from_run, row.from_cluster), (row.to_run, row.to_cluster)
-        if earlier not in taken and later not in matches:
-            taken.add(earlier)
-            matches[later] = (earlier, row.n_customers)
+    listed = exports.select("run_date", "prediction").distinct()
+    clusters = sorted(map(tuple, collect_at_most(listed, MAX_OVERLAPS, "clusters")))
+    shared = _overlaps(exports, sorted({run for run, _ in clusters}), reach=1).where(_in_both())
+    matches = _match_greedily(collect_at_most(shared, MAX_OVERLAPS, "pairs of clusters"))
 
     origins, rows = {}, []
     for cluster in clusters:
-        earlier, n_shared = matches.get(cluster, ((None, None), 0))
-        origins[cluster] = origins.get(earlier, cluster)
-        rows.append((*cluster, earlier[1], n_shared, *origins[cluster]))
+        earlier, n_shared = matches.get(cluster, (None, 0))
+        origins[cluster] = origins[earlier] if earlier else cluster
+        rows.append((*cluster, earlier[1] if earlier else None, n_shared, *origins[cluster]))
     return local_table(
         exports.sparkSession,
         rows,
@@ -110,78 +69,76 @@ def align_labels(exports: DataFrame) -> DataFrame:
     )
 
 
-def _overlaps(
-    exports: DataFrame, runs: Sequence[date], compared: Iterable[tuple[int, int]]
-) -> DataFrame:
-    """Customers per combination of clusters, for each two ``runs`` whose indexes are ``compared``.
+def _match_greedily(overlaps: Iterable[Row]) -> dict[Cluster, tuple[Cluster, int]]:
+    """Each matched cluster's predecessor and their overlap. The largest overlaps choose first."""
+    matches, taken = {}, set()
+    for row in sorted(overlaps, key=lambda r: (-r.n_customers, r.from_cluster, r.to_cluster)):
+        earlier, later = (row.from_run, row.from_cluster), (row.to_run, row.to_cluster)
+        if earlier not in taken and later not in matches:
+            taken.add(earlier)
+            matches[later] = (earlier, row.n_customers)
+    return matches
+
+
+def _in_both() -> Column:
+    return (F.col("from_cluster") != UNLISTED) & (F.col("to_cluster") != UNLISTED)
+
+
+def _overlaps(exports: DataFrame, runs: Sequence[date], reach: int) -> DataFrame:
+    """Customers per combination of clusters, for each of ``runs`` and the ``reach`` runs after it.
 
     A single shuffle gives every customer its path of clusters through all runs. Customers with
     the same path are then counted together, and only distinct paths are unfolded.
     """
     calendar = F.lit(list(runs)).cast("array<date>")
-    steps = ", ".join(
-        f"coalesce(min(prediction) FILTER (WHERE run_date = DATE'{run}'), {UNLISTED})" for run in runs
-    )
-    comparisons = ", ".join(f"array({first}, {second})" for first, second in compared)
-    first, second = F.col("compared")[0], F.col("compared")[1]
+    steps = [
+        F.coalesce(F.min(F.when(F.col("run_date") == run, F.col("prediction"))), F.lit(UNLISTED))
+        for run in runs
+    ]
+    steps_ahead = F.slice("path", F.col("step") + 2, reach)
     return (
         exports.groupBy("customer_id")
-        .agg(F.expr(f"array({steps})").cast("array<int>").alias("path"))
+        .agg(F.array(*steps).cast("array<int>").alias("path"))
         .groupBy("path")
         .agg(F.count("*").alias("n_customers"))
-        .withColumn("compared", F.explode(F.expr(f"array({comparisons})").cast("array<array<int>>")))
+        .select("*", F.posexplode("path").alias("step", "from_cluster"))
+        .select("*", F.posexplode(steps_ahead).alias("skipped", "to_cluster"))
         .groupBy(
-            calendar[first].alias("from_run"),
-            calendar[second].alias("to_run"),
-            F.col("path")[first].alias("from_cluster"),
-            F.col("path")[second].alias("to_cluster"),
+            calendar[F.col("step")].alias("from_run"),
+            calendar[F.col("step") + F.col("skipped") + 1].alias("to_run"),
+            "from_cluster",
+            "to_cluster",
         )
         .agg(F.sum("n_customers").alias("n_customers"))
     )
 
 
-def feature_drift(exports: DataFrame, n_quantiles: int = 10) -> DataFrame:
-    """Population stability index and largest distribution gap of each run against the first.
+def _couples_kept_together(overlaps: DataFrame) -> DataFrame:
+    """Per two runs, how many couples of shared customers are in one cluster in either and both.
 
-    Both come from the two exact cumulative counts at every distinct value: the gap directly, and
-    the bins from the values where the baseline's count passes one of its quantiles.
+    Couples are counted from the sizes of the overlaps and never listed. ``n_pure`` counts the
+    customers who are in the largest overlap of their later cluster.
     """
-    runs = run_dates(exports)
-    is_baseline = F.col("run_date").isin(runs[:1])
-    compared_with = F.when(is_baseline, F.lit(runs[1:]).cast("array<date>")).otherwise(
-        F.array("run_date")
-    )
-    series = ["run_date", "feature"]
-    counts = (
-        exports.unpivot("run_date", list(RFM_MEASURES), "feature", "value")
-        .select(
-            F.explode(compared_with).alias("run_date"), "feature", "value", is_baseline.alias("old")
-        )
-        .groupBy(*series, "value")
-        .agg(F.count_if("old").alias("n_old"), F.count_if(~F.col("old")).alias("n_new"))
-    )
-    cumulative = running_totals(
-        counts, ["value"], {"old": F.col("n_old"), "new": F.col("n_new")}, by=series
-    )
 
-    def quantiles_passed(count: str) -> str:
-        return f"least(({count}) * {n_quantiles} DIV old_total, {n_quantiles - 1})"
+    def couples(members: str, among: str) -> Column:
+        return F.col(members).cast("decimal(19,0)") * (F.col(among) - 1).cast("decimal(18,0)")
 
-    is_edge = F.expr(f"{quantiles_passed('old')} > {quantiles_passed('old - n_old')}")
-    per_series = cumulative.groupBy(*series, "old_total", "new_total").agg(
-        F.expr("max(abs(old / old_total - new / new_total))").alias("max_gap"),
-        (F.count_if(is_edge) + 1).cast("int").alias("n_bins"),
-        *[F.sort_array(F.collect_list(F.when(is_edge, F.col(side)))).alias(side) for side in ("old", "new")],
-    )
-
-    def bin_shares(side: str) -> Column:
-        total = F.col(f"{side}_total")
-        return F.zip_with(
-            F.array_prepend(side, 0),
-            F.array_append(side, total),
-            lambda below, up_to: (up_to - below + 1) / (total + F.col("n_bins")),
+    both_runs = ["from_run", "to_run"]
+    return (
+        overlaps.withColumn("n", F.when(_in_both(), F.col("n_customers")).otherwise(0))
+        .withColumn("n_from", total_within("n", [*both_runs, "from_cluster"]))
+        .groupBy(*both_runs, "to_cluster")
+        .agg(
+            F.sum("n").alias("n_to"),
+            F.max("n").alias("n_pure"),
+            F.sum(couples("n", among="n")).alias("in_both"),
+            F.sum(couples("n", among="n_from")).alias("in_first"),
         )
-
-    terms = F.zip_with(bin_shares("new"), bin_shares("old"), lambda p, q: (p - q) * F.log(p / q))
-    psi = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
-    return per_series.select(*series, "n_bins", psi.alias("psi"), "max_gap")
+        .groupBy(*both_runs)
+        .agg(
+            F.sum("n_to").alias("n_shared"),
+            *[F.sum(name).alias(name) for name in ("n_pure", "in_both", "in_first")],
+            F.sum(couples("n_to", among="n_to")).alias("in_second"),
+        )
+        .withColumn("in_all", couples("n_shared", among="n_shared"))
+    )

@@ -1,129 +1,165 @@
 """Silhouettes without comparing pairs of rows.
 
-Input rows have a ``vector`` of ``dims`` values and a ``prediction``. The columns in ``runs`` tell
-apart the clusterings that are scored side by side.
+Input rows have a ``vector`` of ``dims`` values and a ``prediction``. The column named by ``run``
+tells apart the clusterings that are scored side by side.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from buyerlens.functions.vectors import centroid, is_finite, rfm_vector, spread
-from buyerlens.operators.columns import total_within, with_columns_once
+from buyerlens.functions.vectors import centroid, cuts_below, is_finite, rfm_vector, spread
+from buyerlens.operators.arrow import to_matrix
+from buyerlens.operators.columns import total_within
 from buyerlens.operators.joins import lookup_join
+from buyerlens.schemas import RFM_MEASURES
+from buyerlens.sources.workspace import collect_at_most
+
+MAX_CLUSTERS = 50_000
 
 # Where each axis of a cluster is cut for the estimate. The cuts are closer in the thin tails.
 _GRID_QUANTILES = (0.01, 0.05, 0.14, 0.27, 0.42, 0.58, 0.73, 0.86, 0.95, 0.99)
+_ROUNDING_NOISE = 1e-12
 
 
 def export_points(exports: DataFrame) -> DataFrame:
     """Export rows with their three-value ``vector``; rows without a finite one are skipped."""
-    return exports.withColumn("vector", rfm_vector()).where(F.forall("vector", is_finite))
+    all_finite = is_finite(sum(F.log1p(measure) for measure in RFM_MEASURES))
+    return exports.where(all_finite).withColumn("vector", rfm_vector())
 
 
-def row_scores(points: DataFrame, runs: Sequence[str], dims: int) -> DataFrame:
+def row_scores(points: DataFrame, run: str, dims: int) -> DataFrame:
     """Add each row's exact silhouette ``score`` under squared Euclidean distance.
 
     The mean squared distance to a cluster's rows is the squared distance to its centroid plus its
-    spread, so one summary per cluster replaces all pairs. Also adds ``own_distance``, and the
-    nearest other cluster as ``nearer_cluster`` and ``nearer_distance``. The score is 0 for the lone
-    member of a cluster and null if there is no other cluster.
+    spread, so one summary per cluster replaces all pairs and the rows are never shuffled. Also adds
+    ``own_distance``, and the nearest other cluster as ``nearer_cluster`` and ``nearer_distance``.
+    The score is 0 for the lone member of a cluster and null if there is no other cluster.
     """
-    summaries = (
-        points.groupBy(*runs, "prediction")
-        .agg(F.count("*").alias("size"), centroid(dims).alias("centre"), spread(dims).alias("spread"))
-        .groupBy(*runs)
-        .agg(F.collect_list(F.struct("prediction", "size", "centre", "spread")).alias("clusters"))
-    )
-    to_centre = " + ".join(f"pow(vector[{slot}] - c.centre[{slot}], 2)" for slot in range(dims))
-    distances = F.expr(
-        f"transform(clusters, c -> struct({to_centre} + c.spread AS distance,"
-        " c.prediction AS cluster, c.size AS size))"
-    )
-    measured = with_columns_once(lookup_join(points, summaries, runs), distances=distances)
-    own = F.filter("distances", lambda to: to.cluster == F.col("prediction"))[0]
-    nearest = F.array_min(F.filter("distances", lambda to: to.cluster != F.col("prediction")))
-    a, b = F.col("own_distance"), F.col("nearer_distance")
-    return (
-        with_columns_once(measured, own=own, nearest=nearest)
-        .select(
-            *points.columns,
-            F.expr("try_divide(own.distance * own.size, own.size - 1)").alias("own_distance"),
-            F.col("nearest.cluster").alias("nearer_cluster"),
-            F.col("nearest.distance").alias("nearer_distance"),
+    summaries = points.groupBy(run, "prediction").agg(*_summary(dims))
+    clusterings = defaultdict(list)
+    for cluster in sorted(collect_at_most(summaries, MAX_CLUSTERS, "clusters")):
+        clusterings[cluster[run]].append(cluster)
+
+    @F.arrow_udf("own double, nearer double, cluster int")
+    def distances(runs: pa.Array, predictions: pa.Array, vectors: pa.Array) -> pa.Array:
+        keys, labels, matrix = runs.dictionary_encode(), predictions.to_numpy(), to_matrix(vectors)
+        found = np.empty((3, len(matrix)))
+        for index, key in enumerate(keys.dictionary.to_pylist()):
+            rows = keys.indices.to_numpy() == index
+            found[:, rows] = _mean_distances(matrix[rows], labels[rows], clusterings[key])
+        own, nearer, cluster = (pa.array(values, mask=~np.isfinite(values)) for values in found)
+        return pa.StructArray.from_arrays(
+            [own, nearer, cluster.cast(pa.int32())], ["own", "nearer", "cluster"]
         )
-        .withColumn("score", F.when(b.isNotNull(), F.zeroifnull(F.try_divide(b - a, F.greatest(a, b)))))
+
+    a, b = F.col("distances.own"), F.col("distances.nearer")
+    return points.withColumn("distances", distances(run, "prediction", "vector")).select(
+        *points.columns,
+        a.alias("own_distance"),
+        F.col("distances.cluster").alias("nearer_cluster"),
+        b.alias("nearer_distance"),
+        F.when(b.isNotNull(), F.zeroifnull(F.try_divide(b - a, F.greatest(a, b)))).alias("score"),
     )
 
 
-def run_silhouettes(points: DataFrame, runs: Sequence[str], dims: int) -> DataFrame:
-    """Per clustering: its rows, its occupied clusters and its mean score."""
+def run_silhouettes(points: DataFrame, run: str, dims: int, *aggregates: Column) -> DataFrame:
+    """Per clustering: its rows, occupied clusters and mean score, then any other ``aggregates``."""
     return (
-        row_scores(points, runs, dims)
-        .groupBy(*runs)
+        row_scores(points, run, dims)
+        .groupBy(run)
         .agg(
             F.count("*").alias("n_rows"),
             F.count_distinct("prediction").cast("int").alias("n_occupied"),
             F.avg("score").alias("silhouette"),
+            *aggregates,
         )
     )
 
 
-def cluster_silhouettes(points: DataFrame, runs: Sequence[str], dims: int) -> DataFrame:
+def cluster_silhouettes(points: DataFrame, run: str, dims: int) -> DataFrame:
     """Per cluster: its rows, their mean score and the mean score of the whole clustering."""
     return (
-        row_scores(points, runs, dims)
-        .groupBy(*runs, "prediction")
+        row_scores(points, run, dims)
+        .groupBy(run, "prediction")
         .agg(F.count("*").alias("n_rows"), F.sum("score").alias("total"))
         .withColumn("silhouette", F.col("total") / F.col("n_rows"))
-        .withColumn("run_silhouette", total_within("total", runs) / total_within("n_rows", runs))
+        .withColumn("run_silhouette", total_within("total", [run]) / total_within("n_rows", [run]))
         .drop("total")
     )
 
 
-def misplaced(points: DataFrame, runs: Sequence[str], dims: int) -> DataFrame:
+def misplaced(points: DataFrame, run: str, dims: int) -> DataFrame:
     """The rows that lie closer to another cluster than to their own, by more than rounding."""
-    return row_scores(points, runs, dims).where(F.col("score") < -1e-12)
+    return row_scores(points, run, dims).where(F.col("score") < -_ROUNDING_NOISE)
 
 
-def estimate_euclidean(points: DataFrame, runs: Sequence[str], dims: int) -> DataFrame:
+def estimate_euclidean(points: DataFrame, run: str, dims: int) -> DataFrame:
     """Estimate each cluster's silhouette under plain Euclidean distance, for few ``dims``.
 
     Plain distances have no closed form, so every cluster is condensed to the cells of its own
     quantile grid. Every row counts towards its cell's size, centroid and spread, and nothing is
-    sampled. The number of cells does not depend on the number of rows, and only cells are compared.
+    sampled. Only cells are compared, and their number does not depend on the number of rows.
     """
-    cluster = [*runs, "prediction"]
-    cuts = [F.percentile_approx(F.col("vector")[slot], _GRID_QUANTILES, 1000) for slot in range(dims)]
-    grids = points.groupBy(*cluster).agg(F.array(*cuts).alias("cuts"))
-    cell = [
-        F.expr(f"size(filter(cuts[{slot}], cut -> cut < vector[{slot}]))").alias(f"bin_{slot}")
+    cluster = [run, "prediction"]
+    axes = [F.col("vector")[slot] for slot in range(dims)]
+    grids = points.groupBy(*cluster).agg(
+        F.array(*[F.percentile_approx(axis, _GRID_QUANTILES, 1000) for axis in axes]).alias("cuts")
+    )
+    bins = [
+        cuts_below(f"vector[{slot}]", f"cuts[{slot}]", len(_GRID_QUANTILES)).alias(f"bin_{slot}")
         for slot in range(dims)
     ]
     cells = (
         lookup_join(points.select(*cluster, "vector"), grids, cluster)
-        .groupBy(*cluster, *cell)
-        .agg(F.count("*").alias("n_rows"), centroid(dims).alias("centre"), spread(dims).alias("spread"))
+        .groupBy(*cluster, *bins)
+        .agg(*_summary(dims))
     )
 
-    def score_run(run: pd.DataFrame) -> pd.DataFrame:
-        totals = run.assign(total=run["n_rows"] * _cell_scores(run))
+    def score_run(grid: pd.DataFrame) -> pd.DataFrame:
+        totals = grid.assign(total=grid["n_rows"] * _cell_scores(grid))
         totals = totals.groupby(cluster, as_index=False)[["n_rows", "total"]].sum(min_count=1)
-        return totals.assign(silhouette=totals.pop("total") / totals["n_rows"])
+        return totals.assign(silhouette=totals["total"] / totals["n_rows"]).drop(columns="total")
 
     schema = cells.select(*cluster, "n_rows", F.col("spread").alias("silhouette")).schema
-    return cells.groupBy(*runs).applyInPandas(score_run, schema)
+    return cells.groupBy(run).applyInPandas(score_run, schema)
+
+
+def _summary(dims: int) -> list[Column]:
+    return [
+        F.count("*").alias("n_rows"),
+        centroid(dims).alias("centre"),
+        spread(dims).alias("spread"),
+    ]
+
+
+def _mean_distances(points: np.ndarray, labels: np.ndarray, clusters: Sequence[Row]) -> np.ndarray:
+    """Per point: its distance to its peers, to the nearest other cluster, and which one that is.
+
+    Each of the three stays infinite where there is nothing to measure against.
+    """
+    own, nearer, nearer_cluster = found = np.full((3, len(points)), np.inf)
+    for cluster in clusters:
+        distance = ((points - cluster.centre) ** 2).sum(axis=1) + cluster.spread
+        is_member = labels == cluster.prediction
+        if cluster.n_rows > 1:
+            own[is_member] = distance[is_member] * cluster.n_rows / (cluster.n_rows - 1)
+        is_nearer = ~is_member & (distance < nearer)
+        nearer[is_nearer], nearer_cluster[is_nearer] = distance[is_nearer], cluster.prediction
+    return found
 
 
 def _cell_scores(cells: pd.DataFrame) -> np.ndarray:
     """The silhouette score of a typical row of each cell of one clustering."""
-    members = list(cells.groupby("prediction").indices.values())
-    if len(members) < 2:
+    clusters = list(cells.groupby("prediction").indices.values())
+    if len(clusters) < 2:
         return np.full(len(cells), np.nan)
     sizes = cells["n_rows"].to_numpy(float)
     spreads = cells["spread"].to_numpy()
@@ -138,11 +174,11 @@ def _cell_scores(cells: pd.DataFrame) -> np.ndarray:
         return np.sqrt(squared) @ sizes[target]
 
     scores = np.zeros(len(cells))
-    for own in members:
+    for own in clusters:
         n_peers = sizes[own].sum() - 1
         if n_peers:
+            others = [other for other in clusters if other is not own]
             a = summed_distances(own, own) / n_peers
-            others = [other for other in members if other is not own]
-            b = np.min([summed_distances(own, other) / sizes[other].sum() for other in others], axis=0)
+            b = np.min([summed_distances(own, other) / sizes[other].sum() for other in others], 0)
             scores[own] = (b - a) / np.maximum(np.maximum(a, b), np.finfo(float).tiny)
     return scores

@@ -47,7 +47,7 @@ def purchase_gaps(sales: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_orders"), F.max("completed_at").alias("completed_at"))
         .withColumn("days_since", F.datediff("day", previous_day))
     )
-    # A day's first order ends the gap since the previous order day; each further one ends a gap of 0.
+    # A day's first order ends the gap since the last order day; each further one ends a gap of 0.
     gaps = order_days.selectExpr(
         "*", "stack(2, days_since, 1L, 0, n_orders - 1) AS (gap, times)"
     ).where("times > 0")
@@ -78,19 +78,19 @@ def month_end_snapshots(sales: DataFrame) -> DataFrame:
     counts into running sums. No line is read once per snapshot.
     """
     details = ("month_year", "invoice_no", "stock_code")
-    whole_month = F.col("month_year").isNotNull()
+    whole_month = F.grouping("month_year") == 0
     gains, months = _with_months(
         sales.groupingSets([("customer_id", detail) for detail in details], "customer_id", *details)
         .agg(
             F.min("invoice_date").alias("first_at"),
-            F.max("invoice_date").alias("last_at"),
-            F.sum("total_amount").alias("spent"),
+            F.max(F.when(whole_month, F.col("invoice_date"))).alias("last_at"),
+            F.sum(F.when(whole_month, F.col("total_amount"))).alias("spent"),
         )
         .groupBy("customer_id", _month_number("first_at").alias("month"))
         .agg(
-            F.max(F.when(whole_month, F.col("last_at"))).alias("last_purchase"),
+            F.max("last_at").alias("last_purchase"),
             F.count("invoice_no").alias("frequency"),
-            F.sum(F.when(whole_month, F.col("spent"))).alias("monetary"),
+            F.sum("spent").alias("monetary"),
             F.count("stock_code").alias("product_diversity"),
         )
     )

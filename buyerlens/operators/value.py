@@ -61,13 +61,14 @@ def revenue_concentration(rfm: DataFrame) -> DataFrame:
         [F.desc("monetary"), *by_customer_number()],
         {"spend_rank": F.lit(1), "revenue": F.col("monetary")},
     )
-    before, total = F.col("revenue") - F.col("monetary"), F.col("revenue_total")
+    so_far, total = F.col("revenue"), F.col("revenue_total")
+    before = so_far - F.col("monetary")
     tiers = [F.when(before * 100 < total * percent, tier) for tier, percent in _TIERS]
     return ranked.select(
         "customer_id",
         F.col("monetary").cast("double"),
         "spend_rank",
-        F.try_divide(F.col("revenue").cast("double"), total.cast("double")).alias("cumulative_share"),
+        F.try_divide(so_far.cast("double"), total.cast("double")).alias("cumulative_share"),
         F.coalesce(*tiers, F.lit(_LAST_TIER)).alias("tier"),
     )
 
@@ -78,10 +79,11 @@ def lapsed_regulars(sales: DataFrame, quiet_days: int = 90) -> DataFrame:
     Each comes with the product it has spent the most on.
     """
     details = ("invoice_no", "stock_code")
+    invoiced_at = F.when(F.grouping("invoice_no") == 0, F.col("invoice_date"))
     spent_on_invoice = F.when(F.col("invoice_no").isNotNull(), F.col("spent"))
     customers = with_recency(
         sales.groupingSets([("customer_id", detail) for detail in details], "customer_id", *details)
-        .agg(F.sum("total_amount").alias("spent"), F.max("invoice_date").alias("last_purchase"))
+        .agg(F.sum("total_amount").alias("spent"), F.max(invoiced_at).alias("last_purchase"))
         .groupBy("customer_id")
         .agg(
             F.max("last_purchase").alias("last_purchase"),

@@ -11,7 +11,6 @@ from buyerlens.operators.personas import customer_personas
 from buyerlens.operators.segments import latest_run
 from buyerlens.operators.value import lapsed_regulars
 from buyerlens.plans import inputs
-from buyerlens.sources.tables import read_table
 
 
 def segment_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,12 +25,14 @@ def segment_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_product_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each customer, the three favourites of its segment that it has not bought."""
-    return campaigns.product_offers(*_sales_and_segments(spark, data_dir))
+    sales = inputs.sales_with_copies(spark, data_dir)
+    return campaigns.product_offers(sales, inputs.segments(spark, data_dir))
 
 
 def segment_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty product pairs that each segment most often orders together."""
-    return baskets.product_pairs(*_sales_and_segments(spark, data_dir))
+    sales = inputs.sales_with_copies(spark, data_dir)
+    return baskets.product_pairs(sales, inputs.segments(spark, data_dir))
 
 
 def segment_shopping_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def winback_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valuable repeat customers who have gone quiet, with favourite product and last persona."""
     personas = customer_personas(
-        latest_run(inputs.exports(spark, data_dir)), read_table(spark, data_dir, "persona_rules")
+        latest_run(inputs.exports(spark, data_dir)), inputs.persona_rules(spark, data_dir)
     ).select(F.col("customer_id").cast("string"), "persona")
     lapsed = lapsed_regulars(inputs.sales(spark, data_dir))
     return money_as_double(lapsed).join(personas, "customer_id", "left")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from buyerlens.jobs.scoring import save_model
 from buyerlens.models import presets, projection, segmenting
 from buyerlens.models.encoding import Encoding
-from buyerlens.models.mixture import mixtures_from_table, save_mixture
+from buyerlens.models.mixture import Mixture, mixtures_from_table, save_mixture
 from buyerlens.models.selection import labels_per_k, sweep
 from buyerlens.operators.columns import money_as_double
 from buyerlens.operators.features import FEATURE_KEY
@@ -76,35 +76,44 @@ def projection_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_saved_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's segment under the saved mixture, with second choice and ambiguity."""
-    scored = presets.score_customers(inputs.rfm(spark, data_dir), inputs.saved_mixture(spark, data_dir))
-    return scored.select(
+    return presets.score_customers(*_customers_and_mixture(spark, data_dir)).select(
         "customer_id", "prediction", "runner_up", "confidence", "effective_segments", "log_density"
     )
 
 
+def segment_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each saved segment's probability lies with the others, to find blurred ones."""
+    return presets.overlap(*_customers_and_mixture(spark, data_dir))
+
+
 def choose_saved_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare all saved mixtures on today's customers and pick one by silhouette."""
     mixtures = mixtures_from_table(read_table(spark, data_dir, "saved_mixtures"))
     return presets.compare_mixtures(inputs.rfm(spark, data_dir), mixtures)
 
 
-def refine_saved_mixture(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Update the saved mixture to today's customers, keeping its numbering, and store the result."""
-    rfm = inputs.rfm(spark, data_dir)
-    fit = presets.refine(rfm, inputs.saved_mixture(spark, data_dir))
+def refine_saved_mixture(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Update the saved mixture to today's customers, keeping its numbering, and store it."""
+    rfm, mixture = _customers_and_mixture(spark, data_dir)
+    fit = presets.refine(rfm, mixture)
     save_mixture(spark, fit.mixture, output or scratch_folder(spark, "refined-mixture"))
     return presets.describe_fit(rfm, fit)
 
 
 def kmeans_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segments by nearest centre, started from the saved mixture's centres."""
-    return presets.kmeans_segments(inputs.rfm(spark, data_dir), inputs.saved_mixture(spark, data_dir))
+    return presets.kmeans_segments(*_customers_and_mixture(spark, data_dir))
 
 
 def unusual_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one percent of customers that the saved mixture fits worst."""
-    mixture = inputs.saved_mixture(spark, data_dir)
-    return money_as_double(presets.worst_fitting(inputs.rfm(spark, data_dir), mixture))
+    return money_as_double(presets.worst_fitting(*_customers_and_mixture(spark, data_dir)))
+
+
+def _customers_and_mixture(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Mixture]:
+    return inputs.rfm(spark, data_dir), inputs.saved_mixture(spark, data_dir)
 
 
 def _encoded(spark: SparkSession, data_dir: str) -> tuple[Encoding, DataFrame]:

@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from buyerlens.models import outlook
 from buyerlens.models.encoding import Encoding
-from buyerlens.operators import countries, features, order_tables, sketches, timelines, value
+from buyerlens.operators import (
+    correlations,
+    countries,
+    features,
+    order_tables,
+    sketches,
+    timelines,
+    value,
+)
 from buyerlens.operators.columns import money_as_double
 from buyerlens.operators.neighbours import nearest_neighbours
 from buyerlens.plans import inputs
@@ -38,7 +46,7 @@ def customer_main_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries ranked by customers, with all but the first ten folded into one group."""
-    return countries.country_groups(inputs.sales(spark, data_dir))
+    return countries.country_groups(inputs.sales_with_copies(spark, data_dir))
 
 
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,19 +55,21 @@ def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return Encoding.fit(rows).slot_rows(rows).drop("country_group")
 
 
-def scale_feed_customers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def scale_feed_customers(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Save the history's encoding, and apply it as loaded to the customers who bought since."""
     output = output or scratch_folder(spark, "encoding")
     Encoding.fit(inputs.features(spark, data_dir)).save(spark, output)
     buyers = features.features_of_feed_buyers(
-        inputs.raw_lines(spark, data_dir), read_table(spark, data_dir, "invoice_feed")
+        inputs.raw_lines(spark, data_dir), inputs.feed(spark, data_dir)
     )
     return Encoding.load(spark, output).slot_rows(buyers).drop("feature", "raw_value")
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear and rank correlation of every two model features, to find redundant ones."""
-    return features.feature_correlations(inputs.features(spark, data_dir))
+    return correlations.feature_correlations(inputs.features(spark, data_dir))
 
 
 def purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +77,9 @@ def purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.purchase_gaps(inputs.sales(spark, data_dir))
 
 
-def rfm_month_end_snapshots(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def rfm_month_end_snapshots(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store every customer's measures as they stood at the end of each month."""
     snapshots = timelines.month_end_snapshots(inputs.sales(spark, data_dir))
     return store(snapshots, output or scratch_folder(spark, "snapshots"), folder_per=["as_of"])
@@ -80,8 +92,8 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_tables_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer measures of a shop with separate order, line, customer and nation tables."""
-    tables = [read_table(spark, data_dir, name) for name in ("lineitem", "orders", "customer", "nation")]
-    return order_tables.order_tables_rfm(*tables)
+    names = ("lineitem", "orders", "customer", "nation")
+    return order_tables.order_tables_rfm(*[read_table(spark, data_dir, name) for name in names])
 
 
 def approx_customer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,14 +113,15 @@ def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookalike_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every customer, the five others who behave most like it."""
-    customers = main_country_features(spark, data_dir)
+    customers = features.with_behaviour(inputs.rfm(spark, data_dir))
     encoding = Encoding.fit_numeric(customers, features.LOG_FEATURES)
     return nearest_neighbours(customers.withColumn("vector", encoding.vector()), encoding.dims)
 
 
 def churn_risk(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each customer's risk of not buying for 90 days, with a report on the held-out customers."""
-    scored = checkpoint(outlook.with_churn_risk(outlook.backtest_table(inputs.sales(spark, data_dir))))
+    backtest = outlook.backtest_table(inputs.sales(spark, data_dir))
+    scored = checkpoint(outlook.with_churn_risk(backtest))
     publish(outlook.churn_report(scored), output or scratch_folder(spark, "churn-report"))
     return scored.select("customer_id", "recency", "churned", "held_out", "risk")
 

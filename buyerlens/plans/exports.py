@@ -6,24 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from buyerlens.models import classifier, rules
 from buyerlens.models.outlook import is_held_out
-from buyerlens.operators import profiles, runs, silhouette, sketches
+from buyerlens.operators import drift, profiles, runs, silhouette, sketches
 from buyerlens.operators.personas import cluster_personas
 from buyerlens.operators.segments import latest_run, with_segment
 from buyerlens.plans import inputs
 from buyerlens.schemas import RFM_MEASURES
 from buyerlens.sources.reports import publish
 from buyerlens.sources.segment_files import read_csv, write_csv
-from buyerlens.sources.tables import read_table
 from buyerlens.sources.workspace import checkpoint, scratch_folder
 
-_RUN = ["run_date"]
+_RUN = "run_date"
 _DIMS = len(RFM_MEASURES)
+_EXPORTED_ROW = ("customer_id", "country_group", "prediction")
 
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last exported segments, profiled on today's features."""
-    labelled = with_segment(inputs.features(spark, data_dir), inputs.segments(spark, data_dir))
-    return profiles.cluster_profile(labelled, "segment")
+    return profiles.cluster_profile(_segmented_features(spark, data_dir), "segment")
+
+
+def segment_feature_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each exported segment lies from the average customer on every model feature."""
+    return profiles.feature_contrast(_segmented_features(spark, data_dir), "segment")
 
 
 def cluster_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +35,9 @@ def cluster_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.kpi_cards(latest_run(inputs.exports(spark, data_dir)))
 
 
-def cluster_member_lists(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def cluster_member_lists(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write each cluster of the latest run as its own CSV list, ranked by spend."""
     output = output or scratch_folder(spark, "member-lists")
     members = profiles.member_lists(latest_run(inputs.exports(spark, data_dir)))
@@ -41,22 +47,22 @@ def cluster_member_lists(spark: SparkSession, data_dir: str, output: str | None
 
 def cluster_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten sample customers for every cluster of every run."""
-    return profiles.cluster_sample(inputs.exports(spark, data_dir), _RUN)
+    return profiles.cluster_sample(inputs.exports(spark, data_dir), [_RUN])
 
 
 def personas(spark: SparkSession, data_dir: str) -> DataFrame:
     """A business name for every cluster of every run."""
-    return cluster_personas(inputs.exports(spark, data_dir), read_table(spark, data_dir, "persona_rules"))
+    return cluster_personas(inputs.exports(spark, data_dir), inputs.persona_rules(spark, data_dir))
 
 
 def segment_country_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The markets that each cluster draws on, to see whether it merely mirrors a country."""
-    return profiles.country_mix(inputs.exports(spark, data_dir), _RUN)
+    return profiles.country_mix(inputs.exports(spark, data_dir), [_RUN])
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles per cluster, since a few big buyers distort the means."""
-    return sketches.cluster_quantiles(inputs.exports(spark, data_dir), _RUN)
+    return sketches.cluster_quantiles(inputs.exports(spark, data_dir), [_RUN])
 
 
 def explain_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,17 +71,15 @@ def explain_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Learn the latest run's labels, store ``model`` and ``report``, and label the held-out rows."""
+    """Learn the latest run's labels, store ``model`` and ``report``, and label held-out rows."""
     output = output or scratch_folder(spark, "classifier")
     rows = checkpoint(latest_run(inputs.exports(spark, data_dir)).distinct())
     model = classifier.fit_classifier(rows.where(~is_held_out()))
     if model is not None:
-        model.save(f"{output}/model")
+        model.write().overwrite().save(f"{output}/model")
     classified = classifier.classify(model, rows.where(is_held_out()))
     publish(classifier.accuracy_report(classified), f"{output}/report")
-    return classified.select(
-        "customer_id", "country_group", "prediction", "learned_prediction", "confidence"
-    )
+    return classified.select(*_EXPORTED_ROW, "learned_prediction", "confidence")
 
 
 def silhouette_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +99,7 @@ def misplaced_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     points = silhouette.export_points(latest_run(inputs.exports(spark, data_dir)))
     return (
         silhouette.misplaced(points, _RUN, _DIMS)
-        .select("customer_id", "country_group", "prediction", "nearer_cluster", "own_distance", "nearer_distance")
+        .select(*_EXPORTED_ROW, "nearer_cluster", "own_distance", "nearer_distance")
         .distinct()
     )
 
@@ -117,4 +121,8 @@ def align_cluster_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each run's measures have drifted from the first run's, as a signal to refit."""
-    return runs.feature_drift(inputs.exports(spark, data_dir))
+    return drift.feature_drift(inputs.exports(spark, data_dir))
+
+
+def _segmented_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_segment(inputs.features(spark, data_dir), inputs.segments(spark, data_dir))

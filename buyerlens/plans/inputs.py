@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerlens.models.mixture import Mixture, load_mixture
-from buyerlens.operators.cleaning import clean_lines
+from buyerlens.operators.cleaning import clean_lines, valid_lines
 from buyerlens.operators.customers import customer_rfm
 from buyerlens.operators.features import customer_features
 from buyerlens.operators.segments import current_segments
@@ -25,11 +25,26 @@ def exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "segment_exports")
 
 
+def feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw lines that were delivered since the history ends."""
+    return read_table(spark, data_dir, "invoice_feed")
+
+
+def persona_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ordered rules that name clusters."""
+    return read_table(spark, data_dir, "persona_rules")
+
+
 def sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned sales history."""
     return clean_lines(raw_lines(spark, data_dir))
 
 
+def sales_with_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same without the shuffle that drops copies, for analyses of distinct values only."""
+    return valid_lines(raw_lines(spark, data_dir))
+
+
 def rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase totals and recency per customer."""
     return customer_rfm(sales(spark, data_dir))

@@ -14,7 +14,7 @@ from buyerlens.operators.columns import money_as_double
 from buyerlens.operators.segments import run_dates
 from buyerlens.plans import inputs
 from buyerlens.sources.segment_files import write_runs
-from buyerlens.sources.tables import read_table, table_path
+from buyerlens.sources.tables import table_path
 from buyerlens.sources.workspace import scratch_folder
 
 
@@ -25,15 +25,21 @@ def segmentation_job(spark: SparkSession, data_dir: str, output: str | None = No
     return segmentation.segment_sales(spark, f"{output}/sales", output)
 
 
-def dashboard_summary_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def dashboard_summary_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Publish every run as a CSV export, and summarise its clusters from those files."""
     output = output or scratch_folder(spark, "dashboard")
     exports = inputs.exports(spark, data_dir)
     write_runs(exports, f"{output}/exports")
-    return dashboard.summarise_exports(spark, f"{output}/exports", f"{output}/summary", run_dates(exports))
+    return dashboard.summarise_exports(
+        spark, f"{output}/exports", f"{output}/summary", run_dates(exports)
+    )
 
 
-def full_run_with_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def full_run_with_restart(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Run all stages in two sittings, pausing after the features, and reconcile their outputs."""
     output = output or scratch_folder(spark, "full-run")
     raw_path = table_path(data_dir, "invoice_lines")
@@ -42,7 +48,9 @@ def full_run_with_restart(spark: SparkSession, data_dir: str, output: str | None
     return full_run.reconcile(spark, output)
 
 
-def fit_save_and_score_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def fit_save_and_score_feed(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Train on the history, save the model, and segment the feed's buyers with it as loaded."""
     output = output or scratch_folder(spark, "scoring")
     history, feed = table_path(data_dir, "invoice_lines"), table_path(data_dir, "invoice_feed")
@@ -55,12 +63,14 @@ def upsert_customer_rfm(spark: SparkSession, data_dir: str, output: str | None =
     ledger = CustomerLedger(spark, output or scratch_folder(spark, "customers"))
     if not ledger.is_open():
         ledger.book(valid_lines(inputs.raw_lines(spark, data_dir)))
-    for delivery in monthly_deliveries(read_table(spark, data_dir, "invoice_feed")):
+    for delivery in monthly_deliveries(inputs.feed(spark, data_dir)):
         ledger.book(valid_lines(delivery))
     return money_as_double(ledger.customers())
 
 
-def upsert_current_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def upsert_current_segments(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Merge the runs one at a time into a table with each customer's current segment."""
     current = CurrentSegments(spark, output or scratch_folder(spark, "current-segments"))
     exports = inputs.exports(spark, data_dir)
@@ -72,7 +82,7 @@ def upsert_current_segments(spark: SparkSession, data_dir: str, output: str | No
 def persona_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the persona history of the earlier runs, then merge the latest run into it."""
     history = PersonaHistory(spark, output or scratch_folder(spark, "persona-history"))
-    exports, rules = inputs.exports(spark, data_dir), read_table(spark, data_dir, "persona_rules")
+    exports, rules = inputs.exports(spark, data_dir), inputs.persona_rules(spark, data_dir)
     runs = run_dates(exports)
     if runs:
         history.rebuild(exports.where(F.col("run_date") < runs[-1]), rules)

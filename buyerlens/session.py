@@ -6,6 +6,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The jobs share their cleaning stages, whose compiled code is then reused.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the call site of every column expression takes longer than many a stage.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _SQL_DEFAULTS = {
     # Invoice lines shrink about fifteenfold in Parquet, so a split of the usual 128 MB would
     # hand one task far more rows than its hash tables hold without spilling.
@@ -18,10 +26,9 @@ _SQL_DEFAULTS = {
 def build_session(
     app_name: str = "buyerlens", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. ``settings`` and ``spark-submit`` options win over the defaults."""
-    builder = SparkSession.builder.appName(app_name)
-    builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    """Start or join a session. The SQL defaults apply only where nothing else has set them."""
+    startup = {**_STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=startup).getOrCreate()
     for key, value in _SQL_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

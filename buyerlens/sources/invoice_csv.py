@@ -38,7 +38,8 @@ def classify_text_lines(lines: DataFrame) -> DataFrame:
     shifts = (
         parsed.groupBy(*split)
         .agg(F.count("*").alias("n_lines"), F.max("position").alias("last_position"))
-        .select(*split, (F.sum("n_lines").over(through_split) - F.col("last_position")).alias("shift"))
+        .withColumn("shift", F.sum("n_lines").over(through_split) - F.col("last_position"))
+        .select(*split, "shift")
     )
     numbered = lookup_join(parsed, shifts, split).withColumn(
         "line_no", F.col("position") + F.col("shift")

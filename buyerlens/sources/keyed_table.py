@@ -64,6 +64,12 @@ class KeyedTable:
         else:
             self._write(self._newest(rows.unionByName(self._scan(folders))), version, "snapshot")
 
+    def superseded(self) -> list[str]:
+        """The folders older than the newest snapshot, which a retention policy may expire."""
+        live = self._live_folders()
+        older = [name for name in subfolders(self.spark, self.path) if live and name < live[0]]
+        return [f"{self.path}/{name}" for name in older]
+
     def _live_folders(self) -> list[str]:
         """The newest finished snapshot and the finished changes since, oldest first."""
         live: list[str] = []
@@ -84,7 +90,8 @@ class KeyedTable:
         return top_per_group(rows, self.keys, [F.desc("version")], 1).drop("rank")
 
     def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
-        typed = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)]
+        declared = StructType.fromDDL(self.schema)
+        typed = [F.col(field.name).cast(field.dataType) for field in declared]
         return rows.select(*typed, F.lit(version).cast("bigint").alias("version"))
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:

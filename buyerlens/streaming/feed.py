@@ -56,7 +56,7 @@ def start(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with _state_defaults(spark):
-        return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
+        return writer.trigger(**trigger).start(checkpointLocation=f"{output}/checkpoint")
 
 
 @contextmanager

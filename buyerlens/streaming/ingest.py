@@ -56,7 +56,7 @@ def read_landing(spark: SparkSession, output: str) -> DataFrame:
 
 
 def landed_files(spark: SparkSession, output: str) -> DataFrame:
-    """Records, customers and net units per loaded file, to check against what its sender reports."""
+    """Records, customers and net units per loaded file, to check against the sender's figures."""
     return (
         read_landing(spark, output)
         .groupBy("source_file")

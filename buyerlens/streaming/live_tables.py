@@ -37,7 +37,7 @@ class LiveTable(ABC):
         self.table = KeyedTable(spark, f"{output}/table", self.schema, self.keys)
 
     def follow(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start or resume following a stream of feed messages; see ``feed.start`` for ``interval``."""
+        """Start or resume following a stream of messages; see ``feed.start`` for ``interval``."""
         writer = self.updates(feed).writeStream.outputMode("update").foreachBatch(self.apply)
         return start(self.spark, writer, self.output, interval)
 
@@ -89,7 +89,8 @@ class DailyRevenue(LiveTable):
             cleaning.valid_lines(feed)
             .withColumn("punctual", F.explode(F.lit([False, True])))
             .where(~punctual | F.expr("received_at <= invoice_date + INTERVAL 48 HOURS"))
-            .select("line_id", punctual, day_of("invoice_date").alias("sale_day"), "country", "total_amount")
+            .withColumn("sale_day", day_of("invoice_date"))
+            .select("line_id", "punctual", *self.keys, "total_amount")
         )
         revenue = sum_where(punctual, "total_amount")
         return (
@@ -107,8 +108,6 @@ class DailyRevenue(LiveTable):
 class FeedQuality(LiveTable):
     """Per hour of arrival: the messages, their redeliveries, and what is wrong with them."""
 
-    _VERDICTS = ("missing", "not_positive", "unreadable", "valid")
-
     schema = (
         "hour_start timestamp_ntz, n_messages bigint, n_redelivered bigint, n_missing bigint,"
         " n_not_positive bigint, n_unreadable bigint, n_valid bigint, valid_share double"
@@ -116,15 +115,17 @@ class FeedQuality(LiveTable):
     keys = ("hour_start",)
 
     def updates(self, feed: DataFrame) -> DataFrame:
-        verdict = (
-            F.when(~cleaning.is_complete(), "missing")
-            .when(~cleaning.is_purchase(), "not_positive")
-            .when(~cleaning.is_readable(), "unreadable")
-            .otherwise("valid")
-        )
+        verdicts = {
+            "missing": ~cleaning.is_complete(),
+            "not_positive": ~cleaning.is_purchase(),
+            "unreadable": ~cleaning.is_readable(),
+            "valid": F.lit(True),
+        }
+        verdict = F.coalesce(*[F.when(applies, name) for name, applies in verdicts.items()])
         # date_trunc would pass through the session's time zone.
         midnight = day_of("received_at").cast("timestamp_ntz")
-        deliveries = feed.withColumn("hour_start", F.timestamp_add("HOUR", F.hour("received_at"), midnight))
+        hour_start = F.timestamp_add("HOUR", F.hour("received_at"), midnight)
+        deliveries = feed.withColumn("hour_start", hour_start)
         judged = cleaning.with_parsed_values(deliveries).select(
             "message_id", "hour_start", verdict.alias("verdict")
         )
@@ -137,7 +138,7 @@ class FeedQuality(LiveTable):
             .agg(
                 n_messages.alias("n_messages"),
                 (F.count_if(F.isnull("verdict")) - n_messages).alias("n_redelivered"),
-                *[F.count_if(F.col("verdict") == name).alias(f"n_{name}") for name in self._VERDICTS],
+                *[F.count_if(F.col("verdict") == name).alias(f"n_{name}") for name in verdicts],
             )
             .withColumn("valid_share", F.try_divide("n_valid", "n_messages"))
         )
@@ -201,7 +202,7 @@ class LiveSegments(LiveTable):
         )
 
     def follow(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Book and score the cleaned ``history`` if this is the first start, then follow the feed."""
+        """Book and score the cleaned ``history`` on the first start, then follow the feed."""
         if not self.ledger.is_open():
             self.ledger.book(self.history, on_change=self._store_baseline)
         return super().follow(feed, interval)
@@ -218,6 +219,6 @@ class LiveSegments(LiveTable):
         self.baseline.replace(scored.withColumnRenamed("prediction", "previous_prediction"))
 
     def _rescore(self, totals: DataFrame) -> None:
-        just_bought = totals.select("customer_id", F.lit(0).alias("recency"), "frequency", "monetary")
-        just_bought, before = matching(self.baseline.read(), just_bought, self.keys)
-        self.table.upsert(score_customers(just_bought, self.mixture).join(before, "customer_id", "left"))
+        buyers = totals.select("customer_id", F.lit(0).alias("recency"), "frequency", "monetary")
+        buyers, before = matching(self.baseline.read(), buyers, self.keys)
+        self.table.upsert(score_customers(buyers, self.mixture).join(before, "customer_id", "left"))

@@ -114,7 +114,8 @@ ODD_CSV_LINES = [
     "1,A,same,1,1/1/24 1:00,1,7,X",
     "1,A,$1 \\1 \u2028 \x85,1,1/1/24 1:00,1,7,X",
     '1,A,"' + 'many "" quotes ' * 5000 + '",1,1/1/24 1:00,1,7,X',
-    *[f"1,A,d,{text},1/1/24 1:00,1.0,7,X" for text in ("6 pcs", " 1", "1.0", 2**31, -(2**31), "\u0661")],
+    *[f"1,A,d,{text},1/1/24 1:00,1.0,7,X" for text in ("6 pcs", " 1", "1.0", "\u0661")],
+    *[f"1,A,d,{number},1/1/24 1:00,1.0,7,X" for number in (2**31, -(2**31))],
     *[f"1,A,d,1,1/1/24 1:00,{text},7,X" for text in ('"1,5"', "1e3", "NaN", ".5", "5.", "-0.25")],
     *[f"1,A,d,1,1/1/24 1:00,1.0,{text},X" for text in ("guest", "7.0", 2**63, 2**63 - 1, "-")],
 ]
@@ -148,7 +149,8 @@ def write_table(path: Path, name: str, rows: Sequence[Sequence]) -> str:
     """Write rows as a Parquet file with the schema of the table ``name``."""
     schema = SCHEMAS[name]
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), path)
     return str(path)
 
 
@@ -160,6 +162,12 @@ def write_shop(folder: Path, tables: Mapping[str, Sequence[Sequence]]) -> str:
     return str(folder)
 
 
+def write_all(folder: Path) -> dict[str, str]:
+    """Write the awkward, the single and the empty shop, and return their folders by name."""
+    contents = {"awkward": awkward(), "single": single_sale(), "empty": {}}
+    return {name: write_shop(folder / name, tables) for name, tables in contents.items()}
+
+
 def single_sale() -> dict[str, list]:
     """One row in every table, so that nothing varies."""
     return {
@@ -183,7 +191,9 @@ def awkward() -> dict[str, list]:
     }
 
 
-def _invoices(draw: random.Random, count: int, start: datetime, days: int, buyers: range) -> list[Line]:
+def _invoices(
+    draw: random.Random, count: int, start: datetime, days: int, buyers: range
+) -> list[Line]:
     lines = []
     for _ in range(count):
         customer = 1 if draw.random() < 0.3 else draw.choice(buyers)
@@ -198,31 +208,33 @@ def _invoices(draw: random.Random, count: int, start: datetime, days: int, buyer
         )
         for _ in range(draw.choice([1, 2, 3, 5, 12])):
             product = int(draw.paretovariate(0.5)) % 150
+            wordings = [f"Item {product}", f"ITEM-{product}", "?", None][: 3 + product % 2]
             line = invoice._replace(
                 stock_code=f"P{product}" + draw.choice([""] * 20 + [" ", "a"]),
-                description=draw.choice([f"Item {product}", f"ITEM-{product}", "?", None][: 3 + product % 2]),
+                description=draw.choice(wordings),
                 quantity=draw.choice([1, 1, 2, 6, 24]),
                 unit_price=round(0.39 + product * 0.125, 3),
             )
             lines.append(line)
             if draw.random() < 0.08:
                 later = written(time + timedelta(hours=draw.choice([-30, 0, 2, 200])))
-                lines.append(line._replace(invoice_no=f"C{len(lines)}", quantity=-1, invoice_date=later))
+                number = f"C{len(lines)}"
+                lines.append(line._replace(invoice_no=number, quantity=-1, invoice_date=later))
     return lines
 
 
 def _history(draw: random.Random) -> list[Line]:
     lines = _invoices(draw, 900, datetime(2024, 1, 1), 360, range(2, 260))
     lines += [Line(description=text, stock_code="odd") for text in ODD_DESCRIPTIONS]
-    lines += [Line(description=None, stock_code="nameless"), Line(description="!", stock_code="symbols")]
+    lines += [Line("1", "nameless", description=None), Line("1", "symbols", description="!")]
     lines += [Line(invoice_date=text) for text in ODD_DATES]
     lines += [Line(unit_price=price, customer_id=300 + i) for i, price in enumerate(ODD_PRICES)] * 2
     lines += [Line(quantity=quantity, customer_id=320) for quantity in ODD_QUANTITIES]
     lines += [Line(**{name: None}) for name in Line._fields] * 2
     lines += [Line(customer_id=number) for number in (-5, 0, 2**63 - 1, *range(990, 1010))]
-    lines += [Line(customer_id=330, country=None), Line(invoice_no="", stock_code="", customer_id=331)]
-    lines += [Line(stock_code=name, invoice_no=str(i), customer_id=332) for name in ODD_NAMES for i in range(3)]
-    lines += [Line(stock_code=f"P{product}", invoice_no="all", customer_id=1) for product in range(150)]
+    lines += [Line(customer_id=330, country=None), Line("", "", customer_id=331)]
+    lines += [Line(str(i), name, customer_id=332) for name in ODD_NAMES for i in range(3)]
+    lines += [Line("all", f"P{product}", customer_id=1) for product in range(150)]
     lines += [lines[0]] * (len(lines) // 2)
     draw.shuffle(lines)
     return lines
@@ -252,7 +264,7 @@ def _csv_lines() -> list[tuple]:
         4: [HEADER],
         -5: [record, "4,B,No units,,2/1/24 10:00,1.25,,Northland"],
     }
-    rows = [(file, no, text) for file, texts in files.items() for no, text in enumerate(texts, start=1)]
+    rows = [(file, *line) for file, texts in files.items() for line in enumerate(texts, start=1)]
     return [*rows, (6, 2, record), (6, 9, "cut")]
 
 
@@ -261,28 +273,31 @@ def _exports(draw: random.Random) -> list[tuple]:
     for month, clusters in ((1, [0, 1, 2]), (3, [0, 2, 5, 7]), (9, [0, 1, 2]), (11, [0, 1, 2, 3])):
         for customer in draw.sample(range(1, 240), 180):
             frequency = int(draw.paretovariate(1.2))
-            measures = (draw.randrange(0, 300, 7), frequency, round(frequency * draw.uniform(5, 90), 2))
+            recency, monetary = draw.randrange(0, 300, 7), round(frequency * draw.uniform(5, 90), 2)
             for group in draw.sample(["Northland", *ODD_NAMES], draw.choice([1, 1, 1, 2])):
                 typical = clusters[min(frequency, len(clusters)) - 1]
                 cluster = typical if draw.random() < 0.8 else draw.choice(clusters)
-                rows += [(customer, *measures, group, cluster, date(2023, month, 1))] * draw.choice([1] * 9 + [3])
-    one_cluster = [(customer, 3, 1, 9.5, "Northland", 4, date(2023, 5, 1)) for customer in range(1, 30)]
+                row = (customer, recency, frequency, monetary, group, cluster, date(2023, month, 1))
+                rows += [row] * draw.choice([1] * 9 + [3])
+    one_cluster = [(i, 3, 1, 9.5, "Northland", 4, date(2023, 5, 1)) for i in range(1, 30)]
     strangers = [(5000 + i, 11, 2, 0.1, "Other", i % 2, date(2023, 7, 1)) for i in range(21)]
     lone_member = (6000, 0, 5000, 1234567.89, "Other", 9, date(2023, 11, 1))
     return [*rows, *one_cluster, *strangers, lone_member]
 
 
 def _order_tables(draw: random.Random) -> dict[str, list]:
-    orders = [(key, draw.randrange(12), datetime(1999, 1, 1) + timedelta(hours=key * 41)) for key in range(60)]
+    start, parts = datetime(1999, 1, 1), [None, *range(9)]
+    orders = [(key, draw.randrange(12), start + timedelta(hours=key * 41)) for key in range(60)]
+    orders += [(60, None, datetime(2005, 1, 1)), (61, 3, None), (99, 3, datetime(2006, 1, 1))]
     lines = [
-        (draw.randrange(64), draw.choice([None, *range(9)]), 1.0, round(draw.uniform(1, 99), 3), 0.055)
+        (draw.randrange(64), draw.choice(parts), 1.0, round(draw.uniform(1, 99), 3), 0.055)
         for _ in range(300)
     ]
     for odd in (None, NAN, INF, -1.0, 0.0, 1.0, 1.005, 1e16):
         lines += [(1, 1, odd, 5.0, 0.1), (2, 1, 1.0, odd, 0.1), (3, 1, 1.0, 5.0, odd)]
     return {
         "lineitem": lines + lines[:20],
-        "orders": [*orders, (60, None, datetime(2005, 1, 1)), (61, 3, None), (99, 3, datetime(2006, 1, 1))],
+        "orders": orders,
         "customer": [(key, [0, 1, 7, None][key % 4]) for key in range(10)],
         "nation": [(0, "Northland"), (1, "Southland")],
     }

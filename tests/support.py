@@ -1,14 +1,30 @@
-"""Helpers that the tests share: comparing results with SQL, and changing settings for a while."""
+"""Helpers that the tests share: running analyses, comparing with SQL and changing settings."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
+from itertools import product
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+import pytest
+from pyspark.sql import DataFrame, Row, SparkSession
+
+from buyerlens.operators.features import FEATURE_KEY
+from buyerlens.plans.catalog import ANALYSES, writes_output
+from buyerlens.plans.sql_text import expand
+from buyerlens.schemas import RAW_LINES
+from buyerlens.session import build_session
+from buyerlens.sources.workspace import local_table
+
+ALL_SHOPS = ("small", "awkward", "single", "empty")
+
+# Keeps small tables in many partitions, as large ones are.
+NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
@@ -22,6 +38,68 @@ _SPARK_TYPES = {
 }
 
 
+def start_session() -> SparkSession:
+    """A local session in a zone with daylight saving, which must have no effect on any result."""
+    quick_start = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    return build_session(
+        "buyerlens-tests",
+        {
+            "spark.master": "local[*]",
+            "spark.ui.enabled": "false",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.log.level": "ERROR",
+            "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": quick_start,
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.artifact.isolation.enabled": "false",
+        },
+    )
+
+
+@dataclass(frozen=True)
+class Result:
+    """What an analysis returned for a data folder, and where it wrote."""
+
+    name: str
+    data_dir: str
+    output: Path
+    dtypes: list[tuple[str, str]]
+    rows: list[Row]
+
+    def table(self, *key: str) -> pd.DataFrame:
+        """The rows, indexed and sorted by ``key`` if one is given, which must then be unique."""
+        table = pd.DataFrame(self.rows, columns=[name for name, _ in self.dtypes])
+        return table.set_index(list(key), verify_integrity=True).sort_index() if key else table
+
+    def sql(self, text: str) -> pd.DataFrame:
+        """A statement's answer on the same data. ``${name}`` includes one of the library's."""
+        return run_sql(self.data_dir, expand(text)).df()
+
+    def vectors(self, source: str = "scaled_features") -> pd.DataFrame:
+        """The model vectors of the same data by customer and country, worked out without Spark."""
+        slots = self.sql(f"FROM ${{{source}}}")
+        return slots.pivot(index=list(FEATURE_KEY), columns="slot", values="scaled_value")
+
+
+def analyse(spark: SparkSession, name: str, data_dir: str, output: Path) -> Result:
+    """Run a named analysis to its end."""
+    location = {"output": str(output)} if writes_output(name) else {}
+    frame = ANALYSES[name](spark, data_dir, **location)
+    return Result(name, data_dir, output, frame.dtypes, frame.collect())
+
+
+def for_results(names: str | Iterable[str], *shops: str) -> pytest.MarkDecorator:
+    """Run a test with the ``result`` of each named analysis on each of the data folders."""
+    cases = product([names] if isinstance(names, str) else names, shops)
+    return pytest.mark.parametrize("result", list(cases), indirect=True, ids="-".join)
+
+
+def raw_table(spark: SparkSession, lines: Iterable[Sequence]) -> DataFrame:
+    """Raw invoice lines as a DataFrame."""
+    return local_table(spark, lines, RAW_LINES)
+
+
 def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
     """Run a statement in DuckDB, inside this process, over the tables of a data folder."""
     connection = duckdb.connect()
@@ -30,12 +108,14 @@ def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
     return connection.sql(sql)
 
 
-def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(found: DataFrame | Result, data_dir: str, sql: str) -> None:
     """The same column names, types and rows, in any order of the rows."""
     expected = run_sql(data_dir, sql)
     types = [_SPARK_TYPES.get(str(kind), str(kind)) for kind in expected.types]
-    assert frame.dtypes == list(zip(expected.columns, types)), (frame.dtypes, expected.columns, types)
-    assert_same_rows(frame.collect(), expected.fetchall())
+    columns = list(zip(expected.columns, types))
+    assert found.dtypes == columns, (found.dtypes, columns)
+    rows = found.rows if isinstance(found, Result) else found.collect()
+    assert_same_rows(rows, expected.fetchall())
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
