@@ -151,7 +151,7 @@ def _summarise_block(
 
 
 def _advance(fit: Fit, totals: np.ndarray | None, pivot: np.ndarray, settings: FitSettings) -> Fit:
-    """Judge the mixture that produced ``totals``: finish with it, or go on to its successor."""
+    """Assess the mixture that produced ``totals``: finish with it, or go on to its successor."""
     if totals is None:
         return replace(fit, finished=True)
     if not np.isfinite(totals).all():

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from itertools import groupby
 from typing import NamedTuple
 
@@ -131,7 +131,7 @@ def probabilities_by_group(mixtures: Mapping[int, Mixture], group: Column) -> Co
         for key in np.unique(keys):
             rows = keys == key
             for component, (peak, centre, whitening) in enumerate(shapes[key]):
-                # Unlike a BLAS product, einsum rounds every row alike wherever it is in the batch.
+                # Unlike a BLAS product, einsum treats every row alike wherever it is in the batch.
                 whitened = np.einsum("ni,ji->nj", points[rows] - centre, whitening)
                 log_scores[rows, component] = peak - (whitened**2).sum(axis=1) / 2
         odds = np.exp(log_scores - log_scores.max(axis=1, keepdims=True))

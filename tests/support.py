@@ -38,6 +38,15 @@ _SPARK_TYPES = {
 }
 
 
+class Outage(RuntimeError):
+    """A failure that a test brings about in the middle of a job."""
+
+    @classmethod
+    def strike(cls, *_: object) -> None:
+        """Fail, whatever the arguments are."""
+        raise cls("made-up outage")
+
+
 def start_session() -> SparkSession:
     """A local session in a zone with daylight saving, which must have no effect on any result."""
     quick_start = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
