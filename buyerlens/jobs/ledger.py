@@ -15,7 +15,7 @@ from buyerlens.operators.customers import (
     totals_of_facts,
     with_recency,
 )
-from buyerlens.operators.joins import matching, unseen
+from buyerlens.operators.joins import unseen
 from buyerlens.schemas import RAW_LINES
 from buyerlens.sources.files import store
 from buyerlens.sources.keyed_table import KeyedTable
@@ -61,7 +61,7 @@ class CustomerLedger:
             {"first_delivery": F.lit(delivery), "last_delivery": F.lit(delivery)}
         )
         if delivery:
-            changed = _added_up(*matching(self._customers.read(), changed, ["customer_id"]))
+            changed = _added_up(*self._customers.lookup(changed))
         if on_change:
             changed = checkpoint(changed)
             on_change(changed)

@@ -3,7 +3,10 @@
 Listing the pairs of every basket would grow with the square of its size. Two facts avoid that
 while keeping the counts exact. No pair is in more baskets than either of its products, so once the
 best sellers have set a bar, all rarer products drop out. And the counts of the remaining pairs are
-a matrix product, which each task takes over its own baskets, one block of products at a time.
+a matrix product, which each task takes over its own baskets.
+
+Products are numbered by falling *support*, their number of baskets, and cut into *blocks*. A *tile*
+is what one basket holds of two blocks, so no row grows with the size of a basket.
 """
 
 from __future__ import annotations
@@ -14,18 +17,23 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.operators.arrow import split_by_key
 from buyerlens.operators.joins import lookup_join
-from buyerlens.operators.ranking import top_per_group, with_rank
+from buyerlens.operators.products import product_charts
+from buyerlens.operators.ranking import top_per_group
 from buyerlens.operators.segments import with_segment
 from buyerlens.sources.workspace import checkpoint
 
 _BASKET = ["segment", "customer_id", "invoice_no"]
 _PRODUCT = ["segment", "stock_code"]
 _TILE = ["segment", "block_a", "block_b"]
+_SIDE_A = ["block AS block_a", "leading AS held_a"]
+_SIDE_B = ["block AS block_b", "held AS held_b"]
+# How many times more products each further step of the search takes in.
+_GROWTH = 8
 
 
 def product_pairs(
@@ -34,61 +42,74 @@ def product_pairs(
     """Each segment's ``n`` pairs with the most baskets, at least ``min_baskets``, with lift."""
     distinct_items = sales.select("customer_id", "invoice_no", "stock_code").distinct()
     items = checkpoint(with_segment(distinct_items, segments, skewed=True))
-    support = items.groupBy(*_PRODUCT).agg(F.count("*").alias("support"))
-    frequent = support.where(F.col("support") >= min_baskets)
-    products = checkpoint(
-        with_rank(frequent, [F.desc("support"), "stock_code"], "rank", by=["segment"]).select(
-            *_PRODUCT, "support", (F.col("rank") - 1).alias("place")
-        )
-    )
-
-    best_sellers = _basket_blocks(items, products.where(F.col("place") < block_size), block_size)
-    among_best = checkpoint(_count_pairs(_own_tiles(best_sellers), block_size))
-    bars = _bars(among_best, n)
-
-    def clears_bar(frame: DataFrame, count: str) -> DataFrame:
-        bar = F.greatest("bar", F.lit(min_baskets))
-        return lookup_join(frame, bars, ["segment"], "left").where(F.col(count) >= bar).drop("bar")
-
-    contenders = _basket_blocks(items, clears_bar(products, "support"), block_size)
-    among_rest = _count_pairs(_tiles_beyond_first(contenders), block_size)
-    pairs = _with_codes(clears_bar(among_best.unionByName(among_rest), "n_baskets"), products)
-
     sizes = items.select(*_BASKET).distinct().groupBy("segment").agg(F.count("*").alias("n_all"))
     lift = F.col("n_baskets") / F.col("support_a") * F.col("n_all") / F.col("support_b")
     return (
-        top_per_group(pairs, ["segment"], [F.desc("n_baskets"), "code_a", "code_b"], n, "pair_rank")
+        _best_pairs(items, n, min_baskets, block_size)
         .join(sizes, "segment")
         .select("segment", "code_a", "code_b", "pair_rank", "n_baskets", lift.alias("lift"))
     )
 
 
-def _bars(counts: DataFrame, n: int) -> DataFrame:
-    """The ``n``-th highest count of each segment that has so many. Lower counts cannot win."""
-    highest = top_per_group(counts, ["segment"], [F.desc("n_baskets")], n)
-    return highest.where(F.col("rank") == n).select("segment", F.col("n_baskets").alias("bar"))
+def _best_pairs(items: DataFrame, n: int, min_baskets: int, block_size: int) -> DataFrame:
+    """Search the best sellers, then ever more products until none of the rest could win."""
+    products = product_charts(items, "support", at_least=min_baskets)
 
+    def pairs_in(tiles: DataFrame) -> DataFrame:
+        counts = _count_pairs(tiles, block_size).where(F.col("n_baskets") >= min_baskets)
+        return _with_codes(counts, products)
+
+    def best_of(pairs: DataFrame) -> DataFrame:
+        order = [F.desc("n_baskets"), "code_a", "code_b"]
+        return checkpoint(top_per_group(pairs, ["segment"], order, n, "pair_rank"))
+
+    searched = block_size
+    best_sellers = products.where(F.col("place") < searched).withColumn("leads", F.lit(True))
+    blocks = _basket_blocks(items, best_sellers, block_size)
+    best = best_of(pairs_in(blocks.selectExpr("segment", *_SIDE_A, *_SIDE_B)))
+    while True:
+        contenders = _contenders(products, best.where(F.col("pair_rank") == n))
+        if contenders.where(F.col("place") >= searched).isEmpty():
+            return best
+        within_reach = contenders.where(F.col("place") < searched * _GROWTH)
+        tiles = _tiles(_basket_blocks(items, within_reach, block_size), searched // block_size)
+        best = best_of(pairs_in(tiles).unionByName(best.drop("pair_rank")))
+        searched *= _GROWTH
 
-def _basket_blocks(items: DataFrame, products: DataFrame, block_size: int) -> DataFrame:
-    """Which of ``products`` each basket holds, in lists of at most one block each."""
-    return (
-        lookup_join(items, products.select(*_PRODUCT, "place"), _PRODUCT)
-        .groupBy(*_BASKET, F.expr(f"place DIV {block_size}").alias("block"))
-        .agg(F.collect_list((F.col("place") % block_size).cast("int")).alias("held"))
-    )
 
+def _contenders(products: DataFrame, last_winners: DataFrame) -> DataFrame:
+    """The products that could still be in a pair that beats their segment's last winner.
 
-def _side(suffix: str) -> list[Column]:
-    return [F.col(name).alias(f"{name}_{suffix}") for name in ("block", "held")]
+    Such a pair also needs a product that ``leads``: one that is in more baskets than that winner,
+    or whose code would win a tie with it.
+    """
+    bars = last_winners.selectExpr("segment", "n_baskets AS bar", "code_a AS bar_code")
+    return (
+        lookup_join(products, bars, ["segment"], "left", stored=True)
+        .where("bar IS NULL OR support >= bar")
+        .withColumn("leads", F.expr("bar IS NULL OR support > bar OR stock_code <= bar_code"))
+    )
 
 
-def _own_tiles(blocks: DataFrame) -> DataFrame:
-    return blocks.select("segment", *_side("a"), *_side("b"))
+def _basket_blocks(items: DataFrame, products: DataFrame, block_size: int) -> DataFrame:
+    """Per basket and block, which of ``products`` are ``held``, and which of those are leading."""
+    position = (F.col("place") % block_size).cast("int")
+    return (
+        lookup_join(items, products.select(*_PRODUCT, "place", "leads"), _PRODUCT, stored=True)
+        .groupBy(*_BASKET, F.expr(f"place DIV {block_size}").alias("block"))
+        .agg(
+            F.collect_list(position).alias("held"),
+            F.collect_list(F.when(F.col("leads"), position)).alias("leading"),
+        )
+    )
 
 
-def _tiles_beyond_first(blocks: DataFrame) -> DataFrame:
-    later = blocks.where(F.col("block") > 0).select(*_BASKET, *_side("b"))
-    return blocks.select(*_BASKET, *_side("a")).join(later, _BASKET).where("block_a <= block_b")
+def _tiles(blocks: DataFrame, first_new_block: int) -> DataFrame:
+    """The tiles that reach into a new block, with those of a large basket spread over all tasks."""
+    earlier = blocks.where(F.size("leading") > 0).selectExpr(*_BASKET, *_SIDE_A)
+    later = blocks.where(F.col("block") >= first_new_block).selectExpr(*_BASKET, *_SIDE_B)
+    tiles = earlier.join(later, _BASKET).where("block_a <= block_b")
+    return tiles.repartition(*_BASKET, "block_a", "block_b")
 
 
 def _count_pairs(tiles: DataFrame, block_size: int) -> DataFrame:
@@ -138,4 +159,5 @@ def _with_codes(pairs: DataFrame, products: DataFrame) -> DataFrame:
         )
         pairs = pairs.join(named, ["segment", f"place_{side}"])
     codes = ("stock_code_a", "stock_code_b")
-    return pairs.withColumns({"code_a": F.least(*codes), "code_b": F.greatest(*codes)})
+    in_order = pairs.withColumns({"code_a": F.least(*codes), "code_b": F.greatest(*codes)})
+    return in_order.drop("place_a", "place_b", *codes)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from buyerlens.operators.columns import share_within, total_within
 from buyerlens.operators.joins import lookup_join
-from buyerlens.operators.products import choose_descriptions
-from buyerlens.operators.ranking import top_per_group, with_rank
+from buyerlens.operators.products import choose_descriptions, product_charts
+from buyerlens.operators.ranking import top_per_group
 from buyerlens.operators.segments import with_segment
 from buyerlens.operators.timelines import orders
 from buyerlens.sources.workspace import checkpoint, checkpoint_with
@@ -117,13 +117,8 @@ def product_offers(sales: DataFrame, segments: DataFrame, n: int = 3) -> DataFra
     product = ["segment", "stock_code"]
     pairs = sales.select("customer_id", "stock_code").distinct()
     bought = checkpoint(with_segment(pairs, segments, skewed=True))
-    popularity = bought.groupBy(*product).agg(F.count("*").alias("n_buyers"))
-    charts = checkpoint(
-        with_rank(popularity, [F.desc("n_buyers"), "stock_code"], "rank", by=["segment"]).select(
-            *product, "n_buyers", (F.col("rank") - 1).alias("place")
-        )
-    )
-    taken = lookup_join(bought, charts.select(*product, "place"), product)
+    charts = product_charts(bought, "n_buyers")
+    taken = lookup_join(bought, charts.select(*product, "place"), product, stored=True)
     return lookup_join(_first_free_places(taken, n), charts, ["segment", "place"]).select(
         "customer_id", "offer_rank", "segment", "stock_code", "n_buyers"
     )

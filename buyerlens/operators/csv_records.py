@@ -60,6 +60,11 @@ def is_bad() -> Column:
     return F.col("line_class").isin("malformed", "mistyped")
 
 
+def without_spent_text(parsed: DataFrame) -> DataFrame:
+    """Keep ``raw_text`` only where the quarantine needs it, which halves what has to be stored."""
+    return parsed.withColumn("raw_text", F.when(is_bad(), F.col("raw_text")))
+
+
 def good_records(classified: DataFrame, origin: Sequence[str] = ()) -> DataFrame:
     """The typed records, preceded by the ``origin`` columns that say where each was found."""
     return classified.where(F.col("line_class") == "good").select(*origin, *RAW_COLUMNS)

@@ -6,31 +6,65 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from buyerlens.session import shuffle_partitions
 from buyerlens.sources.workspace import checkpoint, checkpoint_with
 
+# Session settings: the largest table to broadcast, and the share of rows searched for hot keys.
 BROADCAST_BYTES = "spark.buyerlens.join.broadcastBytes"
-ROWS_PER_SALT = "spark.buyerlens.join.rowsPerSalt"
+PROBED_SHARE = "spark.buyerlens.join.probedShare"
 
-_DEFAULTS = {BROADCAST_BYTES: 32 << 20, ROWS_PER_SALT: 200_000}
-_MAX_SALTS = 100_000
-_PROBES_PER_SALT = 100
+_DEFAULTS = {BROADCAST_BYTES: 32 << 20, PROBED_SHARE: 0.01}
+_PORTIONS_PER_TASK = 8
+_MIN_PROBES_PER_PORTION = 10
+_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    stored: bool = False,
 ) -> DataFrame:
     """Join ``rows``, where one key may dominate, to a ``table`` with few rows per key.
 
-    The table is computed once and measured. A small one is broadcast. Otherwise the rows of every
-    hot key are dealt over as many tasks as they need, and only those keys' table rows are copied.
-    ``how`` is ``inner``, ``left`` or ``left_semi``.
+    The table is computed once and measured. A small one is broadcast, and a large one goes through
+    ``salted_join``. Set ``stored`` if the rows come from files or a checkpoint with no shuffle in
+    between, which spares that join a checkpoint of its own.
     """
     table, is_small = _measured(table)
     if is_small:
         return rows.join(F.broadcast(table), list(keys), how)
-    return _salted_join(rows, table, list(keys), how)
+    return salted_join(rows if stored else checkpoint(rows), table, keys, how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A shuffle join that deals the rows of every hot key over as many tasks as they need.
+
+    Only the table rows of hot keys are copied. Rows are dealt by their position, so that exact
+    copies are spread too. They must therefore come from files or a checkpoint, where a retried task
+    finds them in the same order. ``how`` is ``inner``, ``left`` or ``left_semi``.
+    """
+    hot_keys = _hot_keys(rows, keys)
+    if hot_keys is None:
+        return rows.join(table, list(keys), how)
+
+    def with_salt_count(frame: DataFrame) -> DataFrame:
+        typed_keys = [F.col(key).cast(rows.schema[key].dataType) for key in keys]
+        hashed = frame.withColumn("_key", F.xxhash64(*typed_keys))
+        return hashed.join(F.broadcast(hot_keys), "_key", "left").fillna({"_salts": 1})
+
+    numbered = rows.withColumn("_row", F.monotonically_increasing_id())
+    one_salt = F.pmod(F.xxhash64("_row"), "_salts")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    dealt = with_salt_count(numbered).select(*rows.columns, one_salt.alias("_salt"))
+    copied = with_salt_count(table).select(*table.columns, every_salt.alias("_salt"))
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def matching(
@@ -38,7 +72,7 @@ def matching(
 ) -> tuple[DataFrame, DataFrame]:
     """``batch``, computed once, and the stored rows that have one of its keys.
 
-    Keys are unique on both sides. A small batch leaves the stored table unshuffled.
+    Both sides have few rows per key. A small batch leaves the stored table unshuffled.
     """
     batch, is_small = _measured(batch)
     wanted = batch.select(*keys)
@@ -51,52 +85,44 @@ def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFram
     Keys are unique on both sides. A small batch leaves the stored table unshuffled, and the keys
     found there are a subset of the batch, hence small too.
     """
-    batch, is_small = _measured(batch)
+    batch, is_small = _measured(batch, keys)
     seen = stored.select(*keys)
     if is_small:
         seen = F.broadcast(seen.join(F.broadcast(batch.select(*keys)), list(keys), "left_semi"))
     return batch.join(seen, list(keys), "left_anti")
 
 
-def _setting(frame: DataFrame, key: str) -> int:
-    return int(frame.sparkSession.conf.get(key, str(_DEFAULTS[key])))
+def _setting(frame: DataFrame, key: str) -> float:
+    return float(frame.sparkSession.conf.get(key, str(_DEFAULTS[key])))
 
 
-def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
-    """Checkpoint ``table`` and tell whether its actual size allows a broadcast."""
-    sizes = [f"{16 + 8 * len(table.columns)}L"] + [
+def _measured(table: DataFrame, columns: Sequence[str] = ("*",)) -> tuple[DataFrame, bool]:
+    """Checkpoint ``table`` and tell whether the actual size of ``columns`` allows a broadcast."""
+    fields = table.select(*columns).schema
+    sizes = [f"{16 + 8 * len(fields)}L"] + [
         f"coalesce(octet_length(string(`{field.name}`)), 0)"
-        for field in table.schema
-        if isinstance(field.dataType, (StringType, BinaryType, ArrayType, StructType))
+        for field in fields
+        if isinstance(field.dataType, _VARIABLE_WIDTH)
     ]
     table, found = checkpoint_with(table, n_bytes=F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)"))
     return table, found["n_bytes"] <= _setting(table, BROADCAST_BYTES)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    # The checkpoint fixes the row numbers, so a retried task deals its rows as the lost one did.
-    rows, found = checkpoint_with(
-        rows.withColumn("_row", F.xxhash64(F.monotonically_increasing_id())), n_rows=F.count("*")
-    )
-    table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-
-    # Probing every stride-th row is enough to size the salts. About _MAX_SALTS keys at most can
-    # fill more than one salt, which bounds the broadcast below at a few megabytes.
-    rows_per_salt = max(_setting(rows, ROWS_PER_SALT), found["n_rows"] // _MAX_SALTS)
-    stride = max(1, rows_per_salt // _PROBES_PER_SALT)
-    key_hash = F.xxhash64(*keys).alias("_key")
-    hot_keys = checkpoint(
-        rows.where(F.pmod(F.xxhash64("_row"), F.lit(stride)) == 0)
-        .groupBy(key_hash)
-        .agg(F.ceil(F.count("*") * stride / rows_per_salt).alias("_salts"))
-        .where(F.col("_salts") > 1)
-    )
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The hashes of the keys that would overload a task, with the number of salts for each.
 
-    def with_salt_count(frame: DataFrame) -> DataFrame:
-        counted = frame.select("*", key_hash).join(F.broadcast(hot_keys), "_key", "left")
-        return counted.fillna({"_salts": 1}).drop("_key")
-
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    dealt = with_salt_count(rows).withColumn("_salt", F.pmod("_row", "_salts"))
-    copied = with_salt_count(table).withColumn("_salt", every_salt).drop("_salts")
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_row", "_salts", "_salt")
+    The probe decides only how rows are dealt, never which are joined. A key is hot if it fills more
+    than a portion of a task, so there are at most ``_PORTIONS_PER_TASK`` hot keys per task.
+    """
+    probes = rows.select(F.xxhash64(*keys).alias("_key")).sample(_setting(rows, PROBED_SHARE), 0)
+    counts, found = checkpoint_with(
+        probes.groupBy("_key").count(),
+        total=F.zeroifnull(F.sum("count")),
+        largest=F.zeroifnull(F.max("count")),
+    )
+    n_portions = _PORTIONS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    portion = max(found["total"] / n_portions, _MIN_PROBES_PER_PORTION)
+    if found["largest"] <= portion:
+        return None
+    salts = counts.select("_key", F.ceil(F.col("count") / portion).alias("_salts"))
+    return salts.where(F.col("_salts") > 1)

@@ -20,6 +20,7 @@ from buyerlens.functions.vectors import position_of_max
 from buyerlens.operators.arrow import split_by_key, to_lists, to_matrix
 from buyerlens.operators.joins import lookup_join
 from buyerlens.operators.ranking import top_per_group
+from buyerlens.session import shuffle_partitions
 from buyerlens.sources.workspace import checkpoint, checkpoint_with
 
 _SEARCHER = ["cell", "customer_id", "vector", "radius"]
@@ -85,7 +86,7 @@ def _cut_into_cells(
         cuts = cells.where(F.col("size") > cell_size).select("cell", "axis", "cuts", "diagonal")
         digit = F.expr("string(array_size(filter(cuts, cut -> cut < vector[axis])))")
         placed = checkpoint(
-            lookup_join(placed, cuts, ["cell"], "left").select(
+            lookup_join(placed, cuts, ["cell"], "left", stored=True).select(
                 F.concat_ws("", "cell", digit).alias("cell"),
                 "customer_id",
                 "vector",
@@ -153,11 +154,13 @@ def _visits(searchers: DataFrame, levels: Sequence[DataFrame], dims: int) -> Dat
 def _search(residents: DataFrame, searchers: DataFrame, n: int) -> DataFrame:
     """Add each searcher's nearest residents of its ``cell``, within its radius, nearest first."""
     schema = residents.select(*_SEARCHER).schema.toNullable().toDDL()
+    # An explicit number keeps Spark from merging partitions that have few bytes but much work.
+    n_tasks = shuffle_partitions(residents.sparkSession)
     id_type = residents.schema["customer_id"].dataType.simpleString()
     return (
         residents.select(*_SEARCHER, F.lit(False).alias("searching"))
         .unionByName(searchers.select(*_SEARCHER, F.lit(True).alias("searching")))
-        .repartition(_search_tasks(residents), "cell")
+        .repartition(n_tasks, "cell")
         .sortWithinPartitions("cell", "searching")
         .mapInArrow(
             partial(_search_cells, n=n),
@@ -166,11 +169,6 @@ def _search(residents: DataFrame, searchers: DataFrame, n: int) -> DataFrame:
     )
 
 
-def _search_tasks(frame: DataFrame) -> int:
-    # An explicit number keeps Spark from merging partitions that have few bytes but much work.
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _search_cells(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
     """Hold one cell's residents, which come first, while its searchers stream past."""
     current, pieces = None, []

@@ -9,16 +9,16 @@ from buyerlens.functions.money import discounted_total
 from buyerlens.functions.vectors import is_finite
 from buyerlens.operators.countries import UNKNOWN
 from buyerlens.operators.customers import customer_rfm
+from buyerlens.operators.joins import lookup_join, salted_join
 
 # Amounts from here on do not fit the decimal type that money is summed in.
 _PRICE_LIMIT = 1e16
 
 
 def sales_from_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Usable order lines under the column names of the sales table.
+    """The usable rows of a stored table of order lines, under the column names of the sales table.
 
-    Both sides grow with the shop, so this is a plain shuffle join. Nothing after it relies on its
-    partitioning, which leaves adaptive execution free to split an outsize order.
+    Both sides grow with the shop, so this is a shuffle join, salted for outsize orders.
     """
     quantity, price, discount = F.col("l_quantity"), F.col("l_extendedprice"), F.col("l_discount")
     usable_lines = lines.where(
@@ -27,13 +27,15 @@ def sales_from_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
         & (price > 0)
         & (price < _PRICE_LIMIT)
         & discount.between(0, 1)
-    )
-    usable_orders = orders.where(F.isnotnull("o_custkey") & F.isnotnull("o_orderdate"))
-    return usable_lines.join(usable_orders, F.col("l_orderkey") == F.col("o_orderkey")).select(
-        F.col("o_custkey").alias("customer_id"),
+    ).select(F.col("l_orderkey").alias("invoice_no"), "l_partkey", quantity, price, discount)
+    usable_orders = orders.select(
         F.col("o_orderkey").alias("invoice_no"),
-        F.col("l_partkey").alias("stock_code"),
+        F.col("o_custkey").alias("customer_id"),
         F.col("o_orderdate").alias("invoice_date"),
+    ).dropna()
+    return salted_join(usable_lines, usable_orders, ["invoice_no"]).select(
+        *usable_orders.columns,
+        F.col("l_partkey").alias("stock_code"),
         quantity.alias("quantity"),
         discounted_total(price, discount).alias("total_amount"),
     )
@@ -43,16 +45,14 @@ def order_tables_rfm(
     lines: DataFrame, orders: DataFrame, customers: DataFrame, nations: DataFrame
 ) -> DataFrame:
     """Recency, frequency, spend, product range and country of every customer with a usable line."""
-    return (
-        customer_rfm(sales_from_orders(lines, orders))
-        .join(customers, F.col("customer_id") == F.col("c_custkey"), "left")
-        .join(nations, F.col("c_nationkey") == F.col("n_nationkey"), "left")
-        .select(
-            F.col("customer_id").cast("string"),
-            "recency",
-            "frequency",
-            F.col("monetary").cast("double"),
-            "product_diversity",
-            F.coalesce("n_name", F.lit(UNKNOWN)).alias("country"),
-        )
+    homes = customers.selectExpr("c_custkey AS customer_id", "c_nationkey AS n_nationkey")
+    rfm = customer_rfm(sales_from_orders(lines, orders)).join(homes, "customer_id", "left")
+    names = nations.select("n_nationkey", "n_name")
+    return lookup_join(rfm, names, ["n_nationkey"], "left").select(
+        F.col("customer_id").cast("string"),
+        "recency",
+        "frequency",
+        F.col("monetary").cast("double"),
+        "product_diversity",
+        F.coalesce("n_name", F.lit(UNKNOWN)).alias("country"),
     )

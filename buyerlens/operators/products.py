@@ -1,4 +1,4 @@
-"""One name per product, out of the many wordings on its invoice lines."""
+"""Products: one name out of the many wordings on their lines, and their order of popularity."""
 
 from __future__ import annotations
 
@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from buyerlens.functions.text import commonest
 from buyerlens.operators.cleaning import clean_lines
 from buyerlens.operators.joins import lookup_join
+from buyerlens.operators.ranking import with_rank
 from buyerlens.schemas import RAW_COLUMNS, SALES_COLUMNS
+from buyerlens.sources.workspace import checkpoint
 
 
 def product_descriptions(sales: DataFrame) -> DataFrame:
@@ -35,3 +37,15 @@ def rescue_undescribed(raw: DataFrame) -> DataFrame:
     names = product_descriptions(clean_lines(raw)).select("stock_code", "description")
     unnamed = rescued.select(*SALES_COLUMNS).drop("description")
     return lookup_join(unnamed, names, ["stock_code"], "left").select(*SALES_COLUMNS)
+
+
+def product_charts(rows: DataFrame, count: str, at_least: int = 1) -> DataFrame:
+    """Each segment's products with their number of ``rows``, named ``count``, as a checkpoint.
+
+    ``place`` numbers them from 0 by falling count, ties to the smaller code.
+    """
+    counts = rows.groupBy("segment", "stock_code").agg(F.count("*").alias(count))
+    ranked = with_rank(
+        counts.where(F.col(count) >= at_least), [F.desc(count), "stock_code"], "rank", ["segment"]
+    )
+    return checkpoint(ranked.select(*counts.columns, (F.col("rank") - 1).alias("place")))

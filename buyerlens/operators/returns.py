@@ -7,42 +7,42 @@ from pyspark.sql import functions as F
 
 from buyerlens.functions.dates import day_of
 from buyerlens.functions.money import sum_where
+from buyerlens.operators.cleaning import clean_lines, is_complete, is_purchase, is_return
 from buyerlens.operators.columns import money_as_double
 from buyerlens.operators.joins import lookup_join
 from buyerlens.sources.workspace import checkpoint
 
 _ITEM = ["customer_id", "stock_code"]
+_MOMENT = [*_ITEM, "invoice_date"]
 
 
-def net_spend(movements: DataFrame) -> DataFrame:
-    """Gross, returned and net spend per customer, from cleaned purchases and returns together."""
-    is_return = F.col("quantity") < 0
-    totals = movements.groupBy("customer_id").agg(
-        sum_where(~is_return, "total_amount").alias("gross"),
-        (-sum_where(is_return, "total_amount")).alias("returned"),
-        F.sum("total_amount").alias("net"),
-        F.count_if(is_return).alias("n_returns"),
+def net_spend(raw: DataFrame) -> DataFrame:
+    """Gross, returned and net spend per customer, from one pass over the raw lines."""
+    totals = (
+        clean_lines(raw, keep=is_purchase() | is_return())
+        .groupBy("customer_id")
+        .agg(
+            sum_where(is_purchase(), "total_amount").alias("gross"),
+            (-sum_where(is_return(), "total_amount")).alias("returned"),
+            F.sum("total_amount").alias("net"),
+            F.count_if(is_return()).alias("n_returns"),
+        )
     )
     return money_as_double(totals).withColumn("return_rate", F.try_divide("returned", "gross"))
 
 
-def match_returns(returns: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Pair each return with the customer's latest purchase of that product at or before it."""
+def match_returns(raw: DataFrame) -> DataFrame:
+    """Pair each return with the customer's latest purchase of that product at or before it.
+
+    ``raw`` is a stored table of raw lines.
+    """
     returned = checkpoint(
-        returns.groupBy(*_ITEM, F.col("invoice_no").alias("return_no"), "invoice_date").agg(
-            (-F.sum("quantity")).alias("units_returned")
-        )
-    )
-    purchases = purchases.select(*_ITEM, "invoice_date", "invoice_no", "quantity")
-    candidates = (
-        lookup_join(purchases, returned.select(*_ITEM).distinct(), _ITEM, "left_semi")
-        .groupBy(*_ITEM, "invoice_date", "invoice_no")
-        .agg(F.sum("quantity").alias("units"))
-        .withColumn("purchase", F.struct("invoice_date", "invoice_no", "units"))
-        .select(*_ITEM, "invoice_date", "purchase")
+        clean_lines(raw, keep=is_return())
+        .groupBy(*_MOMENT, F.col("invoice_no").alias("return_no"))
+        .agg((-F.sum("quantity")).alias("units_returned"))
     )
-    latest = _latest_purchases(returned.select(*_ITEM, "invoice_date"), candidates)
-    return returned.join(latest, [*_ITEM, "invoice_date"]).select(
+    latest = _latest_purchases(returned.select(*_MOMENT), _purchases_of(raw, returned))
+    return lookup_join(returned, latest, _MOMENT, stored=True).select(
         *_ITEM,
         "return_no",
         F.col("invoice_date").alias("returned_at"),
@@ -54,6 +54,18 @@ def match_returns(returns: DataFrame, purchases: DataFrame) -> DataFrame:
     )
 
 
+def _purchases_of(raw: DataFrame, returned: DataFrame) -> DataFrame:
+    """Every ``purchase`` of a product that its buyer has returned. No other line is cleaned."""
+    items = returned.select(F.col("customer_id").cast("bigint"), "stock_code").distinct()
+    purchases = raw.where(is_complete() & is_purchase())
+    return (
+        clean_lines(lookup_join(purchases, items, _ITEM, "left_semi", stored=True))
+        .groupBy(*_MOMENT, "invoice_no")
+        .agg(F.sum("quantity").alias("units"))
+        .select(*_MOMENT, F.struct("invoice_date", "invoice_no", "units").alias("purchase"))
+    )
+
+
 def _latest_purchases(asked: DataFrame, purchases: DataFrame) -> DataFrame:
     """As-of lookup: for each asked item and time, the greatest ``purchase`` up to that time.
 
@@ -63,7 +75,7 @@ def _latest_purchases(asked: DataFrame, purchases: DataFrame) -> DataFrame:
     """
     moments = checkpoint(
         purchases.unionByName(asked.withColumn("asked", F.lit(True)), allowMissingColumns=True)
-        .groupBy(*_ITEM, "invoice_date")
+        .groupBy(*_MOMENT)
         .agg(F.max("purchase").alias("purchase"), F.max("asked").alias("asked"))
         .withColumn("day", day_of("invoice_date"))
     )
@@ -79,5 +91,5 @@ def _latest_purchases(asked: DataFrame, purchases: DataFrame) -> DataFrame:
         moments.withColumn("purchase", F.max("purchase").over(so_far_today))
         .where("asked")
         .join(overnight, [*_ITEM, "day"])
-        .select(*_ITEM, "invoice_date", F.coalesce("purchase", "carried").alias("purchase"))
+        .select(*_MOMENT, F.coalesce("purchase", "carried").alias("purchase"))
     )

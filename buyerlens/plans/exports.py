@@ -41,7 +41,8 @@ def cluster_member_lists(
     """Write each cluster of the latest run as its own CSV list, ranked by spend."""
     output = output or scratch_folder(spark, "member-lists")
     members = profiles.member_lists(latest_run(inputs.exports(spark, data_dir)))
-    write_csv(members, output, folder_per=["prediction"])
+    in_order = members.sortWithinPartitions("prediction", "spend_rank")
+    write_csv(in_order, output, folder_per=["prediction"])
     return read_csv(spark, output, members.schema)
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from buyerlens.jobs.preprocess import clean_table
 from buyerlens.operators import csv_records, products, quality, returns, timelines
-from buyerlens.operators.cleaning import clean_lines, is_purchase, is_return
 from buyerlens.plans import inputs
 from buyerlens.schemas import SALES_COLUMNS
 from buyerlens.sources.files import store
@@ -28,7 +27,8 @@ def preview_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_sales_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Type the records in the archived CSV lines, and write the lines that fail to a quarantine."""
     origin = ["file_id", "line_no"]
-    lines = checkpoint(csv_records.classify_lines(read_table(spark, data_dir, "csv_lines")))
+    classified = csv_records.classify_lines(read_table(spark, data_dir, "csv_lines"))
+    lines = checkpoint(csv_records.without_spent_text(classified))
     store(csv_records.bad_lines(lines, origin), output or scratch_folder(spark, "quarantine"))
     return csv_records.good_records(lines, origin)
 
@@ -81,11 +81,9 @@ def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monetary_net_of_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's spend before and after cancellations."""
-    raw = inputs.raw_lines(spark, data_dir)
-    return returns.net_spend(clean_lines(raw, keep=is_purchase() | is_return()))
+    return returns.net_spend(inputs.raw_lines(spark, data_dir))
 
 
 def match_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each cancellation to the purchase that it most likely undoes."""
-    raw = inputs.raw_lines(spark, data_dir)
-    return returns.match_returns(clean_lines(raw, keep=is_return()), clean_lines(raw))
+    return returns.match_returns(inputs.raw_lines(spark, data_dir))

@@ -10,7 +10,8 @@ stages(stage_no, stage, n_rows, n_customers) AS (
     UNION ALL
     SELECT 4, 'positive', count(*), count(DISTINCT customer_id) FROM once WHERE is_positive
     UNION ALL
-    SELECT 5, 'typed', count(*), count(DISTINCT customer_id) FROM once WHERE is_positive AND is_readable
+    SELECT 5, 'typed', count(*), count(DISTINCT customer_id)
+    FROM once WHERE is_positive AND is_readable
 )
 SELECT stage_no, stage, n_rows,
        coalesce(lag(n_rows) OVER (ORDER BY stage_no) - n_rows, 0) AS n_dropped, n_customers

@@ -4,5 +4,6 @@ WITH members AS (
     WHERE run_date = (SELECT max(run_date) FROM segment_exports)
     QUALIFY row_number() OVER (PARTITION BY prediction, customer_id ORDER BY country_group) = 1
 )
-SELECT *, row_number() OVER (PARTITION BY prediction ORDER BY monetary DESC, customer_id) AS spend_rank
+SELECT *,
+       row_number() OVER (PARTITION BY prediction ORDER BY monetary DESC, customer_id) AS spend_rank
 FROM members

@@ -6,7 +6,8 @@ WITH sales AS (
 )
 SELECT cohort,
        month_year,
-       date_diff('month', (cohort || '-01')::DATE, (month_year || '-01')::DATE)::INT AS months_since,
+       date_diff('month', (cohort || '-01')::DATE, (month_year || '-01')::DATE)::INT
+           AS months_since,
        cohort_size,
        count(DISTINCT customer_id) AS n_active,
        n_active / cohort_size AS retention,

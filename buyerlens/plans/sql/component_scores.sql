@@ -2,7 +2,8 @@
 -- The covariance [a b c; b d e; c e f] is inverted through its cofactors.
 WITH terms AS (
     SELECT customer_id, k, component::INT AS component, weight,
-           ln(1 + recency) - centre[1] AS x, ln(1 + frequency) - centre[2] AS y, ln(1 + monetary) - centre[3] AS z,
+           ln(1 + recency) - centre[1] AS x, ln(1 + frequency) - centre[2] AS y,
+           ln(1 + monetary) - centre[3] AS z,
            covariance[1] AS a, covariance[2] AS b, covariance[3] AS c,
            covariance[5] AS d, covariance[6] AS e, covariance[9] AS f,
            a * (d * f - e * e) - b * (b * f - c * e) + c * (b * e - c * d) AS determinant

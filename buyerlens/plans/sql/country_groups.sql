@@ -1,7 +1,8 @@
 WITH ranked AS (
     SELECT country,
            count(DISTINCT customer_id) AS n_customers,
-           row_number() OVER (ORDER BY count(DISTINCT customer_id) DESC, country)::INT AS country_rank,
+           row_number() OVER (ORDER BY count(DISTINCT customer_id) DESC, country)::INT
+               AS country_rank,
            if(country_rank <= 10, country, 'Other') AS country_group
     FROM ${clean_sales}
     GROUP BY country

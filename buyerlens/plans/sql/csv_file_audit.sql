@@ -1,6 +1,7 @@
 SELECT file_id,
        bool_or(line_no = 1 AND regexp_replace(raw_text, '^\x{FEFF}', '')
-           = 'InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country') AS header_ok,
+           = 'InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country')
+           AS header_ok,
        count(*) AS n_lines,
        count(*) FILTER (line_class = 'blank') AS n_blank,
        count(*) FILTER (line_class = 'malformed') AS n_malformed,

@@ -25,17 +25,22 @@ WITH observed AS (
     FROM sides
     WINDOW series AS (PARTITION BY run_date, feature)
 ), bins AS (
-    SELECT run_date, feature, bin, 1 + count(*) FILTER (is_new = 1) AS n_new, 1 + count(*) FILTER (is_new = 0) AS n_old
+    SELECT run_date, feature, bin, 1 + count(*) FILTER (is_new = 1) AS n_new,
+           1 + count(*) FILTER (is_new = 0) AS n_old
     FROM (SELECT run_date, feature, unnest(range(len(edges) + 1)) AS bin
           FROM grids, (SELECT DISTINCT run_date FROM later))
-    LEFT JOIN (SELECT *, len([edge FOR edge IN edges IF edge < x]) AS bin FROM sides JOIN grids USING (feature))
+    LEFT JOIN (SELECT *, len([edge FOR edge IN edges IF edge < x]) AS bin
+               FROM sides JOIN grids USING (feature))
         USING (run_date, feature, bin)
     GROUP BY ALL
 ), shares AS (
-    SELECT run_date, feature, n_new / sum(n_new) OVER series AS p, n_old / sum(n_old) OVER series AS q
+    SELECT run_date, feature,
+           n_new / sum(n_new) OVER series AS p, n_old / sum(n_old) OVER series AS q
     FROM bins
     WINDOW series AS (PARTITION BY run_date, feature)
 )
 SELECT *
-FROM (SELECT run_date, feature, count(*)::INT AS n_bins, sum((p - q) * ln(p / q)) AS psi FROM shares GROUP BY ALL)
-JOIN (SELECT run_date, feature, max(gap) AS max_gap FROM gaps GROUP BY ALL) USING (run_date, feature)
+FROM (SELECT run_date, feature, count(*)::INT AS n_bins, sum((p - q) * ln(p / q)) AS psi
+      FROM shares GROUP BY ALL)
+JOIN (SELECT run_date, feature, max(gap) AS max_gap FROM gaps GROUP BY ALL)
+    USING (run_date, feature)

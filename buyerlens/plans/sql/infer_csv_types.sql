@@ -3,7 +3,8 @@ WITH cells AS (
            unnest(fields) AS cell,
            unnest(['invoice_no', 'stock_code', 'description', 'quantity',
                    'invoice_date', 'unit_price', 'customer_id', 'country']) AS column_name,
-           unnest(['string', 'string', 'string', 'int', 'string', 'double', 'bigint', 'string']) AS declared
+           unnest(['string', 'string', 'string', 'int', 'string', 'double', 'bigint', 'string'])
+               AS declared
     FROM ${classified_csv_lines}
     WHERE line_class IN ('good', 'mistyped')
 )

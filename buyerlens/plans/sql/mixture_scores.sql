@@ -2,7 +2,9 @@
 WITH led AS (
     SELECT *, max(log_score) OVER (PARTITION BY customer_id, k) AS best FROM ${component_scores}
 ), summed AS (
-    SELECT *, best + ln(sum(exp(log_score - best)) OVER (PARTITION BY customer_id, k)) AS log_density FROM led
+    SELECT *,
+           best + ln(sum(exp(log_score - best)) OVER (PARTITION BY customer_id, k)) AS log_density
+    FROM led
 )
 SELECT customer_id,
        k,

@@ -1,5 +1,6 @@
 WITH bought AS (SELECT customer_id, sum(total_amount) AS paid FROM ${clean_sales} GROUP BY ALL),
-taken_back AS (SELECT customer_id, sum(amount) AS refunded, count(*) AS n FROM ${returned_lines} GROUP BY ALL)
+taken_back AS (SELECT customer_id, sum(amount) AS refunded, count(*) AS n
+               FROM ${returned_lines} GROUP BY ALL)
 SELECT customer_id,
        coalesce(paid, 0)::DOUBLE AS gross,
        coalesce(refunded, 0)::DOUBLE AS returned,

@@ -9,7 +9,8 @@ WITH means AS (
     SELECT id,
            min(distance) FILTER (cluster = prediction) AS a,
            min(distance) FILTER (cluster <> prediction) AS b,
-           first(cluster ORDER BY distance, cluster) FILTER (cluster <> prediction) AS nearer_cluster
+           first(cluster ORDER BY distance, cluster) FILTER (cluster <> prediction)
+               AS nearer_cluster
     FROM means
     GROUP BY id
 )

@@ -14,8 +14,11 @@ WITH means AS (
 SELECT *,
        coalesce((SELECT arg_min(persona, rule_order)
                  FROM persona_rules
-                 WHERE recency_score BETWEEN coalesce(min_recency_score, 0) AND coalesce(max_recency_score, 1)
-                   AND frequency_score BETWEEN coalesce(min_frequency_score, 0) AND coalesce(max_frequency_score, 1)
-                   AND monetary_score BETWEEN coalesce(min_monetary_score, 0) AND coalesce(max_monetary_score, 1)),
+                 WHERE recency_score BETWEEN coalesce(min_recency_score, 0)
+                       AND coalesce(max_recency_score, 1)
+                   AND frequency_score BETWEEN coalesce(min_frequency_score, 0)
+                       AND coalesce(max_frequency_score, 1)
+                   AND monetary_score BETWEEN coalesce(min_monetary_score, 0)
+                       AND coalesce(max_monetary_score, 1)),
                 'Unassigned') AS persona
 FROM scores

@@ -1,5 +1,6 @@
 WITH lines AS (SELECT *, count(*) AS n_copies FROM invoice_lines GROUP BY ALL)
-SELECT invoice_no, stock_code, description, quantity, invoice_date, unit_price, customer_id, country,
+SELECT invoice_no, stock_code, description, quantity, invoice_date, unit_price,
+       customer_id, country,
        CASE WHEN customer_id IS NULL THEN 'no_customer'
             WHEN NOT is_complete THEN 'missing_value'
             WHEN quantity <= 0 THEN 'quantity'

@@ -1,5 +1,6 @@
 WITH rescued AS (
-    WITH lines AS (SELECT * REPLACE ('' AS description) FROM invoice_lines WHERE description IS NULL)
+    WITH lines AS (SELECT * REPLACE ('' AS description)
+                   FROM invoice_lines WHERE description IS NULL)
     FROM ${cleaned_lines}
 )
 SELECT rescued.* REPLACE (usual.description AS description)

@@ -1,6 +1,8 @@
-WITH spend AS (SELECT customer_id, sum(total_amount) AS spent FROM ${clean_sales} GROUP BY customer_id),
+WITH spend AS (SELECT customer_id, sum(total_amount) AS spent
+               FROM ${clean_sales} GROUP BY customer_id),
 running AS (
-    SELECT *, row_number() OVER so_far AS spend_rank, sum(spent) OVER so_far AS up_to, sum(spent) OVER () AS total
+    SELECT *, row_number() OVER so_far AS spend_rank,
+           sum(spent) OVER so_far AS up_to, sum(spent) OVER () AS total
     FROM spend
     WINDOW so_far AS (ORDER BY spent DESC, customer_id::BIGINT)
 )

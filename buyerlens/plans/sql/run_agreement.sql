@@ -1,7 +1,8 @@
 WITH clusters AS (FROM ${run_clusters}),
 runs AS (SELECT DISTINCT run_date FROM clusters),
 cells AS (
-    SELECT a.run_date AS run_a, b.run_date AS run_b, a.prediction AS cluster_a, b.prediction AS cluster_b,
+    SELECT a.run_date AS run_a, b.run_date AS run_b,
+           a.prediction AS cluster_a, b.prediction AS cluster_b,
            count(*) AS n
     FROM clusters AS a JOIN clusters AS b USING (customer_id)
     GROUP BY ALL
@@ -17,7 +18,8 @@ cells AS (
     GROUP BY ALL
 ), counted AS (
     SELECT *, in_a * in_b / nullif(total * (total - 1) / 2, 0) AS expected
-    FROM (SELECT a.run_date AS run_a, b.run_date AS run_b FROM runs AS a JOIN runs AS b ON a.run_date < b.run_date)
+    FROM (SELECT a.run_date AS run_a, b.run_date AS run_b
+          FROM runs AS a JOIN runs AS b ON a.run_date < b.run_date)
     LEFT JOIN together USING (run_a, run_b)
     LEFT JOIN first_run USING (run_a, run_b)
     LEFT JOIN second_run USING (run_a, run_b)
@@ -25,6 +27,7 @@ cells AS (
 SELECT run_a,
        run_b,
        coalesce(total, 0)::BIGINT AS n_shared,
-       if((in_a + in_b) / 2 = expected, 1, (in_both - expected) / ((in_a + in_b) / 2 - expected)) AS adjusted_rand,
+       if((in_a + in_b) / 2 = expected, 1, (in_both - expected) / ((in_a + in_b) / 2 - expected))
+           AS adjusted_rand,
        n_pure / total AS purity
 FROM counted

@@ -6,4 +6,5 @@ SELECT run_date,
        n_rows / sum(n_rows) OVER (PARTITION BY run_date, country_group) AS share_of_group,
        share_of_cluster * sum(n_rows) OVER (PARTITION BY run_date)
            / sum(n_rows) OVER (PARTITION BY run_date, country_group) AS lift
-FROM (SELECT run_date, prediction, country_group, count(*) AS n_rows FROM segment_exports GROUP BY ALL)
+FROM (SELECT run_date, prediction, country_group, count(*) AS n_rows
+      FROM segment_exports GROUP BY ALL)

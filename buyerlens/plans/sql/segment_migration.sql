@@ -5,10 +5,12 @@ moves AS (
            coalesce(a.prediction, -1) AS from_cluster,
            coalesce(b.prediction, -1) AS to_cluster,
            count(*) AS n_customers
-    FROM clusters AS a FULL JOIN clusters AS b ON a.customer_id = b.customer_id AND a.run_no + 1 = b.run_no
+    FROM clusters AS a
+    FULL JOIN clusters AS b ON a.customer_id = b.customer_id AND a.run_no + 1 = b.run_no
     GROUP BY ALL
 )
-SELECT earlier.run_date AS from_run, later.run_date AS to_run, from_cluster, to_cluster, n_customers,
+SELECT earlier.run_date AS from_run, later.run_date AS to_run, from_cluster, to_cluster,
+       n_customers,
        n_customers / sum(n_customers) OVER (PARTITION BY moves.run_no, from_cluster) AS share
 FROM moves
 JOIN runs AS earlier ON earlier.run_no = moves.run_no

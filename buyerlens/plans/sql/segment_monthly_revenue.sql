@@ -11,4 +11,5 @@ SELECT monthly.*,
        revenue / nullif(sum(revenue) OVER (PARTITION BY month_year), 0) AS revenue_share,
        n_buyers / n_listed AS active_share
 FROM monthly
-LEFT JOIN (SELECT segment, count(*) AS n_listed FROM ${current_segments} GROUP BY segment) USING (segment)
+LEFT JOIN (SELECT segment, count(*) AS n_listed FROM ${current_segments} GROUP BY segment)
+    USING (segment)

@@ -1,6 +1,7 @@
 WITH bought AS (SELECT DISTINCT segment, customer_id, stock_code FROM ${segmented_sales})
 SELECT customer_id,
-       row_number() OVER (PARTITION BY customer_id ORDER BY n_buyers DESC, stock_code)::INT AS offer_rank,
+       row_number() OVER (PARTITION BY customer_id ORDER BY n_buyers DESC, stock_code)::INT
+           AS offer_rank,
        segment,
        stock_code,
        n_buyers

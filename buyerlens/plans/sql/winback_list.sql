@@ -3,7 +3,8 @@ favourites AS (
     SELECT customer_id, stock_code AS favourite_code
     FROM ${clean_sales}
     GROUP BY customer_id, stock_code
-    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY sum(total_amount) DESC, stock_code) = 1
+    QUALIFY row_number() OVER (PARTITION BY customer_id
+                               ORDER BY sum(total_amount) DESC, stock_code) = 1
 ), named AS (
     SELECT customer_id, persona
     FROM ${current_segments} JOIN ${personas} ON segment = prediction

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from buyerlens.operators.csv_records import is_bad, mark_headers, parse_records
+from buyerlens.operators.csv_records import mark_headers, parse_records, without_spent_text
 from buyerlens.operators.joins import lookup_join
 from buyerlens.sources.workspace import checkpoint
 
@@ -31,7 +31,7 @@ def classify_text_lines(lines: DataFrame) -> DataFrame:
     is its place there plus the sizes of the splits before. Only bad lines keep their raw text.
     """
     parsed = parse_records(lines.withColumn("position", F.monotonically_increasing_id()))
-    parsed = checkpoint(parsed.withColumn("raw_text", F.when(is_bad(), F.col("raw_text"))))
+    parsed = checkpoint(without_spent_text(parsed))
 
     split = ["source_file", "split_start"]
     through_split = Window.partitionBy("source_file").orderBy("split_start")
@@ -41,7 +41,7 @@ def classify_text_lines(lines: DataFrame) -> DataFrame:
         .withColumn("shift", F.sum("n_lines").over(through_split) - F.col("last_position"))
         .select(*split, "shift")
     )
-    numbered = lookup_join(parsed, shifts, split).withColumn(
+    numbered = lookup_join(parsed, shifts, split, stored=True).withColumn(
         "line_no", F.col("position") + F.col("shift")
     )
     return mark_headers(numbered.drop("split_start", "position", "shift"))

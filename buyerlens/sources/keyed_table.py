@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from buyerlens.operators.joins import matching
 from buyerlens.operators.ranking import top_per_group
 from buyerlens.sources.files import is_finished, overwrite, subfolders
 from buyerlens.sources.workspace import local_table
@@ -38,8 +39,15 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current rows."""
         folders = self._live_folders()
-        rows = self._scan(folders)
-        return (self._newest(rows) if len(folders) > 1 else rows).drop("version")
+        rows = self._scan(folders[:1])
+        if folders[1:]:
+            rows = self._changed(rows, self._scan(folders[1:]))
+        return rows.drop("version")
+
+    def lookup(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """``batch``, computed once, and the current rows that have one of its keys."""
+        batch, versions = matching(self._scan(self._live_folders()), batch, self.keys)
+        return batch, self._newest(versions).drop("version")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -62,7 +70,8 @@ class KeyedTable:
         elif len(folders) < self.snapshot_every:
             self._write(rows, version, "changes")
         else:
-            self._write(self._newest(rows.unionByName(self._scan(folders))), version, "snapshot")
+            changes = rows.unionByName(self._scan(folders[1:]))
+            self._write(self._changed(self._scan(folders[:1]), changes), version, "snapshot")
 
     def superseded(self) -> list[str]:
         """The folders older than the newest snapshot, which a retention policy may expire."""
@@ -86,6 +95,10 @@ class KeyedTable:
             return local_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*[f"{self.path}/{name}" for name in folders])
 
+    def _changed(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+        untouched = snapshot.join(changes, list(self.keys), "left_anti")
+        return self._newest(changes).unionByName(untouched)
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         return top_per_group(rows, self.keys, [F.desc("version")], 1).drop("rank")
 

@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerlens.schemas import SALES, STORED_SALES
+from buyerlens.session import shuffle_partitions
 from buyerlens.sources.files import overwrite
 
+_MIN_LOTS_PER_MONTH = 3
+
 
 def write_sales(sales: DataFrame, path: str) -> None:
     """Replace the table with ``sales``."""
@@ -37,6 +40,12 @@ def read_foreign_sales(spark: SparkSession, path: str, names: Mapping[str, str])
 
 
 def _by_month(sales: DataFrame) -> DataFrame:
-    # Rebalancing spreads a large month over many tasks and joins small ones. Without it, every
-    # task would leave a sliver of a file in every month.
-    return sales.select(*STORED_SALES.names).hint("rebalance", "month_year")
+    """Gather the lines into lots of whole invoices of one month, each of which becomes a file.
+
+    Otherwise every task would leave a sliver of a file in every month, and readers could not
+    collapse an invoice before they shuffle. Rebalancing splits the lots that turn out too large.
+    """
+    lots_per_month = max(_MIN_LOTS_PER_MONTH, shuffle_partitions(sales.sparkSession) // 12)
+    lot = F.pmod(F.xxhash64("customer_id", "invoice_no"), F.lit(lots_per_month))
+    lots = sales.select(*STORED_SALES.names, lot.alias("lot"))
+    return lots.hint("rebalance", "month_year", "lot").drop("lot")

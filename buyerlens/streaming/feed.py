@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from buyerlens.schemas import FEED
+from buyerlens.session import is_local
 
 # The state outgrows the heap, and changelogs make a commit cost what the batch changed.
 _STATE_DEFAULTS = {
@@ -62,9 +63,13 @@ def start(
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in unset state settings just long enough for a starting stream to copy them."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    defaults = dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        # Each partition has a state store of its own, and Spark's 200 would swamp one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

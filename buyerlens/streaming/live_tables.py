@@ -172,14 +172,14 @@ class SegmentRevenue(LiveTable):
             F.sum("total_amount").alias("revenue"),
         )
         gains = (
-            with_segment(visits, self.segments)
+            with_segment(*matching(self.segments, visits, ["customer_id"]))
             .groupBy("day", "segment")
             .agg(*sums)
             .withColumn("days_back", F.explode(F.lit(list(range(self.window_days)))))
             .groupBy(F.date_sub("day", "days_back").alias("window_start"), "segment")
             .agg(*sums)
         )
-        gains, stored = matching(self.table.read(), gains, self.keys)
+        gains, stored = self.table.lookup(gains)
         self.table.upsert(stored.unionByName(gains).groupBy(*self.keys).agg(*sums), batch_id)
 
 
@@ -220,5 +220,5 @@ class LiveSegments(LiveTable):
 
     def _rescore(self, totals: DataFrame) -> None:
         buyers = totals.select("customer_id", F.lit(0).alias("recency"), "frequency", "monetary")
-        buyers, before = matching(self.baseline.read(), buyers, self.keys)
+        buyers, before = self.baseline.lookup(buyers)
         self.table.upsert(score_customers(buyers, self.mixture).join(before, "customer_id", "left"))

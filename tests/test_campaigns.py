@@ -16,6 +16,11 @@ from tests.support import assert_matches_sql, assert_same_rows
 ITEMS = "customer_id string, invoice_no string, stock_code string"
 
 
+def items_of(spark, baskets):
+    items = [("1", str(number), code) for number, basket in enumerate(baskets) for code in basket]
+    return local_table(spark, items, ITEMS)
+
+
 @pytest.fixture
 def nobody_listed(spark):
     return local_table(spark, [], "customer_id string, segment int")
@@ -29,11 +34,28 @@ def test_pairs_do_not_depend_on_the_block_size(spark, data_dirs):
 
 def test_the_best_pair_need_not_hold_a_best_seller(spark, nobody_listed):
     baskets = [["A"]] * 9 + [["B"]] * 9 + [["A", "B"]] * 2 + [["Z", "Y"]] * 4
-    items = [("1", str(number), code) for number, basket in enumerate(baskets) for code in basket]
-    pairs = product_pairs(local_table(spark, items, ITEMS), nobody_listed, n=1, block_size=2)
+    pairs = product_pairs(items_of(spark, baskets), nobody_listed, n=1, block_size=2)
     assert_same_rows(pairs.collect(), [(-1, "Y", "Z", 1, 4, 6.0)])
 
 
+def test_a_tie_is_won_by_the_smaller_codes_however_rare_the_products(spark, nobody_listed):
+    baskets = [["M"], ["N"]] * 3 + [["M", "N"], ["A", "Z"], ["X", "Y"]] * 2
+    pairs = product_pairs(items_of(spark, baskets), nobody_listed, n=1, block_size=2)
+    assert_same_rows(pairs.collect(), [(-1, "A", "Z", 1, 2, 6.0)])
+
+
+def test_two_huge_baskets_are_not_unfolded_into_their_pairs(spark, nobody_listed):
+    items = spark.range(20_000).selectExpr(
+        "'1' AS customer_id",
+        "string(id % 2) AS invoice_no",
+        "string(10000 + id DIV 2) AS stock_code",
+    )
+    assert_same_rows(
+        product_pairs(items, nobody_listed).collect(),
+        [(-1, "10000", str(10000 + rank), rank, 2, 1.0) for rank in range(1, 51)],
+    )
+
+
 def test_offers_reach_the_end_of_the_catalogue(spark, nobody_listed):
     items = [
         (customer, "1", f"P{product:03d}")

@@ -10,7 +10,7 @@ from tests.support import NO_COALESCING, assert_matches_sql, assert_same_rows, s
 
 TOO_LARGE_TO_BROADCAST = {
     joins.BROADCAST_BYTES: 0,
-    joins.ROWS_PER_SALT: 100,
+    joins.PROBED_SHARE: 1,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     **NO_COALESCING,
 }
@@ -55,7 +55,14 @@ def test_a_batch_against_a_stored_table(spark):
 
 
 @pytest.mark.parametrize(
-    "name", ["match_cancellations", "segment_product_offers", "rescue_undescribed_lines"]
+    "name",
+    [
+        "match_cancellations",
+        "order_tables_rfm",
+        "rescue_undescribed_lines",
+        "segment_product_offers",
+        "segment_product_pairs",
+    ],
 )
 def test_analyses_are_the_same_when_nothing_is_broadcast(spark, data_dirs, name):
     shop = data_dirs["awkward"]
