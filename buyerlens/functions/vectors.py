@@ -30,12 +30,9 @@ def position_of_min(values: Column | str) -> Column:
     return (F.array_position(values, F.array_min(values)) - 1).cast("int")
 
 
-def cuts_below(value: str, cuts: str, most: int) -> Column:
-    """A value's bin: how many elements of the array ``cuts``, of at ``most`` so many, lie below it.
-
-    The comparisons are unrolled, because Spark does not compile the functions that take a lambda.
-    """
-    return F.expr(" + ".join(f"if(get({cuts}, {index}) < {value}, 1, 0)" for index in range(most)))
+def cuts_below(value: Column, cuts: Column) -> Column:
+    """A value's bin: the number of elements of the array ``cuts`` that lie strictly below it."""
+    return F.array_position(F.sort_array(F.array_append(cuts, value)), value) - 1
 
 
 def dot(weights: Iterable[float]) -> Column:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from buyerlens.operators.cleaning import valid_lines
 from buyerlens.operators.customers import (
     FACT_KEY,
     RFM_COLUMNS,
+    TOTALS,
     purchase_facts,
     totals_of_facts,
     with_recency,
@@ -20,12 +19,6 @@ from buyerlens.schemas import RAW_LINES
 from buyerlens.sources.files import store
 from buyerlens.sources.keyed_table import KeyedTable
 from buyerlens.sources.tables import read_checked
-from buyerlens.sources.workspace import checkpoint
-
-TOTALS = (
-    "customer_id string, first_purchase timestamp_ntz, last_purchase timestamp_ntz,"
-    " frequency bigint, monetary decimal(28,2), product_diversity bigint, total_quantity bigint"
-)
 
 
 class CustomerLedger:
@@ -44,14 +37,10 @@ class CustomerLedger:
 
     def is_open(self) -> bool:
         """Whether the opening delivery, normally the whole history, has been booked."""
-        return self._customers.last_version() >= 0
+        return self._customers.exists()
 
-    def book(self, lines: DataFrame, on_change: Callable[[DataFrame], None] | None = None) -> None:
-        """Add cleaned lines, which may hold copies and lines that were booked before.
-
-        ``on_change`` gets the new rows of the customers who gained a line. It is called before the
-        commit, so after an interruption it is called again rather than skipped.
-        """
+    def book(self, lines: DataFrame) -> None:
+        """Add cleaned lines, which may hold copies and lines that were booked before."""
         delivery = self._customers.last_version() + 1
         facts = purchase_facts(lines).distinct()
         if delivery:
@@ -62,9 +51,6 @@ class CustomerLedger:
         )
         if delivery:
             changed = _added_up(*self._customers.lookup(changed))
-        if on_change:
-            changed = checkpoint(changed)
-            on_change(changed)
         self._customers.upsert(changed, delivery)
 
     def customers(self) -> DataFrame:

@@ -29,7 +29,7 @@ def fit_classifier(labelled: DataFrame) -> PipelineModel | None:
             LogisticRegression(
                 family="multinomial",
                 regParam=_PRIOR_WEIGHT / n_rows,
-                tol=1e-4,
+                tol=1e-3,
                 predictionCol="learned_index",
             ),
         ]

@@ -1,9 +1,10 @@
 """Distributed expectation-maximisation for Gaussian mixtures.
 
-MLlib's mixture does not serve here. It has no ridge, so components collapse on one-hot slots; it
-cannot start from a saved model; and it fits one model per pass over the data. In this module one
-pass advances every model of a sweep, every restart or every market at once: tasks sum weighted
-moments over their own blocks of points, and the next parameters follow from the totals.
+MLlib's mixture does not serve here. It has no ridge, so one-hot slots make its covariances singular
+and its fits run to the iteration limit. It cannot start from a saved model, and it fits one model
+per pass over the data. In this module one pass advances every model of a sweep, every restart or
+every market at once: tasks sum weighted moments over their own blocks of points, and the next
+parameters follow from the totals.
 """
 
 from __future__ import annotations

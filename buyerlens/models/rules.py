@@ -44,7 +44,10 @@ def explain_segments(exports: DataFrame, max_rules: int = 3) -> DataFrame:
     cluster. ``precision`` and ``recall`` relate the latter to the former and to the whole cluster.
     """
     grids = checkpoint(_grids(exports))
-    bins = [cuts_below(name, f"{name}_cuts", len(_QUANTILES)).alias(name) for name in RFM_MEASURES]
+    bins = [
+        cuts_below(F.col(name).cast("double"), F.col(f"{name}_cuts")).alias(name)
+        for name in RFM_MEASURES
+    ]
     group_bin = F.array_position("groups", F.col("country_group")).alias("country_group")
     histograms = (
         lookup_join(exports, grids, ["run_date"])

@@ -13,7 +13,8 @@ def with_columns_once(frame: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is computed once per row.
 
     Spark copies the expression of an ordinary column into every later filter that names it. It
-    does not do so for the output of a generator.
+    does not do so for the output of a generator. A generator also gets a method of its own in the
+    generated code, which keeps methods small enough for the JVM to compile.
     """
     fields = [column.alias(name) for name, column in columns.items()]
     return frame.select("*", F.inline(F.array(F.struct(*fields))))

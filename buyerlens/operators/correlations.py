@@ -4,28 +4,45 @@ from __future__ import annotations
 
 from itertools import combinations
 
+import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.operators.features import FEATURE_KEY, NUMERIC_FEATURES
 from buyerlens.operators.joins import lookup_join
 from buyerlens.operators.ranking import value_distribution
+from buyerlens.sources.workspace import checkpoint, local_table
 
 # Values that agree to this many decimals are ties.
 _RANK_DECIMALS = 6
+_PAIRS = "feature_a string, feature_b string, pearson double, spearman double"
 
 
 def feature_correlations(features: DataFrame) -> DataFrame:
     """Pearson and Spearman correlation of every two numeric features; null if one is constant."""
-    linear = _correlations(features, "pearson")
-    return linear.join(_correlations(_mean_ranks(features), "spearman"), ["feature_a", "feature_b"])
+    if features.count() > 1:
+        matrices = np.clip([_pearson(features), _pearson(checkpoint(_mean_ranks(features)))], -1, 1)
+    else:
+        matrices = np.full((2, len(NUMERIC_FEATURES), len(NUMERIC_FEATURES)), np.nan)
+    rows = [
+        (name_a, name_b, *[None if np.isnan(value) else value for value in matrices[:, a, b]])
+        for (a, name_a), (b, name_b) in combinations(enumerate(NUMERIC_FEATURES), 2)
+    ]
+    return local_table(features.sparkSession, rows, _PAIRS)
+
+
+def _pearson(frame: DataFrame) -> np.ndarray:
+    vectors = frame.select(array_to_vector(F.array(*NUMERIC_FEATURES)).alias("values"))
+    return Correlation.corr(vectors, "values").first()[0].toArray()
 
 
 def _mean_ranks(features: DataFrame) -> DataFrame:
     """Replace every value by its rank, with ties sharing their mean rank.
 
-    Only distinct values are sorted, so a flag that most customers share costs no more than any
-    other feature.
+    MLlib's own rank correlation gathers all ties of a value in one task. Here only distinct values
+    are sorted, so a flag that most customers share costs no more than any other feature.
     """
     rounded = features.select(
         *FEATURE_KEY,
@@ -40,17 +57,3 @@ def _mean_ranks(features: DataFrame) -> DataFrame:
         for name in NUMERIC_FEATURES
     ]
     return lookup_join(values, mean_ranks, ["feature", "value"]).groupBy(*FEATURE_KEY).agg(*ranks)
-
-
-def _correlations(frame: DataFrame, name: str) -> DataFrame:
-    def coefficient(a: str, b: str) -> str:
-        # Spark's corr() divides by zero on a constant column, which ANSI mode makes an error.
-        ratio = f"covar_pop({a}, {b}) / stddev_pop({a}) / stddev_pop({b})"
-        both_vary = f"min({a}) < max({a}) AND min({b}) < max({b})"
-        return f"if({both_vary}, greatest(-1D, least(1D, {ratio})), NULL)"
-
-    pairs = ", ".join(
-        f"struct('{a}' AS feature_a, '{b}' AS feature_b, {coefficient(a, b)} AS {name})"
-        for a, b in combinations(NUMERIC_FEATURES, 2)
-    )
-    return frame.selectExpr(f"array({pairs}) AS pairs").select(F.inline_outer("pairs"))

@@ -30,18 +30,22 @@ _DECLARED_TYPES = [field.dataType.simpleString() for field in RAW_LINES]
 
 def parse_records(lines: DataFrame) -> DataFrame:
     """Add the eight typed fields and a ``line_class``: blank, malformed, mistyped or good."""
-    texts = [_field_value(F.get("fields", index)) for index in range(len(RAW_COLUMNS))]
-    fields = list(zip(RAW_COLUMNS, texts, _DECLARED_TYPES))
-    values = {name: _read_as(text, kind) for name, text, kind in fields}
-    typed = with_columns_once(_with_fields(lines), **values)
-    lost = [text.isNotNull() & F.isnull(name) for name, text, kind in fields if kind != "string"]
+    texts = {name: _field_value(F.get("fields", index)) for index, name in enumerate(RAW_COLUMNS)}
+    numeric = {name: kind for name, kind in zip(RAW_COLUMNS, _DECLARED_TYPES) if kind != "string"}
+    numbers = {f"typed_{name}": _read_as(F.col(name), kind) for name, kind in numeric.items()}
+    lost = [F.isnotnull(name) & F.isnull(f"typed_{name}") for name in numeric]
     line_class = (
         F.when(F.trim("raw_text") == "", "blank")
         .when(~_has_all_fields(), "malformed")
         .when(F.greatest(*lost), "mistyped")
         .otherwise("good")
     )
-    return typed.withColumn("line_class", line_class).drop("fields")
+    unquoted = with_columns_once(_with_fields(lines), **texts)
+    return with_columns_once(unquoted, **numbers).select(
+        *lines.columns,
+        *[F.col(f"typed_{name}" if name in numeric else name).alias(name) for name in RAW_COLUMNS],
+        line_class.alias("line_class"),
+    )
 
 
 def mark_headers(parsed: DataFrame) -> DataFrame:
@@ -98,18 +102,21 @@ def audit_files(lines: DataFrame) -> DataFrame:
 
 def infer_types(lines: DataFrame) -> DataFrame:
     """Per ``file_id`` and column, the narrowest type that holds all of the column's values."""
-    values = (
+    texts = (
         _with_fields(lines.where(F.col("line_no") != 1))
         .where(_has_all_fields())
         .select("file_id", F.posexplode("fields").alias("position", "field"))
         .withColumn("value", _field_value(F.col("field")))
     )
-    narrowest = F.coalesce(
-        *[
-            F.when(_read_as(F.col("value"), kind).isNotNull(), width)
-            for width, kind in enumerate(_SHAPES)
-        ]
-    )
+    # A failing cast costs an exception, so long ids are never tried as ints.
+    values = with_columns_once(texts, whole=_read_as(F.col("value"), "bigint"))
+    fits = [
+        F.col("whole").between(-(2**31), 2**31 - 1),
+        F.isnotnull("whole"),
+        F.col("value").rlike(_NUMBER),
+        F.isnotnull("value"),
+    ]
+    narrowest = F.coalesce(*[F.when(does_fit, width) for width, does_fit in enumerate(fits)])
     inferred = F.coalesce(F.get(F.lit(list(_SHAPES)), "width"), F.lit("string"))
     return (
         values.groupBy("file_id", "position")

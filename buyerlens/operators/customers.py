@@ -24,6 +24,11 @@ RFM_COLUMNS = (
     "total_quantity",
 )
 
+TOTALS = (
+    "customer_id string, first_purchase timestamp_ntz, last_purchase timestamp_ntz,"
+    " frequency bigint, monetary decimal(28,2), product_diversity bigint, total_quantity bigint"
+)
+
 FACT_KEY = ("customer_id", "kind", "item")
 _LINE, _INVOICE, _PRODUCT = range(3)
 
@@ -73,13 +78,15 @@ def customer_rfm(sales: DataFrame, as_of: date | None = None) -> DataFrame:
     return with_recency(customer_totals(sales_until(sales, as_of)), as_of).select(*RFM_COLUMNS)
 
 
-def purchase_facts(lines: DataFrame) -> DataFrame:
+def purchase_facts(lines: DataFrame, products: bool = True) -> DataFrame:
     """Restate each line as three facts: the customer has this line, this invoice, this product.
 
     Over facts that are distinct in ``FACT_KEY``, every total is a plain count, sum or extreme. That
-    lets totals be kept current by adding only the facts never seen before.
+    lets totals be kept current by adding only the facts never seen before. Callers that do not need
+    ``product_diversity`` can leave out the ``products``.
     """
-    items = [F.col(name).cast("binary") for name in ("line_id", "invoice_no", "stock_code")]
+    names = ("line_id", "invoice_no", "stock_code") if products else ("line_id", "invoice_no")
+    items = [F.col(name).cast("binary") for name in names]
     measures = ("invoice_date", "total_amount", "quantity")
     return lines.select("*", F.posexplode(F.array(*items)).alias("kind", "item")).select(
         *FACT_KEY, *[F.when(F.col("kind") == _LINE, F.col(name)).alias(name) for name in measures]

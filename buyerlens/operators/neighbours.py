@@ -1,64 +1,79 @@
 """Exact nearest neighbours among customers, for vectors with a handful of dimensions.
 
-Space is cut at quantiles, again and again, until no cell holds more than a fixed number of
-customers. Each customer first searches its own cell. The farthest neighbour found there bounds
-how far a better one can be, and the customer then visits just the cells within that distance.
+Customers are sorted into cells of a bounded size, and each first searches its own cell. The
+farthest neighbour found there bounds how far a better one can be, and the customer then visits
+just the cells within that distance.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buyerlens.functions.vectors import position_of_max
 from buyerlens.operators.arrow import split_by_key, to_lists, to_matrix
+from buyerlens.operators.cells import cells_within_reach, cut_into_cells
 from buyerlens.operators.joins import lookup_join
 from buyerlens.operators.ranking import top_per_group
 from buyerlens.session import shuffle_partitions
 from buyerlens.sources.workspace import checkpoint, checkpoint_with
 
 _SEARCHER = ["cell", "customer_id", "vector", "radius"]
-_SEARCHERS_AT_ONCE = 256
+_SEARCHERS_AT_ONCE = 64
+_MIN_RESIDENTS_PER_TASK = 1000
+# Bounds are widened by this share, so that rounding cannot hide a neighbour.
+_SLACK = 1e-12
 
 
 def nearest_neighbours(
     points: DataFrame, dims: int, n: int = 5, cell_size: int = 4096
 ) -> DataFrame:
-    """For each ``customer_id``, the ``n`` other customers whose ``vector`` is nearest, by rank."""
+    """For each ``customer_id``, the ``n`` others with the nearest ``vector``, ties by their id."""
     if cell_size <= n:
         raise ValueError("cell_size must be greater than n")
     points = points.select("customer_id", "vector")
-    # Any n + 1 customers of one point serve every search as well as all of them would.
+    # The first n + 1 customers of one point serve every search as well as all of them would.
     residents, found = checkpoint_with(
         top_per_group(points, ["vector"], ["customer_id"], n + 1),
         size=F.count("*"),
         most=F.max("rank"),
     )
-    placed, levels = _cut_into_cells(residents, found["size"], dims, cell_size)
-
-    at_home = checkpoint(_search(placed, placed, n))
-    searchers = at_home.withColumn("radius", F.least("radius", F.get("distances", n - 1)))
-    results = at_home
-    if levels:
-        results = results.unionByName(_search(placed, _visits(searchers, levels, dims), n))
-    candidates = results.select(
-        "customer_id",
-        F.inline(F.arrays_zip("neighbour_ids", "distances")).alias("neighbour_id", "distance"),
-    )
+    candidates = _among_residents(residents.drop("rank"), found["size"], dims, n, cell_size)
     if found["most"] == n + 1:
-        candidates = candidates.unionByName(_neighbours_in_crowds(points, residents, n))
+        candidates = candidates.unionByName(_in_crowds(points, residents, n))
     nearest_first = ["distance", "neighbour_id"]
     ranked = top_per_group(candidates, ["customer_id"], nearest_first, n, "neighbour_rank")
     return ranked.select("customer_id", "neighbour_rank", "neighbour_id", "distance")
 
 
-def _neighbours_in_crowds(points: DataFrame, residents: DataFrame, n: int) -> DataFrame:
+def _among_residents(
+    residents: DataFrame, size: int, dims: int, n: int, cell_size: int
+) -> DataFrame:
+    """Each resident's best ``n`` neighbours in its own cell and in every cell within reach."""
+    placed, levels = cut_into_cells(residents, size, dims, cell_size)
+    # An explicit number keeps Spark from merging partitions that have few bytes but much work.
+    worthwhile = math.ceil((size + 1) / _MIN_RESIDENTS_PER_TASK)
+    n_tasks = min(shuffle_partitions(residents.sparkSession), worthwhile)
+    results = _search(placed, placed, n, n_tasks)
+    if levels:
+        results = checkpoint(results)
+        radius = F.least("radius", F.get("distances", n - 1)) * (1 + _SLACK)
+        searchers = results.select(
+            "customer_id", "vector", radius.alias("radius"), F.col("cell").alias("home")
+        )
+        visits = cells_within_reach(searchers, levels, dims).where("cell <> home")
+        results = results.unionByName(_search(placed, visits, n, n_tasks))
+    found = F.inline(F.arrays_zip("neighbour_ids", "distances"))
+    return results.select("customer_id", found.alias("neighbour_id", "distance"))
+
+
+def _in_crowds(points: DataFrame, residents: DataFrame, n: int) -> DataFrame:
     """Customers beyond a point's ``n + 1`` residents have those residents at distance 0."""
     crowds = residents.groupBy("vector").agg(F.collect_list("customer_id").alias("resident_ids"))
     return (
@@ -69,93 +84,9 @@ def _neighbours_in_crowds(points: DataFrame, residents: DataFrame, n: int) -> Da
     )
 
 
-def _cut_into_cells(
-    residents: DataFrame, size: int, dims: int, cell_size: int
-) -> tuple[DataFrame, list[DataFrame]]:
-    """Give every resident a ``cell``, and return the bounding boxes of the cells on each level.
-
-    A cell is named by its parent's name and one more digit. ``radius`` is the diagonal of the
-    parent, which is sure to hold enough neighbours even if the cell itself does not.
-    """
-    placed = residents.withColumns({"cell": F.lit(""), "radius": F.lit(float("inf"))})
-    levels: list[DataFrame] = []
-    if size <= cell_size:
-        return placed, levels
-    cells = _describe_cells(placed, dims)
-    while size > cell_size:
-        cuts = cells.where(F.col("size") > cell_size).select("cell", "axis", "cuts", "diagonal")
-        digit = F.expr("string(array_size(filter(cuts, cut -> cut < vector[axis])))")
-        placed = checkpoint(
-            lookup_join(placed, cuts, ["cell"], "left", stored=True).select(
-                F.concat_ws("", "cell", digit).alias("cell"),
-                "customer_id",
-                "vector",
-                F.least("radius", "diagonal").alias("radius"),
-            )
-        )
-        newly_placed = placed.where(F.length("cell") > len(levels))
-        cells, found = checkpoint_with(_describe_cells(newly_placed, dims), largest=F.max("size"))
-        levels.append(cells)
-        size = found["largest"]
-    return placed, levels
-
-
-def _describe_cells(placed: DataFrame, dims: int) -> DataFrame:
-    """Each cell's size and bounding box, and the quartiles along the axis where it varies most."""
-
-    def per_axis(template: str) -> Column:
-        return F.expr(f"array({', '.join(template.format(x=f'vector[{i}]') for i in range(dims))})")
-
-    def usable(cut: Column) -> Column:
-        # A cut at the highest value would split nothing off, so it moves down into the range.
-        low, high = F.expr("lows[axis]"), F.expr("highs[axis]")
-        middle = (low + high) / 2
-        return F.when(cut < high, cut).when(middle < high, middle).otherwise(low)
-
-    diagonal = " + ".join(f"pow(highs[{i}] - lows[{i}], 2)" for i in range(dims))
-    return (
-        placed.groupBy("cell")
-        .agg(
-            F.count("*").alias("size"),
-            per_axis("min({x})").alias("lows"),
-            per_axis("max({x})").alias("highs"),
-            per_axis("if(min({x}) < max({x}), var_pop({x}), -1D)").alias("variances"),
-            per_axis("percentile_approx({x}, array(0.25, 0.5, 0.75), 100)").alias("quartiles"),
-        )
-        .withColumn("axis", position_of_max("variances"))
-        .select(
-            "cell",
-            "size",
-            "lows",
-            "highs",
-            "axis",
-            F.transform(F.expr("quartiles[axis]"), usable).alias("cuts"),
-            F.expr(f"sqrt({diagonal}) * 1.000001").alias("diagonal"),
-        )
-    )
-
-
-def _visits(searchers: DataFrame, levels: Sequence[DataFrame], dims: int) -> DataFrame:
-    """One row per searcher and foreign cell whose box lies within its radius, found top down."""
-    gaps = [f"greatest(lows[{i}] - vector[{i}], vector[{i}] - highs[{i}], 0D)" for i in range(dims)]
-    within_reach = F.expr(f"sqrt({' + '.join(f'pow({gap}, 2)' for gap in gaps)}) < radius")
-    visits = searchers.withColumns({"home": F.col("cell"), "cell": F.lit("")})
-    for depth, cells in enumerate(levels):
-        parent = F.substring("cell", 1, depth)
-        children = cells.select(parent.alias("cell"), F.col("cell").alias("child"), "lows", "highs")
-        visits = (
-            lookup_join(visits.select("home", *_SEARCHER), children, ["cell"], "left")
-            .where(F.isnull("child") | within_reach)
-            .withColumn("cell", F.coalesce("child", "cell"))
-        )
-    return visits.where(F.col("cell") != F.col("home"))
-
-
-def _search(residents: DataFrame, searchers: DataFrame, n: int) -> DataFrame:
+def _search(residents: DataFrame, searchers: DataFrame, n: int, n_tasks: int) -> DataFrame:
     """Add each searcher's nearest residents of its ``cell``, within its radius, nearest first."""
     schema = residents.select(*_SEARCHER).schema.toNullable().toDDL()
-    # An explicit number keeps Spark from merging partitions that have few bytes but much work.
-    n_tasks = shuffle_partitions(residents.sparkSession)
     id_type = residents.schema["customer_id"].dataType.simpleString()
     return (
         residents.select(*_SEARCHER, F.lit(False).alias("searching"))
@@ -175,30 +106,54 @@ def _search_cells(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.Reco
     for (cell, searching), piece in split_by_key(batches, ["cell", "searching"]):
         if cell != current:
             current, pieces = cell, []
-        if not searching:
+        if searching:
+            residents = pa.concat_batches(pieces).sort_by("customer_id")
+            yield _nearest(residents, piece.select(_SEARCHER), n)
+        else:
             pieces.append(piece)
-            continue
-        residents = pa.concat_batches(pieces)
-        for start in range(0, piece.num_rows, _SEARCHERS_AT_ONCE):
-            yield _nearest(residents, piece.slice(start, _SEARCHERS_AT_ONCE).select(_SEARCHER), n)
 
 
 def _nearest(residents: pa.RecordBatch, searchers: pa.RecordBatch, n: int) -> pa.RecordBatch:
     known, asked = to_matrix(residents["vector"]), to_matrix(searchers["vector"])
-    # The shortlist comes from one matrix product, and has a spare place for the searcher itself.
-    centred = known - known[0]
-    remoteness = (centred**2).sum(axis=1) / 2 - (asked - known[0]) @ centred.T
-    places = min(n + 1, len(known))
-    shortlist = np.argpartition(remoteness, places - 1, axis=1)[:, :places]
-    distances = np.linalg.norm(known[shortlist] - asked[:, None], axis=2)
-    order = np.argsort(distances, axis=1)
-    shortlist, distances = (np.take_along_axis(x, order, axis=1) for x in (shortlist, distances))
-
+    # The spare place is for the searcher itself.
+    seekers, found = _shortlist(known, asked, searchers["radius"].to_numpy(), n + 1)
     own_place = pc.index_in(searchers["customer_id"], residents["customer_id"]).fill_null(-1)
-    kept = shortlist != own_place.to_numpy()[:, None]
-    kept &= distances <= searchers["radius"].to_numpy()[:, None]
-    lengths = kept.sum(axis=1)
-    neighbour_ids = to_lists(residents["customer_id"].take(shortlist[kept]), lengths)
+    is_other = found != own_place.to_numpy()[seekers]
+    seekers, found = seekers[is_other], found[is_other]
+
+    distances = np.linalg.norm(known[found] - asked[seekers], axis=1)
+    rank = np.arange(len(seekers)) - np.searchsorted(seekers, seekers)
+    kept = np.lexsort((found, distances, seekers))[rank < n]
+    lengths = np.bincount(seekers[kept], minlength=len(asked))
+    neighbour_ids = to_lists(residents["customer_id"].take(found[kept]), lengths)
     return searchers.append_column("neighbour_ids", neighbour_ids).append_column(
         "distances", to_lists(distances[kept], lengths)
     )
+
+
+def _shortlist(
+    known: np.ndarray, asked: np.ndarray, radii: np.ndarray, places: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Indexes into ``asked`` and ``known`` that cover each row's nearest ``places`` in reach.
+
+    Squared distances come from one matrix product. If the known points are split into ``places``
+    parts, the worst of the parts' minima bounds the last place, so nothing has to be sorted.
+    """
+    known, asked = known - known[0], asked - known[0]
+    known_squares, asked_squares = (known**2).sum(axis=1), (asked**2).sum(axis=1)
+    left = np.column_stack([asked, asked_squares, np.ones(len(asked))])
+    right = np.vstack([-2 * known.T, np.ones(len(known)), known_squares])
+    slack = _SLACK * (asked_squares + known_squares.max())
+    # Dealing the points to the parts in turn gives each part some from every corner of the cell.
+    dealt = np.argsort(np.arange(len(known)) % places)
+    right, parts = right[:, dealt], np.unique(np.arange(places) * len(known) // places)
+
+    hits = []
+    for start in range(0, len(asked), _SEARCHERS_AT_ONCE):
+        rows = slice(start, start + _SEARCHERS_AT_ONCE)
+        squares = left[rows] @ right
+        last_place = np.minimum.reduceat(squares, parts, axis=1).max(axis=1)
+        bounds = np.minimum(last_place, radii[rows] ** 2) + slack[rows]
+        hits.append(np.flatnonzero(squares <= bounds[:, None]) + start * len(known))
+    seekers, found = np.divmod(np.concatenate(hits), len(known))
+    return seekers, dealt[found]

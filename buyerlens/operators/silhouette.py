@@ -113,10 +113,7 @@ def estimate_euclidean(points: DataFrame, run: str, dims: int) -> DataFrame:
     grids = points.groupBy(*cluster).agg(
         F.array(*[F.percentile_approx(axis, _GRID_QUANTILES, 1000) for axis in axes]).alias("cuts")
     )
-    bins = [
-        cuts_below(f"vector[{slot}]", f"cuts[{slot}]", len(_GRID_QUANTILES)).alias(f"bin_{slot}")
-        for slot in range(dims)
-    ]
+    bins = [cuts_below(axis, F.col("cuts")[i]).alias(f"bin_{i}") for i, axis in enumerate(axes)]
     cells = (
         lookup_join(points.select(*cluster, "vector"), grids, cluster)
         .groupBy(*cluster, *bins)

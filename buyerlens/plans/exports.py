@@ -101,7 +101,7 @@ def misplaced_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         silhouette.misplaced(points, _RUN, _DIMS)
         .select(*_EXPORTED_ROW, "nearer_cluster", "own_distance", "nearer_distance")
-        .distinct()
+        .dropDuplicates(list(_EXPORTED_ROW))
     )
 
 

@@ -31,6 +31,10 @@ class KeyedTable:
     keys: Sequence[str]
     snapshot_every: int = 8
 
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return bool(self._live_folders())
+
     def last_version(self) -> int:
         """The number of the newest finished write, or -1 before the first."""
         folders = self._live_folders()

@@ -28,13 +28,16 @@ def read_feed(spark: SparkSession, folder: str, files_per_batch: int = 1000) ->
     return spark.readStream.schema(FEED).options(**options).parquet(folder)
 
 
-def first_seen(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+def first_seen(
+    stream: DataFrame, keys: Sequence[str], history: DataFrame | None = None
+) -> DataFrame:
     """Let each key through once, however much later it comes again.
 
     A watermark would lose late lines and readmit late copies, so there is none. The state holds
     nothing but the keys, and a batch touches only its own. Spark's streaming deduplication has no
     step before its shuffle, so copies are first thinned out inside each task; a storm of
-    redeliveries then cannot pile up on one partition.
+    redeliveries then cannot pile up on one partition. ``history`` is a further stream that is
+    known to hold each key once.
     """
     keys = list(keys)
 
@@ -44,7 +47,8 @@ def first_seen(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
             firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
             yield batch.take(firsts["row_min"].combine_chunks())
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
+    thinned = stream.mapInArrow(thin_out, stream.schema)
+    return (thinned if history is None else thinned.unionByName(history)).dropDuplicates(keys)
 
 
 def start(

@@ -13,13 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from buyerlens.functions.dates import day_of
 from buyerlens.functions.money import sum_where
-from buyerlens.jobs.ledger import TOTALS, CustomerLedger
 from buyerlens.models.mixture import Mixture
 from buyerlens.models.presets import score_customers
 from buyerlens.operators import cleaning, customers
 from buyerlens.operators.columns import money_as_double
 from buyerlens.operators.joins import matching
 from buyerlens.operators.segments import with_segment
+from buyerlens.sources.files import store
 from buyerlens.sources.keyed_table import KeyedTable
 from buyerlens.sources.workspace import checkpoint
 from buyerlens.streaming.feed import first_seen, start
@@ -57,7 +57,7 @@ class LiveTable(ABC):
 class LiveCustomers(LiveTable):
     """Every customer's recency, frequency and spend over the feed."""
 
-    schema = TOTALS
+    schema = customers.TOTALS
     keys = ("customer_id",)
 
     def updates(self, feed: DataFrame) -> DataFrame:
@@ -184,7 +184,11 @@ class SegmentRevenue(LiveTable):
 
 
 class LiveSegments(LiveTable):
-    """The segment of everyone who has bought since the history, scored at the moment of buying."""
+    """The segment of everyone who has bought since the history, scored at the moment of buying.
+
+    The history's facts enter the stream with its first batch and are part of its state from then
+    on. A later batch therefore costs what it holds, however long the history is.
+    """
 
     schema = (
         "customer_id string, frequency bigint, monetary double, prediction int, confidence double,"
@@ -196,29 +200,35 @@ class LiveSegments(LiveTable):
         super().__init__(spark, output)
         self.history = history
         self.mixture = mixture
-        self.ledger = CustomerLedger(spark, f"{output}/ledger")
         self.baseline = KeyedTable(
-            spark, f"{output}/baseline", "customer_id string, previous_prediction int", self.keys
+            spark,
+            f"{output}/baseline",
+            "customer_id string, previous_quantity bigint, previous_prediction int",
+            self.keys,
         )
 
     def follow(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Book and score the cleaned ``history`` on the first start, then follow the feed."""
-        if not self.ledger.is_open():
-            self.ledger.book(self.history, on_change=self._store_baseline)
+        """Store and score the cleaned ``history`` on the first start, then follow the feed."""
+        if not self.baseline.exists():
+            facts = store(self._facts(self.history).distinct(), f"{self.output}/history")
+            rfm = customers.with_recency(customers.totals_of_facts(facts))
+            earlier = {"total_quantity": "previous_quantity", "prediction": "previous_prediction"}
+            self.baseline.replace(score_customers(rfm, self.mixture).withColumnsRenamed(earlier))
         return super().follow(feed, interval)
 
     def updates(self, feed: DataFrame) -> DataFrame:
-        return cleaning.valid_lines(feed).drop("description")
+        facts = self._facts(cleaning.valid_lines(feed))
+        history = self.spark.readStream.schema(facts.schema).parquet(f"{self.output}/history")
+        return customers.totals_of_facts(first_seen(facts, customers.FACT_KEY, history))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Book the batch, and rescore the customers who gained a line."""
-        self.ledger.book(batch, on_change=self._rescore)
-
-    def _store_baseline(self, totals: DataFrame) -> None:
-        scored = score_customers(customers.with_recency(totals), self.mixture)
-        self.baseline.replace(scored.withColumnRenamed("prediction", "previous_prediction"))
+        """Rescore those of the batch's customers who have bought more than the history shows."""
+        totals, before = self.baseline.lookup(batch)
+        buyers = totals.join(before, "customer_id", "left").where(
+            F.col("total_quantity") > F.zeroifnull("previous_quantity")
+        )
+        self.table.upsert(score_customers(buyers.withColumn("recency", F.lit(0)), self.mixture))
 
-    def _rescore(self, totals: DataFrame) -> None:
-        buyers = totals.select("customer_id", F.lit(0).alias("recency"), "frequency", "monetary")
-        buyers, before = self.baseline.lookup(buyers)
-        self.table.upsert(score_customers(buyers, self.mixture).join(before, "customer_id", "left"))
+    @staticmethod
+    def _facts(lines: DataFrame) -> DataFrame:
+        return customers.purchase_facts(lines, products=False)

@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from unittest.mock import patch
 
 import pandas as pd
 import pytest
@@ -18,6 +19,7 @@ from buyerlens.operators.segments import run_dates
 from buyerlens.plans import inputs
 from buyerlens.plans.sql_text import statement
 from buyerlens.schemas import SALES_COLUMNS
+from buyerlens.sources.keyed_table import KeyedTable
 from buyerlens.sources.sales_table import read_sales
 from tests.shops import Line, write_table
 from tests.support import Outage, assert_matches_sql, assert_same_rows, for_results, raw_table
@@ -82,8 +84,8 @@ def test_ledger_survives_an_interrupted_and_a_repeated_delivery(spark, tmp_path)
     ledger.book(valid_lines(raw_table(spark, [Line()])))
     newcomer = Line(customer_id=8, invoice_date="3/9/24 0:00")
     delivery = valid_lines(raw_table(spark, [Line(), Line(stock_code="B"), newcomer, newcomer]))
-    with pytest.raises(Outage):
-        ledger.book(delivery, on_change=Outage.strike)
+    with patch.object(KeyedTable, "upsert", Outage.strike), pytest.raises(Outage):
+        ledger.book(delivery)
     assert_same_rows(figures(), [("7", 0, 1, Decimal("2.50"), "unchanged")])
 
     ledger.book(delivery)

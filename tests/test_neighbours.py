@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from buyerlens.operators.features import LOG_FEATURES
 from buyerlens.operators.neighbours import nearest_neighbours
@@ -25,7 +26,8 @@ def assert_true_neighbours(rows, points, n=5):
 
 def search(spark, vectors, **options):
     rows = [(number, list(vector)) for number, vector in enumerate(vectors)]
-    points = local_table(spark, rows, "customer_id bigint, vector array<double>")
+    schema = StructType().add("customer_id", "long").add("vector", ArrayType(DoubleType(), False))
+    points = local_table(spark, rows, schema)
     return nearest_neighbours(points, len(vectors[0]), **options).collect()
 
 

@@ -9,7 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from buyerlens.models import outlook
-from buyerlens.models.classifier import classify
+from buyerlens.models.classifier import classify, fit_classifier
 from buyerlens.models.rules import explain_segments
 from buyerlens.operators.segments import latest_run
 from buyerlens.plans import inputs
@@ -97,6 +97,13 @@ def test_saved_classifier_labels_as_the_fitted_one(spark, result):
     assert_same_rows(labelled.select(*result.table().columns).collect(), result.rows)
 
 
+def test_a_run_with_one_cluster_is_learnt_with_certainty(spark):
+    rows = [(number, number, 1, 2.5, "Northland", 4, date(2023, 1, 1)) for number in range(3)]
+    run = local_table(spark, rows, SEGMENT_EXPORTS)
+    stranger = classify(fit_classifier(run), run.withColumn("country_group", F.lit(""))).first()
+    assert (stranger.learned_prediction, stranger.confidence) == (4, 1)
+
+
 @for_results("explain_segments", "small", "awkward")
 def test_rules_are_valid_sql_and_their_counts_are_exact(spark, result):
     exports = inputs.exports(spark, result.data_dir)

@@ -32,7 +32,8 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_
 
 
 def test_segment_exports_return_any_text_and_number_unchanged(spark, tmp_path):
-    rows = [(f"00{i}", i, 2**40, 0.1 * 10**i, name, i % 3) for i, name in enumerate(ODD_NAMES)]
+    names = [*ODD_NAMES, "\0", "nul\0inside", "\ufeff", '""', "\n", "\t"]
+    rows = [(f"00{i}", i, 2**40, 0.1 * 10**i, name, i % 3) for i, name in enumerate(names)]
     segments = local_table(spark, rows, SEGMENTS)
     segment_files.write_segments(segments, f"{tmp_path}/csv")
     segment_files.write_segments(segments, f"{tmp_path}/parquet", "parquet")
