@@ -11,6 +11,7 @@ from typing import get_args
 
 from pyspark.sql import SparkSession
 
+from buyerlens.functions.dates import KNOWN_FORMATS
 from buyerlens.jobs import (
     dashboard,
     deliveries,
@@ -51,7 +52,7 @@ def build_parser() -> argparse.ArgumentParser:
         added = commands.add_parser(
             name,
             help=_headline(job),
-            description=inspect.getdoc(job),
+            description=inspect.getdoc(job).replace("``", "'"),
             formatter_class=argparse.RawDescriptionHelpFormatter,
             argument_default=argparse.SUPPRESS,
         )
@@ -60,8 +61,35 @@ def build_parser() -> argparse.ArgumentParser:
             added.add_argument(location)
         return added
 
-    command("preprocess", preprocess.preprocess_csv, "csv_path", "output")
-    command("clean", preprocess.clean_table, "raw_path", "sales_path")
+    _add_segmentation_commands(command)
+    _add_update_commands(command)
+    analysis = command("analyse", analyse)
+    analysis.add_argument("name", choices=ANALYSES, metavar="name")
+    analysis.add_argument("data_dir")
+    analysis.add_argument("--output")
+    analysis.epilog = "\n".join(f"{name}: {_headline(plan)}" for name, plan in ANALYSES.items())
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status. Unusable input is reported in one line."""
+    options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    job = options.pop("job")
+    try:
+        job(build_session(), **options)
+    except (MissingExport, SchemaMismatch) as problem:
+        log.error("%s", problem)
+        return 1
+    return 0
+
+
+def _add_segmentation_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
+    from_csv = command("preprocess", preprocess.preprocess_csv, "csv_path", "output")
+    from_table = command("clean", preprocess.clean_table, "raw_path", "sales_path")
+    for cleaning in (from_csv, from_table):
+        cleaning.add_argument("--date-formats", choices=KNOWN_FORMATS, nargs="+")
 
     segment = command("segment", segmentation.segment_sales, "sales_path", "output")
     segment.add_argument("--ks", type=int, nargs="+", help="the numbers of segments to try")
@@ -76,6 +104,8 @@ def build_parser() -> argparse.ArgumentParser:
     everything = command("run-all", full_run.run_all, "raw_path", "output")
     everything.add_argument("--stop-after", choices=full_run.STAGES)
 
+
+def _add_update_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     training = command("train", scoring.train, "history_path", "model_path")
     training.add_argument("--k", type=int, help="the number of segments")
     command("score", scoring.score_feed, "history_path", "feed_path", "model_path", "output")
@@ -90,27 +120,6 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--data-dir")
     stream.add_argument("--interval", help='such as "1 minute"')
 
-    analysis = command("analyse", analyse)
-    analysis.add_argument("name", choices=ANALYSES, metavar="name")
-    analysis.add_argument("data_dir")
-    analysis.add_argument("--output")
-    analysis.epilog = "\n".join(f"{name}: {_headline(plan)}" for name, plan in ANALYSES.items())
-    return parser
-
-
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status. Unusable input is reported in one line."""
-    options = vars(build_parser().parse_args(arguments))
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    log.setLevel(logging.INFO)
-    job = options.pop("job")
-    try:
-        job(build_session(), **options)
-    except (MissingExport, SchemaMismatch) as problem:
-        log.error("%s", problem)
-        return 1
-    return 0
-
 
 def _headline(function: Callable) -> str:
-    return inspect.getdoc(function).partition("\n")[0]
+    return inspect.getdoc(function).partition("\n")[0].replace("``", "'")

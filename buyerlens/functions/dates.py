@@ -45,4 +45,5 @@ def day_of(time: Column | str) -> Column:
 
 def month_of(time: Column | str) -> Column:
     """The calendar month of a wall-clock time, as ``yyyy-MM``."""
-    return F.substring(day_of(time).cast("string"), 1, 7)
+    year, month = F.year(time).cast("string"), F.month(time).cast("string")
+    return F.concat(F.lpad(year, 4, "0"), F.lit("-"), F.lpad(month, 2, "0"))

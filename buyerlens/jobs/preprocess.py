@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from buyerlens.functions.dates import STANDARD_FORMAT
 from buyerlens.operators import quality
 from buyerlens.operators.cleaning import clean_lines
 from buyerlens.operators.csv_records import bad_lines, good_records
@@ -16,16 +19,27 @@ from buyerlens.sources.tables import read_checked
 from buyerlens.sources.workspace import local_table
 
 
-def clean_table(spark: SparkSession, raw_path: str, sales_path: str) -> DataFrame:
-    """Clean a Parquet table of raw lines, overwrite the sales table and return it as stored."""
-    write_sales(clean_lines(read_checked(spark, raw_path, RAW_LINES)), sales_path)
+def clean_table(
+    spark: SparkSession,
+    raw_path: str,
+    sales_path: str,
+    date_formats: Sequence[str] = (STANDARD_FORMAT,),
+) -> DataFrame:
+    """Clean a Parquet table of raw lines, and overwrite the sales table with the result."""
+    raw = read_checked(spark, raw_path, RAW_LINES)
+    write_sales(clean_lines(raw, date_formats=date_formats), sales_path)
     return read_sales(spark, sales_path)
 
 
-def preprocess_csv(spark: SparkSession, csv_path: str, output: str) -> DataFrame:
-    """Clean the CSV file or folder at ``csv_path`` and return the sales table as stored.
+def preprocess_csv(
+    spark: SparkSession,
+    csv_path: str,
+    output: str,
+    date_formats: Sequence[str] = (STANDARD_FORMAT,),
+) -> DataFrame:
+    """Clean a CSV file or folder into the sales table, with a quarantine and a report.
 
-    Overwrites these folders under ``output``:
+    Returns the sales as stored, and overwrites these folders under ``output``:
 
     * ``sales``: the cleaned lines, by month
     * ``quarantine``: the lines that are no records, with file, line number and reason
@@ -36,7 +50,7 @@ def preprocess_csv(spark: SparkSession, csv_path: str, output: str) -> DataFrame
     lines = read_invoice_csv(spark, csv_path)
     records = good_records(lines)
     overwrite(bad_lines(lines, ["source_file", "line_no"])).parquet(f"{output}/quarantine")
-    write_sales(clean_lines(records), f"{output}/sales")
+    write_sales(clean_lines(records, date_formats=date_formats), f"{output}/sales")
     sales = read_sales(spark, f"{output}/sales")
 
     publish(_row_counts(lines, sales), f"{output}/report/row_counts")

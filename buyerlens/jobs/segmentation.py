@@ -27,24 +27,24 @@ def segment_sales(
     seed: int = DEFAULT_SEED,
     country_mode: CountryMode = "each",
 ) -> DataFrame:
-    """Build the features of the stored sales table and run ``segment_features`` on them."""
-    features = customer_features(read_sales(spark, sales_path), country_mode=country_mode)
-    return segment_features(features, output, ks, seed)
-
-
-def segment_features(
-    features: DataFrame, output: str, ks: Sequence[int] = DEFAULT_KS, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Cluster the feature rows with the best of ``ks`` and return the export as stored.
+    """Segment the customers of the stored sales table, with the best of ``ks`` segments.
 
-    Overwrites these folders under ``output``:
+    Returns the export as stored, and overwrites these folders under ``output``:
 
     * ``scores``: the silhouette of each k
-    * ``model``: the encoding and the chosen mixture, ready for ``jobs.scoring``
+    * ``model``: the encoding and the chosen mixture, ready for scoring new buyers
     * ``profile``: the means of each cluster
     * ``projection``: every row's first two principal components, with its cluster
     * ``segments``: the CSV export, written last
     """
+    features = customer_features(read_sales(spark, sales_path), country_mode=country_mode)
+    return segment_features(features, output, ks, seed)
+
+
+def segment_features(
+    features: DataFrame, output: str, ks: Sequence[int] = DEFAULT_KS, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """What ``segment_sales`` does, starting from the feature rows."""
     spark = features.sparkSession
     encoding = Encoding.fit(features)
     needed = (*FEATURE_KEY, "country_group", *PROFILE_MEASURES, "vector")

@@ -61,6 +61,7 @@ ODD_DESCRIPTIONS = [
     "\tTab\n",
     "\u00a0hard space\u00a0",
     "\u0130stanbul \u212aelvin CRÈME",
+    "\U0001f600wide\U0001f600\U0001f600 ends\U0001f600",
     "long note " * 700 + "end",
 ]
 
