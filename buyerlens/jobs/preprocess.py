@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from buyerlens.functions.dates import STANDARD_FORMAT
 from buyerlens.operators import quality
 from buyerlens.operators.cleaning import clean_lines
-from buyerlens.operators.csv_records import bad_lines, good_records
 from buyerlens.schemas import RAW_LINES
 from buyerlens.sources.files import overwrite
 from buyerlens.sources.invoice_csv import read_invoice_csv
@@ -47,20 +46,17 @@ def preprocess_csv(
     * ``report/row_counts``: the lines of each class, and the records before and after cleaning
     * ``report/preview``: ten cleaned rows
     """
-    lines = read_invoice_csv(spark, csv_path)
-    records = good_records(lines)
-    overwrite(bad_lines(lines, ["source_file", "line_no"])).parquet(f"{output}/quarantine")
+    contents = read_invoice_csv(spark, csv_path)
+    records = contents.records.drop("source_file")
+    overwrite(contents.quarantine()).parquet(f"{output}/quarantine")
     write_sales(clean_lines(records, date_formats=date_formats), f"{output}/sales")
     sales = read_sales(spark, f"{output}/sales")
 
-    publish(_row_counts(lines, sales), f"{output}/report/row_counts")
-    publish(quality.missing_profile(records), f"{output}/report/columns")
+    columns = publish(quality.missing_profile(records), f"{output}/report/columns")
+    counts = dict.fromkeys(("header", "blank", "malformed", "mistyped"), 0)
+    counts.update(contents.set_aside.groupBy("line_class").count().collect())
+    counts.update(before_cleaning=columns[0].n_rows, after_cleaning=sales.count())
+    row_counts = local_table(spark, counts.items(), "stage string, n_rows bigint")
+    publish(row_counts, f"{output}/report/row_counts")
     publish(quality.preview(sales), f"{output}/report/preview")
     return sales
-
-
-def _row_counts(lines: DataFrame, sales: DataFrame) -> DataFrame:
-    classes = dict(lines.groupBy("line_class").count().collect())
-    counts = [(name, classes.get(name, 0)) for name in ("header", "blank", "malformed", "mistyped")]
-    counts += [("before_cleaning", classes.get("good", 0)), ("after_cleaning", sales.count())]
-    return local_table(lines.sparkSession, counts, "stage string, n_rows bigint")

@@ -85,7 +85,6 @@ def fit_mixtures(
     settings: FitSettings = DEFAULT_SETTINGS,
 ) -> list[Fit]:
     """Fit all requested mixtures to ``points``, which have a ``vector`` and maybe a ``group``."""
-    points = _grouped(points)
     candidates = _seeding_candidates(points)
     starts = [
         Fit(_start(np.array(candidates[group] or [[0.0] * dims]), k, seed, settings.ridge), group)
@@ -117,10 +116,14 @@ def _grouped(points: DataFrame) -> DataFrame:
 def _seeding_candidates(points: DataFrame) -> Mapping[int, list[list[float]]]:
     """A fixed number of each group's distinct vectors, to pick the first centres from.
 
-    They are chosen by hash, so neither the order nor the partitioning of the rows has a say.
+    They are chosen by hash, so neither the order nor the partitioning of the rows has a say. The
+    fit itself runs on all points.
     """
-    by_hash = [F.xxhash64("vector"), "vector"]
-    drawn = top_per_group(points.distinct(), ["group"], by_hash, _SEEDING_POINTS)
+    distinct, by_hash = _grouped(points).distinct(), [F.xxhash64("vector"), "vector"]
+    if "group" in points.columns:
+        drawn = top_per_group(distinct, ["group"], by_hash, _SEEDING_POINTS)
+    else:
+        drawn = distinct.orderBy(*by_hash).limit(_SEEDING_POINTS)
     candidates = defaultdict(list)
     for row in drawn.collect():
         if np.isfinite(np.array(row.vector, dtype=float)).all():

@@ -59,6 +59,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return mark_headers(parse_records(lines))
 
 
+def is_good() -> Column:
+    """The line is a record."""
+    return F.col("line_class") == "good"
+
+
 def is_bad() -> Column:
     """The line was meant as a record but cannot be read as one."""
     return F.col("line_class").isin("malformed", "mistyped")
@@ -69,9 +74,9 @@ def without_spent_text(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("raw_text", F.when(is_bad(), F.col("raw_text")))
 
 
-def good_records(classified: DataFrame, origin: Sequence[str] = ()) -> DataFrame:
+def good_records(classified: DataFrame, origin: Sequence[str]) -> DataFrame:
     """The typed records, preceded by the ``origin`` columns that say where each was found."""
-    return classified.where(F.col("line_class") == "good").select(*origin, *RAW_COLUMNS)
+    return classified.where(is_good()).select(*origin, *RAW_COLUMNS)
 
 
 def bad_lines(classified: DataFrame, origin: Sequence[str]) -> DataFrame:

@@ -23,18 +23,16 @@ PROFILE_MEASURES = (*RFM_MEASURES, "tenure", "avg_order_value")
 
 def cluster_summary(labelled: DataFrame, runs: Sequence[str] = ()) -> DataFrame:
     """Label, size, share and mean recency, frequency and spend of every cluster."""
-    means = _means(RFM_MEASURES)
-    return (
-        labelled.groupBy(*runs, "prediction")
-        .agg(F.count("*").alias("number_of_customers"), *means.values())
-        .select(
-            *runs,
-            "prediction",
-            cluster_label(F.col("prediction")).alias("cluster_label"),
-            "number_of_customers",
-            share_within("number_of_customers", runs).alias("share"),
-            *means,
-        )
+    means, size = _means(RFM_MEASURES), "number_of_customers"
+    clusters = labelled.groupBy(*runs, "prediction").agg(F.count("*").alias(size), *means.values())
+    total = total_within(size, runs) if runs else labelled.select(F.count("*")).scalar()
+    return clusters.select(
+        *runs,
+        "prediction",
+        cluster_label(F.col("prediction")).alias("cluster_label"),
+        size,
+        (F.col(size) / total).alias("share"),
+        *means,
     )
 
 

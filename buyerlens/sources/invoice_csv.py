@@ -1,14 +1,44 @@
-"""Invoice CSV files, read line by line so that every record keeps its file and line number."""
+"""Invoice CSV files, read line by line so that every bad line keeps its file and line number."""
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from buyerlens.operators.csv_records import mark_headers, parse_records, without_spent_text
+from buyerlens.operators.csv_records import (
+    bad_lines,
+    is_good,
+    mark_headers,
+    parse_records,
+    without_spent_text,
+)
 from buyerlens.operators.joins import lookup_join
-from buyerlens.sources.workspace import checkpoint
+from buyerlens.schemas import RAW_COLUMNS
+from buyerlens.sources.workspace import checkpoint, checkpoint_with
+
+_SPLIT = ["source_file", "split_start"]
+
+
+class CsvContents(NamedTuple):
+    """The typed ``records`` of some files, and the headers, blank and bad lines ``set_aside``.
+
+    Both name their ``source_file``. The latter also have a ``line_no`` and a ``line_class``.
+    """
+
+    records: DataFrame
+    set_aside: DataFrame
+
+    def quarantine(self) -> DataFrame:
+        """The bad lines with their file, number, text and the reason."""
+        return bad_lines(self.set_aside, ["source_file", "line_no"])
+
+
+def read_invoice_csv(spark: SparkSession, path: str) -> CsvContents:
+    """Read a file, or all files under a folder."""
+    return parse_text_lines(text_lines(spark.read, path))
 
 
 def text_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -24,29 +54,42 @@ def text_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     )
 
 
-def classify_text_lines(lines: DataFrame) -> DataFrame:
-    """Parse ``text_lines`` once and number them from 1 within each file.
-
-    A large file is read by many tasks. Each counts the lines of its own split, and a line's number
-    is its place there plus the sizes of the splits before. Only bad lines keep their raw text.
-    """
+def parse_text_lines(lines: DataFrame) -> CsvContents:
+    """Parse ``text_lines`` once. Only the few lines that are set aside are shuffled."""
     parsed = parse_records(lines.withColumn("position", F.monotonically_increasing_id()))
     parsed = checkpoint(without_spent_text(parsed))
 
-    split = ["source_file", "split_start"]
-    through_split = Window.partitionBy("source_file").orderBy("split_start")
-    shifts = (
-        parsed.groupBy(*split)
-        .agg(F.count("*").alias("n_lines"), F.max("position").alias("last_position"))
-        .withColumn("shift", F.sum("n_lines").over(through_split) - F.col("last_position"))
-        .select(*split, "shift")
+    # A file's first line is its header, even in the rare file where it reads as a record.
+    opens_with_record = F.expr("split_start = 0 AND first_record = first_position")
+    splits, found = checkpoint_with(_describe_splits(parsed), any=F.bool_or(opens_with_record))
+    is_record = is_good()
+    if found["any"]:
+        headers = splits.where(opens_with_record).selectExpr(
+            "first_position AS position", "true AS is_header"
+        )
+        parsed = lookup_join(parsed, headers, ["position"], "left", stored=True)
+        is_record &= F.isnull("is_header")
+
+    numbered = (
+        parsed.where(~is_record)
+        .join(splits, _SPLIT)
+        .withColumn("line_no", F.expr("lines_before + position - first_position + 1"))
     )
-    numbered = lookup_join(parsed, shifts, split, stored=True).withColumn(
-        "line_no", F.col("position") + F.col("shift")
+    return CsvContents(
+        parsed.where(is_record).select("source_file", *RAW_COLUMNS),
+        mark_headers(numbered).select("source_file", "line_no", "line_class", "raw_text"),
     )
-    return mark_headers(numbered.drop("split_start", "position", "shift"))
 
 
-def read_invoice_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of a file or folder with ``source_file``, ``line_no``, class and typed fields."""
-    return classify_text_lines(text_lines(spark.read, path))
+def _describe_splits(parsed: DataFrame) -> DataFrame:
+    """Where each split begins. A large file has many, each of which is read by its own task."""
+    through_split = Window.partitionBy("source_file").orderBy("split_start")
+    return (
+        parsed.groupBy(*_SPLIT)
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.min("position").alias("first_position"),
+            F.min(F.when(is_good(), F.col("position"))).alias("first_record"),
+        )
+        .withColumn("lines_before", F.sum("n_lines").over(through_split) - F.col("n_lines"))
+    )

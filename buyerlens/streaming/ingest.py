@@ -7,15 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from buyerlens.operators.cleaning import valid_lines
-from buyerlens.operators.csv_records import bad_lines, good_records
 from buyerlens.schemas import RAW_LINES, STORED_SALES
 from buyerlens.sources.files import exists, overwrite
-from buyerlens.sources.invoice_csv import classify_text_lines, text_lines
+from buyerlens.sources.invoice_csv import parse_text_lines, text_lines
 from buyerlens.sources.workspace import local_table
 from buyerlens.streaming.feed import first_seen, start
 
-_ORIGIN = ["source_file", "line_no"]
-
 
 def stream_sales(feed: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Clean the feed into the sales table ``<output>/sales``."""
@@ -39,17 +36,17 @@ def stream_csv_folder(
     """
 
     def load(lines: DataFrame, batch_id: int) -> None:
-        classified = classify_text_lines(lines)
-        overwrite(bad_lines(classified, _ORIGIN)).parquet(f"{output}/quarantine/batch={batch_id}")
-        overwrite(good_records(classified, _ORIGIN)).parquet(f"{output}/landing/batch={batch_id}")
+        contents = parse_text_lines(lines)
+        overwrite(contents.quarantine()).parquet(f"{output}/quarantine/batch={batch_id}")
+        overwrite(contents.records).parquet(f"{output}/landing/batch={batch_id}")
 
     lines = text_lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder)
     return start(spark, lines.writeStream.foreachBatch(load), output, interval)
 
 
 def read_landing(spark: SparkSession, output: str) -> DataFrame:
-    """The records that ``stream_csv_folder`` has loaded, with their file, line and batch."""
-    schema = f"source_file string, line_no bigint, {RAW_LINES.toDDL()}, batch bigint"
+    """The records that ``stream_csv_folder`` has loaded, with their file and batch."""
+    schema = f"source_file string, {RAW_LINES.toDDL()}, batch bigint"
     if not exists(spark, f"{output}/landing"):
         return local_table(spark, [], schema)
     return spark.read.schema(schema).parquet(f"{output}/landing")

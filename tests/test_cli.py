@@ -29,6 +29,7 @@ def test_from_csv_files_to_the_dashboard(data_dirs, tmp_path):
     panels = {folder.name: pd.read_parquet(folder) for folder in shown.iterdir()}
     n_customers = pd.read_parquet(clean / "sales").customer_id.nunique()
     assert panels["summary"].number_of_customers.sum() == n_customers
+    assert panels["summary"].share.sum() == pytest.approx(1)
     assert panels["density"].n_points.sum() == len(panels["scatter"]) == n_customers
     clusters = set(panels["summary"].prediction)
     assert all(set(panel.prediction) == clusters for panel in panels.values()) and len(panels) == 6

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from buyerlens.operators.cleaning import clean_lines
-from buyerlens.operators.csv_records import HEADER, bad_lines, good_records
+from buyerlens.operators.csv_records import HEADER
 from buyerlens.schemas import SALES_COLUMNS, SEGMENTS
 from buyerlens.sources import segment_files
 from buyerlens.sources.invoice_csv import read_invoice_csv
@@ -20,15 +20,24 @@ from tests.support import assert_same_rows, raw_table, settings
 PAIRS = "key int, value string"
 
 
-def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_path):
-    # Made-up records that carry their own line number as the quantity, and one broken line.
-    records = [f'1,A,"a, ""b""",{number},1/1/24 1:00,1.5,7,X' for number in range(2, 400)]
-    (tmp_path / "large.csv").write_text("\r\n".join([HEADER, *records, "cut,short"]))
+@pytest.mark.parametrize("header", [HEADER, "", "1,A,reads as a record,0,1/1/24 1:00,1.5,7,X"])
+def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_path, header):
+    # Made-up lines that carry their own number. Every third one is broken.
+    def line(number):
+        return f'1,A,"a, ""b""",{number},1/1/24 1:00,1.5,7,X' if number % 3 else f"cut,{number}"
+
+    numbers = range(2, 400)
+    (tmp_path / "large.csv").write_text("\r\n".join([header, *map(line, numbers)]))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 1500}):
-        lines = read_invoice_csv(spark, str(tmp_path))
-    found = good_records(lines, ["line_no"]).select("line_no", "quantity", "description")
-    assert_same_rows(found.collect(), [(number, number, 'a, "b"') for number in range(2, 400)])
-    assert_same_rows(bad_lines(lines, ["line_no"]).collect(), [(400, "cut,short", "malformed")])
+        contents = read_invoice_csv(spark, str(tmp_path))
+    assert_same_rows(
+        contents.records.select("quantity", "description").collect(),
+        [(number, 'a, "b"') for number in numbers if number % 3],
+    )
+    assert_same_rows(
+        contents.quarantine().drop("source_file").collect(),
+        [(number, line(number), "malformed") for number in numbers if not number % 3],
+    )
 
 
 def test_segment_exports_return_any_text_and_number_unchanged(spark, tmp_path):
