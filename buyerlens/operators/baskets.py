@@ -24,7 +24,7 @@ from buyerlens.operators.arrow import split_by_key
 from buyerlens.operators.joins import lookup_join
 from buyerlens.operators.products import product_charts
 from buyerlens.operators.ranking import top_per_group
-from buyerlens.operators.segments import with_segment
+from buyerlens.operators.segments import with_segment_balanced
 from buyerlens.sources.workspace import checkpoint
 
 _BASKET = ["segment", "customer_id", "invoice_no"]
@@ -41,7 +41,7 @@ def product_pairs(
 ) -> DataFrame:
     """Each segment's ``n`` pairs with the most baskets, at least ``min_baskets``, with lift."""
     distinct_items = sales.select("customer_id", "invoice_no", "stock_code").distinct()
-    items = checkpoint(with_segment(distinct_items, segments, skewed=True))
+    items = checkpoint(with_segment_balanced(distinct_items, segments))
     sizes = items.select(*_BASKET).distinct().groupBy("segment").agg(F.count("*").alias("n_all"))
     lift = F.col("n_baskets") / F.col("support_a") * F.col("n_all") / F.col("support_b")
     return (

@@ -9,14 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.operators.columns import share_within, total_within
-from buyerlens.operators.joins import lookup_join
-from buyerlens.operators.products import choose_descriptions, product_charts
+from buyerlens.operators.products import choose_descriptions
 from buyerlens.operators.ranking import top_per_group
-from buyerlens.operators.segments import with_segment
+from buyerlens.operators.segments import with_segment, with_segment_balanced
 from buyerlens.operators.timelines import orders
-from buyerlens.sources.workspace import checkpoint, checkpoint_with
-
-_WORD_BITS = 64
+from buyerlens.sources.workspace import checkpoint_with
 
 
 def monthly_revenue(sales: DataFrame, segments: DataFrame) -> DataFrame:
@@ -83,7 +80,7 @@ def top_products(sales: DataFrame, segments: DataFrame, n: int = 20) -> DataFram
 
     sizes = with_segment(buyers, segments).groupBy("segment").agg(F.count("*").alias("n_members"))
     popularity = (
-        with_segment(bought, segments, skewed=True)
+        with_segment_balanced(bought, segments, stored=True)
         .groupBy("segment", "stock_code")
         .agg(F.count("*").alias("n_buyers"), F.sum("revenue").cast("double").alias("revenue"))
         .withColumn("reach", total_within("n_buyers", ["stock_code"]) / found["n_customers"])
@@ -103,47 +100,3 @@ def top_products(sales: DataFrame, segments: DataFrame, n: int = 20) -> DataFram
             (F.col("n_buyers") / F.col("n_members") / F.col("reach")).alias("lift"),
         )
     )
-
-
-def product_offers(sales: DataFrame, segments: DataFrame, n: int = 3) -> DataFrame:
-    """For every buyer, the ``n`` most popular products of its segment that it has not bought.
-
-    The offers are the first gaps in the popularity ranks that the customer has bought. They are
-    read off a bitmap of those ranks, so customers are never paired with the catalogue and the
-    answer is exact even for one who has bought nearly everything.
-    """
-    if not 0 < n <= _WORD_BITS:
-        raise ValueError(f"n must be between 1 and {_WORD_BITS}")
-    product = ["segment", "stock_code"]
-    pairs = sales.select("customer_id", "stock_code").distinct()
-    bought = checkpoint(with_segment(pairs, segments, skewed=True))
-    charts = product_charts(bought, "n_buyers")
-    taken = lookup_join(bought, charts.select(*product, "place"), product, stored=True)
-    return lookup_join(_first_free_places(taken, n), charts, ["segment", "place"]).select(
-        "customer_id", "offer_rank", "segment", "stock_code", "n_buyers"
-    )
-
-
-def _first_free_places(taken: DataFrame, n: int) -> DataFrame:
-    """Each customer's ``n`` smallest places from 0 that are not among its ``taken`` ones."""
-    customer = ["customer_id", "segment"]
-    words = taken.groupBy(*customer, F.expr(f"place DIV {_WORD_BITS}").alias("word")).agg(
-        F.expr(f"bit_or(shiftleft(1L, int(place % {_WORD_BITS})))").alias("bits")
-    )
-    # A word without any taken place has no row. The first such word is word 0 or follows one that
-    # has a row, and it has enough free places by itself.
-    with_gaps = (
-        words.selectExpr(*customer, "stack(3, word, bits, word + 1, 0L, 0L, 0L) AS (word, bits)")
-        .groupBy(*customer, "word")
-        .agg(F.bit_or("bits").alias("bits"))
-        .where(F.bit_count("bits") < _WORD_BITS)
-    )
-    free_bits = F.expr(
-        f"slice(filter(sequence(0, {_WORD_BITS - 1}), bit -> getbit(bits, bit) = 0), 1, {n})"
-    )
-    free = (
-        top_per_group(with_gaps, customer, ["word"], n)
-        .select(*customer, "word", F.explode(free_bits).alias("bit"))
-        .select(*customer, (F.col("word") * _WORD_BITS + F.col("bit")).alias("place"))
-    )
-    return top_per_group(free, customer, ["place"], n, "offer_rank")

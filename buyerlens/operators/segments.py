@@ -40,10 +40,12 @@ def current_segments(exports: DataFrame) -> DataFrame:
     )
 
 
-def with_segment(rows: DataFrame, segments: DataFrame, *, skewed: bool = False) -> DataFrame:
-    """Add the customer's ``segment``, or -1 if ``segments`` does not list it.
+def with_segment(rows: DataFrame, segments: DataFrame) -> DataFrame:
+    """Add the ``segment``, or -1 if none is listed, to a table with few rows per customer."""
+    return rows.join(segments, "customer_id", "left").fillna({"segment": UNLISTED})
 
-    Set ``skewed`` unless ``rows`` has been reduced to a few rows per customer.
-    """
-    join = lookup_join if skewed else DataFrame.join
-    return join(rows, segments, ["customer_id"], "left").fillna({"segment": UNLISTED})
+
+def with_segment_balanced(rows: DataFrame, segments: DataFrame, stored: bool = False) -> DataFrame:
+    """The same where one customer may have a large share of the rows; see ``lookup_join``."""
+    joined = lookup_join(rows, segments, ["customer_id"], "left", stored=stored)
+    return joined.fillna({"segment": UNLISTED})

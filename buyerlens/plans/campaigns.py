@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buyerlens.operators import baskets, campaigns, sketches
+from buyerlens.operators import baskets, campaigns, offers, sketches
 from buyerlens.operators.columns import money_as_double
 from buyerlens.operators.personas import customer_personas
 from buyerlens.operators.segments import latest_run
@@ -26,7 +26,7 @@ def segment_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_product_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each customer, the three favourites of its segment that it has not bought."""
     sales = inputs.sales_with_copies(spark, data_dir)
-    return campaigns.product_offers(sales, inputs.segments(spark, data_dir))
+    return offers.product_offers(sales, inputs.segments(spark, data_dir))
 
 
 def segment_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

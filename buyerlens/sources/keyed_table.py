@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from buyerlens.operators.joins import matching
 from buyerlens.operators.ranking import top_per_group
 from buyerlens.sources.files import is_finished, overwrite, subfolders
-from buyerlens.sources.workspace import local_table
+from buyerlens.sources.workspace import checkpoint, local_table
 
 
 @dataclass(frozen=True)
@@ -74,7 +74,7 @@ class KeyedTable:
         elif len(folders) < self.snapshot_every:
             self._write(rows, version, "changes")
         else:
-            changes = rows.unionByName(self._scan(folders[1:]))
+            changes = checkpoint(rows).unionByName(self._scan(folders[1:]))
             self._write(self._changed(self._scan(folders[:1]), changes), version, "snapshot")
 
     def superseded(self) -> list[str]:

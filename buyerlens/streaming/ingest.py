@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -52,14 +52,10 @@ def read_landing(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{output}/landing")
 
 
-def landed_files(spark: SparkSession, output: str) -> DataFrame:
+def file_totals(landing: DataFrame, file: Column | str = "source_file") -> DataFrame:
     """Records, customers and net units per loaded file, to check against the sender's figures."""
-    return (
-        read_landing(spark, output)
-        .groupBy("source_file")
-        .agg(
-            F.count("*").alias("n_records"),
-            F.count_distinct("customer_id").alias("n_customers"),
-            F.zeroifnull(F.sum("quantity")).alias("net_units"),
-        )
+    return landing.groupBy(file).agg(
+        F.count("*").alias("n_records"),
+        F.count_distinct("customer_id").alias("n_customers"),
+        F.zeroifnull(F.sum("quantity")).alias("net_units"),
     )

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from buyerlens.operators.baskets import product_pairs
-from buyerlens.operators.campaigns import product_offers
+from buyerlens.operators.offers import product_offers
 from buyerlens.operators.profiles import cluster_members, kpi_cards
 from buyerlens.plans import inputs
 from buyerlens.plans.sql_text import statement
@@ -57,15 +57,17 @@ def test_two_huge_baskets_are_not_unfolded_into_their_pairs(spark, nobody_listed
 
 
 def test_offers_reach_the_end_of_the_catalogue(spark, nobody_listed):
-    items = [
-        (customer, "1", f"P{product:03d}")
-        for customer, n_products in {"all": 200, "nearly all": 199, "two words": 128}.items()
-        for product in range(n_products)
-    ]
+    # Each customer has bought the catalogue from its start, and is named after how far it got.
+    reaches = (1, 61, 62, 64, 128, 199, 200)
+    items = [(str(reach), "1", f"P{product:03d}") for reach in reaches for product in range(reach)]
     offers = product_offers(local_table(spark, items, ITEMS), nobody_listed)
     assert_same_rows(
         offers.select("customer_id", "offer_rank", "stock_code").collect(),
-        [("nearly all", 1, "P199"), *[("two words", rank, f"P{127 + rank}") for rank in (1, 2, 3)]],
+        [
+            (str(reach), rank, f"P{product:03d}")
+            for reach in reaches
+            for rank, product in zip((1, 2, 3), range(reach, 200))
+        ],
     )
 
 

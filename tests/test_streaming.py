@@ -1,6 +1,7 @@
 """Streams end where a batch over the whole feed ends, despite restarts and replayed batches."""
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
@@ -33,6 +34,7 @@ def follow_with_an_outage(spark, name, folder, shop):
 
     def restart(fail=False):
         table = services.open_live_table(spark, name, f"{folder}/out", shop)
+        table.table = replace(table.table, snapshot_every=2)
         if fail:
             apply = table.apply
             table.apply = lambda batch, batch_id: Outage.strike(apply(batch, batch_id))
@@ -124,11 +126,11 @@ def test_each_csv_file_is_loaded_once(spark, tmp_path):
     lines = [HEADER, *["1,A,Mug,2,3/7/24 9:05,2.5,7,X"] * 2, "cut,short"]
     inbox, output = tmp_path / "inbox", f"{tmp_path}/out"
     inbox.mkdir()
-    assert ingest.landed_files(spark, output).isEmpty()
+    assert ingest.read_landing(spark, output).isEmpty()
     for name in ("a.csv", "b.csv"):
         (inbox / name).write_text("\n".join(lines))
         services.follow(spark, "csv", str(inbox), output)
-    landed = ingest.landed_files(spark, output).collect()
+    landed = ingest.file_totals(ingest.read_landing(spark, output)).collect()
     assert_same_rows(
         [(row.source_file[-5:], *row[1:]) for row in landed],
         [("a.csv", 2, 1, 4), ("b.csv", 2, 1, 4)],
