@@ -7,16 +7,14 @@ from pyspark.sql import functions as F
 
 from buyerlens.operators.cleaning import valid_lines
 from buyerlens.operators.customers import (
-    FACT_KEY,
     RFM_COLUMNS,
     TOTALS,
     purchase_facts,
     totals_of_facts,
     with_recency,
 )
-from buyerlens.operators.joins import unseen
 from buyerlens.schemas import RAW_LINES
-from buyerlens.sources.files import store
+from buyerlens.sources.fact_table import new_facts, read_facts, write_facts
 from buyerlens.sources.keyed_table import KeyedTable
 from buyerlens.sources.tables import read_checked
 
@@ -44,9 +42,10 @@ class CustomerLedger:
         delivery = self._customers.last_version() + 1
         facts = purchase_facts(lines).distinct()
         if delivery:
-            booked = self._spark.read.schema(facts.schema).parquet(self._facts)
-            facts = unseen(facts, booked.where(F.col("delivery") < delivery), FACT_KEY)
-        changed = totals_of_facts(store(facts, f"{self._facts}/delivery={delivery}")).withColumns(
+            booked = read_facts(self._spark, self._facts).where(F.col("delivery") < delivery)
+            facts = new_facts(facts, booked)
+        facts = write_facts(facts, f"{self._facts}/delivery={delivery}")
+        changed = totals_of_facts(facts).withColumns(
             {"first_delivery": F.lit(delivery), "last_delivery": F.lit(delivery)}
         )
         if delivery:

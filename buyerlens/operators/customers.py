@@ -93,12 +93,17 @@ def purchase_facts(lines: DataFrame, products: bool = True) -> DataFrame:
     )
 
 
+def is_invoice_fact() -> Column:
+    """The fact is about an invoice."""
+    return F.col("kind") == _INVOICE
+
+
 def totals_of_facts(facts: DataFrame) -> DataFrame:
     """What ``customer_totals`` gives, from distinct ``purchase_facts``. Works on streams too."""
     return facts.groupBy("customer_id").agg(
         F.min("invoice_date").alias("first_purchase"),
         F.max("invoice_date").alias("last_purchase"),
-        F.count_if(F.col("kind") == _INVOICE).alias("frequency"),
+        F.count_if(is_invoice_fact()).alias("frequency"),
         F.sum("total_amount").alias("monetary"),
         F.count_if(F.col("kind") == _PRODUCT).alias("product_diversity"),
         F.sum("quantity").alias("total_quantity"),

@@ -35,8 +35,8 @@ def lookup_join(
     ``salted_join``. Set ``stored`` if the rows come from files or a checkpoint with no shuffle in
     between, which spares that join a checkpoint of its own.
     """
-    table, is_small = _measured(table)
-    if is_small:
+    table = checkpoint(table)
+    if _is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows if stored else checkpoint(rows), table, keys, how)
 
@@ -74,21 +74,22 @@ def matching(
 
     Both sides have few rows per key. A small batch leaves the stored table unshuffled.
     """
-    batch, is_small = _measured(batch)
+    batch = checkpoint(batch)
     wanted = batch.select(*keys)
-    return batch, stored.join(F.broadcast(wanted) if is_small else wanted, list(keys), "left_semi")
+    if _is_small(wanted):
+        wanted = F.broadcast(wanted)
+    return batch, stored.join(wanted, list(keys), "left_semi")
 
 
 def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``batch`` whose key is not stored yet.
+    """The rows of a checkpointed ``batch`` whose key is not stored yet.
 
     Keys are unique on both sides. A small batch leaves the stored table unshuffled, and the keys
     found there are a subset of the batch, hence small too.
     """
-    batch, is_small = _measured(batch, keys)
-    seen = stored.select(*keys)
-    if is_small:
-        seen = F.broadcast(seen.join(F.broadcast(batch.select(*keys)), list(keys), "left_semi"))
+    wanted, seen = batch.select(*keys), stored.select(*keys)
+    if _is_small(wanted):
+        seen = F.broadcast(seen.join(F.broadcast(wanted), list(keys), "left_semi"))
     return batch.join(seen, list(keys), "left_anti")
 
 
@@ -96,16 +97,15 @@ def _setting(frame: DataFrame, key: str) -> float:
     return float(frame.sparkSession.conf.get(key, str(_DEFAULTS[key])))
 
 
-def _measured(table: DataFrame, columns: Sequence[str] = ("*",)) -> tuple[DataFrame, bool]:
-    """Checkpoint ``table`` and tell whether the actual size of ``columns`` allows a broadcast."""
-    fields = table.select(*columns).schema
-    sizes = [f"{16 + 8 * len(fields)}L"] + [
+def _is_small(table: DataFrame) -> bool:
+    """Whether the actual size of a checkpointed table allows a broadcast."""
+    sizes = [f"{16 + 8 * len(table.columns)}L"] + [
         f"coalesce(octet_length(string(`{field.name}`)), 0)"
-        for field in fields
+        for field in table.schema
         if isinstance(field.dataType, _VARIABLE_WIDTH)
     ]
-    table, found = checkpoint_with(table, n_bytes=F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)"))
-    return table, found["n_bytes"] <= _setting(table, BROADCAST_BYTES)
+    [[n_bytes]] = table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").collect()
+    return n_bytes <= _setting(table, BROADCAST_BYTES)
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:

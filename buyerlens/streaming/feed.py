@@ -13,12 +13,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from buyerlens.schemas import FEED
 from buyerlens.session import is_local
 
-# The state outgrows the heap, and changelogs make a commit cost what the batch changed.
+# The state outgrows the heap. Changelogs make a commit cost what the batch changed, and not
+# counting the rows saves a lookup for each one written.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

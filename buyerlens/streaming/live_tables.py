@@ -19,7 +19,7 @@ from buyerlens.operators import cleaning, customers
 from buyerlens.operators.columns import money_as_double
 from buyerlens.operators.joins import matching
 from buyerlens.operators.segments import with_segment
-from buyerlens.sources.files import store
+from buyerlens.sources.fact_table import new_facts, read_facts, write_facts
 from buyerlens.sources.keyed_table import KeyedTable
 from buyerlens.sources.workspace import checkpoint
 from buyerlens.streaming.feed import first_seen, start
@@ -186,49 +186,62 @@ class SegmentRevenue(LiveTable):
 class LiveSegments(LiveTable):
     """The segment of everyone who has bought since the history, scored at the moment of buying.
 
-    The history's facts enter the stream with its first batch and are part of its state from then
-    on. A later batch therefore costs what it holds, however long the history is.
+    The history's invoices enter the stream with its first batch and are part of its state from then
+    on. Its lines are far more and stay in a table sorted by day, which a batch reads only as far
+    back as its own oldest line.
     """
 
     schema = (
-        "customer_id string, frequency bigint, monetary double, prediction int, confidence double,"
-        " previous_prediction int"
+        "customer_id string, frequency bigint, monetary decimal(28,2), prediction int,"
+        " confidence double, previous_prediction int, units_gained bigint"
     )
     keys = ("customer_id",)
 
     def __init__(self, spark: SparkSession, output: str, history: DataFrame, mixture: Mixture):
         super().__init__(spark, output)
-        self.history = history
+        self.history = customers.purchase_facts(history, products=False)
+        self.history_path = f"{output}/history"
         self.mixture = mixture
-        self.baseline = KeyedTable(
-            spark,
-            f"{output}/baseline",
-            "customer_id string, previous_quantity bigint, previous_prediction int",
-            self.keys,
-        )
 
     def follow(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Store and score the cleaned ``history`` on the first start, then follow the feed."""
-        if not self.baseline.exists():
-            facts = store(self._facts(self.history).distinct(), f"{self.output}/history")
-            rfm = customers.with_recency(customers.totals_of_facts(facts))
-            earlier = {"total_quantity": "previous_quantity", "prediction": "previous_prediction"}
-            self.baseline.replace(score_customers(rfm, self.mixture).withColumnsRenamed(earlier))
+        if not self.table.exists():
+            self._open()
         return super().follow(feed, interval)
 
     def updates(self, feed: DataFrame) -> DataFrame:
-        facts = self._facts(cleaning.valid_lines(feed))
-        history = self.spark.readStream.schema(facts.schema).parquet(f"{self.output}/history")
-        return customers.totals_of_facts(first_seen(facts, customers.FACT_KEY, history))
+        facts = customers.purchase_facts(cleaning.valid_lines(feed), products=False)
+        history = self.spark.readStream.schema(facts.schema).parquet(self.history_path)
+        return first_seen(facts, customers.FACT_KEY, history.where(customers.is_invoice_fact()))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Rescore those of the batch's customers who have bought more than the history shows."""
-        totals, before = self.baseline.lookup(batch)
-        buyers = totals.join(before, "customer_id", "left").where(
-            F.col("total_quantity") > F.zeroifnull("previous_quantity")
+        """Add the batch's new facts to their customers and rescore those, once per ``batch_id``."""
+        old_lines = read_facts(self.spark, self.history_path).where(F.isnotnull("day"))
+        gains = customers.totals_of_facts(new_facts(batch, old_lines)).select(
+            *self.keys, "frequency", "monetary", F.col("total_quantity").alias("units_gained")
+        )
+        gains, stored = self.table.lookup(gains)
+        totals = (
+            stored.unionByName(gains, allowMissingColumns=True)
+            .groupBy(*self.keys)
+            .agg(
+                *[F.sum(name).alias(name) for name in ("frequency", "monetary", "units_gained")],
+                F.max("previous_prediction").alias("previous_prediction"),
+                F.lit(0).alias("recency"),
+            )
         )
-        self.table.upsert(score_customers(buyers.withColumn("recency", F.lit(0)), self.mixture))
+        self.table.upsert(score_customers(totals, self.mixture), version=batch_id + 1)
 
-    @staticmethod
-    def _facts(lines: DataFrame) -> DataFrame:
-        return customers.purchase_facts(lines, products=False)
+    def read(self) -> DataFrame:
+        return super().read().where(F.col("units_gained") > 0).drop("units_gained")
+
+    def _open(self) -> None:
+        facts = write_facts(self.history.distinct(), self.history_path)
+        rfm = customers.with_recency(customers.totals_of_facts(facts))
+        # The invoices are counted when the first batch brings them.
+        opening = {
+            "previous_prediction": F.col("prediction"),
+            "frequency": F.lit(0),
+            "units_gained": F.lit(0),
+        }
+        self.table.replace(score_customers(rfm, self.mixture).withColumns(opening))

@@ -112,6 +112,13 @@ def test_buyers_are_rescored_on_history_and_feed_together(drained):
     assert (newcomer.frequency, newcomer.monetary, newcomer.previous_prediction) == (1, 10.0, None)
 
 
+def test_a_line_resent_from_the_history_rescores_nobody(spark, tmp_path):
+    shop = shops.write_shop(tmp_path / "shop", {"invoice_lines": [OLD]})
+    write_table(tmp_path / "inbox/0.parquet", "invoice_feed", [(1, LATE, *OLD)])
+    services.follow(spark, "segments", f"{tmp_path}/inbox", f"{tmp_path}/out", shop)
+    assert services.open_live_table(spark, "segments", f"{tmp_path}/out", shop).read().isEmpty()
+
+
 def test_streamed_sales_equal_the_cleaned_feed(spark, data_dirs, tmp_path):
     messages = shops.awkward()["invoice_feed"]
     for wave in range(2):
