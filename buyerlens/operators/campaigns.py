@@ -64,7 +64,10 @@ def shopping_hours(sales: DataFrame, segments: DataFrame) -> DataFrame:
 
 
 def top_products(sales: DataFrame, segments: DataFrame, n: int = 20) -> DataFrame:
-    """Each segment's ``n`` products with the most buyers, and their lift over all customers."""
+    """Each segment's ``n`` products with the most buyers, and their lift over all customers.
+
+    One pass over the sales finds the buyers, what each of them bought, and the products' wordings.
+    """
     tallies, found = checkpoint_with(
         sales.groupingSets(
             [("customer_id",), ("customer_id", "stock_code"), ("stock_code", "description")],

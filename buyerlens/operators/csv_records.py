@@ -23,8 +23,8 @@ _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
 _INTEGER = r"\A[+-]?\d+\z"
 _NUMBER = r"\A[+-]?\d+(?:\.\d+)?\z"
 
-# From the narrowest type to the widest, each with the shape of the text that it accepts.
-_SHAPES = {"int": _INTEGER, "bigint": _INTEGER, "double": _NUMBER, "string": None}
+# The shape of the text that each numeric type accepts.
+_SHAPES = {"int": _INTEGER, "bigint": _INTEGER, "double": _NUMBER}
 _DECLARED_TYPES = [field.dataType.simpleString() for field in RAW_LINES]
 
 
@@ -115,14 +115,14 @@ def infer_types(lines: DataFrame) -> DataFrame:
     )
     # A failing cast costs an exception, so long ids are never tried as ints.
     values = with_columns_once(texts, whole=_read_as(F.col("value"), "bigint"))
-    fits = [
-        F.col("whole").between(-(2**31), 2**31 - 1),
-        F.isnotnull("whole"),
-        F.col("value").rlike(_NUMBER),
-        F.isnotnull("value"),
-    ]
-    narrowest = F.coalesce(*[F.when(does_fit, width) for width, does_fit in enumerate(fits)])
-    inferred = F.coalesce(F.get(F.lit(list(_SHAPES)), "width"), F.lit("string"))
+    fits = {
+        "int": F.col("whole").between(-(2**31), 2**31 - 1),
+        "bigint": F.isnotnull("whole"),
+        "double": F.col("value").rlike(_NUMBER),
+        "string": F.isnotnull("value"),
+    }
+    narrowest = F.coalesce(*[F.when(fits[kind], width) for width, kind in enumerate(fits)])
+    inferred = F.coalesce(F.get(F.lit(list(fits)), "width"), F.lit("string"))
     return (
         values.groupBy("file_id", "position")
         .agg(F.count("value").alias("n_values"), F.max(narrowest).alias("width"))
@@ -159,5 +159,4 @@ def _field_value(field: Column) -> Column:
 
 
 def _read_as(text: Column, kind: str) -> Column:
-    shape = _SHAPES[kind]
-    return text if shape is None else F.when(text.rlike(shape), text.try_cast(kind))
+    return F.when(text.rlike(_SHAPES[kind]), text.try_cast(kind))

@@ -1,11 +1,14 @@
 """The commands, from invoice files to the dashboard's tables."""
 
+import inspect
+
 import pandas as pd
 import pytest
 
-from buyerlens.cli import main
+from buyerlens.cli import build_parser, main
 from buyerlens.jobs.ledger import CustomerLedger
 from buyerlens.sources.sales_table import read_sales
+from tests.shops import Line, write_table
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -44,6 +47,27 @@ def test_deliveries_update_the_stored_tables(spark, data_dirs, tmp_path):
     assert CustomerLedger(spark, ledger).customers().count() == 2
 
 
+def test_cleaning_with_a_further_date_format(spark, tmp_path):
+    lines = [Line(), Line(invoice_date="12/1/2010 8:26")]
+    raw, sales = write_table(tmp_path / "raw.parquet", "invoice_lines", lines), f"{tmp_path}/sales"
+    assert run("clean", raw, sales, "--date-formats", "M/d/yyyy H:mm") == 0
+    assert [row.month_year for row in read_sales(spark, sales).collect()] == ["2010-12"]
+
+
+@pytest.mark.parametrize(
+    "arguments",
+    [
+        "run-all raw out --stop-after features",
+        "train history model --k 4",
+        "score history feed model out",
+        "follow segments inbox out --data-dir data --interval 1minute",
+    ],
+)
+def test_arguments_fit_the_parameters_of_their_job(spark, arguments):
+    options = vars(build_parser().parse_args(arguments.split()))
+    inspect.signature(options.pop("job")).bind(spark, **options)
+
+
 def test_an_analysis_is_stored_and_shown(data_dirs, tmp_path, capsys):
     assert run("analyse", "cluster_member_lists", data_dirs["single"], "--output", tmp_path) == 0
     assert "Northland" in capsys.readouterr().out

@@ -100,6 +100,16 @@ def test_totals_of_many_tasks_are_added_in_two_levels(spark, planted):
     assert not blocks.blocks.is_cached
 
 
+def test_lost_blocks_are_rebuilt(spark, planted):
+    def sum_points(group, block):
+        return [(group, block.sum(axis=0))]
+
+    with point_blocks(as_points(spark, planted).withColumn("group", F.lit(0)), 3) as blocks:
+        before = blocks.total(sum_points)
+        spark.catalog.clearCache()
+        np.testing.assert_allclose(blocks.total(sum_points)[0], before[0])
+
+
 def test_a_saved_mixture_comes_back_exactly(spark, swept, tmp_path):
     save_mixture(spark, swept.best.mixture, str(tmp_path))
     for saved, loaded in zip(swept.best.mixture, load_mixture(spark, str(tmp_path))):

@@ -5,10 +5,13 @@ import re
 import pytest
 
 from buyerlens.operators import profiles, quality
-from buyerlens.operators.customers import customer_totals
+from buyerlens.operators.cleaning import valid_lines
+from buyerlens.operators.customers import customer_totals, purchase_facts
 from buyerlens.plans import inputs
+from buyerlens.sources.fact_table import new_facts, write_facts
 from buyerlens.sources.sales_table import read_sales
-from tests.support import for_results
+from tests.shops import Line
+from tests.support import for_results, raw_table
 
 
 @pytest.fixture
@@ -45,6 +48,12 @@ def test_stored_sales_are_pruned_by_month_and_column(spark, result, plan_of):
     assert not re.search(r"ReadSchema:.*(description|line_id)", plan)
 
 
+def test_the_search_for_resent_lines_skips_older_days(spark, tmp_path, plan_of):
+    facts = purchase_facts(valid_lines(raw_table(spark, [Line(invoice_date="3/7/24 9:05")])))
+    plan = plan_of(new_facts(facts, write_facts(facts, str(tmp_path))))
+    assert re.search(r"PushedFilters:.*GreaterThanOrEqual\(day,2024-03-07\)", plan)
+
+
 def test_the_profile_of_all_columns_takes_one_scan(spark, data_dirs, plan_of):
     plan = plan_of(quality.missing_profile(inputs.raw_lines(spark, data_dirs["small"])))
     assert count_steps(plan, "Scan parquet") == 1

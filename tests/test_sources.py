@@ -1,7 +1,9 @@
 """Files and stored tables: round trips, interruptions and the shared folder."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +15,13 @@ from buyerlens.sources import segment_files
 from buyerlens.sources.invoice_csv import read_invoice_csv
 from buyerlens.sources.keyed_table import KeyedTable
 from buyerlens.sources.sales_table import read_foreign_sales, read_sales, write_sales
-from buyerlens.sources.workspace import TooManyRows, collect_at_most, local_table, shared_folder
+from buyerlens.sources.workspace import (
+    TooManyRows,
+    checkpoint,
+    collect_at_most,
+    local_table,
+    shared_folder,
+)
 from tests.shops import ODD_NAMES, Line
 from tests.support import assert_same_rows, raw_table, settings
 
@@ -108,6 +116,14 @@ def test_a_table_that_must_be_small_is_never_cut_short(spark):
         collect_at_most(spark.range(4), 3, "rules")
 
 
+def test_checkpoints_are_files_in_the_shared_folder(spark):
+    folder = Path(urlparse(shared_folder(spark)).path)
+    before = set(folder.glob("rdd-*/part-*"))
+    stored = checkpoint(spark.range(4, numPartitions=2))
+    assert len(set(folder.glob("rdd-*/part-*")) - before) == 2 and stored.count() == 4
+    assert urlparse(spark.conf.get("spark.checkpoint.dir", "")).path in str(folder)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
