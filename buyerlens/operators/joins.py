@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -18,6 +18,7 @@ PROBED_SHARE = "spark.buyerlens.join.probedShare"
 _DEFAULTS = {BROADCAST_BYTES: 32 << 20, PROBED_SHARE: 0.01}
 _PORTIONS_PER_TASK = 8
 _MIN_PROBES_PER_PORTION = 10
+_SIEVE_SLOTS = 1 << 21
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
@@ -67,29 +68,53 @@ def salted_join(
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All ``rows`` with one of the wanted keys and a few others, found without shuffling them.
+
+    A Bloom filter of at most ``_SIEVE_SLOTS`` words is broadcast, however many keys are wanted. It
+    lets about one in a hundred others through at ten million keys, and gradually more beyond.
+    """
+    hashed = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+
+    def bit(number: int) -> Column:
+        place = F.shiftright(hashed, 6 * number).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+    slot = F.shiftright(hashed, 18).bitwiseAND(_SIEVE_SLOTS - 1).alias("_slot")
+    bits = bit(0).bitwiseOR(bit(1)).bitwiseOR(bit(2))
+    words = wanted.groupBy(slot).agg(F.bit_or(bits).alias("_word"))
+    probed = rows.select("*", slot).join(F.broadcast(words), "_slot")
+    return probed.where(F.col("_word").bitwiseAND(bits) == bits).drop("_slot", "_word")
+
+
 def matching(
     stored: DataFrame, batch: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """``batch``, computed once, and the stored rows that have one of its keys.
 
-    Both sides have few rows per key. A small batch leaves the stored table unshuffled.
+    Both sides have few rows per key. A small batch leaves the stored table unshuffled, and a large
+    one shuffles only the stored rows that pass its ``sieve``.
     """
     batch = checkpoint(batch)
     wanted = batch.select(*keys)
     if _is_small(wanted):
-        wanted = F.broadcast(wanted)
-    return batch, stored.join(wanted, list(keys), "left_semi")
+        return batch, stored.join(F.broadcast(wanted), list(keys), "left_semi")
+    # Spark would move a semi-join ahead of the sieve.
+    return batch, sieve(stored, wanted, keys).join(wanted.distinct(), list(keys))
 
 
 def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a checkpointed ``batch`` whose key is not stored yet.
 
     Keys are unique on both sides. A small batch leaves the stored table unshuffled, and the keys
-    found there are a subset of the batch, hence small too.
+    found there are a subset of the batch, hence small too. A large one shuffles only the stored
+    keys that pass its ``sieve``.
     """
     wanted, seen = batch.select(*keys), stored.select(*keys)
     if _is_small(wanted):
         seen = F.broadcast(seen.join(F.broadcast(wanted), list(keys), "left_semi"))
+    else:
+        seen = sieve(seen, wanted, keys)
     return batch.join(seen, list(keys), "left_anti")
 
 
