@@ -6,9 +6,10 @@ A bin is a list of sizes. Items of equal size are interchangeable, so they get n
 from __future__ import annotations
 
 import heapq
+import random
 from collections import Counter, defaultdict
 from collections.abc import Iterable
-from itertools import combinations
+from itertools import chain, combinations
 
 Bin = list[int]
 Parcel = tuple[int, ...]
@@ -16,10 +17,40 @@ Parcel = tuple[int, ...]
 
 def best_fit_decreasing(sizes: Iterable[int], capacity: int) -> list[Bin]:
     """Put each size, the largest first, into the bin that it leaves fullest."""
+    return _best_fit(sorted(sizes, reverse=True), capacity)
+
+
+def improve(bins: list[Bin], capacity: int, patience: int = 3) -> list[Bin]:
+    """Swap until no bin runs empty any more, then try to leave that local optimum.
+
+    For that the underfull bins and as many full ones are refilled in a random order and searched
+    again, and the result is kept if it has fewer bins. The search ends at the lower bound or after
+    ``patience`` vain tries in a row. The same bins always give the same result.
+    """
+    fewest, draw, n_vain = -(-sum(map(sum, bins)) // capacity), random.Random(0), 0
+    bins = swap_until_stuck(bins, capacity)
+    while len(bins) > fewest and n_vain < patience:
+        bins.sort(key=lambda load: (sum(load) == capacity, draw.random()))
+        n_opened = 2 * sum(sum(load) < capacity for load in bins)
+        sizes = list(chain.from_iterable(bins[:n_opened]))
+        draw.shuffle(sizes)
+        tried = swap_until_stuck(_best_fit(sizes, capacity), capacity) + bins[n_opened:]
+        bins, n_vain = (tried, 0) if len(tried) < len(bins) else (bins, n_vain + 1)
+    return bins
+
+
+def swap_until_stuck(bins: list[Bin], capacity: int) -> list[Bin]:
+    """Shift load from emptier bins to fuller ones for as long as that raises the squared fills."""
+    while _sweep([load for load in bins if 0 < sum(load) < capacity], capacity):
+        bins = [load for load in bins if load]
+    return bins
+
+
+def _best_fit(sizes: Iterable[int], capacity: int) -> list[Bin]:
     bins: list[Bin] = []
     by_gap: dict[int, list[Bin]] = defaultdict(list)
     gap_bits = 0
-    for size in sorted(sizes, reverse=True):
+    for size in sizes:
         if fitting := gap_bits >> size:
             gap = size + (fitting & -fitting).bit_length() - 1
             chosen = by_gap[gap].pop()
@@ -34,22 +65,6 @@ def best_fit_decreasing(sizes: Iterable[int], capacity: int) -> list[Bin]:
     return bins
 
 
-def improve(bins: list[Bin], capacity: int, patience: int = 4) -> list[Bin]:
-    """Shift load from emptier bins to fuller ones until bins run empty.
-
-    Every step raises the sum of squared fills. The search ends at the lower bound, in a local
-    optimum, or when ``patience`` sweeps in a row have emptied no bin.
-    """
-    fewest = -(-sum(map(sum, bins)) // capacity)
-    n_idle = 0
-    while len(bins) > fewest and n_idle < patience:
-        if not _sweep([load for load in bins if sum(load) < capacity], capacity):
-            break
-        n_idle = n_idle + 1 if all(bins) else 0
-        bins = [load for load in bins if load]
-    return bins
-
-
 def _sweep(bins: list[Bin], capacity: int) -> int:
     """Top up each bin, the fullest first, from the bins that remain. Returns the exchanges made."""
     market = _Market(bins)
