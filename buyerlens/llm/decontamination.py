@@ -15,20 +15,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.llm.columns import ascii_lower, row_key, whole_text
-from buyerlens.operators.joins import lookup_join
-from buyerlens.sources.workspace import checkpoint_with
+from buyerlens.operators.joins import lookup_join, sieve
+from buyerlens.sources.workspace import checkpoint, checkpoint_with
 
 # Every ASCII character but letters and digits.
 _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
-# Texts are winnowed in blocks of so many runs, as plain columns that Spark compiles.
+# Texts are winnowed in blocks of so many runs, written out because Spark compiles no lambdas.
 _BLOCK = 8
 
 # Windows shorter than this are winnowed apart, so that they do not blunt the others' fingerprints.
 _SHORTEST_PHRASE = 4
 
-_SIEVE_SLOTS = 1 << 20
-
 
 class _Winnowing(NamedTuple):
     """Runs of ``span`` words, fingerprinted by their ``k``-grams."""
@@ -36,10 +34,6 @@ class _Winnowing(NamedTuple):
     span: int
     k: int
 
-    def minimum(self, place: int) -> str:
-        """The column with the fingerprint of the run that starts at ``place`` of a block."""
-        return f"minimum_{self.span}_{place}"
-
 
 def mark_contamination(
     documents: DataFrame,
@@ -118,20 +112,23 @@ def _occurrences(texts: DataFrame, benchmark: DataFrame, window_words: int) -> D
     )
     by_length = _winnowings({window_words, *found["lengths"]})
     winnowings = sorted(set(by_length.values()))
-    own_minimum = [F.when(F.size("context") == n, F.col(by.minimum(0))) for n, by in by_length.items()]
-    windows = _with_minima(windows, winnowings, 1).select(
-        F.coalesce(*own_minimum).alias("fingerprint"),
-        F.array_join("context", " ").alias("window"),
-        "item_id",
+    numbers = {length: winnowings.index(by) for length, by in by_length.items()}
+    own_number = F.coalesce(*[F.when(F.size("context") == n, at) for n, at in numbers.items()])
+    windows = checkpoint(
+        _with_minima(windows, winnowings, 1).select(
+            F.get("minima", own_number).alias("fingerprint"),
+            F.array_join("context", " ").alias("window"),
+            "item_id",
+        )
     )
 
-    minima = [by.minimum(place) for by in winnowings for place in range(_BLOCK)]
-    fingerprints = _with_minima(_blocks(texts, window_words), winnowings, _BLOCK).withColumn(
-        "fingerprint", F.explode_outer(F.array_distinct(F.array(*minima)))
-    )
+    blocks = _with_minima(_blocks(texts, window_words), winnowings, _BLOCK)
+    fingerprints = blocks.withColumn("fingerprint", F.explode_outer(F.array_distinct("minima")))
     wanted = windows.select("fingerprint").distinct()
-    shared = lookup_join(_sieve(fingerprints, wanted), wanted, ["fingerprint"], "left_semi")
-    return lookup_join(_extend(shared, by_length), windows, ["fingerprint", "window"])
+    # The sieve keeps the corpus out of the shuffle when the benchmark is too large to broadcast.
+    likely = sieve(fingerprints, wanted, ["fingerprint"])
+    shared = lookup_join(likely, wanted, ["fingerprint"], "left_semi")
+    return lookup_join(_extend(shared, numbers), windows, ["fingerprint", "window"])
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
@@ -170,48 +167,34 @@ def _blocks(texts: DataFrame, window_words: int) -> DataFrame:
 
 
 def _with_minima(blocks: DataFrame, winnowings: Sequence[_Winnowing], n_runs: int) -> DataFrame:
-    """Add the fingerprints of the first ``n_runs`` runs of each ``context``."""
+    """Add ``minima``: for each winnowing, the fingerprints of the first runs of ``context``."""
     n_words = n_runs - 1 + max(by.span for by in winnowings)
-    words = {f"word_{i}": F.xxhash64(F.get("context", i)) for i in range(n_words)}
-    grams, minima = {}, {}
-    for by in winnowings:
-        per_run = by.span - by.k + 1
-        names = [f"gram_{by.k}_{i}" for i in range(n_runs - 1 + per_run)]
-        grams |= {name: F.xxhash64(*list(words)[i : i + by.k]) for i, name in enumerate(names)}
-        for place in range(n_runs):
-            inside = names[place : place + per_run]
-            minima[by.minimum(place)] = F.least(*inside) if per_run > 1 else F.col(*inside)
-    hashed = blocks.withColumns(words).withColumns(grams).withColumns(minima)
-    return hashed.select(*blocks.columns, *minima)
-
-
-def _sieve(fingerprints: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop most unwanted fingerprints where they arise, by a Bloom filter of fixed size.
-
-    That keeps the corpus out of the shuffle when the benchmark is too large to broadcast.
-    """
-    slot = F.pmod(F.shiftright("fingerprint", 12), F.lit(_SIEVE_SLOTS))
-    bits = F.expr("shiftleft(1L, int(fingerprint & 63)) | shiftleft(1L, int(fingerprint >> 6 & 63))")
-    sieve = wanted.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("bits"))
-    probed = fingerprints.withColumn("slot", slot).join(F.broadcast(sieve), "slot")
-    return probed.where(F.col("bits").bitwiseAND(bits) == bits).drop("slot", "bits")
-
-
-def _extend(shared: DataFrame, by_length: Mapping[int, _Winnowing]) -> DataFrame:
-    """The windows of each block whose first run has the shared fingerprint."""
-    choices = [
-        F.struct(
-            F.lit(place).alias("place"),
-            F.lit(length).alias("length"),
-            F.col(by.minimum(place)).alias("minimum"),
-        )
-        for length, by in by_length.items()
+    words = [F.xxhash64(F.get("context", i)) for i in range(n_words)]
+    hashes = [F.get("word_hashes", i) for i in range(n_words)]
+    grams, minima = [], []
+    for span, k in winnowings:
+        per_run = span - k + 1
+        own = [F.get("gram_hashes", len(grams) + i) for i in range(n_runs - 1 + per_run)]
+        grams += [F.xxhash64(*hashes[i : i + k]) for i in range(len(own))]
+        minima += [F.least(*own[i : i + per_run]) if per_run > 1 else own[i] for i in range(n_runs)]
+    return (
+        blocks.withColumn("word_hashes", F.array(words))
+        .withColumn("gram_hashes", F.array(grams))
+        .select(*blocks.columns, F.array(minima).alias("minima"))
+    )
+
+
+def _extend(shared: DataFrame, winnowing_numbers: Mapping[int, int]) -> DataFrame:
+    """The windows of every length in each block whose first run has the shared fingerprint."""
+    choices = ", ".join(
+        f"struct({place} AS place, {length} AS length, {number * _BLOCK + place} AS run)"
+        for length, number in winnowing_numbers.items()
         for place in range(_BLOCK)
-    ]
+    )
     start = F.col("block") + F.col("place")
     return (
-        shared.select("key", "n_words", "block", "context", "fingerprint", F.inline(F.array(choices)))
-        .where(F.col("minimum") == F.col("fingerprint"))
+        shared.selectExpr("*", f"inline(array({choices}))")
+        .where(F.get("minima", "run") == F.col("fingerprint"))
         .where(start + F.col("length") <= F.col("n_words"))
         .select(
             "key",
