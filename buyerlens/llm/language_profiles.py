@@ -20,9 +20,11 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 
 _BUCKETS = 1 << 16
-_GOLDEN_RATIO = np.uint32(0x9E3779B1)
 _UNSEEN_SHARE = 0.01
 
+# Under this multiplier no two trigrams of ASCII letters share a bucket.
+_MULTIPLIER = np.uint32(0xEAE0E4BB)
+
 # Letters in lower case, the bytes of non-ASCII characters as they are, and 0 for all others.
 _LETTERS = bytes(b if b >= 0x80 else b | 0x20 if chr(b).isalpha() else 0 for b in range(256))
 
@@ -85,5 +87,5 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     letters = np.frombuffer(data.tobytes().translate(_LETTERS), np.uint8)
     before, after = (np.pad(letters, 1).astype(np.uint32) for _ in range(2))
     before[bounds], after[bounds + 1] = 0, 0
-    codes = (before[:-2] << 16 | after[2:] << 8 | letters) * _GOLDEN_RATIO
+    codes = (before[:-2] << 16 | after[2:] << 8 | letters) * _MULTIPLIER
     return (((codes >> 16) + 1) * (letters > 0)).astype(np.intp), bounds

@@ -29,7 +29,7 @@ from buyerlens.llm.seekable import frame_starts, read_frame, seek_table
 from buyerlens.llm.warc_records import RECORD_COLUMNS, format_record, parse_record
 from buyerlens.operators.joins import lookup_join
 from buyerlens.session import shuffle_partitions
-from buyerlens.sources.files import qualified, store
+from buyerlens.sources.files import qualified
 
 INDEX_COLUMNS = "record_id string, page_id long, bundle string, frame int, offset long, length long"
 
@@ -55,7 +55,7 @@ def write_archive(
     Null html is an empty payload. A null url or page id is left out of the header, and a null id
     is the smallest. Blanks and control characters in a url are percent-encoded. The record id
     follows from the three values, so a repeated row is the same record written again. An empty
-    table gives an empty index, and other columns are ignored. A new index replaces an old one.
+    table gives an empty index, and other columns are ignored. An existing archive is an error.
     """
     folder = qualified(pages.sparkSession, folder)
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
@@ -69,7 +69,8 @@ def write_archive(
                 yield pa.RecordBatch.from_pylist(entries, schema)
 
     index = _plan_records(pages, min_revisit_bytes).mapInArrow(write, INDEX_COLUMNS)
-    return store(index, f"{folder}/index")
+    index.write.parquet(f"{folder}/index")
+    return read_index(pages.sparkSession, folder)
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
