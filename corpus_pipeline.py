@@ -15,7 +15,6 @@ from buyerlens.llm.language import keep_languages
 from buyerlens.llm.language_profiles import LanguageProfiles
 from buyerlens.llm.quality import quality_score
 from buyerlens.llm.queries import MIN_QUALITY, packing_plan, quality_model
-from buyerlens.sources.files import store
 from buyerlens.sources.tables import read_table
 from buyerlens.sources.workspace import scratch_folder
 
@@ -68,10 +67,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to ``documents``. Each writes Parquet under ``output``, for the next to read.
 
-    Without ``output``, that is a new folder under ``spark.checkpoint.dir``.
+    It must be unused, and by default is a new folder under ``spark.checkpoint.dir``.
     """
     folder = output or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
