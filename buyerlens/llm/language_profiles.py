@@ -23,7 +23,7 @@ _BUCKETS = 1 << 16
 _UNSEEN_SHARE = 0.01
 
 # Under this multiplier no two trigrams of ASCII letters share a bucket.
-_MULTIPLIER = np.uint32(0xEAE0E4BB)
+_MULTIPLIER = np.uint32(0xA11EF9AF)
 
 # Letters in lower case, the bytes of non-ASCII characters as they are, and 0 for all others.
 _LETTERS = bytes(b if b >= 0x80 else b | 0x20 if chr(b).isalpha() else 0 for b in range(256))
@@ -57,7 +57,7 @@ class LanguageProfiles:
             for batch in sliced(batches, "text"):
                 for language in batch["language"].unique().to_pylist():
                     texts = batch["text"].filter(pc.equal(batch["language"], language))
-                    counts[language] += np.bincount(_trigrams(texts)[0], minlength=_BUCKETS + 1)
+                    counts[language] += np.bincount(trigram_buckets(texts)[0], minlength=_BUCKETS + 1)
             for language, n in counts.items():
                 seen = np.flatnonzero(n[1:])
                 cells = languages.index(language) * _BUCKETS + seen
@@ -76,12 +76,12 @@ class LanguageProfiles:
 
         Each letter lies in three trigrams, so a third of their sum counts it once.
         """
-        buckets, bounds = _trigrams(texts)
+        buckets, bounds = trigram_buckets(texts)
         sums = [row_sums(shares.take(buckets), bounds) for shares in self.log_shares]
         return np.column_stack(sums) / 3
 
 
-def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def trigram_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For each byte, the bucket from 1 of the trigram around it, or 0 if it is no letter."""
     data, bounds = utf8(texts)
     letters = np.frombuffer(data.tobytes().translate(_LETTERS), np.uint8)

@@ -1,5 +1,8 @@
 """Each kind of evidence on made-up languages, and held-out accuracy on the sample."""
 
+from itertools import product
+from string import ascii_lowercase
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -11,7 +14,7 @@ from buyerlens.llm.language import (
     keep_languages,
     visible_text,
 )
-from buyerlens.llm.language_profiles import LanguageProfiles
+from buyerlens.llm.language_profiles import LanguageProfiles, trigram_buckets
 from buyerlens.operators.joins import BROADCAST_BYTES, PROBED_SHARE
 from tests.llm.corpora import DOCUMENTS, ODD_DOCUMENTS, prose, stored_rows, with_clashes
 from tests.support import assert_same_rows, settings
@@ -84,6 +87,12 @@ def test_a_likelihood_does_not_depend_on_the_neighbouring_rows(profiles):
     np.testing.assert_array_equal(profiles.log_likelihoods(pa.array(texts)), alone)
 
 
+def test_ascii_trigrams_each_have_a_bucket_of_their_own():
+    around = " " + ascii_lowercase
+    trigrams = list(map("".join, product(around, ascii_lowercase, around)))
+    assert len(set(trigram_buckets(pa.array(trigrams))[0][1::3])) == len(trigrams)
+
+
 def test_evidence_from_markup(spark):
     pages = ["<HTML dir=ltr xml:lang='de-AT'>a<script>'</p>'</script><!-- c -->&amp;b", "<p>", None]
     table = with_clashes(spark, zip(pages), "html string")
