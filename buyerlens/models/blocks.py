@@ -16,6 +16,7 @@ from buyerlens.operators.arrow import to_matrix
 
 # Numbered arrays that add up across blocks.
 Statistics = Iterable[tuple[int, np.ndarray]]
+Addition = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 _ROWS_PER_BLOCK = 1024
 _MIN_ROWS_PER_TASK = 2048
@@ -32,23 +33,27 @@ class PointBlocks:
     blocks: DataFrame
     n_tasks: int
 
-    def total(self, summarise: Callable[[int, np.ndarray], Statistics]) -> dict[int, np.ndarray]:
+    def total(
+        self, summarise: Callable[[int, np.ndarray], Statistics], add: Addition = np.add
+    ) -> dict[int, np.ndarray]:
         """One pass: what ``summarise(group, points)`` yields, flattened and summed over all blocks.
 
         Each task adds up its own blocks. With many tasks a second level adds up their sums, so
-        that only about the square root of their number is fetched.
+        that only about the square root of their number is fetched. ``add`` may be any associative
+        and commutative operation.
         """
 
         def sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _summed(part for row in _rows(batches) for part in summarise(*_unpack(row)))
+            parts = (part for row in _rows(batches) for part in summarise(*_unpack(row)))
+            yield _summed(parts, add)
 
         def sum_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _summed(_statistics(_rows(batches)))
+            yield _summed(_statistics(_rows(batches)), add)
 
         totals = self.blocks.mapInArrow(sum_blocks, _TOTALS)
         if self.n_tasks > _MAX_TASKS_FETCHED:
             totals = totals.repartition(math.isqrt(self.n_tasks)).mapInArrow(sum_totals, _TOTALS)
-        return _add_up(_statistics(totals.collect()))
+        return _add_up(_statistics(totals.collect()), add)
 
 
 @contextmanager
@@ -103,13 +108,14 @@ def _statistics(rows: Iterable) -> Statistics:
     return ((row["key"], np.frombuffer(row["total"])) for row in rows)
 
 
-def _add_up(statistics: Statistics) -> dict[int, np.ndarray]:
+def _add_up(statistics: Statistics, add: Addition) -> dict[int, np.ndarray]:
     totals: dict[int, np.ndarray] = {}
     for key, part in statistics:
-        totals[key] = totals.get(key, 0.0) + part
+        totals[key] = add(totals[key], part) if key in totals else part
     return totals
 
 
-def _summed(statistics: Statistics) -> pa.RecordBatch:
-    rows = [{"key": key, "total": total.tobytes()} for key, total in _add_up(statistics).items()]
+def _summed(statistics: Statistics, add: Addition) -> pa.RecordBatch:
+    totals = _add_up(statistics, add)
+    rows = [{"key": key, "total": total.tobytes()} for key, total in totals.items()]
     return pa.RecordBatch.from_pylist(rows, pa.schema({"key": pa.int32(), "total": pa.binary()}))

@@ -20,17 +20,17 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buyerlens.models.blocks import Statistics, point_blocks
-from buyerlens.models.kmeans import seed_centres, squared_distances
+from buyerlens.models.blocks import PointBlocks, Statistics, point_blocks
 from buyerlens.models.mixture import Mixture
 from buyerlens.models.moments import expect, maximise, score_coefficients, terms_of
-from buyerlens.operators.ranking import top_per_group
+from buyerlens.models.seeding import Sketch, sketch_groups
 
 log = logging.getLogger(__name__)
 
 DEFAULT_SEED = 42
 
-_SEEDING_POINTS = 500
+# The iterations after which only the best start of each mixture goes on.
+_TRIAL_ITERATIONS = 3
 
 
 @dataclass(frozen=True)
@@ -84,60 +84,63 @@ def fit_mixtures(
     requests: Sequence[FitRequest],
     settings: FitSettings = DEFAULT_SETTINGS,
 ) -> list[Fit]:
-    """Fit all requested mixtures to ``points``, which have a ``vector`` and maybe a ``group``."""
-    candidates = _seeding_candidates(points)
-    starts = [
-        Fit(_start(np.array(candidates[group] or [[0.0] * dims]), k, seed, settings.ridge), group)
-        for k, seed, group in requests
-    ]
-    return continue_fits(points, starts, settings)
+    """Fit all requested mixtures to ``points``, which have a ``vector`` and maybe a ``group``.
+
+    Each mixture gets several starts, drawn from all points under its seed. All starts share the
+    first passes, and the one with the highest density then goes on.
+    """
+    draws = list(dict.fromkeys((group, seed) for _, seed, group in requests))
+    with point_blocks(_grouped(points)) as blocks:
+        sketches = dict(zip(draws, sketch_groups(blocks, draws, dims)))
+        owners, starts = [], []
+        for number, (k, seed, group) in enumerate(requests):
+            for centres in sketches[group, seed].starts(k, seed):
+                owners.append(number)
+                starts.append(Fit(_start(sketches[group, seed], centres, settings.ridge), group))
+        rivals = defaultdict(list)
+        for number, fit in zip(owners, _iterate(blocks, starts, settings, _TRIAL_ITERATIONS)):
+            rivals[number].append(fit)
+        return _iterate(blocks, [max(fits, key=_merit) for fits in rivals.values()], settings)
 
 
 def continue_fits(points: DataFrame, starts: Sequence[Fit], settings: FitSettings) -> list[Fit]:
     """Iterate from the given mixtures until each has converged. Components keep their numbers."""
+    with point_blocks(_grouped(points)) as blocks:
+        return _iterate(blocks, starts, settings)
+
+
+def _iterate(
+    blocks: PointBlocks, starts: Sequence[Fit], settings: FitSettings, pause_at: int | None = None
+) -> list[Fit]:
     fits = list(starts)
     pivots = {fit.group: np.median(fit.mixture.centres, axis=0) for fit in starts}
-    with point_blocks(_grouped(points)) as blocks:
-        while running := {index: fit for index, fit in enumerate(fits) if not fit.finished}:
-            models = defaultdict(dict)
-            for index, fit in running.items():
-                models[fit.group][index] = score_coefficients(fit.mixture, pivots[fit.group])
-            totals = blocks.total(partial(_summarise_block, pivots, dict(models)))
-            for index, fit in running.items():
-                fits[index] = _advance(fit, totals.get(index), pivots[fit.group], settings)
+    while running := {
+        index: fit
+        for index, fit in enumerate(fits)
+        if not fit.finished and fit.n_iterations != pause_at
+    }:
+        models = defaultdict(dict)
+        for index, fit in running.items():
+            models[fit.group][index] = score_coefficients(fit.mixture, pivots[fit.group])
+        totals = blocks.total(partial(_summarise_block, pivots, dict(models)))
+        for index, fit in running.items():
+            fits[index] = _advance(fit, totals.get(index), pivots[fit.group], settings)
     return fits
 
 
+def _merit(fit: Fit) -> float:
+    return -np.inf if fit.failed or fit.mean_log_density is None else fit.mean_log_density
+
+
 def _grouped(points: DataFrame) -> DataFrame:
     group = F.col("group") if "group" in points.columns else F.lit(0)
     return points.select(group.alias("group"), "vector")
 
 
-def _seeding_candidates(points: DataFrame) -> Mapping[int, list[list[float]]]:
-    """A fixed number of each group's distinct vectors, to pick the first centres from.
-
-    They are chosen by hash, so neither the order nor the partitioning of the rows has a say. The
-    fit itself runs on all points.
-    """
-    distinct, by_hash = _grouped(points).distinct(), [F.xxhash64("vector"), "vector"]
-    if "group" in points.columns:
-        drawn = top_per_group(distinct, ["group"], by_hash, _SEEDING_POINTS)
-    else:
-        drawn = distinct.orderBy(*by_hash).limit(_SEEDING_POINTS)
-    candidates = defaultdict(list)
-    for row in drawn.collect():
-        if np.isfinite(np.array(row.vector, dtype=float)).all():
-            candidates[row.group].append(row.vector)
-    for vectors in candidates.values():
-        vectors.sort()
-    return candidates
-
-
-def _start(candidates: np.ndarray, k: int, seed: int, ridge: float) -> Mixture:
-    """Equal round components at k-means++ centres."""
-    centres = seed_centres(candidates, k, seed)
-    dims = centres.shape[1]
-    variance = squared_distances(candidates, centres).min(axis=1).mean() / dims + ridge
+def _start(sketch: Sketch, centres: np.ndarray, ridge: float) -> Mixture:
+    """Equal round components at the centres."""
+    k, dims = centres.shape
+    variance = sketch.variance(centres) + ridge
     return Mixture(np.full(k, 1 / k), centres, np.tile(variance * np.eye(dims), (k, 1, 1)))
 
 

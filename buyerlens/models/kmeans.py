@@ -1,4 +1,4 @@
-"""k-means from given centres, which MLlib's DataFrame API lacks, and a way to pick them."""
+"""k-means from given centres, which MLlib's DataFrame API lacks."""
 
 from __future__ import annotations
 
@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 from buyerlens.functions.vectors import position_of_min, squared_distance
 from buyerlens.models.blocks import Statistics, point_blocks
 
-_SEEDING_TRIALS = 4
-_SEEDING_STEPS = 10
-
 
 def fit_kmeans(
     points: DataFrame, centres: np.ndarray, tolerance: float = 0.01, max_iterations: int = 100
@@ -23,7 +20,7 @@ def fit_kmeans(
     with point_blocks(points.withColumn("group", F.lit(0))) as blocks:
         while moved > tolerance and n_iterations < max_iterations:
             totals = blocks.total(partial(_summarise, centres))
-            means = _recentre(centres, totals[0]) if totals else centres
+            means = recentre(centres, totals[0]) if totals else centres
             moved = np.linalg.norm(means - centres, axis=1).max()
             centres, n_iterations = means, n_iterations + 1
     return centres, n_iterations
@@ -38,36 +35,24 @@ def with_nearest_centre(points: DataFrame, centres: np.ndarray) -> DataFrame:
     )
 
 
-def seed_centres(candidates: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """Starting centres out of a few hundred candidates: greedy k-means++, then k-means steps."""
-    random = np.random.default_rng(seed)
-    centres = random.choice(candidates, 1)
-    while len(centres) < k:
-        unserved = squared_distances(candidates, centres).min(axis=1)
-        odds = unserved / unserved.sum() if unserved.any() else None
-        trials = random.choice(candidates, _SEEDING_TRIALS, p=odds)
-        costs = np.minimum(unserved[:, None], squared_distances(candidates, trials)).sum(axis=0)
-        centres = np.vstack([centres, trials[costs.argmin()]])
-    for _ in range(_SEEDING_STEPS):
-        centres = _recentre(centres, _member_sums(centres, candidates))
-    return centres
-
-
 def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """One row per point and one column per centre."""
     return ((points[:, None, :] - centres) ** 2).sum(axis=2)
 
 
-def _summarise(centres: np.ndarray, group: int, points: np.ndarray) -> Statistics:
-    yield group, _member_sums(centres, points)
-
-
-def _member_sums(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """Per centre, the number of the points nearest to it, followed by their sum."""
+def member_sums(
+    centres: np.ndarray, points: np.ndarray, weights: np.ndarray | float = 1.0
+) -> np.ndarray:
+    """Per centre, the weight of the points nearest to it, followed by their weighted sum."""
     members = np.eye(len(centres))[squared_distances(points, centres).argmin(axis=1)]
-    return members.T @ np.column_stack([np.ones(len(points)), points])
+    return (members.T * weights) @ np.column_stack([np.ones(len(points)), points])
 
 
-def _recentre(centres: np.ndarray, member_sums: np.ndarray) -> np.ndarray:
-    counts, sums = np.split(member_sums.reshape(len(centres), -1), [1], axis=1)
+def recentre(centres: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """The means of the members, from ``member_sums``. A centre without members stays."""
+    counts, sums = np.split(totals.reshape(len(centres), -1), [1], axis=1)
     return np.where(counts > 0, sums / np.maximum(counts, 1), centres)
+
+
+def _summarise(centres: np.ndarray, group: int, points: np.ndarray) -> Statistics:
+    yield group, member_sums(centres, points)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from buyerlens.models.blocks import point_blocks
 from buyerlens.models.fitting import FitFailed, FitRequest, FitSettings, fit_mixtures
 from buyerlens.models.mixture import Mixture, load_mixture, save_mixture, with_scores
+from buyerlens.models.seeding import sketch_groups
 from buyerlens.models.selection import choose_k, sweep
 from buyerlens.sources.workspace import local_table
 from tests import brute_force
@@ -57,6 +58,22 @@ def test_fit_ignores_order_and_partitioning_and_obeys_the_iteration_limit(spark,
     np.testing.assert_allclose(first.mixture.centres, second.mixture.centres, atol=1e-9)
 
 
+def test_two_tiny_remote_groups_are_found_under_every_seed(spark):
+    sizes, centres = [60, 60, 50_000, 50_000], [[25, 25], [-20, 20], [0, 0], [12, 0]]
+    noise = np.random.default_rng(1).normal(size=(sum(sizes), 2))
+    points = as_points(spark, np.repeat(centres, sizes, axis=0) + noise)
+    for fit in fit_mixtures(points, 2, [FitRequest(4, seed) for seed in (42, 43, 44)]):
+        assert sorted(fit.mixture.weights * sum(sizes)) == pytest.approx(sizes, abs=0.5)
+
+
+def test_sketches_weigh_all_points_and_differ_by_seed(spark, planted):
+    with point_blocks(as_points(spark, planted).withColumn("group", F.lit(0))) as blocks:
+        first, second = sketch_groups(blocks, [(0, 42), (0, 43)], dims=2)
+    assert len(set(first.means[:, 0]) & set(second.means[:, 0])) < len(first.means) / 2
+    assert first.counts.sum() == second.counts.sum() == len(planted)
+    assert first.variance(planted.mean(axis=0)[None]) == pytest.approx(planted.var(axis=0).mean())
+
+
 def test_constant_and_dependent_slots_do_no_harm(spark, planted):
     vectors = np.column_stack([planted, planted.sum(axis=1), np.full(len(planted), 1e6)])
     [fit] = fit_mixtures(as_points(spark, vectors), 4, [FitRequest(3)])
