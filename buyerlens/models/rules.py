@@ -1,7 +1,7 @@
 """Short, readable rules that describe exported segments.
 
 A rule is a few conditions such as ``recency <= 30 AND monetary > 1200``, and is valid Spark SQL.
-Spark reduces each run to a histogram over rounded quantiles of the three measures and the leading
+Spark reduces each run to a histogram over rounded quantiles of the three measures and all of its
 country groups. Its size does not depend on the number of customers, and since rules only cut at
 its edges, the counts reported for them are exact.
 """
@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from buyerlens.functions.vectors import cuts_below
 from buyerlens.operators.joins import lookup_join
-from buyerlens.operators.ranking import top_per_group
 from buyerlens.schemas import RFM_MEASURES
-from buyerlens.sources.workspace import checkpoint
+from buyerlens.sources.workspace import checkpoint, collect_at_most
+
+MAX_GROUPS = 1000
 
 _QUANTILES = [0.01, *(step / 20 for step in range(1, 20)), 0.99]
-_NAMED_GROUPS = 11
 _AXES = (*RFM_MEASURES, "country_group")
 _RULES = (
     "run_date date, prediction int, rule_no int, rule string, n_matched bigint, n_members bigint,"
@@ -43,6 +43,7 @@ def explain_segments(exports: DataFrame, max_rules: int = 3) -> DataFrame:
     ``n_matched`` counts the run's rows that meet the rule and ``n_members`` those of them in the
     cluster. ``precision`` and ``recall`` relate the latter to the former and to the whole cluster.
     """
+    collect_at_most(exports.select("country_group").distinct(), MAX_GROUPS, "country groups")
     grids = checkpoint(_grids(exports))
     bins = [
         cuts_below(F.col(name).cast("double"), F.col(f"{name}_cuts")).alias(name)
@@ -70,13 +71,8 @@ def _grids(exports: DataFrame) -> DataFrame:
         rounded = F.transform(quantiles, lambda cut: F.format_string("%.1e", cut).cast("double"))
         return F.array_distinct(rounded).alias(f"{name}_cuts")
 
-    sizes = exports.groupBy("run_date", "country_group").count()
-    groups = (
-        top_per_group(sizes, ["run_date"], [F.desc("count"), "country_group"], _NAMED_GROUPS)
-        .groupBy("run_date")
-        .agg(F.sort_array(F.collect_list("country_group")).alias("groups"))
-    )
-    return exports.groupBy("run_date").agg(*map(round_cuts, RFM_MEASURES)).join(groups, "run_date")
+    groups = F.sort_array(F.collect_set("country_group")).alias("groups")
+    return exports.groupBy("run_date").agg(*map(round_cuts, RFM_MEASURES), groups)
 
 
 def _rules_of_run(histogram: pd.DataFrame, grid: pd.Series, max_rules: int) -> Iterator[dict]:

@@ -136,3 +136,11 @@ def test_rules_recover_planted_segments(spark):
         ("recency > 30 AND country_group = 'Northland'", 1, 1),
         (r"country_group = 'it\'s'", 1, 1),
     ]
+
+
+def test_a_rule_can_name_the_smallest_of_many_country_groups(spark):
+    groups = [f"Land {number}" for number in range(11)] * 2 + ["Tiny"]
+    rows = [(1, 5, 1, 5.0, group, int(group == "Tiny"), date(2023, 1, 1)) for group in groups]
+    rules = explain_segments(local_table(spark, rows, SEGMENT_EXPORTS))
+    [rule] = rules.where("prediction = 1").collect()
+    assert (rule.rule, rule.precision, rule.recall) == ("country_group = 'Tiny'", 1, 1)
