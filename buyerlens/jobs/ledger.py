@@ -42,8 +42,8 @@ class CustomerLedger:
         delivery = self._customers.last_version() + 1
         facts = purchase_facts(lines).distinct()
         if delivery:
-            booked = read_facts(self._spark, self._facts).where(F.col("delivery") < delivery)
-            facts = new_facts(facts, booked)
+            stored = read_facts(self._spark, self._facts, "delivery int")
+            facts = new_facts(facts, stored.where(F.col("delivery") < delivery))
         facts = write_facts(facts, f"{self._facts}/delivery={delivery}")
         changed = totals_of_facts(facts).withColumns(
             {"first_delivery": F.lit(delivery), "last_delivery": F.lit(delivery)}

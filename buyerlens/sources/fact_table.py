@@ -1,36 +1,45 @@
-"""Stored ``purchase_facts``, laid out so that a search for recent lines skips the older ones."""
+"""Stored ``purchase_facts``, laid out so that a search for some lines reads only their days."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buyerlens.functions.dates import day_of
+from buyerlens.functions.dates import day_of, month_of
 from buyerlens.operators.customers import FACT_KEY
 from buyerlens.operators.joins import unseen
-from buyerlens.sources.files import store
+from buyerlens.sources.files import overwrite
 from buyerlens.sources.workspace import checkpoint_with
 
-# Spark skips Parquet pages by a date but not by a time without a zone, hence the column ``day``.
-# It is null for invoices and products, which belong to no one day.
+# Lines lie in a folder per month, sorted by ``day``: Spark skips Parquet pages by a date but not by
+# a time without a zone. Invoices and products belong to no one day and have a folder of their own.
 _STORED_FACTS = (
     "customer_id string, kind int, item binary, invoice_date timestamp_ntz,"
-    " total_amount decimal(18,2), quantity int, day date"
+    " total_amount decimal(18,2), quantity int, day date, period string"
 )
+_UNDATED = "undated"
 
 
 def write_facts(facts: DataFrame, path: str) -> DataFrame:
     """Overwrite ``path`` with the facts, and return them as stored."""
-    return store(facts.withColumn("day", day_of("invoice_date")).sortWithinPartitions("day"), path)
+    period = F.coalesce(month_of("invoice_date"), F.lit(_UNDATED))
+    placed = facts.withColumns({"day": day_of("invoice_date"), "period": period})
+    overwrite(placed.sortWithinPartitions("period", "day")).partitionBy("period").parquet(path)
+    return read_facts(facts.sparkSession, path)
 
 
-def read_facts(spark: SparkSession, path: str) -> DataFrame:
-    """Open the facts stored under ``path``."""
-    return spark.read.schema(_STORED_FACTS).parquet(path)
+def read_facts(spark: SparkSession, path: str, *folder_columns: str) -> DataFrame:
+    """Open the facts stored under ``path``, with the columns that its own subfolders name."""
+    return spark.read.schema(", ".join([_STORED_FACTS, *folder_columns])).parquet(path)
 
 
 def new_facts(facts: DataFrame, stored: DataFrame) -> DataFrame:
-    """Those of some distinct facts that are not stored. Lines older than all of them go unread."""
-    facts, found = checkpoint_with(facts, first_day=F.min(day_of("invoice_date")))
-    could_match = F.isnull("day") | (F.col("day") >= F.lit(found["first_day"]))
-    return unseen(facts, stored.where(could_match), FACT_KEY)
+    """Those of some distinct facts that are not stored. Lines of other days go unread."""
+    facts, found = checkpoint_with(
+        facts,
+        days=F.collect_set(day_of("invoice_date")),
+        months=F.collect_set(month_of("invoice_date")),
+    )
+    same_months = stored.where(F.col("period").isin(_UNDATED, *found["months"]))
+    same_days = same_months.where(F.isnull("day") | F.col("day").isin(found["days"]))
+    return unseen(facts, same_days, FACT_KEY)

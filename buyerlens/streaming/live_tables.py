@@ -186,9 +186,8 @@ class SegmentRevenue(LiveTable):
 class LiveSegments(LiveTable):
     """The segment of everyone who has bought since the history, scored at the moment of buying.
 
-    The history's invoices enter the stream with its first batch and are part of its state from then
-    on. Its lines are far more and stay in a table sorted by day, which a batch reads only as far
-    back as its own oldest line.
+    The state holds only the feed's own facts. The history's stay in a table, of whose lines a batch
+    reads only the days that it has itself. Only customers who gained a line are scored again.
     """
 
     schema = (
@@ -211,13 +210,12 @@ class LiveSegments(LiveTable):
 
     def updates(self, feed: DataFrame) -> DataFrame:
         facts = customers.purchase_facts(cleaning.valid_lines(feed), products=False)
-        history = self.spark.readStream.schema(facts.schema).parquet(self.history_path)
-        return first_seen(facts, customers.FACT_KEY, history.where(customers.is_invoice_fact()))
+        return first_seen(facts, customers.FACT_KEY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Add the batch's new facts to their customers and rescore those, once per ``batch_id``."""
-        old_lines = read_facts(self.spark, self.history_path).where(F.isnotnull("day"))
-        gains = customers.totals_of_facts(new_facts(batch, old_lines)).select(
+        gained = new_facts(batch, read_facts(self.spark, self.history_path))
+        gains = customers.totals_of_facts(gained).select(
             *self.keys, "frequency", "monetary", F.col("total_quantity").alias("units_gained")
         )
         gains, stored = self.table.lookup(gains)
@@ -238,10 +236,5 @@ class LiveSegments(LiveTable):
     def _open(self) -> None:
         facts = write_facts(self.history.distinct(), self.history_path)
         rfm = customers.with_recency(customers.totals_of_facts(facts))
-        # The invoices are counted when the first batch brings them.
-        opening = {
-            "previous_prediction": F.col("prediction"),
-            "frequency": F.lit(0),
-            "units_gained": F.lit(0),
-        }
+        opening = {"previous_prediction": F.col("prediction"), "units_gained": F.lit(0)}
         self.table.replace(score_customers(rfm, self.mixture).withColumns(opening))
