@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from buyerlens.models.encoding import Encoding
 from buyerlens.models.mixture import (
@@ -14,7 +13,7 @@ from buyerlens.models.mixture import (
     with_assignment,
 )
 from buyerlens.models.segmenting import fit_segments
-from buyerlens.operators.cleaning import clean_lines, valid_lines
+from buyerlens.operators.cleaning import clean_figures
 from buyerlens.operators.features import FEATURE_KEY, customer_features, features_of_feed_buyers
 from buyerlens.schemas import RAW_LINES
 from buyerlens.sources.files import store
@@ -34,7 +33,7 @@ def load_model(spark: SparkSession, path: str) -> tuple[Encoding, Mixture]:
 
 def train(spark: SparkSession, history_path: str, model_path: str, k: int = 5) -> None:
     """Fit the encoding and a mixture of ``k`` components to a table of raw lines, and save both."""
-    features = customer_features(clean_lines(read_checked(spark, history_path, RAW_LINES)))
+    features = customer_features(clean_figures(read_checked(spark, history_path, RAW_LINES)))
     save_model(spark, *fit_segments(features, k), model_path)
 
 
@@ -45,9 +44,6 @@ def score_feed(
     encoding, mixture = load_model(spark, model_path)
     history = read_checked(spark, history_path, RAW_LINES)
     features = features_of_feed_buyers(history, read_checked(spark, feed_path, RAW_LINES))
-    known = valid_lines(history).select("customer_id").distinct().withColumn("known", F.lit(True))
     scored = with_assignment(encoding.encode(features), probabilities(mixture))
-    buyers = scored.join(known, "customer_id", "left").select(
-        *FEATURE_KEY, "country_group", F.isnull("known").alias("is_new"), "prediction", "confidence"
-    )
+    buyers = scored.select(*FEATURE_KEY, "country_group", "is_new", "prediction", "confidence")
     return store(buyers, output)

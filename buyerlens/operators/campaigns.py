@@ -5,9 +5,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from buyerlens.functions.dates import day_of, month_of
 from buyerlens.operators.columns import share_within, total_within
 from buyerlens.operators.products import choose_descriptions
 from buyerlens.operators.ranking import top_per_group
@@ -63,6 +64,45 @@ def shopping_hours(sales: DataFrame, segments: DataFrame) -> DataFrame:
     )
 
 
+def revenue_bridge(sales: DataFrame, segments: DataFrame) -> DataFrame:
+    """Each segment's change in revenue on the month before, split by what its customers did.
+
+    A customer is new, reactivated, lapsed, grown, shrunk or steady. The window sees one row per
+    month of a customer, however much it buys.
+    """
+    month, amount = F.col("month"), F.col("amount")
+    spend, found = checkpoint_with(
+        sales.groupBy("customer_id", F.trunc(day_of("invoice_date"), "month").alias("month")).agg(
+            F.sum("total_amount").alias("amount")
+        ),
+        last_month=F.max(month),
+    )
+    timeline = Window.partitionBy("customer_id").orderBy(month)
+    last_seen, next_month = F.lag(month).over(timeline), F.add_months(month, 1)
+    before = F.when(last_seen == F.add_months(month, -1), F.lag(amount).over(timeline))
+    movement = (
+        F.when(last_seen.isNull(), "new")
+        .when(before.isNull(), "reactivated")
+        .when(amount > before, "grown")
+        .when(amount < before, "shrunk")
+        .otherwise("steady")
+    )
+    lapse = F.when(~F.lead(month).over(timeline).eqNullSafe(next_month), "lapsed")
+    steps = [(month, movement, amount - F.zeroifnull(before)), (next_month, lapse, -amount)]
+    step_type = "struct<month: date, movement: string, change: decimal(30,2)>"
+    return (
+        with_segment(spend, segments)
+        .withColumn("steps", F.array([F.struct(*step).cast(step_type) for step in steps]))
+        .select("segment", F.inline("steps"))
+        .where(F.isnotnull("movement") & (month <= F.lit(found["last_month"])))
+        .groupBy(month_of(month).alias("month_year"), "segment", "movement")
+        .agg(
+            F.count("*").alias("n_customers"),
+            F.sum("change").cast("double").alias("revenue_change"),
+        )
+    )
+
+
 def top_products(sales: DataFrame, segments: DataFrame, n: int = 20) -> DataFrame:
     """Each segment's ``n`` products with the most buyers, and their lift over all customers.
 

@@ -91,6 +91,20 @@ def clean_lines(
     The cheap rules reach the scan, copies collapse in each task before the one shuffle, and dates
     and totals are parsed once per distinct line.
     """
+    return conform(_wanted(raw, required, keep).distinct(), date_formats)
+
+
+def clean_figures(raw: DataFrame, *, keep: Column | None = None) -> DataFrame:
+    """The rows of ``clean_lines`` without ``description`` and ``line_id``, for a lighter shuffle.
+
+    A 64-bit digest stands in for the description, the widest column. It only has to tell apart
+    lines that agree in the seven other values.
+    """
+    digested = _wanted(raw, RAW_COLUMNS, keep).withColumn("description", F.xxhash64("description"))
+    return conform(digested.distinct()).drop("description", "line_id")
+
+
+def _wanted(raw: DataFrame, required: Sequence[str], keep: Column | None) -> DataFrame:
     require_schema(raw, RAW_LINES, "invoice lines")
     wanted = is_complete(required) & (is_purchase() if keep is None else keep)
-    return conform(raw.select(*RAW_COLUMNS).where(wanted).distinct(), date_formats)
+    return raw.select(*RAW_COLUMNS).where(wanted)

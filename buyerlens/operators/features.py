@@ -8,10 +8,13 @@ from typing import Literal, get_args
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from buyerlens.functions.dates import day_of
 from buyerlens.operators import countries
-from buyerlens.operators.cleaning import clean_lines, valid_lines
+from buyerlens.operators.cleaning import clean_figures, valid_lines
 from buyerlens.operators.customers import RFM_COLUMNS, sales_until, with_recency
+from buyerlens.operators.joins import sieve
 from buyerlens.schemas import RAW_COLUMNS
+from buyerlens.sources.workspace import checkpoint_with
 
 # The measures with a long right tail. The models see their logarithms.
 SKEWED_MEASURES = (
@@ -76,10 +79,25 @@ def with_behaviour(rfm: DataFrame) -> DataFrame:
 
 
 def features_of_feed_buyers(history: DataFrame, feed: DataFrame) -> DataFrame:
-    """Features over two tables of raw lines, for the customers and countries in ``feed``."""
-    together = clean_lines(history.select(*RAW_COLUMNS).unionByName(feed.select(*RAW_COLUMNS)))
-    buyers = countries.customer_countries(valid_lines(feed))
-    return customer_features(together).join(buyers, list(FEATURE_KEY), "left_semi")
+    """Features over two tables of raw lines, for the customers and countries in ``feed``.
+
+    ``is_new`` marks those without a sale in the history. There is no ``country_group``, which is
+    for a saved encoding to give. Other customers' lines are never shuffled: they only have a say
+    in the latest day, to which recency counts.
+    """
+    last_day = F.max(day_of("invoice_date")).alias("last_day")
+    buyers, in_feed = checkpoint_with(
+        valid_lines(feed).groupBy(*FEATURE_KEY).agg(last_day), day=F.max("last_day")
+    )
+    [[history_end]] = valid_lines(history).agg(last_day).collect()
+    today = max(filter(None, [history_end, in_feed["day"]]), default=None)
+
+    earlier = sieve(history.select(*RAW_COLUMNS), buyers, ["customer_id"])
+    tallies = _tallies_per_country(clean_figures(earlier.unionByName(feed.select(*RAW_COLUMNS))))
+    totals = _with_customer_totals(tallies, "each").join(buyers.drop("last_day"), list(FEATURE_KEY))
+    known = valid_lines(earlier).select("customer_id", F.lit(False).alias("is_new")).distinct()
+    totals = totals.join(known, "customer_id", "left").fillna({"is_new": True})
+    return with_behaviour(with_recency(totals, today))
 
 
 def _tallies_per_country(sales: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from buyerlens.functions.dates import day_of
 from buyerlens.functions.money import sum_where
-from buyerlens.operators.cleaning import clean_lines, is_complete, is_purchase, is_return
+from buyerlens.operators.cleaning import clean_figures, is_complete, is_purchase, is_return
 from buyerlens.operators.columns import money_as_double
 from buyerlens.operators.joins import lookup_join
 from buyerlens.sources.workspace import checkpoint
@@ -19,7 +19,7 @@ _MOMENT = [*_ITEM, "invoice_date"]
 def net_spend(raw: DataFrame) -> DataFrame:
     """Gross, returned and net spend per customer, from one pass over the raw lines."""
     totals = (
-        clean_lines(raw, keep=is_purchase() | is_return())
+        clean_figures(raw, keep=is_purchase() | is_return())
         .groupBy("customer_id")
         .agg(
             sum_where(is_purchase(), "total_amount").alias("gross"),
@@ -37,7 +37,7 @@ def match_returns(raw: DataFrame) -> DataFrame:
     ``raw`` is a stored table of raw lines.
     """
     returned = checkpoint(
-        clean_lines(raw, keep=is_return())
+        clean_figures(raw, keep=is_return())
         .groupBy(*_MOMENT, F.col("invoice_no").alias("return_no"))
         .agg((-F.sum("quantity")).alias("units_returned"))
     )
@@ -59,7 +59,7 @@ def _purchases_of(raw: DataFrame, returned: DataFrame) -> DataFrame:
     items = returned.select(F.col("customer_id").cast("bigint"), "stock_code").distinct()
     purchases = raw.where(is_complete() & is_purchase())
     return (
-        clean_lines(lookup_join(purchases, items, _ITEM, "left_semi", stored=True))
+        clean_figures(lookup_join(purchases, items, _ITEM, "left_semi", stored=True))
         .groupBy(*_MOMENT, "invoice_no")
         .agg(F.sum("quantity").alias("units"))
         .select(*_MOMENT, F.struct("invoice_date", "invoice_no", "units").alias("purchase"))

@@ -18,9 +18,15 @@ def segment_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.monthly_revenue(*_sales_and_segments(spark, data_dir))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each segment's revenue moved: customers who are new, back, gone, or spend differently."""
+    return campaigns.revenue_bridge(*_sales_and_segments(spark, data_dir))
+
+
 def segment_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty products that each segment buys most widely."""
-    return campaigns.top_products(*_sales_and_segments(spark, data_dir))
+    sales = inputs.described_sales(spark, data_dir)
+    return campaigns.top_products(sales, inputs.segments(spark, data_dir))
 
 
 def segment_product_offers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerlens.models.mixture import Mixture, load_mixture
-from buyerlens.operators.cleaning import clean_lines, valid_lines
+from buyerlens.operators.cleaning import clean_figures, clean_lines, valid_lines
 from buyerlens.operators.customers import customer_rfm
 from buyerlens.operators.features import customer_features
 from buyerlens.operators.segments import current_segments
@@ -36,7 +36,12 @@ def persona_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned sales history."""
+    """The cleaned sales history without its descriptions, which few analyses need."""
+    return clean_figures(raw_lines(spark, data_dir))
+
+
+def described_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned sales history with all of its columns."""
     return clean_lines(raw_lines(spark, data_dir))
 
 
