@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +11,15 @@ from buyerlens.functions.dates import STANDARD_FORMAT
 from buyerlens.operators import quality
 from buyerlens.operators.cleaning import clean_lines
 from buyerlens.schemas import RAW_LINES
-from buyerlens.sources.files import overwrite
-from buyerlens.sources.invoice_csv import read_invoice_csv
+from buyerlens.sources.files import overwrite, store
+from buyerlens.sources.invoice_csv import CsvContents, read_by_header, read_invoice_csv
 from buyerlens.sources.reports import publish
 from buyerlens.sources.sales_table import read_sales, write_sales
 from buyerlens.sources.tables import read_checked
 from buyerlens.sources.workspace import local_table
 
+log = logging.getLogger(__name__)
+
 
 def clean_table(
     spark: SparkSession,
@@ -30,25 +33,37 @@ def clean_table(
     return read_sales(spark, sales_path)
 
 
+def load_csv(spark: SparkSession, csv_path: str, output: str, by_header: bool) -> CsvContents:
+    """Read CSV files, and overwrite ``quarantine`` and ``report/headers`` in ``output``."""
+    contents = (read_by_header if by_header else read_invoice_csv)(spark, csv_path)
+    overwrite(contents.quarantine()).parquet(f"{output}/quarantine")
+    headers = store(contents.headers, f"{output}/report/headers")
+    if not by_header and (n_odd := headers.where("header_kind <> 'standard'").count()):
+        log.warning("%d files lack the standard header but were read by position", n_odd)
+    return contents
+
+
 def preprocess_csv(
     spark: SparkSession,
     csv_path: str,
     output: str,
     date_formats: Sequence[str] = (STANDARD_FORMAT,),
+    by_header: bool = False,
 ) -> DataFrame:
     """Clean a CSV file or folder into the sales table, with a quarantine and a report.
 
+    Columns go by position, or with ``by_header`` by the names in each file's first line.
     Returns the sales as stored, and overwrites these folders under ``output``:
 
     * ``sales``: the cleaned lines, by month
     * ``quarantine``: the lines that are no records, with file, line number and reason
+    * ``report/headers``: whether each file's header is standard, reordered or missing
     * ``report/columns``: the columns of the records and their missing values
     * ``report/row_counts``: the lines of each class, and the records before and after cleaning
     * ``report/preview``: ten cleaned rows
     """
-    contents = read_invoice_csv(spark, csv_path)
-    records = contents.records.drop("source_file")
-    overwrite(contents.quarantine()).parquet(f"{output}/quarantine")
+    contents = load_csv(spark, csv_path, output, by_header)
+    records = contents.records.select(*RAW_LINES.names)
     write_sales(clean_lines(records, date_formats=date_formats), f"{output}/sales")
     sales = read_sales(spark, f"{output}/sales")
 

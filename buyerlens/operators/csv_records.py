@@ -8,6 +8,7 @@ fields, each either wholly quoted with inner quotes doubled, or bare.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,9 +29,15 @@ _SHAPES = {"int": _INTEGER, "bigint": _INTEGER, "double": _NUMBER}
 _DECLARED_TYPES = [field.dataType.simpleString() for field in RAW_LINES]
 
 
-def parse_records(lines: DataFrame) -> DataFrame:
-    """Add the eight typed fields and a ``line_class``: blank, malformed, mistyped or good."""
-    texts = {name: _field_value(F.get("fields", index)) for index, name in enumerate(RAW_COLUMNS)}
+def parse_records(lines: DataFrame, places: Column | None = None) -> DataFrame:
+    """Add the eight typed fields and a ``line_class``: blank, malformed, mistyped or good.
+
+    ``places`` gives each column's place among the fields, if they are not in the standard order.
+    """
+    texts = {
+        name: _field_value(F.get("fields", index if places is None else places[index]))
+        for index, name in enumerate(RAW_COLUMNS)
+    }
     numeric = {name: kind for name, kind in zip(RAW_COLUMNS, _DECLARED_TYPES) if kind != "string"}
     numbers = {f"typed_{name}": _read_as(F.col(name), kind) for name, kind in numeric.items()}
     lost = [F.isnotnull(name) & F.isnull(f"typed_{name}") for name in numeric]
@@ -48,6 +55,30 @@ def parse_records(lines: DataFrame) -> DataFrame:
     )
 
 
+def describe_headers(first_lines: DataFrame) -> DataFrame:
+    """In place of the ``raw_text`` of each file's first line, add what it says about the columns.
+
+    A header has the eight names in any order and ASCII case. ``header_kind`` is standard, reordered
+    or missing. ``column_order`` names the column of each field, and ``places`` the field of each
+    column; without a header the standard order holds.
+    """
+    standard = F.lit(HEADER.lower().split(","))
+    names = F.transform(
+        "fields", lambda field: F.translate(_field_value(field), ascii_uppercase, ascii_lowercase)
+    )
+    is_header = F.sort_array("names").eqNullSafe(F.sort_array(standard))
+    order = F.when(is_header, F.col("names")).otherwise(standard)
+    kind = F.when(~is_header, "missing").when(order == standard, "standard").otherwise("reordered")
+    column_of = F.map_from_arrays(standard, F.lit(list(RAW_COLUMNS)))
+    places = F.transform(standard, lambda name: (F.array_position(order, name) - 1).cast("int"))
+    return with_columns_once(_with_fields(first_lines), names=names).select(
+        *[name for name in first_lines.columns if name != "raw_text"],
+        kind.alias("header_kind"),
+        F.transform(order, lambda name: column_of[name]).alias("column_order"),
+        places.alias("places"),
+    )
+
+
 def mark_headers(parsed: DataFrame) -> DataFrame:
     """Class the first line of every file as its header, whatever it says."""
     line_class = F.when(F.col("line_no") == 1, "header").otherwise(F.col("line_class"))

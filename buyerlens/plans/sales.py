@@ -9,8 +9,9 @@ from buyerlens.operators import csv_records, products, quality, returns, timelin
 from buyerlens.plans import inputs
 from buyerlens.schemas import SALES_COLUMNS
 from buyerlens.sources.files import store
+from buyerlens.sources.invoice_csv import store_by_class
 from buyerlens.sources.tables import read_table, table_path
-from buyerlens.sources.workspace import checkpoint, scratch_folder
+from buyerlens.sources.workspace import scratch_folder
 
 
 def clean_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -21,14 +22,14 @@ def clean_sales(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 def preview_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten earliest cleaned lines, for a look at what cleaning produces."""
-    return quality.preview(inputs.sales(spark, data_dir))
+    return quality.preview(inputs.described_sales(spark, data_dir))
 
 
 def read_sales_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Type the records in the archived CSV lines, and write the lines that fail to a quarantine."""
     origin = ["file_id", "line_no"]
     classified = csv_records.classify_lines(read_table(spark, data_dir, "csv_lines"))
-    lines = checkpoint(csv_records.without_spent_text(classified))
+    lines = store_by_class(classified, scratch_folder(spark, "csv-lines"))
     store(csv_records.bad_lines(lines, origin), output or scratch_folder(spark, "quarantine"))
     return csv_records.good_records(lines, origin)
 
@@ -66,7 +67,7 @@ def recover_invoice_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One normalised name per product."""
-    return products.product_descriptions(inputs.sales(spark, data_dir))
+    return products.product_descriptions(inputs.described_sales(spark, data_dir))
 
 
 def rescue_undescribed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

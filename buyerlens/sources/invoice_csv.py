@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from buyerlens.operators.csv_records import (
     bad_lines,
+    describe_headers,
     is_good,
     mark_headers,
     parse_records,
@@ -17,19 +18,23 @@ from buyerlens.operators.csv_records import (
 )
 from buyerlens.operators.joins import lookup_join
 from buyerlens.schemas import RAW_COLUMNS
-from buyerlens.sources.workspace import checkpoint, checkpoint_with
+from buyerlens.sources.files import store
+from buyerlens.sources.workspace import checkpoint, checkpoint_with, local_table, scratch_folder
 
 _SPLIT = ["source_file", "split_start"]
+_LINE_NO = "lines_before + position - first_position + 1"
 
 
 class CsvContents(NamedTuple):
     """The typed ``records`` of some files, and the headers, blank and bad lines ``set_aside``.
 
     Both name their ``source_file``. The latter also have a ``line_no`` and a ``line_class``.
+    ``headers`` gives the ``header_kind`` and ``column_order`` of each file.
     """
 
     records: DataFrame
     set_aside: DataFrame
+    headers: DataFrame
 
     def quarantine(self) -> DataFrame:
         """The bad lines with their file, number, text and the reason."""
@@ -37,8 +42,30 @@ class CsvContents(NamedTuple):
 
 
 def read_invoice_csv(spark: SparkSession, path: str) -> CsvContents:
-    """Read a file, or all files under a folder."""
-    return parse_text_lines(text_lines(spark.read, path))
+    """Read a file, or all files under a folder. Columns go by position, and line 1 is skipped."""
+    return parse_text_lines(text_lines(spark.read, path), scratch_folder(spark, "csv-lines"))
+
+
+def read_by_header(spark: SparkSession, path: str) -> CsvContents:
+    """Read files by the column names in their headers. A first line that is no header is a record.
+
+    Records also get their ``line_no`` and their file's ``header_kind``.
+    """
+    lines = text_lines(spark.read, path).withColumn("position", F.monotonically_increasing_id())
+    headers = checkpoint(describe_headers(_first_lines(lines)))
+    ordered = lookup_join(lines, headers.drop("column_order"), ["source_file"])
+    parsed = parse_records(ordered, F.col("places")).drop("places")
+    parsed = store_by_class(parsed, scratch_folder(spark, "csv-lines"))
+
+    is_header = F.expr("line_no = 1 AND header_kind <> 'missing'")
+    line_class = F.when(is_header, "header").otherwise(F.col("line_class")).alias("line_class")
+    numbered = lookup_join(parsed, _describe_splits(parsed), _SPLIT, stored=True)
+    numbered = numbered.withColumn("line_no", F.expr(_LINE_NO))
+    return CsvContents(
+        numbered.where(is_good()).select("source_file", "line_no", "header_kind", *RAW_COLUMNS),
+        numbered.where(~is_good()).select("source_file", "line_no", line_class, "raw_text"),
+        headers.drop("places"),
+    )
 
 
 def text_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -54,10 +81,15 @@ def text_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     )
 
 
-def parse_text_lines(lines: DataFrame) -> CsvContents:
-    """Parse ``text_lines`` once. Only the few lines that are set aside are shuffled."""
+def store_by_class(parsed: DataFrame, folder: str) -> DataFrame:
+    """Keep parsed lines in a subfolder per class, so that a look at the bad ones skips the good."""
+    return store(without_spent_text(parsed), folder, folder_per=["line_class"])
+
+
+def parse_text_lines(lines: DataFrame, scratch: str) -> CsvContents:
+    """Parse ``text_lines`` once into the folder ``scratch``. Only lines set aside are shuffled."""
     parsed = parse_records(lines.withColumn("position", F.monotonically_increasing_id()))
-    parsed = checkpoint(without_spent_text(parsed))
+    parsed = store_by_class(parsed, scratch)
 
     # A file's first line is its header, even in the rare file where it reads as a record.
     opens_with_record = F.expr("split_start = 0 AND first_record = first_position")
@@ -70,14 +102,30 @@ def parse_text_lines(lines: DataFrame) -> CsvContents:
         parsed = lookup_join(parsed, headers, ["position"], "left", stored=True)
         is_record &= F.isnull("is_header")
 
-    numbered = (
-        parsed.where(~is_record)
-        .join(splits, _SPLIT)
-        .withColumn("line_no", F.expr("lines_before + position - first_position + 1"))
-    )
+    numbered = parsed.where(~is_record).join(splits, _SPLIT).withColumn("line_no", F.expr(_LINE_NO))
+    first_lines = numbered.where(F.col("line_no") == 1).select("source_file", "raw_text")
     return CsvContents(
         parsed.where(is_record).select("source_file", *RAW_COLUMNS),
         mark_headers(numbered).select("source_file", "line_no", "line_class", "raw_text"),
+        describe_headers(first_lines).drop("places"),
+    )
+
+
+def _first_lines(lines: DataFrame) -> DataFrame:
+    """Every file with the ``raw_text`` of its first line, which is null if the file is empty."""
+    firsts = (
+        lines.where(F.col("split_start") == 0)
+        .groupBy("source_file")
+        .agg(F.min_by("raw_text", "position").alias("raw_text"))
+    )
+    listed = local_table(lines.sparkSession, zip(lines.inputFiles()), "source_file string")
+    # The listing writes an empty authority where the lines have none.
+    same_file = F.regexp_replace("source_file", r"^(\w+):///", "$1:/")
+    return (
+        firsts.unionByName(listed, allowMissingColumns=True)
+        .groupBy(same_file)
+        .agg(F.max(F.struct("raw_text", "source_file")).alias("first"))
+        .select("first.source_file", "first.raw_text")
     )
 
 
