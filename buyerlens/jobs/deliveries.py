@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +12,13 @@ from buyerlens.functions.dates import day_of
 from buyerlens.operators.cleaning import clean_lines
 from buyerlens.operators.joins import unseen
 from buyerlens.schemas import RAW_LINES
+from buyerlens.sources.files import exists
 from buyerlens.sources.sales_table import append_sales, read_sales
 from buyerlens.sources.tables import read_checked
-from buyerlens.sources.workspace import checkpoint, checkpoint_with, collect_at_most
+from buyerlens.sources.workspace import checkpoint_with, collect_at_most, local_table
 
-_MAX_MONTHS = 1200
+# All months with a four-digit year.
+_MAX_MONTHS = 120_000
 
 
 def monthly_deliveries(feed: DataFrame) -> list[DataFrame]:
@@ -35,12 +38,15 @@ def merge_into_sales(delivery: DataFrame, sales_path: str) -> None:
 
     A resent line falls in the same month as its original, so only the delivery's months are
     searched. The table itself is the record of what was taken: after a repeat or an interruption,
-    just the missing lines are added. One merge at a time may write to a table.
+    just the missing lines are added. A table that does not exist yet is started. One merge at a
+    time may write to a table.
     """
-    sales, found = checkpoint_with(clean_lines(delivery), months=F.collect_set("month_year"))
-    stored = read_sales(delivery.sparkSession, sales_path)
-    same_months = stored.where(F.col("month_year").isin(found["months"]))
-    append_sales(unseen(sales, same_months, ["line_id"]), sales_path)
+    sales = clean_lines(delivery)
+    if exists(delivery.sparkSession, sales_path):
+        sales, found = checkpoint_with(sales, months=F.collect_set("month_year"))
+        stored = read_sales(delivery.sparkSession, sales_path)
+        sales = unseen(sales, stored.where(F.col("month_year").isin(found["months"])), ["line_id"])
+    append_sales(sales, sales_path)
 
 
 def merge_delivery(spark: SparkSession, delivery_path: str, sales_path: str) -> None:
@@ -52,10 +58,40 @@ def merge_deliveries(
     spark: SparkSession, deliveries: Iterable[DataFrame], sales_path: str
 ) -> DataFrame:
     """Merge the deliveries in turn, and report each month of the table with the lines it gained."""
-    months = read_sales(spark, sales_path).groupBy("month_year")
-    before = checkpoint(months.agg(F.count("*").alias("n_before")))
-    for delivery in deliveries:
-        merge_into_sales(delivery, sales_path)
+
+    def merge_all() -> None:
+        for delivery in deliveries:
+            merge_into_sales(delivery, sales_path)
+
+    report = track_loads(spark, sales_path, [("n_added", merge_all)])
+    return report.select("month_year", "n_lines", "n_added", "n_customers", "revenue")
+
+
+def track_loads(
+    spark: SparkSession, sales_path: str, loads: Sequence[tuple[str, Callable[[], object]]]
+) -> DataFrame:
+    """Run named loads of the sales table in turn, and report each month as a reader then sees it.
+
+    Beside its lines, customers and revenue, a month has a column per name with the lines that the
+    loads of that name gained.
+    """
+
+    def line_counts() -> Counter[str]:
+        if not exists(spark, sales_path):
+            return Counter()
+        months = read_sales(spark, sales_path).groupBy("month_year").count()
+        return Counter(dict(collect_at_most(months, _MAX_MONTHS, "months of sales")))
+
+    gains, counts = {name: Counter() for name, _ in loads}, line_counts()
+    for name, load in loads:
+        gains[name].subtract(counts)
+        load()
+        gains[name].update(counts := line_counts())
+    gained = local_table(
+        spark,
+        [(month, *(gain[month] for gain in gains.values())) for month in counts],
+        ", ".join(["month_year string", *(f"{name} bigint" for name in gains)]),
+    )
     return (
         read_sales(spark, sales_path)
         .groupBy("month_year")
@@ -64,7 +100,5 @@ def merge_deliveries(
             F.count_distinct("customer_id").alias("n_customers"),
             F.sum("total_amount").cast("double").alias("revenue"),
         )
-        .join(before, "month_year", "left")
-        .withColumn("n_added", F.col("n_lines") - F.zeroifnull("n_before"))
-        .select("month_year", "n_lines", "n_added", "n_customers", "revenue")
+        .join(gained, "month_year")
     )

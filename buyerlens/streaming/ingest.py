@@ -6,19 +6,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from buyerlens.operators.cleaning import valid_lines
-from buyerlens.schemas import RAW_LINES, STORED_SALES
+from buyerlens.jobs.deliveries import merge_into_sales
+from buyerlens.schemas import RAW_LINES
 from buyerlens.sources.files import exists, overwrite
 from buyerlens.sources.invoice_csv import parse_text_lines, text_lines
-from buyerlens.sources.workspace import local_table
-from buyerlens.streaming.feed import first_seen, start
+from buyerlens.sources.workspace import local_table, scratch_folder
+from buyerlens.streaming.feed import start
 
 
 def stream_sales(feed: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Clean the feed into the sales table ``<output>/sales``."""
-    sales = first_seen(valid_lines(feed).select(*STORED_SALES.names), ["line_id"])
-    writer = sales.writeStream.format("parquet").partitionBy("month_year")
-    return start(feed.sparkSession, writer.option("path", f"{output}/sales"), output, interval)
+    """Clean the feed into the sales table ``<output>/sales``, which other jobs may load as well.
+
+    Each batch is merged like a delivery. The table itself tells which lines were taken, from
+    whatever source, so the stream needs no state and a replayed batch adds nothing.
+    """
+    writer = feed.writeStream.foreachBatch(
+        lambda messages, _: merge_into_sales(messages, f"{output}/sales")
+    )
+    return start(feed.sparkSession, writer, output, interval)
 
 
 def stream_csv_folder(
@@ -34,9 +39,10 @@ def stream_csv_folder(
     ``<output>/quarantine``. A batch overwrites its own subfolder of both, so one that is repeated
     after a failure doubles nothing.
     """
+    parsed = scratch_folder(spark, "csv-lines")
 
     def load(lines: DataFrame, batch_id: int) -> None:
-        contents = parse_text_lines(lines)
+        contents = parse_text_lines(lines, parsed)
         overwrite(contents.quarantine()).parquet(f"{output}/quarantine/batch={batch_id}")
         overwrite(contents.records).parquet(f"{output}/landing/batch={batch_id}")
 

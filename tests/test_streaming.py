@@ -3,10 +3,13 @@
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date, datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from buyerlens.jobs.deliveries import merge_into_sales
+from buyerlens.jobs.preprocess import clean_table
 from buyerlens.operators.csv_records import HEADER
 from buyerlens.plans.sql_text import statement
 from buyerlens.schemas import SALES_COLUMNS
@@ -15,7 +18,7 @@ from buyerlens.streaming import ingest, services
 from buyerlens.streaming.feed import read_feed
 from tests import shops
 from tests.shops import Line, write_table
-from tests.support import Outage, assert_matches_sql, assert_same_rows
+from tests.support import Outage, assert_matches_sql, assert_same_rows, raw_table
 
 PUNCTUAL, LATE = datetime(2024, 3, 9, 9, 5), datetime(2024, 3, 10, 2, 30)
 OLD = Line("0", invoice_date="3/1/24 9:00")
@@ -117,6 +120,7 @@ def test_a_line_resent_from_the_history_rescores_nobody(spark, tmp_path):
     write_table(tmp_path / "inbox/0.parquet", "invoice_feed", [(1, LATE, *OLD)])
     services.follow(spark, "segments", f"{tmp_path}/inbox", f"{tmp_path}/out", shop)
     assert services.open_live_table(spark, "segments", f"{tmp_path}/out", shop).read().isEmpty()
+    assert spark.read.parquet(f"{tmp_path}/out/table/0000000001-changes").isEmpty()
 
 
 def test_streamed_sales_equal_the_cleaned_feed(spark, data_dirs, tmp_path):
@@ -128,6 +132,29 @@ def test_streamed_sales_equal_the_cleaned_feed(spark, data_dirs, tmp_path):
     assert_matches_sql(sales, data_dirs["awkward"], statement("feed_sales"))
 
 
+def test_cleaning_streams_and_merges_share_one_sales_table(spark, data_dirs, tmp_path):
+    shop, sales_path = data_dirs["awkward"], f"{tmp_path}/out/sales"
+    messages = shops.awkward()["invoice_feed"]
+
+    def follow(wave):
+        write_table(tmp_path / f"inbox/{wave}.parquet", "invoice_feed", messages[wave::3])
+        services.follow(spark, "sales", f"{tmp_path}/inbox", f"{tmp_path}/out")
+
+    def merge_and_fail(*arguments):
+        Outage.strike(merge_into_sales(*arguments))
+
+    n_cleaned = clean_table(spark, f"{shop}/invoice_lines.parquet", sales_path).count()
+    outage = pytest.raises(StreamingQueryException, match="made-up outage")
+    with patch.object(ingest, "merge_into_sales", merge_and_fail), outage:
+        follow(0)
+    assert read_sales(spark, sales_path).count() > n_cleaned
+    for _ in range(2):
+        merge_into_sales(raw_table(spark, [message[2:] for message in messages[1::3]]), sales_path)
+    follow(2)
+    sales = read_sales(spark, sales_path).select(*SALES_COLUMNS)
+    assert_matches_sql(sales, shop, statement("combined_sales"))
+
+
 def test_each_csv_file_is_loaded_once(spark, tmp_path):
     # A made-up record that every file holds twice, and a damaged line.
     lines = [HEADER, *["1,A,Mug,2,3/7/24 9:05,2.5,7,X"] * 2, "cut,short"]
