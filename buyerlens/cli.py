@@ -18,6 +18,7 @@ from buyerlens.jobs import (
     full_run,
     ledger,
     preprocess,
+    publishing,
     scoring,
     segmentation,
 )
@@ -90,16 +91,22 @@ def _add_segmentation_commands(command: Callable[..., argparse.ArgumentParser])
     from_table = command("clean", preprocess.clean_table, "raw_path", "sales_path")
     for cleaning in (from_csv, from_table):
         cleaning.add_argument("--date-formats", choices=KNOWN_FORMATS, nargs="+")
+    from_csv.add_argument("--by-header", action="store_true", help="find columns by their names")
 
     segment = command("segment", segmentation.segment_sales, "sales_path", "output")
-    segment.add_argument("--ks", type=int, nargs="+", help="the numbers of segments to try")
-    segment.add_argument("--seed", type=int)
-    segment.add_argument("--country-mode", choices=get_args(CountryMode))
+    publish = command("publish", publishing.publish_run, "sales_path", "exports_root")
+    publish.add_argument("--run-date", type=date.fromisoformat)
+    for fitting in (segment, publish):
+        fitting.add_argument("--ks", type=int, nargs="+", help="the numbers of segments to try")
+        fitting.add_argument("--seed", type=int)
+        fitting.add_argument("--country-mode", choices=get_args(CountryMode))
 
     panels = command("dashboard", dashboard.build_dashboard, "segmentation", "output")
     panels.add_argument("--rules-path")
     summary = command("summarise", dashboard.summarise_exports, "exports_root", "output")
-    summary.add_argument("--run-dates", type=date.fromisoformat, nargs="+")
+    compare = command("compare", publishing.report_runs, "exports_root", "rules_path", "output")
+    for report in (summary, compare):
+        report.add_argument("--run-dates", type=date.fromisoformat, nargs="+")
 
     everything = command("run-all", full_run.run_all, "raw_path", "output")
     everything.add_argument("--stop-after", choices=full_run.STAGES)

@@ -2,19 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+import math
+from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from buyerlens.models.projection import density_grid, scatter_sample
+from buyerlens.operators.features import FEATURE_KEY
 from buyerlens.operators.personas import cluster_personas
 from buyerlens.operators.profiles import cluster_sample, cluster_summary, kpi_cards
-from buyerlens.schemas import PERSONA_RULES
-from buyerlens.sources.files import store
-from buyerlens.sources.segment_files import read_runs, read_segments
+from buyerlens.schemas import MAP_POINTS, PERSONA_RULES, SCORE_CURVE
+from buyerlens.sources.files import is_finished, store
+from buyerlens.sources.segment_files import current_edition, read_runs, read_segments
 from buyerlens.sources.tables import read_checked
-from buyerlens.sources.workspace import checkpoint
+from buyerlens.sources.workspace import checkpoint, local_table
+
+log = logging.getLogger(__name__)
+
+_OVERVIEW = (
+    "run_date date, prediction int, number_of_customers bigint, share double,"
+    " customers_text string, recency_text string, frequency_text string, monetary_text string,"
+    " persona string, sample_ids string, n_points bigint, n_cells bigint, peak_points bigint,"
+    " best_k int"
+)
 
 
 def summarise_exports(
@@ -32,24 +47,69 @@ def build_dashboard(
 ) -> dict[str, DataFrame]:
     """Reduce the output of the segmentation job to one small table per panel of a dashboard.
 
-    Overwrites these folders under ``output`` and returns them by name:
+    ``segmentation`` is that job's output, or the folder of a published run. Without its export this
+    raises ``MissingExport`` and writes nothing; a missing map or score curve only gives a warning
+    and an empty panel. Overwrites these folders under ``output`` and returns them by name:
 
     * ``summary``: size, share and means of every cluster
     * ``cards``: the same as display text
-    * ``sample``: ten customers per cluster
-    * ``density`` and ``scatter``: the customer map as a grid and as a sample of points
-    * ``personas``: a name per cluster, if ``rules_path`` points to a table of persona rules
+    * ``sample``: the ten customers of each cluster with the smallest numbers
+    * ``personas``: a name per cluster, by the table of persona rules at ``rules_path``
+    * ``map``: the customer map as a grid
+    * ``scatter``: a sample of the map's points, if they name their customers
+    * ``curve``: the silhouette of each number of segments
     """
-    segments = checkpoint(read_segments(spark, f"{segmentation}/segments"))
-    mapped = spark.read.parquet(f"{segmentation}/projection")
+    run = current_edition(spark, segmentation) or segmentation
+    segments = checkpoint(read_segments(spark, f"{run}/segments"))
+    rules = local_table(spark, [], PERSONA_RULES)
+    if rules_path:
+        rules = read_checked(spark, rules_path, PERSONA_RULES)
+    mapped = _read_if_there(spark, f"{run}/projection", MAP_POINTS, "customer map")
+    curve = _read_if_there(spark, f"{run}/scores", SCORE_CURVE, "score curve")
     panels = {
         "summary": cluster_summary(segments),
         "cards": kpi_cards(segments),
         "sample": cluster_sample(segments),
-        "density": density_grid(mapped, "prediction"),
-        "scatter": scatter_sample(mapped, "prediction"),
+        "personas": cluster_personas(segments, rules, runs=()),
+        "map": density_grid(mapped, "prediction"),
+        "curve": curve.select(F.col("k").cast("int"), "silhouette"),
     }
-    if rules_path:
-        rules = read_checked(spark, rules_path, PERSONA_RULES)
-        panels["personas"] = cluster_personas(segments, rules, runs=())
+    if set(FEATURE_KEY) <= set(mapped.columns):
+        panels["scatter"] = scatter_sample(mapped, "prediction")
     return {name: store(panel, f"{output}/{name}") for name, panel in panels.items()}
+
+
+def overview(spark: SparkSession, dashboards: Mapping[date, Mapping[str, DataFrame]]) -> DataFrame:
+    """One row per run and cluster with the gist of each panel of ``build_dashboard``."""
+    nothing, cluster = local_table(spark, [], _OVERVIEW), ["run_date", "prediction"]
+    if not dashboards:
+        return nothing
+
+    def panel(name: str) -> DataFrame:
+        dated = [own[name].withColumn("run_date", F.lit(run)) for run, own in dashboards.items()]
+        return reduce(DataFrame.unionByName, dated)
+
+    in_order = F.sort_array(F.collect_list(F.struct("sample_no", "customer_id"))).customer_id
+    samples = panel("sample").groupBy(cluster).agg(F.array_join(in_order, ",").alias("sample_ids"))
+    crowding = {"n_points": F.sum, "n_cells": F.count, "peak_points": F.max}
+    maps = panel("map").groupBy(cluster)
+    maps = maps.agg(*[total("n_points").alias(name) for name, total in crowding.items()])
+    scored = panel("curve").where(F.abs("silhouette") < math.inf).groupBy("run_date")
+    best = scored.agg(F.min(F.struct(-F.col("silhouette"), "k")).k.alias("best_k"))
+    return (
+        panel("summary")
+        .join(panel("cards"), cluster)
+        .join(panel("personas"), cluster)
+        .join(samples, cluster)
+        .join(maps, cluster, "left")
+        .join(best, "run_date", "left")
+        .select(nothing.columns)
+        .fillna(0, list(crowding))
+    )
+
+
+def _read_if_there(spark: SparkSession, path: str, schema: StructType, what: str) -> DataFrame:
+    if is_finished(spark, path):
+        return spark.read.parquet(path)
+    log.warning("There is no %s at %s, so its panel stays empty", what, path)
+    return local_table(spark, [], schema)

@@ -63,9 +63,12 @@ def _oriented(axis: np.ndarray) -> np.ndarray:
 
 
 def density_grid(mapped: DataFrame, cluster: str, n_cells: int = 50) -> DataFrame:
-    """Points per cluster and cell of a square grid over the map, and their share of the cell."""
+    """Points per cluster and cell of a square grid over the map, and their share of the cell.
+
+    Points without a finite place are left out.
+    """
     mapped, bounds = checkpoint_with(
-        mapped.select(cluster, "x", "y"),
+        mapped.select(cluster, "x", "y").where((F.abs("x") < np.inf) & (F.abs("y") < np.inf)),
         **{axis: F.array(F.min(axis), F.max(axis)) for axis in ("x", "y")},
     )
 

@@ -16,6 +16,7 @@ from buyerlens.functions.vectors import sample_deviation
 from buyerlens.operators.columns import share_within, total_within
 from buyerlens.operators.features import NUMERIC_FEATURES
 from buyerlens.operators.ranking import top_per_group, with_rank
+from buyerlens.operators.value import by_customer_number
 from buyerlens.schemas import RFM_MEASURES
 
 PROFILE_MEASURES = (*RFM_MEASURES, "tenure", "avg_order_value")
@@ -95,9 +96,10 @@ def cluster_members(labelled: DataFrame, cluster: int) -> DataFrame:
 
 
 def cluster_sample(labelled: DataFrame, runs: Sequence[str] = (), n: int = 10) -> DataFrame:
-    """The first ``n`` rows of every cluster by customer id, the same each time."""
+    """The first ``n`` rows of every cluster by customer number, the same each time."""
     cluster = [*runs, "prediction"]
-    sample = top_per_group(labelled, cluster, ["customer_id", "country_group"], n, "sample_no")
+    order = [*by_customer_number(), "country_group"]
+    sample = top_per_group(labelled, cluster, order, n, "sample_no")
     return sample.select(*cluster, "sample_no", "customer_id", *RFM_MEASURES, "country_group")
 
 

@@ -20,23 +20,28 @@ Cluster = tuple[date, int]
 
 def migration(exports: DataFrame) -> DataFrame:
     """How customers move between the clusters of consecutive runs; -1 stands for not listed."""
-    return (
-        _overlaps(exports, run_dates(exports), reach=1)
-        .where((F.col("from_cluster") != UNLISTED) | (F.col("to_cluster") != UNLISTED))
-        .withColumn("share", share_within("n_customers", ["from_run", "from_cluster"]))
+    moves = _move_counts(exports, run_dates(exports))
+    return moves.withColumn("share", share_within("n_customers", ["from_run", "from_cluster"]))
+
+
+def with_previous_cluster(exports: DataFrame) -> DataFrame:
+    """Add ``previous_prediction``, the customer's cluster in the run before, or -1 without one."""
+    arrivals = _moves(exports, run_dates(exports)).selectExpr(
+        "to_run AS run_date", "customer_id", "from_cluster AS previous_prediction"
     )
+    joined = exports.join(arrivals, ["run_date", "customer_id"], "left")
+    return joined.fillna({"previous_prediction": UNLISTED})
 
 
 def agreement(exports: DataFrame) -> DataFrame:
     """Adjusted Rand index and purity of every two runs, over the customers that both list."""
-    runs = run_dates(exports)
     by_chance = "double(in_first) * in_second / in_all"
     adjusted_rand = (
         F.when(F.col("n_shared") < 2, None)
         .when(F.expr("in_both = in_first AND in_both = in_second"), 1.0)
         .otherwise(F.expr(f"(in_both - {by_chance}) / ((in_first + in_second) / 2D - {by_chance})"))
     )
-    return _couples_kept_together(_overlaps(exports, runs, reach=len(runs))).select(
+    return _couples_kept_together(_overlaps(exports, run_dates(exports))).select(
         F.col("from_run").alias("run_a"),
         F.col("to_run").alias("run_b"),
         "n_shared",
@@ -53,7 +58,7 @@ def align_labels(exports: DataFrame) -> DataFrame:
     """
     listed = exports.select("run_date", "prediction").distinct()
     clusters = sorted(map(tuple, collect_at_most(listed, MAX_OVERLAPS, "clusters")))
-    shared = _overlaps(exports, sorted({run for run, _ in clusters}), reach=1).where(_in_both())
+    shared = _move_counts(exports, sorted({run for run, _ in clusters})).where(_in_both())
     matches = _match_greedily(collect_at_most(shared, MAX_OVERLAPS, "pairs of clusters"))
 
     origins, rows = {}, []
@@ -84,8 +89,38 @@ def _in_both() -> Column:
     return (F.col("from_cluster") != UNLISTED) & (F.col("to_cluster") != UNLISTED)
 
 
-def _overlaps(exports: DataFrame, runs: Sequence[date], reach: int) -> DataFrame:
-    """Customers per combination of clusters, for each of ``runs`` and the ``reach`` runs after it.
+def _moves(exports: DataFrame, runs: Sequence[date]) -> DataFrame:
+    """A row per customer and two consecutive ``runs`` of which at least one lists it.
+
+    Each export row opens one step and closes another, so the work does not grow with the runs.
+    """
+    calendar, step = F.lit(list(runs)).cast("array<date>"), F.col("step")
+    place = (F.array_position(calendar, F.col("run_date")) - 1).cast("int")
+
+    def cluster(closing: int) -> Column:
+        at_this_end = F.when(F.col("closing") == closing, F.col("prediction"))
+        return F.coalesce(F.min(at_this_end), F.lit(UNLISTED))
+
+    return (
+        exports.select("*", F.posexplode(F.array(place, place - 1)).alias("closing", "step"))
+        .where(step.between(0, len(runs) - 2))
+        .groupBy("customer_id", "step")
+        .agg(
+            F.get(calendar, step).alias("from_run"),
+            F.get(calendar, step + 1).alias("to_run"),
+            cluster(closing=0).alias("from_cluster"),
+            cluster(closing=1).alias("to_cluster"),
+        )
+    )
+
+
+def _move_counts(exports: DataFrame, runs: Sequence[date]) -> DataFrame:
+    moves = _moves(exports, runs).groupBy("from_run", "to_run", "from_cluster", "to_cluster")
+    return moves.agg(F.count("*").alias("n_customers"))
+
+
+def _overlaps(exports: DataFrame, runs: Sequence[date]) -> DataFrame:
+    """Customers per combination of clusters, for every two of the ``runs``.
 
     A single shuffle gives every customer its path of clusters through all runs. Customers with
     the same path are then counted together, and only distinct paths are unfolded.
@@ -95,7 +130,7 @@ def _overlaps(exports: DataFrame, runs: Sequence[date], reach: int) -> DataFrame
         F.coalesce(F.min(F.when(F.col("run_date") == run, F.col("prediction"))), F.lit(UNLISTED))
         for run in runs
     ]
-    steps_ahead = F.slice("path", F.col("step") + 2, reach)
+    steps_ahead = F.slice("path", F.col("step") + 2, len(runs))
     return (
         exports.groupBy("customer_id")
         .agg(F.array(*steps).cast("array<int>").alias("path"))

@@ -1,21 +1,3 @@
-WITH totals AS (
-    SELECT prediction,
-           count(*) AS n,
-           [sum(recency) * 10, sum(frequency) * 100,
-            sum((monetary::VARCHAR::DECIMAL(28, 2) * 100)::HUGEINT)] AS units
-    FROM segment_exports
-    WHERE run_date = (SELECT max(run_date) FROM segment_exports)
-    GROUP BY prediction
-), rounded AS (
-    SELECT *,
-           [(u // n + (2 * (u % n) > n OR (2 * (u % n) = n AND (u // n) % 2 = 1))::INT)::BIGINT
-            FOR u IN units] AS means
-    FROM totals
-)
-SELECT prediction,
-       'Cluster ' || prediction AS cluster_label,
-       format('{:,}', n) AS customers_text,
-       format('{}.{} days', means[1] // 10, means[1] % 10) AS recency_text,
-       format('{}.{:02d} purchases', means[2] // 100, means[2] % 100) AS frequency_text,
-       '$' || format('{:,}.{:02d}', means[3] // 100, means[3] % 100) AS monetary_text
-FROM rounded
+SELECT * EXCLUDE (run_date)
+FROM ${run_kpi_cards}
+WHERE run_date = (SELECT max(run_date) FROM segment_exports)

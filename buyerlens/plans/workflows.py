@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buyerlens.jobs import dashboard, full_run, preprocess, scoring, segmentation
-from buyerlens.jobs.deliveries import monthly_deliveries
+from buyerlens.jobs import dashboard, full_run, preprocess, publishing, scoring, segmentation
+from buyerlens.jobs.deliveries import merge_into_sales, monthly_deliveries
 from buyerlens.jobs.ledger import CustomerLedger
 from buyerlens.jobs.segment_history import CurrentSegments, PersonaHistory
 from buyerlens.operators.cleaning import valid_lines
 from buyerlens.operators.columns import money_as_double
+from buyerlens.operators.joins import lookup_join
+from buyerlens.operators.runs import with_previous_cluster
 from buyerlens.operators.segments import run_dates
 from buyerlens.plans import inputs
-from buyerlens.sources.segment_files import write_runs
-from buyerlens.sources.tables import table_path
+from buyerlens.sources.files import overwrite
+from buyerlens.sources.segment_files import run_folder, write_runs, write_segments
+from buyerlens.sources.tables import read_table, table_path
 from buyerlens.sources.workspace import scratch_folder
 
+_RUNS_AT_ONCE = 6
+
 
 def segmentation_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the cleaned sales, segment them, and return the exported segments."""
@@ -37,6 +45,53 @@ def dashboard_summary_job(
     )
 
 
+def dashboard_panels_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Write every run's files, build all panels of its dashboard from them, and give their gist."""
+    output = output or scratch_folder(spark, "panels")
+    exports, rules_path = inputs.exports(spark, data_dir), table_path(data_dir, "persona_rules")
+    charts = {
+        "projection": read_table(spark, data_dir, "run_map_points"),
+        "scores": read_table(spark, data_dir, "run_scores"),
+    }
+
+    def build(run_date: date) -> dict[str, DataFrame]:
+        files, panels = (run_folder(f"{output}/{part}", run_date) for part in ("runs", "panels"))
+        this_run = F.col("run_date") == run_date
+        for name, table in charts.items():
+            if not (rows := table.where(this_run).drop("run_date")).isEmpty():
+                overwrite(rows).parquet(f"{files}/{name}")
+        write_segments(exports.where(this_run), f"{files}/segments")
+        return dashboard.build_dashboard(spark, files, panels, rules_path)
+
+    runs = run_dates(exports)
+    with ThreadPoolExecutor(_RUNS_AT_ONCE) as pool:
+        return dashboard.overview(spark, dict(zip(runs, pool.map(build, runs))))
+
+
+def publish_segmentation_runs(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Publish a run on the history and one with the feed, and follow each customer through both."""
+    output = output or scratch_folder(spark, "publishing")
+    sales_path, exports_root = f"{output}/sales", f"{output}/exports"
+    preprocess.clean_table(spark, table_path(data_dir, "invoice_lines"), sales_path)
+    first = publishing.publish_run(spark, sales_path, exports_root)
+    merge_into_sales(inputs.feed(spark, data_dir), sales_path)
+    second = publishing.publish_run(spark, sales_path, exports_root)
+
+    rules_path, runs = table_path(data_dir, "persona_rules"), list(filter(None, [first, second]))
+    reports = publishing.report_runs(spark, exports_root, rules_path, f"{output}/reports", runs)
+    exports, cluster = reports["segment_exports"], ["run_date", "prediction"]
+    rows = exports.groupBy(exports.columns).agg(F.count("*").alias("n_rows"))
+    personas = reports["personas"].select(*cluster, "persona")
+    return lookup_join(with_previous_cluster(rows), personas, cluster).select(
+        *("run_date", "customer_id", "country_group", "n_rows", "recency", "frequency", "monetary"),
+        *("prediction", "persona", "previous_prediction"),
+    )
+
+
 def full_run_with_restart(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

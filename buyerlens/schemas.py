@@ -71,6 +71,12 @@ SEGMENTS = _schema(_schema(customer_id=StringType()), _SEGMENT_FIGURES)
 
 SEGMENT_EXPORTS = _schema(_schema(customer_id=LongType()), _SEGMENT_FIGURES, run_date=DateType())
 
+MAP_POINTS = _schema(prediction=IntegerType(), x=DoubleType(), y=DoubleType())
+SCORE_CURVE = _schema(k=LongType(), silhouette=DoubleType())
+
+RUN_MAP_POINTS = _schema(_schema(run_date=DateType()), MAP_POINTS)
+RUN_SCORES = _schema(_schema(run_date=DateType()), SCORE_CURVE)
+
 MIXTURES = _schema(
     k=LongType(),
     component=LongType(),

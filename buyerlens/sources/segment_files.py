@@ -6,10 +6,11 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from buyerlens.schemas import SEGMENTS
-from buyerlens.sources.files import exists, overwrite, subfolders
+from buyerlens.sources.files import exists, is_finished, overwrite, subfolders
 from buyerlens.sources.workspace import local_table
 
 _DIALECT = {
@@ -24,6 +25,7 @@ _DIALECT = {
 ROWS_PER_FILE = 2_000_000
 
 _RUN_PREFIX = "run_date="
+_EDITION_PREFIX = "edition-"
 
 
 class MissingExport(FileNotFoundError):
@@ -36,22 +38,9 @@ def write_csv(frame: DataFrame, path: str, folder_per: Sequence[str] = ()) -> No
     writer.partitionBy(*folder_per).csv(path)
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType, only: Sequence[str] | None = None
-) -> DataFrame:
-    """Read every file under ``path``, or ``only`` under some of its subfolders.
-
-    A missing folder and a row that does not fit ``schema`` are both errors.
-    """
-    folders = [path] if only is None else [f"{path}/{name}" for name in only]
-    missing = [folder for folder in folders if not exists(spark, folder)]
-    if missing:
-        raise MissingExport(f"no export at {', '.join(missing)}; run the segmentation job first")
-    if not folders:
-        return local_table(spark, [], schema)
-    reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", basePath=path)
-    # Exports hold no nulls, so text that reads as null was the empty string.
-    return reader.schema(schema).csv(folders).select(*schema.names).fillna("")
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read every file under ``path``. A missing folder and a row that does not fit are errors."""
+    return _scan(spark, [path], schema).drop("file")
 
 
 def write_segments(labelled: DataFrame, path: str, file_format: str = "csv") -> None:
@@ -73,13 +62,60 @@ def write_runs(exports: DataFrame, root: str) -> None:
     write_csv(exports.select(*SEGMENTS.names, "run_date"), root, folder_per=["run_date"])
 
 
+def run_folder(root: str, run_date: date) -> str:
+    """Where a run lies among the exports under ``root``."""
+    return f"{root}/{_RUN_PREFIX}{run_date}"
+
+
+def next_edition(spark: SparkSession, root: str, run_date: date) -> str:
+    """An unused folder for the files of a run, which supersedes the others once it is finished."""
+    folder = run_folder(root, run_date)
+    numbers = [int(name.removeprefix(_EDITION_PREFIX)) for name in _editions(spark, folder)]
+    return f"{folder}/{_EDITION_PREFIX}{max(numbers, default=0) + 1:06d}"
+
+
+def current_edition(spark: SparkSession, folder: str) -> str | None:
+    """The newest edition in a run's folder whose export, the last thing written, is finished."""
+    newest_first = [f"{folder}/{name}" for name in reversed(_editions(spark, folder))]
+    return next((path for path in newest_first if is_finished(spark, f"{path}/segments")), None)
+
+
 def read_runs(spark: SparkSession, root: str, run_dates: Sequence[date] | None = None) -> DataFrame:
-    """Read the named runs under ``root``, or all that are there, with their ``run_date``."""
-    schema = StructType([*SEGMENTS, StructField("run_date", DateType())])
+    """Read the named runs under ``root``, or all that are there, with their ``run_date``.
+
+    A run's folder holds CSV files or editions. One with only unfinished editions is not there yet.
+    """
     if run_dates is None:
-        folders = [name for name in subfolders(spark, root) if name.startswith(_RUN_PREFIX)]
+        names = [name for name in subfolders(spark, root) if name.startswith(_RUN_PREFIX)]
+        folders = list(filter(None, (_export_in(spark, f"{root}/{name}") for name in names)))
         if not folders:
             raise MissingExport(f"no exports under {root}; run the segmentation job first")
     else:
-        folders = [f"{_RUN_PREFIX}{run_date}" for run_date in run_dates]
-    return read_csv(spark, root, schema, only=folders)
+        runs = [run_folder(root, run_date) for run_date in dict.fromkeys(run_dates)]
+        folders = [_export_in(spark, run) or f"{run}/segments" for run in runs]
+    run_date = F.regexp_extract("file", f".*/{_RUN_PREFIX}([^/]+)/", 1).cast("date")
+    return _scan(spark, folders, SEGMENTS).withColumn("run_date", run_date).drop("file")
+
+
+def _editions(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in subfolders(spark, folder) if name.startswith(_EDITION_PREFIX)]
+
+
+def _export_in(spark: SparkSession, folder: str) -> str | None:
+    if not _editions(spark, folder):
+        return folder
+    edition = current_edition(spark, folder)
+    return edition and f"{edition}/segments"
+
+
+def _scan(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
+    """The rows under the folders, each with its ``file``."""
+    missing = [folder for folder in folders if not exists(spark, folder)]
+    if missing:
+        raise MissingExport(f"no export at {', '.join(missing)}; run the segmentation job first")
+    if not folders:
+        return local_table(spark, [], schema).withColumn("file", F.lit(None).cast("string"))
+    reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST").schema(schema)
+    rows = reader.csv(list(folders)).selectExpr(*schema.names, "_metadata.file_path AS file")
+    # Exports hold no nulls, so text that reads as null was the empty string.
+    return rows.fillna("")

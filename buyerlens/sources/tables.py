@@ -12,6 +12,8 @@ DECLARED = {
     "invoice_feed": schemas.FEED,
     "csv_lines": schemas.CSV_LINES,
     "segment_exports": schemas.SEGMENT_EXPORTS,
+    "run_map_points": schemas.RUN_MAP_POINTS,
+    "run_scores": schemas.RUN_SCORES,
     "saved_mixtures": schemas.MIXTURES,
     "persona_rules": schemas.PERSONA_RULES,
 }

@@ -17,6 +17,8 @@ from buyerlens.operators.csv_records import HEADER
 from buyerlens.sources.tables import DECLARED
 
 NAN, INF = float("nan"), float("inf")
+FIRST_RUN, SECOND_RUN = date(2023, 1, 1), date(2023, 7, 1)
+JANUARY_END, JUNE_END = date(2024, 1, 31), date(2024, 6, 30)
 
 SCHEMAS = {name: to_arrow_schema(schema) for name, schema in DECLARED.items()} | {
     "lineitem": pa.schema(
@@ -164,8 +166,8 @@ def write_shop(folder: Path, tables: Mapping[str, Sequence[Sequence]]) -> str:
 
 
 def write_all(folder: Path) -> dict[str, str]:
-    """Write the awkward, the single and the empty shop, and return their folders by name."""
-    contents = {"awkward": awkward(), "single": single_sale(), "empty": {}}
+    """Write the awkward, worked, single and empty shops, and return their folders by name."""
+    contents = {"awkward": awkward(), "worked": worked(), "single": single_sale(), "empty": {}}
     return {name: write_shop(folder / name, tables) for name, tables in contents.items()}
 
 
@@ -179,6 +181,54 @@ def single_sale() -> dict[str, list]:
     }
 
 
+def worked() -> dict[str, list]:
+    """A shop small enough to analyse by hand, with ties, copies, nulls and months without sales."""
+    record = "3000000000,A,,1,1/1/24 9:00,2.5,9,North"
+    files = {
+        1: ["\ufeff" + HEADER, record, " ", "1,A,,1.5,soon,2,,North", "1,A,cut", record],
+        2: [HEADER.lower()],
+    }
+    return {
+        "invoice_lines": [
+            *[Line("1", "A", "Mug", 1, "1/1/24 9:00", 10.0, 9, "North")] * 2,
+            Line("1", "B", "Cup", 1, "1/1/24 10:00", 30.0, 9, "North"),
+            Line("2", "A", "Jug", 2, "1/11/24 9:00", 10.0, 9, "South"),
+            Line("3", "A", "?", 6, "1/1/24 9:30", 10.0, 10, "North"),
+            Line("4", "B", "CUP", 1, "1/31/24 23:59", 10.0, 11, "South"),
+            Line("5", "C", "!", 1, "6/2/24 0:00", 10.0, 11, "South"),
+            Line("6", "B", "Cup", 1, "6/2/24 12:00", 10.0, 11, "South"),
+            Line("7", "B", "Bowl", 5, "6/1/24 8:00", 10.0, 12, "north"),
+            *[Line("C8", "A", "Mug", -1, "1/2/24 9:00", 10.0, 9, "South")] * 2,
+            Line("C9", "A", "Mug", -3, "1/2/24 9:00", 10.0, 13, "North"),
+            Line("10", "A", "Mug", 1, " 1/5/2024 7:00", 10.0, 14, None),
+            Line("11", "A", "Mug", 1, "2024-03-10 02:30:00", 10.0, None, "North"),
+            Line("12", "A", "Mug", 1, "2/30/24 1:00", 10.0, 15, "North"),
+        ],
+        "csv_lines": [(file, *line) for file in files for line in enumerate(files[file], start=1)],
+        "segment_exports": [
+            (9, 7, 1, 10.0, "North", 0, FIRST_RUN),
+            (10, 7, 1, 30.0, "North", 0, FIRST_RUN),
+            (11, 1, 3, 20.0, "South", 1, FIRST_RUN),
+            (20, 3, 3, 20.0, "North", 1, FIRST_RUN),
+            (9, 0, 1, 5.0, "North", 0, SECOND_RUN),
+            (9, 0, 1, 5.0, "South", 1, SECOND_RUN),
+            *[(10, 15, 1, 5.0, "North", 1, SECOND_RUN)] * 2,
+            (11, 1, 1, 5.0, "South", 0, SECOND_RUN),
+            (21, 1, 1, 5.0, "North", 0, SECOND_RUN),
+        ],
+        "run_map_points": [
+            *[(FIRST_RUN, 0, x, 5.0) for x in (0.0, 49.0, 50.0)],
+            *[(FIRST_RUN, 1, 900.0, y) for y in (None, NAN, INF)],
+        ],
+        "run_scores": [(FIRST_RUN, *score) for score in enumerate([NAN, 0.5, 0.5, None, INF], 3)],
+        "saved_mixtures": [
+            (k, component, 1 / k, [100.0 * (component > 1), 0, 0], np.eye(3).ravel().tolist())
+            for k in range(3, 9)
+            for component in range(k)
+        ],
+    }
+
+
 def awkward() -> dict[str, list]:
     """A small shop with every kind of dirt, many ties, a dominant buyer and a flood of copies."""
     draw = random.Random(1)
@@ -189,6 +239,7 @@ def awkward() -> dict[str, list]:
         "csv_lines": _csv_lines(),
         "segment_exports": _exports(draw),
         **_order_tables(draw),
+        **_charts(draw),
     }
 
 
@@ -304,6 +355,17 @@ def _order_tables(draw: random.Random) -> dict[str, list]:
     }
 
 
+def _charts(draw: random.Random) -> dict[str, list]:
+    def number() -> float | None:
+        return draw.choice([None, NAN, INF, -INF]) if draw.random() < 0.1 else draw.randrange(9) / 7
+
+    runs = [date(2023, month, 1) for month in (1, 2, 9, 11)]
+    return {
+        "run_map_points": [(run, draw.randrange(5), number(), number()) for run in runs * 80],
+        "run_scores": [(run, k, number()) for run in runs[1:] for k in range(3, 9)],
+    }
+
+
 def _mixtures() -> list[tuple]:
     draw = np.random.default_rng(2)
     rows = []

@@ -33,7 +33,8 @@ def test_from_csv_files_to_the_dashboard(data_dirs, tmp_path):
     n_customers = pd.read_parquet(clean / "sales").customer_id.nunique()
     assert panels["summary"].number_of_customers.sum() == n_customers
     assert panels["summary"].share.sum() == pytest.approx(1)
-    assert panels["density"].n_points.sum() == len(panels["scatter"]) == n_customers
+    assert panels["map"].n_points.sum() == len(panels["scatter"]) == n_customers
+    assert sorted(panels.pop("curve").k) == [3, 4]
     clusters = set(panels["summary"].prediction)
     assert all(set(panel.prediction) == clusters for panel in panels.values()) and len(panels) == 6
 
@@ -58,6 +59,9 @@ def test_cleaning_with_a_further_date_format(spark, tmp_path):
     "arguments",
     [
         "run-all raw out --stop-after features",
+        "preprocess csv out --by-header",
+        "publish sales exports --run-date 2024-01-31 --ks 3 4",
+        "compare exports rules out --run-dates 2024-01-31",
         "train history model --k 4",
         "score history feed model out",
         "follow segments inbox out --data-dir data --interval 1minute",
