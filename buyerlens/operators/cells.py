@@ -24,24 +24,24 @@ def cut_into_cells(
 
     ``points`` is a checkpoint in which no vector occurs more than ``cell_size`` times. Rows also
     get a ``radius``: the diagonal of their cell's parent, which holds over ``cell_size`` points.
+    Only the cells are stored level by level. The points find their way down again in each pass,
+    and are stored once at the end.
     """
     placed = points.withColumns({"cell": F.lit(""), "radius": F.lit(float("inf"))})
     cells, largest, levels = _describe_cells(placed, dims), n_points, []
     digit = cuts_below(F.get("vector", "axis"), F.col("cuts")).cast("string")
     while largest > cell_size:
         crowded = cells.where(F.col("size") > cell_size).select("cell", "axis", "cuts", "diagonal")
-        placed = checkpoint(
-            lookup_join(placed, crowded, ["cell"], "left", stored=True).select(
-                *points.columns,
-                F.concat_ws("", "cell", digit).alias("cell"),
-                F.least("radius", "diagonal").alias("radius"),
-            )
+        placed = lookup_join(placed, crowded, ["cell"], "left").select(
+            *points.columns,
+            F.concat_ws("", "cell", digit).alias("cell"),
+            F.least("radius", "diagonal").alias("radius"),
         )
         newly_placed = placed.where(F.length("cell") > len(levels))
         cells, found = checkpoint_with(_describe_cells(newly_placed, dims), largest=F.max("size"))
         levels.append(cells)
         largest = found["largest"]
-    return placed, levels
+    return checkpoint(placed) if levels else placed, levels
 
 
 def cells_within_reach(searchers: DataFrame, levels: Sequence[DataFrame], dims: int) -> DataFrame:

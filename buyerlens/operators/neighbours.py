@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.operators.arrow import split_by_key, to_lists, to_matrix
@@ -27,6 +27,8 @@ from buyerlens.sources.workspace import checkpoint, checkpoint_with
 _SEARCHER = ["cell", "customer_id", "vector", "radius"]
 _SEARCHERS_AT_ONCE = 64
 _MIN_RESIDENTS_PER_TASK = 1000
+# A cell with more visitors than so many times the cell size is copied, to share them out.
+_VISITORS_PER_PLACE = 8
 # Bounds are widened by this share, so that rounding cannot hide a neighbour.
 _SLACK = 1e-12
 
@@ -68,11 +70,26 @@ def _among_residents(
             "customer_id", "vector", radius.alias("radius"), F.col("cell").alias("home")
         )
         visits = cells_within_reach(searchers, levels, dims).where("cell <> home")
-        results = results.unionByName(_search(placed, visits, n, n_tasks))
+        hosts, visits = _share_out(placed, visits, _VISITORS_PER_PLACE * cell_size)
+        results = results.unionByName(_search(hosts, visits, n, n_tasks))
     found = F.inline(F.arrays_zip("neighbour_ids", "distances"))
     return results.select("customer_id", found.alias("neighbour_id", "distance"))
 
 
+def _share_out(residents: DataFrame, visits: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
+    """Give each cell a copy per ``limit`` visitors, and deal its visitors over the copies."""
+    crowds = visits.groupBy("cell").agg(F.ceil(F.count("*") / limit).alias("n_copies"))
+    crowds = checkpoint(crowds.where(F.col("n_copies") > 1))
+
+    def in_copy(rows: DataFrame, copy: Column) -> DataFrame:
+        counted = lookup_join(rows, crowds, ["cell"], "left").fillna({"n_copies": 1})
+        return counted.withColumn("copy", copy).withColumn("cell", F.concat_ws("/", "cell", "copy"))
+
+    every_copy = F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1))
+    one_copy = F.pmod(F.xxhash64("customer_id"), "n_copies")
+    return in_copy(residents, every_copy), in_copy(visits, one_copy)
+
+
 def _in_crowds(points: DataFrame, residents: DataFrame, n: int) -> DataFrame:
     """Customers beyond a point's ``n + 1`` residents have those residents at distance 0."""
     crowds = residents.groupBy("vector").agg(F.collect_list("customer_id").alias("resident_ids"))

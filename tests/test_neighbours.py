@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
+from buyerlens.operators import neighbours
 from buyerlens.operators.features import LOG_FEATURES
 from buyerlens.operators.neighbours import nearest_neighbours
 from buyerlens.sources.workspace import local_table
@@ -45,6 +46,21 @@ def test_search_across_many_cells_with_a_crowd_ties_and_outliers(spark):
     assert_true_neighbours(search(spark, vectors, cell_size=24), pd.DataFrame(vectors))
 
 
+def test_the_visitors_of_a_popular_cell_are_shared_out(spark, monkeypatch):
+    searchers, search_cells = [], neighbours._search
+
+    def watched(residents, visits, *settings):
+        searchers.append(visits)
+        return search_cells(residents, visits, *settings)
+
+    monkeypatch.setattr(neighbours, "_search", watched)
+    monkeypatch.setattr(neighbours, "_VISITORS_PER_PLACE", 1)
+    vectors = np.random.default_rng(0).normal(size=(400, 8))
+    assert_true_neighbours(search(spark, vectors, cell_size=40), pd.DataFrame(vectors))
+    loads = [row["count"] for row in searchers[-1].groupBy("cell").count().collect()]
+    assert sum(loads) > 3000 and max(loads) < 2 * 40
+
+
 def test_fewer_customers_than_neighbours_asked_for(spark):
     vectors = [[0.0], [1.0], [1.0]]
     assert_true_neighbours(search(spark, vectors), pd.DataFrame(vectors))
