@@ -24,7 +24,8 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory) -> dict[str, str]:
-    samples = os.environ["TEST_DATA_DIR"]
+    if not (samples := os.environ.get("TEST_DATA_DIR")):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
     given = {"small": f"{samples}/sf0.001", "medium": f"{samples}/sf0.01"}
     return given | shops.write_all(tmp_path_factory.mktemp("shops"))
 

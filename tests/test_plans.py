@@ -6,12 +6,15 @@ import pytest
 
 from buyerlens.operators import profiles, quality
 from buyerlens.operators.cleaning import valid_lines
+from buyerlens.operators.csv_records import HEADER
 from buyerlens.operators.customers import customer_totals, purchase_facts
+from buyerlens.operators.joins import BROADCAST_BYTES, matching, unseen
 from buyerlens.plans import inputs
 from buyerlens.sources.fact_table import new_facts, write_facts
+from buyerlens.sources.invoice_csv import read_invoice_csv
 from buyerlens.sources.sales_table import read_sales
 from tests.shops import Line
-from tests.support import for_results, raw_table
+from tests.support import for_results, raw_table, settings
 
 
 @pytest.fixture
@@ -38,6 +41,7 @@ def test_customer_totals_scan_once_and_skip_what_they_do_not_use(spark, data_dir
     plan = plan_of(customer_totals(inputs.sales(spark, data_dirs["small"])))
     assert count_steps(plan, "Scan parquet") == 1
     assert "lower(" not in plan and "unhex(" not in plan
+    assert not re.search(r"hashpartitioning\(.*description#\d+,", plan)
 
 
 @for_results("clean_sales", "small")
@@ -48,10 +52,39 @@ def test_stored_sales_are_pruned_by_month_and_column(spark, result, plan_of):
     assert not re.search(r"ReadSchema:.*(description|line_id)", plan)
 
 
-def test_the_search_for_resent_lines_skips_older_days(spark, tmp_path, plan_of):
-    facts = purchase_facts(valid_lines(raw_table(spark, [Line(invoice_date="3/7/24 9:05")])))
-    plan = plan_of(new_facts(facts, write_facts(facts, str(tmp_path))))
-    assert re.search(r"PushedFilters:.*GreaterThanOrEqual\(day,2024-03-07\)", plan)
+def test_a_late_line_does_not_pull_in_the_months_between(spark, tmp_path, plan_of):
+    def facts(*months):
+        lines = [Line(invoice_date=f"{month}/7/24 9:05") for month in months]
+        return purchase_facts(valid_lines(raw_table(spark, lines))).distinct()
+
+    plan = plan_of(new_facts(facts(3, 8), write_facts(facts(*range(1, 9)), str(tmp_path))))
+    folders, pages = (re.search(f"{kind}Filters:.*", plan)[0] for kind in ("Partition", "Pushed"))
+    assert set(re.findall(r"2024-\d+", folders)) == {"2024-03", "2024-08"}
+    assert set(re.findall(r"2024-[\d-]+", pages)) == {"2024-03-07", "2024-08-07"}
+
+
+def matches(batch, stored, keys):
+    return matching(stored, batch, keys)[1]
+
+
+@pytest.mark.parametrize("search", [unseen, matches])
+def test_a_large_delivery_shuffles_no_unrelated_rows(spark, plan_of, search):
+    def rows_shuffled(n_stored):
+        found = search(spark.range(-500, 500), spark.range(n_stored), ["id"])
+        assert len(found.collect()) == 500
+        counts = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan_of(found))
+        return sum(map(float, counts))
+
+    with settings(spark, {BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert 1500 <= rows_shuffled(200_000) <= rows_shuffled(20_000) + 10 < 4000
+
+
+def test_a_look_at_bad_csv_lines_skips_the_good_ones(spark, tmp_path, plan_of):
+    # A made-up record and a damaged line.
+    (tmp_path / "a.csv").write_text(f"{HEADER}\n1,A,Mug,2,3/7/24 9:05,2.5,7,X\ncut,short")
+    contents = read_invoice_csv(spark, str(tmp_path))
+    for table in (contents.quarantine(), contents.set_aside.groupBy("line_class").count()):
+        assert re.search(r"PartitionFilters:.*NOT \(line_class#\d+ = good\)", plan_of(table))
 
 
 def test_the_profile_of_all_columns_takes_one_scan(spark, data_dirs, plan_of):

@@ -12,7 +12,7 @@ from buyerlens.operators.cleaning import clean_lines
 from buyerlens.operators.csv_records import HEADER
 from buyerlens.schemas import SALES_COLUMNS, SEGMENTS
 from buyerlens.sources import segment_files
-from buyerlens.sources.invoice_csv import read_invoice_csv
+from buyerlens.sources.invoice_csv import read_by_header, read_invoice_csv
 from buyerlens.sources.keyed_table import KeyedTable
 from buyerlens.sources.sales_table import read_foreign_sales, read_sales, write_sales
 from buyerlens.sources.workspace import (
@@ -23,7 +23,7 @@ from buyerlens.sources.workspace import (
     shared_folder,
 )
 from tests.shops import ODD_NAMES, Line
-from tests.support import assert_same_rows, raw_table, settings
+from tests.support import assert_same_rows, for_results, raw_table, settings
 
 PAIRS = "key int, value string"
 
@@ -48,6 +48,52 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_
     )
 
 
+def test_headers_are_reported_and_can_assign_the_columns(spark, tmp_path):
+    # Made-up files that all hold the same record, 50 times, and a damaged line.
+    record = ["1", "A", '"Mug, tall"', "2", "3/7/24 9:05", "5", "7", "X"]
+    typed = ("1", "A", "Mug, tall", 2, "3/7/24 9:05", 5.0, 7, "X")
+    names = HEADER.upper().split(",")
+    orders = {"standard": range(8), "swapped": (0, 1, 2, 5, 4, 3, 6, 7), "rotated": range(-1, 7)}
+    for name, order in {**orders, "missing": range(8)}.items():
+        header = ",".join(f'"{names[place]}"' for place in order)
+        lines = [header][: name in orders] + [",".join(record[place] for place in order)] * 50
+        (tmp_path / name).write_text("\ufeff" + "\n".join([*lines, "cut"]), encoding="utf-8")
+    (tmp_path / "empty file").touch()
+    kinds = {"standard": "standard", "swapped": "reordered", "rotated": "reordered"}
+    kinds["missing"] = "missing"
+
+    def by_file(table, *columns):
+        return table.select(F.substring_index("source_file", "/", -1), *columns).collect()
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+        by_name = read_by_header(spark, str(tmp_path))
+        by_place = read_invoice_csv(spark, str(tmp_path))
+    assert_same_rows(by_file(by_place.headers, "header_kind"), kinds.items())
+    assert_same_rows(
+        by_file(by_name.headers, "header_kind"), [*kinds.items(), ("empty%20file", "missing")]
+    )
+    assert dict(by_file(by_name.headers, "column_order"))["rotated"][0] == "country"
+    assert_same_rows(
+        by_file(by_name.records, *by_name.records.columns[1:]),
+        [
+            (name, line + (name in orders), kind, *typed)
+            for name, kind in kinds.items()
+            for line in range(1, 51)
+        ],
+    )
+    assert_same_rows(
+        by_file(by_name.quarantine(), "line_no"), [(name, 51 + (name in orders)) for name in kinds]
+    )
+
+
+@for_results("read_sales_csv", "worked")
+def test_archived_lines_that_are_no_records_go_to_the_quarantine(spark, result):
+    assert_same_rows(
+        spark.read.parquet(str(result.output)).collect(),
+        [(1, 4, "1,A,,1.5,soon,2,,North", "mistyped"), (1, 5, "1,A,cut", "malformed")],
+    )
+
+
 def test_segment_exports_return_any_text_and_number_unchanged(spark, tmp_path):
     names = [*ODD_NAMES, "\0", "nul\0inside", "\ufeff", '""', "\n", "\t"]
     rows = [(f"00{i}", i, 2**40, 0.1 * 10**i, name, i % 3) for i, name in enumerate(names)]
