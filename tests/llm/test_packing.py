@@ -64,7 +64,9 @@ def test_sample_documents(spark, corpus_dir, library_ids):
     expected = brute_force.pieces(documents, library_ids, 1024)
     assert_same_rows([row[:5] for row in placed], [(*p[:4], zlib.crc32(p[4])) for p in expected])
     fills = sequence_fills(placed, 1024)
-    assert len(fills) <= math.ceil(fills.total() / 1024) + 1
+    assert len(fills) <= len(best_fit_decreasing([row.length for row in placed], 1024))
+    # The bound by volume can be out of reach where nearly full pieces outnumber the tiny ones.
+    assert len(fills) <= 1.0025 * math.ceil(fills.total() / 1024)
 
 
 @pytest.mark.parametrize("documents", [ODD_DOCUMENTS, []], ids=["odd", "empty"])
