@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the data
-folder with the labelled examples and the benchmark. The first four only remove rows, and leave all
-columns as they are, whatever their names. Every stage reads whole texts and takes an empty table.
+Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the
+data folder with the labelled examples and the benchmark. The first four only remove rows, and leave
+all columns as they are, whatever their names. All stages read whole texts and take an empty table.
 """
 
 from __future__ import annotations
@@ -65,9 +65,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``. Each writes Parquet under ``output``, for the next to read.
+    """Apply all stages to ``documents``. Each hands its result on as Parquet under ``output``.
 
-    It must be unused, and by default is a new folder under ``spark.checkpoint.dir``.
+    That folder must be unused, and by default is a new folder under ``spark.checkpoint.dir``.
     """
     folder = output or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
