@@ -18,7 +18,7 @@ def normalise_text(text: Column | str, keep: str = "a-z0-9 ") -> Column:
     return F.regexp_replace(F.lower(F.trim(text)), rf"(?s)\G([{keep}]*+).", "$1")
 
 
-def row_digest(columns: Sequence[str]) -> Column:
+def row_digest(columns: Sequence[str | Column]) -> Column:
     """A 128-bit identity for the exact values of ``columns``, from two differently seeded hashes.
 
     Each value is hashed on its own, so separators inside a value cannot make two rows look alike.

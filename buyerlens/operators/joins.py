@@ -74,17 +74,20 @@ def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     A Bloom filter of at most ``_SIEVE_SLOTS`` words is broadcast, however many keys are wanted. It
     lets about one in a hundred others through at ten million keys, and gradually more beyond.
     """
-    hashed = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    return _probe(rows, wanted, keys).where("_likely").drop("_likely")
 
-    def bit(number: int) -> Column:
-        place = F.shiftright(hashed, 6 * number).bitwiseAND(63).cast("int")
-        return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
 
-    slot = F.shiftright(hashed, 18).bitwiseAND(_SIEVE_SLOTS - 1).alias("_slot")
-    bits = bit(0).bitwiseOR(bit(1)).bitwiseOR(bit(2))
-    words = wanted.groupBy(slot).agg(F.bit_or(bits).alias("_word"))
-    probed = rows.select("*", slot).join(F.broadcast(words), "_slot")
-    return probed.where(F.col("_word").bitwiseAND(bits) == bits).drop("_slot", "_word")
+def sparse_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left ``lookup_join`` for wide rows of which few have a match; only those are shuffled.
+
+    If the table is too large to broadcast, the rows are read twice.
+    """
+    table = checkpoint(table)
+    if _is_small(table):
+        return rows.join(F.broadcast(table), list(keys), "left")
+    likely = salted_join(checkpoint(sieve(rows, table, keys)), table, keys, "left")
+    others = _probe(rows, table, keys).where("NOT _likely").drop("_likely")
+    return likely.unionByName(others, allowMissingColumns=True)
 
 
 def matching(
@@ -118,6 +121,22 @@ def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFram
     return batch.join(seen, list(keys), "left_anti")
 
 
+def _probe(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``_likely``, the answer of a Bloom filter that sets three bits of one word per key."""
+    hashed = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+
+    def bit(number: int) -> Column:
+        place = F.shiftright(hashed, 6 * number).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+    slot = F.shiftright(hashed, 18).bitwiseAND(_SIEVE_SLOTS - 1).alias("_slot")
+    bits = bit(0).bitwiseOR(bit(1)).bitwiseOR(bit(2))
+    words = wanted.groupBy(slot).agg(F.bit_or(bits).alias("_word"))
+    probed = rows.select("*", slot).join(F.broadcast(words), "_slot", "left")
+    is_likely = F.col("_word").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.withColumn("_likely", is_likely).drop("_slot", "_word")
+
+
 def _setting(frame: DataFrame, key: str) -> float:
     return float(frame.sparkSession.conf.get(key, str(_DEFAULTS[key])))
 

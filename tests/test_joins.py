@@ -68,3 +68,15 @@ def test_analyses_are_the_same_when_nothing_is_broadcast(spark, data_dirs, name)
     shop = data_dirs["awkward"]
     with settings(spark, TOO_LARGE_TO_BROADCAST):
         assert_matches_sql(ANALYSES[name](spark, shop), shop, statement(name))
+
+
+@pytest.mark.usefixtures("either_path")
+def test_a_sparse_join_equals_a_left_join(skewed, names, monkeypatch):
+    monkeypatch.setattr(joins, "_SIEVE_SLOTS", 16)
+    found = joins.sparse_join(skewed, names, ["key"])
+    assert_same_rows(found.collect(), skewed.join(names, "key", "left").collect())
+
+
+def test_the_sieve_keeps_every_wanted_row_and_few_others(spark, names):
+    kept = joins.sieve(spark.range(100_000).toDF("key"), names, ["key"]).collect()
+    assert set(range(400)) <= {row.key for row in kept} and len(kept) < 410
