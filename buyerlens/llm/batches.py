@@ -85,13 +85,12 @@ def sliced(
 
 
 def text_udf(
-    function: Callable[..., pa.Array], returns: str, n_bytes: int = SLICE_BYTES
-) -> Callable[..., Column]:
-    """A function of texts, and of any further columns, that Spark applies slice by slice."""
+    function: Callable[[pa.Array], pa.Array], returns: str, n_bytes: int = SLICE_BYTES
+) -> Callable[[Column | str], Column]:
+    """A function of texts that Spark applies slice by slice."""
 
-    def apply(*columns: pa.Array) -> pa.Array:
-        cuts = slices(columns[0], n_bytes)
-        return pa.concat_arrays([function(*(column[cut] for column in columns)) for cut in cuts])
+    def apply(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([function(texts[rows]) for rows in slices(texts, n_bytes)])
 
     # Otherwise Spark may run the function once for a filter and again for the output.
     return F.arrow_udf(apply, returns).asNondeterministic()

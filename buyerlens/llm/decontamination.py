@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.llm.columns import ascii_lower, row_key, whole_text
-from buyerlens.operators.joins import lookup_join, sieve
+from buyerlens.operators.joins import lookup_join, sieve, sparse_join
 from buyerlens.sources.workspace import checkpoint, checkpoint_with
 
 # Every ASCII character but letters and digits.
@@ -98,7 +98,7 @@ def _with_hits(
     texts = documents.select(key, _words(ascii_lower(whole_text(text_column))).alias("words"))
     hits = _summarise(_occurrences(texts, benchmark, window_words), min_percent)
     keyed = documents.select(key, F.struct("*").alias("document"))
-    return lookup_join(keyed, hits, ["key"], "left")
+    return sparse_join(keyed, hits, ["key"])
 
 
 def _words(text: Column) -> Column:

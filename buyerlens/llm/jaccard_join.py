@@ -25,7 +25,7 @@ from buyerlens.llm.columns import row_key
 from buyerlens.llm.components import connected_components
 from buyerlens.llm.divide_skip import Cell, ShingleSet
 from buyerlens.llm.shingle_lists import invert
-from buyerlens.operators.joins import lookup_join
+from buyerlens.operators.joins import lookup_join, sparse_join
 from buyerlens.session import shuffle_partitions
 from buyerlens.sources.workspace import checkpoint
 
@@ -108,8 +108,9 @@ def drop_near_duplicates(
         .count()
         .where(~F.col("stays_once") | (F.col("count") > 1))
     )
-    keyed = documents.select(row_key(id_column, text_column).alias("key"), F.struct("*").alias("row"))
-    marked = lookup_join(keyed, doubtful, ["key"], "left")
+    key = row_key(id_column, text_column).alias("key")
+    keyed = documents.select(key, F.struct("*").alias("row"))
+    marked = sparse_join(keyed, doubtful, ["key"])
     repeated = marked.where("stays_once").dropDuplicates(["key"])
     return marked.where(F.col("stays_once").isNull()).union(repeated).select("row.*")
 

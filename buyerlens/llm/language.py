@@ -7,7 +7,7 @@ The posterior of a language is proportional to three factors:
 * a prior that is smoothed from the corpus down through address suffix and domain to the host.
 
 The prior sums what the texts alone say, by grouped aggregation. Each row's own text is taken out of
-the sums again, so that it does not count twice.
+the sums again, so that it does not count twice. Texts are scored once and are never shuffled.
 """
 
 from __future__ import annotations
@@ -19,12 +19,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from buyerlens.functions.text import row_digest
 from buyerlens.llm.batches import text_udf
 from buyerlens.llm.columns import host_of, whole_text
 from buyerlens.llm.language_profiles import UNDETERMINED, LanguageProfiles, language_code
 from buyerlens.operators.arrow import to_lists, to_matrix
-from buyerlens.operators.joins import lookup_join
-from buyerlens.sources.workspace import checkpoint_with
+from buyerlens.operators.joins import lookup_join, sparse_join
+from buyerlens.sources.workspace import checkpoint, checkpoint_with
 
 # Country suffixes whose sites mostly write one language.
 _SUFFIXES = {
@@ -62,15 +63,16 @@ def visible_text(html: str | Column) -> Column:
 def identify_languages(
     rows: DataFrame,
     profiles: LanguageProfiles,
-    text: str | Column = "text",
-    declared: str | Column | None = None,
-    address: str | Column | None = None,
+    text: str = "text",
+    declared: str | None = None,
+    address: str | None = None,
     smoothing: float = 5.0,
 ) -> DataFrame:
-    """Add the likeliest ``language``, its posterior as ``confidence``, and ``text_language``.
+    """In place of the column ``text``, give ``language``, ``confidence`` and ``text_language``.
 
-    ``text_language`` is what the whole text says alone. ``address`` is a URL or a host name, and
-    each level of the prior takes the level above as ``smoothing`` rows.
+    These are the likeliest language, its posterior, and what the whole text says alone. The column
+    ``declared`` holds language tags, and ``address`` URLs or host names. Each level of the prior
+    takes the level above as ``smoothing`` rows.
 
     A text that fits no profile is ``und``. One that is null, empty or without letters is ``und``
     with confidence 0. A null or unknown declaration is no evidence, and rows without an address
@@ -78,60 +80,71 @@ def identify_languages(
     stay, and an empty table stays empty. Other columns pass through, but for those with the three
     names, which are replaced.
     """
-    judged = _judge(rows, profiles, text, declared, address, smoothing)
-    added = judged.select("verdict.*").columns
-    passed = [F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in added]
+    textless = F.struct("*").withField(text, F.lit(0)).alias("row")
+    judged = _judge(rows.select(textless, *_clues(text, declared, address)), profiles, smoothing)
+    gone = (text.lower(), *judged.select("verdict.*").columns)
+    passed = [F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in gone]
     return judged.select(*passed, "verdict.*")
 
 
 def keep_languages(
     rows: DataFrame,
     profiles: LanguageProfiles,
-    text: str | Column = "text",
-    declared: str | Column | None = None,
-    address: str | Column | None = None,
+    text: str = "text",
+    declared: str | None = None,
+    address: str | None = None,
     smoothing: float = 5.0,
     wanted: Sequence[str] | None = None,
     min_confidence: float = 0.65,
 ) -> DataFrame:
     """The rows, unchanged, that are confidently in a wanted language.
 
-    By default those are all languages with a profile. If there is none, all texts with letters stay.
+    By default those are all languages with a profile. Without any, all texts with letters stay.
     """
     if wanted is None:
         wanted = profiles.languages[:-1] or [UNDETERMINED]
     verdict = F.col("verdict")
     is_kept = verdict.language.isin(*wanted) & (verdict.confidence >= min_confidence)
-    return _judge(rows, profiles, text, declared, address, smoothing).where(is_kept).select("row.*")
+    clues = _clues(text, declared, address)
+    key = row_digest(clues)
+    judged = _judge(rows.select(key.alias("row"), *clues), profiles, smoothing)
+    rejected = judged.where(~is_kept).selectExpr("row AS key", "true AS rejected").distinct()
+    keyed = rows.select(key.alias("key"), F.struct("*").alias("row"))
+    return sparse_join(keyed, rejected, ["key"]).where(F.isnull("rejected")).select("row.*")
 
 
-def _judge(
-    rows: DataFrame,
-    profiles: LanguageProfiles,
-    text: str | Column,
-    declared: str | Column | None,
-    address: str | Column | None,
-    smoothing: float,
-) -> DataFrame:
-    """Every input row as the struct ``row``, beside its ``verdict``."""
+def _clues(text: str, declared: str | None, address: str | None) -> list[Column]:
+    """The text, the declared language and the host, none of which is null."""
+    return [whole_text(text), language_code(declared or F.lit("")), host_of(address or F.lit(""))]
+
+
+def _judge(clues: DataFrame, profiles: LanguageProfiles, smoothing: float) -> DataFrame:
+    """From any ``row`` value followed by the three clues, that value beside its ``verdict``."""
     languages = profiles.languages
-    evidence = rows.select(
-        F.struct("*").alias("row"),
-        whole_text(text).alias("text"),
-        _place(language_code(F.lit("") if declared is None else declared), languages).alias("claim"),
-        host_of(F.lit("") if address is None else address).alias("host"),
+
+    def weigh(texts: pa.Array) -> pa.Array:
+        logs, widths = profiles.log_likelihoods(texts), np.full(len(texts), len(languages))
+        columns = [to_lists(values.ravel(), widths) for values in (logs, _votes(logs))]
+        return pa.StructArray.from_arrays(columns, ["logs", "votes"])
+
+    weighed = text_udf(weigh, "logs array<double>, votes array<double>")("text")
+    evidence = checkpoint(
+        clues.toDF("row", "text", "claim", "host")
+        .withColumns({"claim": _place(F.col("claim"), languages), "weighed": weighed})
+        .select("row", "claim", "host", "weighed.*")
     )
-    hosts, corpus = _tally(evidence, profiles)
+    hosts, corpus = _tally(evidence, languages)
     votes = np.array(corpus["votes"], float)
     reliability = (corpus["n_agreeing"] + 0.9 * smoothing) / (corpus["n_claims"] + smoothing)
     reliability = min(max(reliability, 1 / len(languages)), _MAX_RELIABILITY)
     claim_odds = reliability / (1 - reliability) * max(len(languages) - 1, 1)
 
-    def fuse(texts: pa.Array, claim: pa.Array, usual: pa.Array, *levels: pa.Array) -> pa.Array:
+    @F.arrow_udf(_VERDICT)
+    def fuse(logs: pa.Array, claim: pa.Array, usual: pa.Array, *levels: pa.Array) -> pa.Array:
         def odds_on(places: pa.Array, odds: float) -> np.ndarray:
             return np.where(places.to_numpy()[:, None] == np.arange(len(languages)), odds, 1)
 
-        log_likelihoods = profiles.log_likelihoods(texts)
+        log_likelihoods = to_matrix(logs)
         own = _votes(log_likelihoods)
         prior = _shares((np.maximum(votes - own, 0) + 1) * odds_on(usual, _SUFFIX_ODDS))
         for level in levels:
@@ -146,24 +159,17 @@ def _judge(
         }
         return pa.record_batch(verdict).to_struct_array()
 
-    clues = ("text", "claim", "usual", "suffix_votes", "domain_votes", "host_votes")
-    joined = lookup_join(evidence, hosts, ["host"])
-    return joined.select("row", text_udf(fuse, _VERDICT)(*clues).alias("verdict"))
+    verdict = fuse("logs", "claim", "usual", "suffix_votes", "domain_votes", "host_votes")
+    joined = lookup_join(evidence, hosts, ["host"], stored=True)
+    return joined.select("row", verdict.alias("verdict"))
 
 
-def _tally(evidence: DataFrame, profiles: LanguageProfiles) -> tuple[DataFrame, dict]:
+def _tally(evidence: DataFrame, languages: Sequence[str]) -> tuple[DataFrame, dict]:
     """Each host with the votes of its three levels, and the totals of the corpus."""
-    languages = profiles.languages
-
-    def vote(texts: pa.Array) -> pa.Array:
-        votes = _votes(profiles.log_likelihoods(texts))
-        return to_lists(votes.ravel(), np.full(len(texts), len(languages)))
-
     summed = F.array([F.zeroifnull(F.sum(F.get("votes", i))) for i in range(len(languages))])
     agreement = F.when(F.array_max("votes") > 0, F.get("votes", "claim"))
     hosts = (
-        evidence.select("host", "claim", text_udf(vote, "array<double>")("text").alias("votes"))
-        .groupBy("host")
+        evidence.groupBy("host")
         .agg(
             F.count(agreement).alias("n_claims"),
             F.sum(agreement).alias("n_agreeing"),

@@ -57,7 +57,8 @@ class LanguageProfiles:
             for batch in sliced(batches, "text"):
                 for language in batch["language"].unique().to_pylist():
                     texts = batch["text"].filter(pc.equal(batch["language"], language))
-                    counts[language] += np.bincount(trigram_buckets(texts)[0], minlength=_BUCKETS + 1)
+                    buckets, _ = trigram_buckets(texts)
+                    counts[language] += np.bincount(buckets, minlength=_BUCKETS + 1)
             for language, n in counts.items():
                 seen = np.flatnonzero(n[1:])
                 cells = languages.index(language) * _BUCKETS + seen

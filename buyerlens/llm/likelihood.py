@@ -63,12 +63,7 @@ def score_documents(
         whole_text(text_column).alias("text"),
     )
     counts = checkpoint(_count_tokens(texts))
-    level = F.floor(4 * F.log2("n_all"))
-    levels = counts.groupBy(level).agg(F.count("*"), F.sum("n_train"), F.count_if(counts.n_train > 0))
-    levels = sorted(levels.collect(), reverse=True)
-    n_train, n_distinct = (sum(row[place] for row in levels) for place in (2, 3))
-    fitting = zip(levels, accumulate(row[1] for row in levels))
-    lowest = min((row[0] for row, n in fitting if n <= max_common_words), default=math.inf)
+    n_train, n_distinct, is_common = _summarise(counts, max_common_words)
 
     log_weights = vocabulary.log_weights
     for _ in range(rounds):
@@ -80,7 +75,7 @@ def score_documents(
     tokens = checkpoint(
         counts.select(
             "token",
-            ((level >= lowest) & (F.octet_length("token") <= _LONGEST_COMMON_WORD)).alias("common"),
+            is_common.alias("common"),
             (F.col("n_train") > 0).cast("long").alias("n_known"),
             F.log10(share).alias("base_score"),
             _log10_marginal(vocabulary, log_weights).alias("score"),
@@ -123,7 +118,24 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
     )
 
 
-def _expected_uses(counts: DataFrame, vocabulary: Vocabulary, log_weights: np.ndarray) -> np.ndarray:
+def _summarise(counts: DataFrame, max_common_words: int) -> tuple[int, int, Column]:
+    """All and distinct training tokens, and a test that only so many frequent tokens pass."""
+    level = F.floor(4 * F.log2("n_all"))
+    histogram = counts.groupBy(level.alias("level")).agg(
+        F.count("*").alias("n_tokens"),
+        F.sum("n_train").alias("n_train"),
+        F.count_if(F.col("n_train") > 0).alias("n_distinct"),
+    )
+    levels = sorted(histogram.collect(), reverse=True)
+    running = zip(levels, accumulate(row.n_tokens for row in levels))
+    lowest = min((row.level for row, n in running if n <= max_common_words), default=math.inf)
+    is_common = (level >= lowest) & (F.octet_length("token") <= _LONGEST_COMMON_WORD)
+    return sum(row.n_train for row in levels), sum(row.n_distinct for row in levels), is_common
+
+
+def _expected_uses(
+    counts: DataFrame, vocabulary: Vocabulary, log_weights: np.ndarray
+) -> np.ndarray:
     """How often each piece, and the end, is expected in the training texts."""
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -55,7 +55,8 @@ _BYTES = {
 def text_features(texts: pa.Array) -> np.ndarray:
     """A row of ``FEATURES`` for each text; all are 0 for one without words."""
     data, bounds = utf8(texts)
-    histograms = np.array([np.bincount(text, minlength=256) for text in np.split(data, bounds[1:-1])])
+    each_text = np.split(data, bounds[1:-1])
+    histograms = np.array([np.bincount(text, minlength=256) for text in each_text])
     n = {kind: histograms[:, list(values)].sum(axis=1) for kind, values in _BYTES.items()}
     words = Words.of(texts)
     n_words, n_bytes = np.diff(words.bounds), row_sums(words.lengths, words.bounds)

@@ -101,7 +101,7 @@ def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document and every page; a row has a ``doc_id`` or a ``page_id``.
 
     A page gives its text, markup and URL as evidence, and a document its text and source. The
-    profiles learn from ``lang`` of the documents that are not held out, and ``lang`` is no evidence.
+    profiles learn from ``lang`` of the documents that are not held out; it is no evidence itself.
     """
     held_out = in_fold("doc_id", *_TEXT_FOLD)
     documents = read_table(spark, data_dir, "documents")

@@ -27,7 +27,7 @@ from buyerlens.llm.batches import sliced
 from buyerlens.llm.columns import whole_text
 from buyerlens.llm.seekable import frame_starts, read_frame, seek_table
 from buyerlens.llm.warc_records import RECORD_COLUMNS, format_record, parse_record
-from buyerlens.operators.joins import lookup_join
+from buyerlens.operators.joins import lookup_join, sparse_join
 from buyerlens.session import shuffle_partitions
 from buyerlens.sources.files import qualified
 
@@ -132,7 +132,7 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         .where(F.col("n") > 1)
     )
     revisited = F.when(F.col("response.record_id") != F.col("record_id"), F.col("response"))
-    return lookup_join(records, responses, ["content"], "left").select(
+    return sparse_join(records, responses, ["content"]).select(
         "record_id",
         "page_id",
         "url",
