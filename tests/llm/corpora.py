@@ -57,7 +57,8 @@ ODD_DOCUMENTS = [
 def with_clashes(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Rows in a few partitions, with many further columns whose names the operators use too."""
     table = local_table(spark, rows, schema).repartition(3)
-    return table.withColumns({name: F.lit("extra") for name in CLASHING if name not in table.columns})
+    extras = [name for name in CLASHING if name not in table.columns]
+    return table.withColumns(dict.fromkeys(extras, F.lit("extra")))
 
 
 def stored_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:

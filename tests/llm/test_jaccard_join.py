@@ -29,7 +29,8 @@ def tangle():
     texts = [edited(base, range(4, 10 * n, 10)) for n in range(10)]
     texts += [edited(prose(90, n % 3), draw.sample(range(90), 2), n) for n in range(90)]
     texts += [f"{prose(draw.randrange(20), n)} {passage}" for n in range(40)]
-    texts += [" ".join(prose(200, "slide").split()[n : n + 50]) for n in draw.sample(range(150), 30)]
+    long = prose(200, "slide").split()
+    texts += [" ".join(long[n : n + 50]) for n in draw.sample(range(150), 30)]
     texts += [" ".join(draw.choices("ab", k=draw.randrange(60))) for _ in range(80)]
     texts += ["a b c d e f g h", "a b c d e f g", "a b c d e f", *texts[:20]]
     draw.shuffle(texts)
@@ -66,7 +67,8 @@ def test_divide_skip_finds_what_counting_finds(sets, query, percent, draw):
         for number, own in enumerate(sets)
         if wanted[number] and 100 * weigh(own & query) >= percent * weigh(own | query)
     ]
-    assert list(Cell(list(map(described, sets)), percent).search(described(query), wanted)) == expected
+    cell = Cell(list(map(described, sets)), percent)
+    assert list(cell.search(described(query), wanted)) == expected
 
 
 def test_components_of_a_path_a_star_and_a_random_graph(spark):

@@ -57,7 +57,8 @@ def verdicts(spark, profiles):
         ("no letters", "12 + 34", "en", "http://hot.example/"),
     ]
     with settings(spark, {BROADCAST_BYTES: 0, PROBED_SHARE: 1}):
-        found = identify_languages(with_clashes(spark, rows, EVIDENCE), profiles, "text", "lang", "url")
+        table = with_clashes(spark, rows, EVIDENCE)
+        found = identify_languages(table, profiles, "text", "lang", "url")
         return {row.name: row for row in found.collect()}
 
 
@@ -97,7 +98,8 @@ def test_evidence_from_markup(spark):
     pages = ["<HTML dir=ltr xml:lang='de-AT'>a<script>'</p>'</script><!-- c -->&amp;b", "<p>", None]
     table = with_clashes(spark, zip(pages), "html string")
     found = table.select(declared_language("html"), visible_text("html")).collect()
-    assert sorted((tag, text.split()) for tag, text in found) == [("", [])] * 2 + [("de-AT", ["a", "b"])]
+    words = sorted((tag, text.split()) for tag, text in found)
+    assert words == [("", []), ("", []), ("de-AT", ["a", "b"])]
 
 
 @pytest.mark.parametrize("documents", [ODD_DOCUMENTS, []], ids=["odd", "empty"])
@@ -110,7 +112,8 @@ def test_odd_rows_stay_or_go_unchanged(spark, profiles, documents):
 
 def test_without_profiles_all_texts_with_letters_stay(spark):
     table = with_clashes(spark, [("", "a", None, None), ("", "1", None, None)], EVIDENCE)
-    assert [row.text for row in keep_languages(table, LanguageProfiles.fit(table)).collect()] == ["a"]
+    kept = keep_languages(table, LanguageProfiles.fit(table))
+    assert [row.text for row in kept.collect()] == ["a"]
 
 
 def test_held_out_accuracy_on_the_sample(spark, corpus_dir):
@@ -118,7 +121,8 @@ def test_held_out_accuracy_on_the_sample(spark, corpus_dir):
     truth = dict(stored_rows(corpus_dir, "documents", "doc_id", "lang"))
     documents = [row for row in found if row.page_id is None]
     pages = [row for row in found if row.doc_id is None]
-    assert (len(documents), len(pages)) == (len(truth), len(stored_rows(corpus_dir, "pages", "url")))
+    assert len(documents) == len(truth)
+    assert len(pages) == len(stored_rows(corpus_dir, "pages", "url"))
     assert np.mean([row.language == truth[row.doc_id] for row in documents if row.held_out]) > 0.97
     assert np.mean([row.text_language == row.declared for row in pages]) > 0.95
     assert np.mean([row.language == row.declared for row in pages]) > 0.95

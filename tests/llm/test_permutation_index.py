@@ -59,7 +59,8 @@ def test_odd_rows_ties_and_too_few_candidates(spark):
     rows += [(None, [1.0, 0.0]), *((50 * n, vector) for n, vector in enumerate(unusable, 1))]
     table = with_clashes(spark, rows, EMBEDDINGS)
     found = PermutationIndex.build(table).search(table.where("vec_id % 50 = 0"), 5, shard_rows=1)
-    assert_same_rows(found.collect(), [(0, 1, 3, 1.0), (0, 2, 9, 1.0), (0, 3, 5, -1.0), (0, 4, 5, -1.0)])
+    expected = [(0, 1, 3, 1.0), (0, 2, 9, 1.0), (0, 3, 5, -1.0), (0, 4, 5, -1.0)]
+    assert_same_rows(found.collect(), expected)
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]], ids=["empty", "alone"])

@@ -36,7 +36,7 @@ def tables(spark, corpus_dir, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def kept(tables):
-    return lambda stage: list(zip(*(tables[stage][name].to_pylist() for name in ("doc_id", "text"))))
+    return lambda stage: [(row["doc_id"], row["text"]) for row in tables[stage].to_pylist()]
 
 
 def test_filters_only_remove_rows(tables):
@@ -66,7 +66,8 @@ def test_the_smallest_id_of_each_group_stays(kept):
 def test_exactly_the_contaminated_go(kept, corpus_dir):
     items, before = stored_rows(corpus_dir, "benchmark", "item_id", "text"), kept("near_duplicates")
     verdicts = brute_force.contamination(before, items)
-    assert_same_rows(kept("decontamination"), [row for row, v in zip(before, verdicts) if not v[-1]])
+    clean = [row for row, verdict in zip(before, verdicts) if not verdict[-1]]
+    assert_same_rows(kept("decontamination"), clean)
 
 
 def test_all_that_remains_is_packed(tables, kept, library_ids):

@@ -20,7 +20,8 @@ SLOGAN = "The finest made-up news since last week"
 def site(host, first_id, n_pages, slogan=lambda number: SLOGAN):
     """Pages whose markup gives no hint of what is template, each with its expected article."""
     for number in range(first_id, first_id + n_pages):
-        lines = [prose(5, number), "Summary", *(prose(40, (number, n)) for n in range(1 + number % 3))]
+        lines = [prose(5, number), "Summary"]
+        lines += [prose(40, (number, n)) for n in range(1 + number % 3)]
         article = "<h1>{}</h1><h2>{}</h2><p>".format(*lines) + "<p>".join(lines[2:])
         links = "".join(f'<li><a href="/{n}">{prose(3, (n, number))}</a>' for n in range(4))
         html = (
