@@ -12,7 +12,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """From edges ``a``, ``b``, each linked ``node`` with the smallest node it reaches, ``label``.
 
     Neighbours are only ever reduced to their minimum, never gathered, so a node may have any
-    number. Each round is checkpointed, and their number is logarithmic in practice.
+    number. Both sides of every join are checkpoints, which lets Spark split the edges of such a
+    hub over many tasks. The number of steps is logarithmic in practice.
     """
     high, low = F.col("high"), F.col("low")
     ordered = edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
@@ -29,7 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if not found["n_unsettled"]:
             return nodes.select("node", "label")
 
-        large = checkpoint(ordered.join(nodes, low == nodes.node).select(high, nodes.label.alias("low")))
-        least = large.groupBy(high).agg(F.min(low).alias("least"))
+        large = ordered.join(nodes.withColumnRenamed("node", "low"), "low")
+        large = checkpoint(large.select(high, F.col("label").alias("low")))
+        least = checkpoint(large.groupBy(high).agg(F.min(low).alias("least")))
         moved = F.when(low == F.col("least"), high).otherwise(low)
         ordered = large.join(least, "high").select(moved, "least").toDF("high", "low").distinct()

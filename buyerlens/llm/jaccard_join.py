@@ -200,8 +200,7 @@ def _visits(searchers: DataFrame, postings: DataFrame) -> DataFrame:
         F.when(F.min("label") == F.max("label"), F.min("label")).alias("only_label"),
     )
     return (
-        searchers.withColumnRenamed("cell", "home")
-        .join(cells, "list")
+        lookup_join(searchers.withColumnRenamed("cell", "home"), cells, ["list"])
         .where("least_size <= reach AND size <= most_reach AND NOT label <=> only_label")
         .select("node", "home", "cell")
     )
@@ -212,24 +211,26 @@ def _connect(sets: DataFrame, min_percent: int) -> DataFrame:
     postings = _short_postings(sets, min_percent)
 
     typical = F.struct(F.col("reach") / F.col("size"), "node", F.col("cell").alias("home"))
-    stops = postings.groupBy("list", "cell").agg(F.max(typical).alias("best"))
-    leaders = stops.groupBy("list").agg(F.max("best").alias("leader"))
-    tours = stops.join(leaders, "list").select("leader.node", "leader.home", "cell")
+    stops = checkpoint(postings.groupBy("list", "cell").agg(F.max(typical).alias("best")))
+    leaders = stops.groupBy("list").agg(F.max("best").alias("leader"), F.count("*").alias("n"))
+    tours = lookup_join(stops, leaders.where("n > 1"), ["list"], stored=True)
+    tours = tours.select("leader.node", "leader.home", "cell")
     alone = sets.withColumn("label", F.col("node"))
     labels = connected_components(_search(alone, tours, min_percent, at_home=True))
 
     def labelled(frame: DataFrame) -> DataFrame:
         return frame.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
 
-    postings = labelled(postings)
+    postings = checkpoint(labelled(postings))
     largest = (
         postings.groupBy("list", "label")
         .count()
         .groupBy("list")
-        .agg(F.max(F.struct("count", "label")).label.alias("largest"))
+        .agg(F.max(F.struct("count", "label")).label.alias("largest"), F.count("*").alias("n"))
     )
-    outsiders = postings.join(largest, "list").where(F.col("label") != F.col("largest"))
-    visits = checkpoint(_visits(outsiders, postings).where(F.col("cell") != F.col("home")))
+    divided = lookup_join(postings, largest.where("n > 1"), ["list"], stored=True)
+    outsiders = divided.where(F.col("label") != F.col("largest"))
+    visits = checkpoint(_visits(outsiders, divided).where(F.col("cell") != F.col("home")))
     if not visits.count():
         return labels
     links = _search(labelled(sets), visits, min_percent, at_home=False)
@@ -244,8 +245,10 @@ def _search(
     A task holds one cell at a time, and its visitors stream past. With ``at_home``, the sets of a
     cell search it too. Unless ``every_link`` is set, only links that connect something are found.
     """
-    abroad = visits.where(F.col("cell") != F.col("home")).select("node", "cell").distinct()
-    visitors = sets.drop("cell").join(abroad, "node").withColumn("visiting", F.lit(True))
+    abroad = visits.where(F.col("cell") != F.col("home")).select("node", "cell")
+    abroad = checkpoint(abroad.distinct().withColumn("visiting", F.lit(True)))
+    travellers = sets.drop("cell").join(abroad.select("node").distinct(), "node", "left_semi")
+    visitors = lookup_join(abroad, travellers, ["node"], stored=True)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = groupby(_read_sets(batches), itemgetter(0))
