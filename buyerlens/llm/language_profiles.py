@@ -45,7 +45,10 @@ class LanguageProfiles:
     def fit(
         cls, examples: DataFrame, language_column: str = "lang", text_column: str = "text"
     ) -> LanguageProfiles:
-        """Count the trigrams of every row that names a language, repeated rows included."""
+        """Count the trigrams of every row that names a language, repeated rows included.
+
+        More than ``MAX_LANGUAGES`` languages are an error. Without any, only ``und`` is known.
+        """
         labelled = examples.select(
             language_code(language_column).alias("language"), whole_text(text_column).alias("text")
         ).where(~F.col("language").isin("", UNDETERMINED))

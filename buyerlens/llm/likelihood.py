@@ -35,7 +35,7 @@ def score_documents(
     documents: DataFrame,
     vocabulary: Vocabulary,
     held_out: Column,
-    rounds: int = 2,
+    em_steps: int = 2,
     prior_pieces: float = 10_000,
     max_common_words: int = 300_000,
     id_column: str = "doc_id",
@@ -45,7 +45,7 @@ def score_documents(
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end.
     ``score`` sums over all segmentations of the words into the vocabulary's pieces. The pieces stay
-    as they are. Their scores are adapted to the documents that are not held out by ``rounds`` of
+    as they are. Their scores are adapted to the documents that are not held out by ``em_steps`` of
     expectation maximisation, in which the given scores weigh as much as ``prior_pieces`` pieces.
     ``base_score`` is the yardstick of whole-token counts plus one half, ``n_known`` counts the
     tokens that occur in training, and ``train_tokens`` all training tokens.
@@ -66,7 +66,7 @@ def score_documents(
     n_train, n_distinct, is_common = _summarise(counts, max_common_words)
 
     log_weights = vocabulary.log_weights
-    for _ in range(rounds):
+    for _ in range(em_steps):
         uses = _expected_uses(counts, vocabulary, log_weights)
         uses += prior_pieces * np.exp(vocabulary.log_weights)
         log_weights = np.log(uses / uses.sum())

@@ -67,10 +67,10 @@ def test_expected_uses_weigh_all_segmentations():
     np.testing.assert_allclose(found, expected)
 
 
-@pytest.mark.parametrize(("held_out", "rounds"), [(False, 0), (True, 1)])
-def test_without_learning_the_given_scores_hold(spark, held_out, rounds):
+@pytest.mark.parametrize(("held_out", "em_steps"), [(False, 0), (True, 1)])
+def test_without_learning_the_given_scores_hold(spark, held_out, em_steps):
     documents = with_clashes(spark, [(1, "ABAB\néab abab"), (2, None)], DOCUMENTS)
-    scored = score_documents(documents, VOCABULARY, F.lit(held_out), rounds)
+    scored = score_documents(documents, VOCABULARY, F.lit(held_out), em_steps)
     end = math.exp(VOCABULARY.log_weights[-1])
     assert_same_rows(
         scored.select("doc_id", "score").collect(),
