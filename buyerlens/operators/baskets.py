@@ -17,7 +17,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerlens.operators.arrow import split_by_key
@@ -34,6 +34,7 @@ _SIDE_A = ["block AS block_a", "leading AS held_a"]
 _SIDE_B = ["block AS block_b", "held AS held_b"]
 # How many times more products each further step of the search takes in.
 _GROWTH = 8
+_BLOCKS_PER_LANE = 16
 
 
 def product_pairs(
@@ -105,11 +106,16 @@ def _basket_blocks(items: DataFrame, products: DataFrame, block_size: int) -> Da
 
 
 def _tiles(blocks: DataFrame, first_new_block: int) -> DataFrame:
-    """The tiles that reach into a new block, with those of a large basket spread over all tasks."""
-    earlier = blocks.where(F.size("leading") > 0).selectExpr(*_BASKET, *_SIDE_A)
-    later = blocks.where(F.col("block") >= first_new_block).selectExpr(*_BASKET, *_SIDE_B)
-    tiles = earlier.join(later, _BASKET).where("block_a <= block_b")
-    return tiles.repartition(*_BASKET, "block_a", "block_b")
+    """The tiles that reach into a new block. A large basket makes them in many separate lanes."""
+    n_lanes = F.ceil(F.count("*").over(Window.partitionBy(*_BASKET)) / _BLOCKS_PER_LANE)
+    blocks = blocks.withColumn("n_lanes", n_lanes)
+    earlier = blocks.where(F.size("leading") > 0).selectExpr(
+        *_BASKET, *_SIDE_A, "pmod(xxhash64(block), n_lanes) AS lane"
+    )
+    later = blocks.where(F.col("block") >= first_new_block).selectExpr(
+        *_BASKET, *_SIDE_B, "explode(sequence(0, n_lanes - 1)) AS lane"
+    )
+    return earlier.join(later.hint("merge"), [*_BASKET, "lane"]).where("block_a <= block_b")
 
 
 def _count_pairs(tiles: DataFrame, block_size: int) -> DataFrame:
