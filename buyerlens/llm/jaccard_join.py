@@ -278,7 +278,10 @@ def _read_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[_Member]:
 def _search_cell(
     members: Iterable[_Member], min_percent: int, at_home: bool, every_link: bool
 ) -> Iterator[tuple[int, int, int]]:
-    """Search one cell. Its own sets come before its visitors."""
+    """Search one cell, whose own sets arrive before its visitors.
+
+    The visitors search first, because a leader among them may connect the whole cell at once.
+    """
     roles = groupby(members, itemgetter(1))
     _, _, labels, sets = zip(*next(roles)[1])
     _, visitors = next(roles, (True, ()))
@@ -287,7 +290,7 @@ def _search_cell(
     cell, joined = Cell(sets, min_percent), np.array(labels)
 
     own = zip(range(1, len(sets)), labels, sets) if at_home else ()
-    for n_before, label, query in chain(own, ((0, *visitor[2:]) for visitor in visitors)):
+    for n_before, label, query in chain(((0, *visitor[2:]) for visitor in visitors), own):
         component = joined[n_before - 1] if n_before else label
         wanted = joined != component
         wanted[:n_before] = False

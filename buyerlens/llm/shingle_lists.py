@@ -32,6 +32,7 @@ from buyerlens.sources.workspace import checkpoint
 
 _CHUNK_BYTES = 4 << 20
 _TEXT_BYTES_PER_BUCKET = 6 << 20
+_MEMBERSHIPS_AT_ONCE = 1 << 20
 
 # A group's number is its partition, its chunk there, and its place in the chunk.
 _CHUNK_BITS, _PLACE_BITS = 16, 24
@@ -165,6 +166,7 @@ def _run_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pass the rows on, and turn the entries into lists one bucket at a time."""
+    pending: list[pa.Table] = []
     for _, pieces in groupby(split_by_key(batches, ["bucket"]), itemgetter(0)):
         packed, first_groups = [], []
         for _, piece in pieces:
@@ -172,11 +174,24 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             packed += piece["entries"].drop_null().to_pylist()
             first_groups += piece["group"].drop_null().to_pylist()
         if packed:
-            yield _lists(packed, first_groups)
+            pending.append(_memberships(packed, first_groups))
+        if sum(map(len, pending)) >= _MEMBERSHIPS_AT_ONCE:
+            yield _weigh(pending)
+            pending = []
+    if pending:
+        yield _weigh(pending)
 
 
-def _lists(packed: list[bytes], first_groups: list[int]) -> pa.RecordBatch:
-    """The lists of two or more documents in a bucket, each named by the hash of its groups."""
+def _weigh(memberships: list[pa.Table]) -> pa.RecordBatch:
+    """Count the shingles of each group and list."""
+    table = pa.concat_tables(memberships)
+    counted = table.group_by(table.column_names, use_threads=False).aggregate([([], "count_all")])
+    columns = [column.combine_chunks() for column in counted.columns]
+    return _batch(**dict(zip([*table.column_names, "weight"], columns)))
+
+
+def _memberships(packed: list[bytes], first_groups: list[int]) -> pa.Table:
+    """A row per group and shared shingle of a bucket. A list is named by the hash of its groups."""
     planes = [np.frombuffer(data, np.uint8).reshape(_ENTRY.itemsize, -1) for data in packed]
     entries = np.ascontiguousarray(np.hstack(planes).T).view(_ENTRY).ravel()
     groups = np.repeat(first_groups, [plane.shape[1] for plane in planes]) + entries["place"]
@@ -191,6 +206,4 @@ def _lists(packed: list[bytes], first_groups: list[int]) -> pa.RecordBatch:
         "list": np.repeat(_run_sums(mix(groups), n_groups).view(np.int64), n_groups),
         "length": np.repeat(_run_sums(entries["n_documents"].astype(np.int64), n_groups), n_groups),
     }
-    counted = pa.table(memberships).group_by(list(memberships), use_threads=False)
-    columns = [part.combine_chunks() for part in counted.aggregate([([], "count_all")]).columns]
-    return _batch(**dict(zip([*memberships, "weight"], columns)))
+    return pa.table(memberships)
