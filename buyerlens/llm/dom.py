@@ -56,7 +56,9 @@ _FURNITURE_WORDS = frozenset(
     " navigation newsletter notice pagination popup promo related replies share sidebar sponsor"
     " sponsored subscribe".split()
 )
-_STATE_PREFIXES = ("has-", "with-", "no-", "tag-", "category-")
+
+# Names such as "has-sidebar" say what an element contains or is about, not what it is.
+_DESCRIPTIVE = re.compile(r"(?:^|[-_])(?:category|has|no|tag|with|without)[-_]")
 
 
 @dataclass(slots=True)
@@ -97,7 +99,7 @@ class Page:
         self._n_siblings: dict[tuple[int, str], int] = defaultdict(int)
         self._pending: list[str] = []
 
-        parts = iter(_MARKUP.split(html.removeprefix("﻿")))
+        parts = iter(_MARKUP.split(html.removeprefix("\ufeff")))
         self._add_text(next(parts))
         for _, closing, tag, attributes, text in zip(*[parts] * 5):
             if tag and (tag := tag.lower()) not in _WHOLE_PAGE:
@@ -186,7 +188,7 @@ def _read_attributes(tag: str, attributes: str) -> tuple[tuple[str, ...], bool]:
 def _is_furniture(tag: str, names: tuple[str, ...], in_article: bool) -> bool:
     if not names:
         return tag in _FURNITURE_TAGS or (tag == "header" and not in_article)
-    own = [name for name in names if not name.startswith(_STATE_PREFIXES)]
+    own = [name for name in names if not _DESCRIPTIVE.search(name)]
     words = own if tag in ("article", "main") else re.findall("[a-z]+", " ".join(own))
     is_page_header = not in_article and "header" in (tag, *words)
     return tag in _FURNITURE_TAGS or is_page_header or not _FURNITURE_WORDS.isdisjoint(words)

@@ -108,6 +108,13 @@ class PermutationIndex:
         ranked = top_per_group(found, ["row"], [F.desc("score"), "vec_id"], k)
         return ranked.select("query_id", "rank", "vec_id", "score")
 
+    def recall(self, queries: DataFrame, k: int, **settings) -> float | None:
+        """The share of the true neighbours that ``search`` finds under the given settings."""
+        pair = ["query_id", "vec_id"]
+        found = self.search(queries, k, **settings).select(*pair, F.lit(1).alias("hit")).distinct()
+        exact = self.search(queries, k, **settings | {"rerank_share": 1})
+        return exact.join(found, pair, "left").agg(F.avg(F.zeroifnull("hit"))).first()[0]
+
 
 def _one_of(n: int) -> Column:
     return F.pmod(F.hash("row"), F.lit(n))

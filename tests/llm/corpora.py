@@ -42,7 +42,7 @@ ODD_DOCUMENTS = [
     (3, " \t\r\n\x0b\x0c "),
     (4, "One"),
     (5, " oNE\n"),
-    (6, "Émile émile İ K ß ΑΣ.Α no break \U0001f600 nul\0byte"),
+    (6, "Émile émile İ K ß ΑΣ.Α no\u00a0break \U0001f600 nul\0byte"),
     (7, prose(30_000, "long")),
     (8, "x" * 20_000),
     *[(9, prose(40, "repeated"))] * 3,

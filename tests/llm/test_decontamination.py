@@ -3,8 +3,6 @@
 import hashlib
 import random
 
-import pytest
-
 from buyerlens.llm import queries
 from buyerlens.llm.decontamination import drop_contaminated, mark_contamination
 from buyerlens.operators.joins import BROADCAST_BYTES, PROBED_SHARE
@@ -44,7 +42,7 @@ def test_odd_rows_short_items_and_every_alignment(spark):
     items = [
         *[(10, " ".join(QUESTION))] * 2,
         (9, ", ".join(QUESTION[5:20]).upper()),
-        (None, "no break \U0001f600"),
+        (None, "no\u00a0break \U0001f600"),
         *[(1, None), (2, "?"), (3, "one"), (4, "ÉMILE İ"), (5, "it s endoftext we ll")],
         (6, " ".join(prose(30_000, "long").split()[-13:])),
     ]

@@ -49,7 +49,9 @@ def test_recall_without_structure_and_with_a_crowd_of_near_copies(spark):
     rows = list(enumerate(vectors.tolist()))
     table = with_clashes(spark, rows, EMBEDDINGS)
     index, asked = PermutationIndex.build(table), table.where("vec_id % 50 = 0")
-    assert recall(index.search(asked, 5, shard_rows=3000, block_rows=100).collect(), rows) >= 0.9
+    tiling = {"shard_rows": 3000, "block_rows": 100}
+    found = recall(index.search(asked, 5, **tiling).collect(), rows)
+    assert found >= 0.9 and index.recall(asked, 5, **tiling) == pytest.approx(found)
     assert recall(index.search(asked, 5, rerank_share=1).collect(), rows) == 1
 
 

@@ -36,14 +36,14 @@ def site(host, first_id, n_pages, slogan=lambda number: SLOGAN):
     [
         ("<P>a <b>b</b>c\n\t d<br>e<p>f", ["a bc d e", "f"]),
         ("a&amp;b &lt;p&gt; &#233;&#x41;&nbsp;&amp;lt; 1 < 2", ["a&b <p> éA &lt; 1 < 2"]),
-        (f"&#{'0' * 5000}65; &#{'9' * 5000};", ["A �"]),
+        (f"&#{'0' * 5000}65; &#{'9' * 5000};", ["A \ufffd"]),
         ('<title>t</title><script>"</p>"</script>a<!-- <p>b --><style>p{}</style>', ["a"]),
         ('<p title="a>b">c</p></div></p><p', ["c"]),
         ("<ul><li>a<li>b<ul><li>c</ul></ul><table><tr><td>d<td>e<tr><td>f", list("abcdef")),
         ("<header>site</header><article><header>title</header>a</article>", ["title", "a"]),
         ('<nav>a<div>b</nav>c<div id="user-comments"><article>d</article></div>', ["c"]),
         ('<p hidden>a<p style="display: none">b<p>c <span class="ad">d</span><svg/>e', ["c e"]),
-        ('<form>a<main>b<button>c</button></main></form><div class="has-sidebar">d', ["b", "d"]),
+        ('<form>a<main>b<button>c</button></main></form><div class="a-with-menu">d', ["b", "d"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
     ],
     ids=range(11),

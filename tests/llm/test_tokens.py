@@ -1,7 +1,5 @@
 """Token counts and ids against the tokenizer library."""
 
-import json
-
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -15,7 +13,7 @@ from tests.llm.corpora import CLASHING, DOCUMENTS, ODD_DOCUMENTS, stored_rows, w
 from tests.support import assert_same_rows
 
 FRAGMENTS = [
-    *" \n\t\r\x0b\x1c\x85  　'stmdrevlSa1٣é.!\0\U0001f600",
+    *" \n\t\r\x0b\x1c\x85\u00a0\u2028\u3000'stmdrevlSa1٣é.!\0\U0001f600",
     *("  ", "'s", "'ll", "'re", " the", "<|endoftext|>", "<|endof", "text|>", "aaaaaaa", "=" * 50),
 ]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=12).map("".join)
@@ -51,8 +49,8 @@ def test_a_vocabulary_string_that_the_merges_miss_takes_no_shortcut(tmp_path):
     merges = [("a", "b"), ("b", "c"), ("a", "bc")]
     tokenizer = Tokenizer(models.BPE({string: i for i, string in enumerate(strings)}, merges))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
-    (tmp_path / "tiny.json").write_text(json.dumps(json.loads(tokenizer.to_str())))
-    encoder = Encoder.from_file(tmp_path / "tiny.json")
+    tokenizer.save(f"{tmp_path}/tiny.json")
+    encoder = Encoder.from_file(f"{tmp_path}/tiny.json")
     assert {b"ab", b"bc", b"abc"} & set(encoder.whole_strings.to_pylist()) == {b"ab", b"bc"}
     assert encoder.count(pa.array(["abc", "bc"])).tolist() == [2, 1]
 
