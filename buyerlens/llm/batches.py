@@ -5,16 +5,22 @@ A ragged array is a flat array and its ``bounds``: row ``i`` is ``flat[bounds[i]
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1 << 15
 
+# A batch is copied several times on its way into Python, outside the heap. Spark's default of
+# 64 MB would cost hundreds of megabytes per core.
+BATCH_BYTES = 3 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of texts without nulls as a ragged array. The bytes are not copied."""
@@ -66,22 +72,32 @@ def changes(values: np.ndarray) -> np.ndarray:
 
 
 def slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive runs of whole texts of about ``n_bytes``. A longer text is a run of its own."""
+    """Consecutive runs of whole texts, each ending with the text that brings it to ``n_bytes``."""
     _, bounds = utf8(texts)
     start = 0
     while start < len(texts):
-        fitting = int(np.searchsorted(bounds, bounds[start] + n_bytes, "right")) - 1
-        stop = min(max(fitting, start + 1), start + SLICE_ROWS)
+        full = int(np.searchsorted(bounds, bounds[start] + n_bytes))
+        stop = min(full, start + SLICE_ROWS, len(texts))
         yield slice(start, stop)
         start = stop
 
 
-def sliced(
-    batches: Iterable[pa.RecordBatch], column: str, n_bytes: int = SLICE_BYTES
-) -> Iterator[pa.RecordBatch]:
-    """Batches cut by the size of a text column, so that working memory stays small."""
-    for batch in batches:
-        yield from (batch[rows] for rows in slices(batch[column], n_bytes))
+def map_texts(
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+    column: str = "text",
+    n_bytes: int = BATCH_BYTES,
+) -> DataFrame:
+    """``mapInArrow`` over batches that hold about ``n_bytes`` in a text column."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (batch[part] for batch in batches for part in slices(batch[column], n_bytes))
+        yield from function(parts)
+        pa.default_memory_pool().release_unused()
+
+    _prefer_small_batches(rows.sparkSession)
+    return rows.mapInArrow(apply, schema)
 
 
 def text_udf(
@@ -92,5 +108,12 @@ def text_udf(
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[rows]) for rows in slices(texts, n_bytes)])
 
+    _prefer_small_batches(SparkSession.active())
     # Otherwise Spark may run the function once for a filter and again for the output.
     return F.arrow_udf(apply, returns).asNondeterministic()
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Limit the Arrow batches of a session, unless its user has chosen a limit."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buyerlens.llm.batches import row_sums, sliced, utf8
+from buyerlens.llm.batches import SLICE_BYTES, map_texts, row_sums, utf8
 from buyerlens.llm.columns import ascii_lower, whole_text
 from buyerlens.sources.workspace import collect_at_most
 
@@ -57,7 +57,7 @@ class LanguageProfiles:
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = defaultdict(lambda: np.zeros(_BUCKETS + 1, np.int64))
-            for batch in sliced(batches, "text"):
+            for batch in batches:
                 for language in batch["language"].unique().to_pylist():
                     texts = batch["text"].filter(pc.equal(batch["language"], language))
                     buckets, _ = trigram_buckets(texts)
@@ -67,7 +67,8 @@ class LanguageProfiles:
                 cells = languages.index(language) * _BUCKETS + seen
                 yield pa.record_batch({"cell": cells, "n": n[1:][seen]})
 
-        summed = labelled.mapInArrow(count, "cell long, n long").groupBy("cell").sum("n").toArrow()
+        per_task = map_texts(labelled, count, "cell long, n long", n_bytes=SLICE_BYTES)
+        summed = per_task.groupBy("cell").sum("n").toArrow()
         counts = np.zeros((len(languages) + 1, _BUCKETS))
         counts.ravel()[summed[0].to_numpy()] = summed[1].to_numpy()
         counts[-1] = 1

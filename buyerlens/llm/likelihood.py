@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buyerlens.llm.batches import bounds_of, row_sums, sliced, text_udf
+from buyerlens.llm.batches import bounds_of, map_texts, row_sums, text_udf
 from buyerlens.llm.columns import whole_text
 from buyerlens.llm.lattice import Vocabulary
 from buyerlens.operators.arrow import to_lists
@@ -25,7 +25,6 @@ from buyerlens.sources.workspace import checkpoint
 # Stands for the end of a text among the words, none of which is empty.
 _END = ""
 
-_TEXT_BYTES = 8 << 20
 _LATTICE_BYTES = 128 << 10
 _LONGEST_COMMON_WORD = 64
 _SUMS = ("n_known", "base_score", "score")
@@ -104,7 +103,7 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
     """Every distinct token with its count in training, ``n_train``, and overall, ``n_all``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text", _TEXT_BYTES):
+        for batch in batches:
             tokens, bounds = _tokenize(batch["text"])
             which = tokens.indices.to_numpy()
             held_out = np.repeat(batch["held_out"].to_numpy(zero_copy_only=False), np.diff(bounds))
@@ -112,7 +111,7 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
             n_train = n_all - np.bincount(which[held_out], minlength=len(n_all))
             yield pa.record_batch({"token": tokens.dictionary, "n_train": n_train, "n_all": n_all})
 
-    counted = texts.mapInArrow(count, "token string, n_train long, n_all long")
+    counted = map_texts(texts, count, "token string, n_train long, n_all long")
     return counted.groupBy("token").agg(
         F.sum("n_train").alias("n_train"), F.sum("n_all").alias("n_all")
     )
@@ -140,7 +139,7 @@ def _expected_uses(
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.zeros(len(log_weights))
-        for batch in sliced(batches, "token", _LATTICE_BYTES):
+        for batch in batches:
             is_end = pc.equal(batch["token"], _END)
             uses[-1] += batch["n_train"].filter(is_end).to_numpy().sum()
             words = batch.filter(pc.invert(is_end))
@@ -149,9 +148,9 @@ def _expected_uses(
         yield pa.record_batch({"piece": np.flatnonzero(uses), "uses": uses[uses != 0]})
 
     seen = counts.where(F.col("n_train") > 0).select("token", "n_train")
-    summed = seen.mapInArrow(expect, "piece long, uses double").groupBy("piece").sum("uses")
+    per_task = map_texts(seen, expect, "piece long, uses double", "token", _LATTICE_BYTES)
     uses = np.zeros(len(log_weights))
-    for piece, n_uses in summed.collect():
+    for piece, n_uses in per_task.groupBy("piece").sum("uses").collect():
         uses[piece] = n_uses
     return uses
 
@@ -170,7 +169,7 @@ def _sum_per_document(texts: DataFrame, tokens: DataFrame) -> DataFrame:
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = {name: np.append(common[name].to_numpy(), 0) for name in _SUMS}
-        for batch in sliced(batches, "text", _TEXT_BYTES):
+        for batch in batches:
             found, bounds = _tokenize(batch["text"])
             places = pc.index_in(found.dictionary, common["token"]).fill_null(-1).to_numpy()
             places = places[found.indices.to_numpy()]
@@ -189,7 +188,7 @@ def _sum_per_document(texts: DataFrame, tokens: DataFrame) -> DataFrame:
         "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double,"
         " score double, rare array<string>"
     )
-    partial = texts.mapInArrow(add_up, schema).withColumn("row", F.monotonically_increasing_id())
+    partial = map_texts(texts, add_up, schema).withColumn("row", F.monotonically_increasing_id())
     partial = checkpoint(partial)
     rest = (
         partial.select("row", F.explode("rare").alias("token"))

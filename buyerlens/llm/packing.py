@@ -12,10 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buyerlens.llm.batches import binaries, bounds_of, row_numbers, sliced
+from buyerlens.llm.batches import binaries, bounds_of, map_texts, row_numbers
 from buyerlens.llm.bin_search import best_fit_decreasing, improve
 from buyerlens.llm.columns import whole_text
-from buyerlens.llm.tokens import ENCODED_BYTES, Encoder
+from buyerlens.llm.tokens import Encoder
 from buyerlens.session import shuffle_partitions
 from buyerlens.sources.workspace import checkpoint_with
 
@@ -40,7 +40,7 @@ def cut_pieces(
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text", ENCODED_BYTES):
+        for batch in batches:
             ids, bounds = encoder.encode(batch["text"])
             ids, n_ids = np.insert(ids, bounds[1:], end_id).astype("<u4"), np.diff(bounds) + 1
             piece_bounds = bounds_of(-(-n_ids // capacity))
@@ -58,7 +58,7 @@ def cut_pieces(
                 }
             )
 
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return map_texts(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def pack(pieces: DataFrame, capacity: int, shard_pieces: int = 16_384) -> DataFrame:

@@ -23,16 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from buyerlens.llm.batches import changes, ranges, row_numbers, sliced
+from buyerlens.llm.batches import changes, map_texts, ranges, row_numbers
 from buyerlens.llm.columns import row_key, whole_text
 from buyerlens.llm.words import Words, mix
 from buyerlens.operators.arrow import split_by_key, to_lists
 from buyerlens.session import shuffle_partitions
 from buyerlens.sources.workspace import checkpoint
 
-_CHUNK_BYTES = 4 << 20
-_TEXT_BYTES_PER_BUCKET = 6 << 20
-_MEMBERSHIPS_AT_ONCE = 1 << 20
+_TEXT_BYTES_PER_BUCKET = 4 << 20
+_MEMBERSHIPS_AT_ONCE = 1 << 19
 
 # A group's number is its partition, its chunk there, and its place in the chunk.
 _CHUNK_BITS, _PLACE_BITS = 16, 24
@@ -73,7 +72,7 @@ def invert(
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_chunk = TaskContext.get().partitionId() << _CHUNK_BITS
-        for chunk, batch in enumerate(sliced(batches, "text", _CHUNK_BYTES), first_chunk):
+        for chunk, batch in enumerate(batches, first_chunk):
             yield from _describe_chunk(batch, chunk << _PLACE_BITS, shingle_words, n_buckets)
 
     texts = documents.select(
@@ -83,8 +82,7 @@ def invert(
     )
     # Sorted, so that a repeated task forms the same chunks as the one that was lost.
     found = checkpoint(
-        texts.sortWithinPartitions("key")
-        .mapInArrow(scatter, from_arrow_schema(_ROWS))
+        map_texts(texts.sortWithinPartitions("key"), scatter, from_arrow_schema(_ROWS))
         .repartitionById(n_tasks, F.col("bucket"))
         .sortWithinPartitions("bucket")
         .mapInArrow(_gather, from_arrow_schema(_ROWS))
@@ -180,6 +178,7 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pending = []
     if pending:
         yield _weigh(pending)
+    pa.default_memory_pool().release_unused()
 
 
 def _weigh(memberships: list[pa.Table]) -> pa.RecordBatch:

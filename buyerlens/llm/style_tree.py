@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from buyerlens.llm.batches import sliced
+from buyerlens.llm.batches import map_texts
 from buyerlens.llm.columns import host_of, whole_text
 from buyerlens.llm.dom import Page
 from buyerlens.operators.joins import lookup_join
@@ -97,7 +97,7 @@ def _per_page(pages: DataFrame, trust_markup: bool, describe, columns: str) -> D
     schema = to_arrow_schema(StructType.fromDDL(columns))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "html"):
+        for batch in batches:
             rows = batch.to_pylist()
             for row in rows:
                 page, paths = Page(row.pop("html"), trust_markup), [_hash(row["host"])]
@@ -106,12 +106,13 @@ def _per_page(pages: DataFrame, trust_markup: bool, describe, columns: str) -> D
                 row |= describe(page, paths) | {"layout": _hash(str(paths))}
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return pages.select(
+    needed = pages.select(
         F.col("page_id").cast("long"),
         F.make_valid_utf8(F.col("url").cast("string")).alias("url"),
         host_of("url").alias("host"),
         whole_text("html").alias("html"),
-    ).mapInArrow(parse, columns)
+    )
+    return map_texts(needed, parse, columns, "html")
 
 
 def _hash(text: str) -> int:

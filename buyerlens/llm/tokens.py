@@ -20,13 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from buyerlens.llm.batches import bounds_of, ranges, row_sums, text_udf, utf8
+from buyerlens.llm.batches import BATCH_BYTES, bounds_of, ranges, row_sums, text_udf, utf8
 from buyerlens.llm.columns import whole_text
 from buyerlens.llm.pretokens import Splitter
 
-# The larger a slice, the smaller the share of its pre-tokens that are distinct.
-ENCODED_BYTES = 4 << 20
-
 # Merging side by side takes time quadratic in the length; the library's heap takes the longer ones.
 _WIDEST_IN_BULK = 48
 _NO_MERGE = np.iinfo(np.uint32).max
@@ -161,7 +158,7 @@ def count_tokens(documents: DataFrame, encoder: Encoder, text_column: str = "tex
     null or empty text has 0 of both. Repeated rows each stay, and an empty table stays empty. Other
     columns pass through, but for those with the two names, which are replaced.
     """
-    count = text_udf(lambda texts: pa.array(encoder.count(texts)), "long", ENCODED_BYTES)
+    count = text_udf(lambda texts: pa.array(encoder.count(texts)), "long", BATCH_BYTES)
     text = whole_text(text_column)
     return documents.withColumns(
         {"n_bytes": F.octet_length(text).cast("long"), "n_tokens": count(text)}

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from buyerlens.llm.batches import sliced
+from buyerlens.llm.batches import map_texts
 from buyerlens.llm.columns import whole_text
 from buyerlens.llm.seekable import frame_starts, read_frame, seek_table
 from buyerlens.llm.warc_records import RECORD_COLUMNS, format_record, parse_record
@@ -62,13 +62,13 @@ def write_archive(
     schema = to_arrow_schema(StructType.fromDDL(INDEX_COLUMNS))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(batch.to_pylist() for batch in sliced(batches, "payload"))
+        rows = chain.from_iterable(batch.to_pylist() for batch in batches)
         frames = _frames(rows, date, frame_bytes)
         for first in frames:
             for entries in _write_bundle(folder, chain([first], islice(frames, bundle_frames - 1))):
                 yield pa.RecordBatch.from_pylist(entries, schema)
 
-    index = _plan_records(pages, min_revisit_bytes).mapInArrow(write, INDEX_COLUMNS)
+    index = map_texts(_plan_records(pages, min_revisit_bytes), write, INDEX_COLUMNS, "payload")
     index.write.parquet(f"{folder}/index")
     return read_index(pages.sparkSession, folder)
 
