@@ -70,6 +70,7 @@ class Node:
     furniture: bool
     style: list[str] = field(default_factory=list)
     link_chars: int = 0
+    headline: bool = False
 
 
 class _Open(NamedTuple):
@@ -148,6 +149,7 @@ class Page:
             if names or tag in _CONTAINERS:
                 inherited = self.nodes[node].furniture and tag != "main"
                 node = self._add_node(node, label, furniture or inherited)
+            self.nodes[node].headline |= tag == "h1"
         self._depths[tag].append(len(stack))
         unseen = unseen or hidden or tag in _UNSEEN or (furniture and not is_block)
         in_link = in_link or (tag == "a" and "href" in attributes.lower())

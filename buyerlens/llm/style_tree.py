@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from buyerlens.llm.batches import map_texts
+from buyerlens.llm.branches import WeighedNode, kept_nodes
 from buyerlens.llm.columns import host_of, whole_text
 from buyerlens.llm.dom import Page
 from buyerlens.operators.joins import lookup_join
@@ -26,7 +27,7 @@ from buyerlens.sources.workspace import checkpoint
 _OUTLINE = (
     "host string, layout long, wording long, nodes array<struct<node: long, parent: long,"
     " label: string, furniture: boolean, style: long, texts: array<long>, n_chars: long,"
-    " link_chars: long>>"
+    " link_chars: long, headline: boolean>>"
 )
 _BLOCKS = "page_id long, url string, layout long, blocks array<struct<place: int, text: string>>"
 
@@ -43,7 +44,9 @@ class StyleTrees:
     * ``presentation``: the entropy of the ways its children are laid out, from 0 to 1;
     * ``content``: 1 less the mean entropy of its text blocks over the host's pages;
     * ``importance``: a blend of both, times the share of its text that is not links;
-    * ``main_importance``: that of the host's node with the most important text.
+    * ``information``: its characters on the average page, times its importance;
+    * ``headline``: whether it holds a first-level heading on any page;
+    * ``main_importance``: the importance of the host's node with the most important text.
 
     ``layouts`` lists the ``nodes`` of each distinct page ``layout`` in page order.
     """
@@ -55,8 +58,8 @@ class StyleTrees:
     def build(cls, pages: DataFrame, trust_markup: bool = True) -> StyleTrees:
         """Merge all pages by host. Pages with the same layout and wording count once.
 
-        Entropy cannot tell reader comments or changing adverts from an article, nor anything on a
-        host with one page. So with ``trust_markup``, what declares itself such has importance 0.
+        Entropy cannot tell long reader comments from an article, nor anything on a host with one
+        page. So with ``trust_markup``, what declares itself no part of it has importance 0.
         """
         outlines = checkpoint(_per_page(pages, trust_markup, _outline, _OUTLINE))
         distinct = outlines.groupBy("host", "layout", "wording").agg(F.min("nodes").alias("nodes"))
@@ -65,14 +68,19 @@ class StyleTrees:
 
 
 def extract_main_text(
-    pages: DataFrame, min_importance: float = 0.7, trust_markup: bool = True
+    pages: DataFrame,
+    min_importance: float = 0.7,
+    trust_markup: bool = True,
+    min_branch_share: float = 0.1,
 ) -> DataFrame:
     """From ``page_id``, ``url`` and ``html``, each page's ``page_id``, ``url`` and main ``text``.
 
     A node is noise if it has under ``min_importance`` times the importance of its host's main
     node. A branch goes where all of its nodes are noise; an important node inside noise stays.
-    The remaining blocks are joined in page order by line feeds, with character references decoded
-    and white space reduced to single spaces.
+    A branch of the template whose words change also goes, if it has under ``min_branch_share`` of
+    the information in the page's main branch; of equally informative nodes the first is the main
+    one. The remaining blocks are joined in page order by line feeds, with character references
+    decoded and white space reduced to single spaces.
 
     Null, empty or textless html gives an empty text, and long pages are read whole. Pages without
     a host form one site. Every row is returned, also if it is repeated or its id is null, and an
@@ -80,12 +88,24 @@ def extract_main_text(
     """
     trees = StyleTrees.build(pages, trust_markup)
     importance = F.col("importance")
-    is_kept = (importance > 0) & (importance >= min_importance * F.col("main_importance"))
+    important = (importance > 0) & (importance >= min_importance * F.col("main_importance"))
+    nodes = trees.nodes.withColumn("important", important).select(*WeighedNode._fields)
+
+    @F.arrow_udf("array<boolean>")
+    def prune(layouts: pa.Array) -> pa.Array:
+        def read(layout: pa.ListScalar) -> list[WeighedNode]:
+            fields = (layout.values.field(name).to_pylist() for name in WeighedNode._fields)
+            return list(map(WeighedNode, *fields))
+
+        kept = [kept_nodes(read(layout), min_branch_share, trust_markup) for layout in layouts]
+        return pa.array(kept, pa.list_(pa.bool_()))
+
     places = trees.layouts.select("layout", F.posexplode("nodes").alias("place", "node"))
     verdicts = (
-        lookup_join(places, trees.nodes.select("node", is_kept.alias("kept")), ["node"])
+        lookup_join(places, nodes, ["node"])
         .groupBy("layout")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "kept"))).kept.alias("kept"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", *nodes.columns))).alias("nodes"))
+        .select("layout", prune("nodes").alias("kept"))
     )
     parsed = lookup_join(_per_page(pages, trust_markup, _blocks, _BLOCKS), verdicts, ["layout"])
     kept = F.filter("blocks", lambda block: F.get("kept", block.place))
@@ -138,6 +158,7 @@ def _outline(page: Page, paths: list[int]) -> dict:
             "texts": sorted(texts[place]),
             "n_chars": n_chars[place],
             "link_chars": min(node.link_chars, n_chars[place]),
+            "headline": node.headline,
         }
         for place, node in enumerate(page.nodes)
     ]
@@ -151,6 +172,7 @@ def _merge(visits: DataFrame) -> DataFrame:
         F.count("*").alias("n_pages"),
         F.sum("n_chars").alias("n_chars"),
         F.sum("link_chars").alias("link_chars"),
+        F.max("headline").alias("headline"),
     )
     features = F.posexplode(F.array_prepend("texts", F.col("style"))).alias("place", "feature")
     is_style, n_pages = F.col("is_style"), F.col("count")
@@ -164,7 +186,8 @@ def _merge(visits: DataFrame) -> DataFrame:
             F.zeroifnull(F.avg(F.when(~is_style, F.ln(n_pages)))).alias("text_entropy"),
         )
     )
-    style_entropy = F.ln("n_pages") - F.col("style_sum") / F.col("n_pages")
+    # Rounded, so that a node with a single style has no entropy at all.
+    style_entropy = F.round(F.ln("n_pages") - F.col("style_sum") / F.col("n_pages"), 12)
     return checkpoint(sizes.join(spreads, "node").withColumn("style_entropy", style_entropy))
 
 
@@ -180,10 +203,11 @@ def _weigh(nodes: DataFrame) -> DataFrame:
         .withColumn("presentation", F.greatest(scale * F.col("style_entropy"), F.lit(0)))
         .withColumn("content", 1 - scale * F.col("text_entropy"))
         .withColumn("importance", F.when(F.col("furniture"), 0).otherwise(blend * prose_share))
+        .withColumn("information", F.col("importance") * F.col("n_chars") / F.col("n_pages"))
     )
     main = F.max(F.struct(F.col("importance") * F.col("n_chars"), "importance")).importance
     mains = weighed.groupBy("host").agg(main.alias("main_importance"))
     return lookup_join(weighed, mains, ["host"]).select(
-        *("host", "node", "parent", "label", "n_pages"),
-        *("presentation", "content", "importance", "main_importance"),
+        *("host", "node", "parent", "label", "n_pages", "headline"),
+        *("presentation", "content", "importance", "information", "main_importance"),
     )

@@ -78,6 +78,38 @@ def test_entropy_alone_finds_each_hosts_template(spark):
     assert_same_rows(found, [(*page[:2], text) for page, text in pages])
 
 
+def test_slots_of_the_template_go_although_their_words_change(spark):
+    pages = []
+    for number in range(24):
+        title, last, aside = (prose(6, (part, number)) for part in ("title", "last", "aside"))
+        body = [prose(90, (number, n)) for n in range(2 + number % 4)]
+        rare = [aside] if number % 6 == 0 else []
+        html = (
+            f'<div class="a"><div class="b">{prose(7, -number)}</div></div>'
+            f'<div class="c"><h1>{title}</h1></div><div class="d"><p>{"<p>".join(body)}</div>'
+            f'<div class="d">{last}</div>'
+            + "".join(f'<div class="e">{text}</div>' for text in rare)
+            + f'<div class="f">Served in {number} ms</div>'
+        )
+        pages.append(((number, "http://a.example", html), "\n".join([title, *body, last, *rare])))
+    table = with_clashes(spark, [page for page, _ in pages], PAGES)
+    found = extract_main_text(table, trust_markup=False).collect()
+    assert_same_rows(found, [(*page[:2], text) for page, text in pages])
+
+
+def test_a_short_part_of_a_declared_article_is_no_slot(spark):
+    pages = []
+    for number in range(12):
+        lines = [prose(6, number), *(prose(90, (number, n)) for n in range(2 + number % 3))]
+        html = (
+            f'<div class="a">{prose(6, -1 - number)}</div><article><p class="lead">{lines[0]}</p>'
+            f"<div><p>{'<p>'.join(lines[1:])}</div></article>"
+        )
+        pages.append(((number, "http://a.example", html), "\n".join(lines)))
+    found = extract_main_text(with_clashes(spark, [page for page, _ in pages], PAGES))
+    assert_same_rows(found.collect(), [(*page[:2], text) for page, text in pages])
+
+
 def test_entropies_of_a_merged_tree(spark):
     pages = with_clashes(spark, [page for page, _ in site("User@A.example:80", 0, 9)], PAGES)
     nodes = StyleTrees.build(pages).nodes.collect()
