@@ -69,14 +69,13 @@ def similar_pairs(
 ) -> DataFrame:
     """Every link between two different sets, once: ``left_id``, ``right_id`` and ``jaccard``.
 
-    A set is named by the smallest id that has it; all else is as in ``similar_groups``. The result
-    is quadratic in a crowd of near copies, so prefer that function where groups are enough.
+    A set is named by the smallest id that has it, and ``link_counts`` lists its documents; all else
+    is as in ``similar_groups``. The result is quadratic in a crowd of near copies, so prefer that
+    function where groups are enough.
     """
     rows, lists = invert(documents, shingle_words, id_column, text_column)
-    sets = _candidate_sets(rows, lists, min_percent).withColumn("label", F.col("node"))
-    postings = _short_postings(sets, min_percent).withColumn("label", F.col("node"))
-    visits = _visits(postings, postings).where(F.col("cell") > F.col("home"))
-    links = _search(sets, visits, min_percent, at_home=True, every_link=True)
+    sets = _candidate_sets(rows, lists, min_percent)
+    links = _every_link(sets, min_percent)
 
     names = rows.groupBy("digest").agg(F.min("doc_id").alias("id")).join(sets, "digest")
     for end in "ab":
@@ -89,6 +88,43 @@ def similar_pairs(
     )
 
 
+def link_counts(
+    documents: DataFrame,
+    shingle_words: int = 5,
+    min_percent: int = 75,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """One row per document: ``doc_id``, ``set_id`` and ``n_links``, the documents it links with.
+
+    ``set_id`` is the smallest id with the same shingles, as ``similar_pairs`` names it. Copies are
+    counted, never paired. A text without words has its own id and no links; all else is as in
+    ``similar_groups``.
+    """
+    rows, lists = invert(documents, shingle_words, id_column, text_column)
+    sets = _candidate_sets(rows, lists, min_percent)
+    copies = checkpoint(
+        rows.where(F.col("size") > 0)
+        .groupBy("digest")
+        .agg(F.min("doc_id").alias("set_id"), F.count("*").alias("n_rows"))
+    )
+    nodes = sets.select("node", "digest")
+    both_ways = _every_link(sets, min_percent).selectExpr("stack(2, a, b, b, a) AS (node, other)")
+    others = copies.join(nodes, "digest").selectExpr("node AS other", "n_rows")
+    near = lookup_join(both_ways, others, ["other"]).groupBy("node").agg(F.sum("n_rows").alias("n"))
+    linked = (
+        copies.join(near.join(nodes, "node"), "digest", "left")
+        .select("digest", "set_id", (F.col("n_rows") - 1 + F.zeroifnull("n")).alias("n_links"))
+        .where(F.col("n_links") > 0)
+    )
+    members = lookup_join(rows.select("doc_id", "digest"), linked, ["digest"], "left", stored=True)
+    return members.select(
+        "doc_id",
+        F.coalesce("set_id", "doc_id").alias("set_id"),
+        F.zeroifnull("n_links").alias("n_links"),
+    )
+
+
 def drop_near_duplicates(
     documents: DataFrame,
     shingle_words: int = 5,
@@ -206,6 +242,14 @@ def _visits(searchers: DataFrame, postings: DataFrame) -> DataFrame:
     )
 
 
+def _every_link(sets: DataFrame, min_percent: int) -> DataFrame:
+    """Each link between two nodes, once: ``a``, ``b`` and their ``overlap``."""
+    sets = sets.withColumn("label", F.col("node"))
+    postings = _short_postings(sets, min_percent).withColumn("label", F.col("node"))
+    visits = _visits(postings, postings).where(F.col("cell") > F.col("home"))
+    return _search(sets, visits, min_percent, at_home=True, every_link=True)
+
+
 def _connect(sets: DataFrame, min_percent: int) -> DataFrame:
     """The ``label`` of the component of each ``node`` that has a link."""
     postings = _short_postings(sets, min_percent)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from itertools import combinations
 
@@ -56,6 +56,20 @@ def similar_groups(documents: Sequence[tuple], width: int = 5, percent: int = 75
     ]
 
 
+def link_counts(documents: Sequence[tuple]) -> list[tuple]:
+    """Per document: id, the smallest id with the same shingles, and the number of its links."""
+    sets = [frozenset(runs(words(text), 5)) for _, text in documents]
+    ids = defaultdict(list)
+    for (number, _), own in zip(documents, sets):
+        if own and number is not None:
+            ids[own].append(number)
+    n_links = Counter(place for pair in links(sets) for place in pair)
+    return [
+        (number, min(ids[sets[place]], default=number), n_links[place])
+        for place, (number, _) in enumerate(documents)
+    ]
+
+
 def contamination(documents: Iterable[tuple], items: Iterable[tuple]) -> list[tuple]:
     """Per document: id, number of words, places of the hit words, items and verdict."""
     pattern, windows = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", defaultdict(set)

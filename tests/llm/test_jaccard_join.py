@@ -11,7 +11,12 @@ from hypothesis import strategies as st
 from buyerlens.llm import jaccard_join, queries
 from buyerlens.llm.components import connected_components
 from buyerlens.llm.divide_skip import Cell, ShingleSet
-from buyerlens.llm.jaccard_join import drop_near_duplicates, similar_groups, similar_pairs
+from buyerlens.llm.jaccard_join import (
+    drop_near_duplicates,
+    link_counts,
+    similar_groups,
+    similar_pairs,
+)
 from buyerlens.llm.words import Words
 from buyerlens.operators.joins import BROADCAST_BYTES, PROBED_SHARE
 from buyerlens.sources.workspace import local_table
@@ -103,6 +108,17 @@ def test_no_link_between_different_sets_is_lost(spark, tangle):
     assert_same_rows(similar_pairs(with_clashes(spark, tangle, DOCUMENTS)).collect(), expected)
 
 
+@pytest.mark.usefixtures("tiny_cells")
+def test_links_are_counted_with_all_copies(spark, tangle):
+    documents = [*ODD_DOCUMENTS, *((1000 + number, text) for number, text in tangle)]
+    found = link_counts(with_clashes(spark, documents, DOCUMENTS))
+    assert_same_rows(found.collect(), brute_force.link_counts(documents))
+
+
+def test_an_empty_table_has_no_links_to_count(spark):
+    assert link_counts(with_clashes(spark, [], DOCUMENTS)).collect() == []
+
+
 @pytest.mark.parametrize("documents", [ODD_DOCUMENTS, ODD_DOCUMENTS[:3], []], ids=len)
 def test_odd_rows(spark, documents):
     found = similar_groups(with_clashes(spark, documents, DOCUMENTS))
