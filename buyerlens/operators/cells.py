@@ -60,6 +60,11 @@ def cells_within_reach(searchers: DataFrame, levels: Sequence[DataFrame], dims:
     return visits
 
 
+def cell_number(cell: Column) -> Column:
+    """The last digits of a cell's name as a number, so that cells can be dealt to tasks in turn."""
+    return F.conv(F.lpad(F.right(cell, F.lit(12)), 12, "0"), 4, 10).cast("int")
+
+
 def _describe_cells(placed: DataFrame, dims: int) -> DataFrame:
     """Each cell's size and bounding box, and the quartiles along the axis where it varies most."""
 

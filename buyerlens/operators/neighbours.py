@@ -2,7 +2,8 @@
 
 Customers are sorted into cells of a bounded size, and each first searches its own cell. The
 farthest neighbour found there bounds how far a better one can be, and the customer then visits
-just the cells within that distance.
+just the cells within that distance. Cells are large, which keeps levels and visits few, and a task
+prunes the same way among the small boxes of its cell.
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -18,23 +21,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.operators.arrow import split_by_key, to_lists, to_matrix
-from buyerlens.operators.cells import cells_within_reach, cut_into_cells
+from buyerlens.operators.cell_search import SLACK, Box
+from buyerlens.operators.cells import cell_number, cells_within_reach, cut_into_cells
 from buyerlens.operators.joins import lookup_join
 from buyerlens.operators.ranking import top_per_group
 from buyerlens.session import shuffle_partitions
 from buyerlens.sources.workspace import checkpoint, checkpoint_with
 
 _SEARCHER = ["cell", "customer_id", "vector", "radius"]
-_SEARCHERS_AT_ONCE = 64
+_SMALL_CELL = 4096
 _MIN_RESIDENTS_PER_TASK = 1000
 # A cell with more visitors than so many times the cell size is copied, to share them out.
-_VISITORS_PER_PLACE = 8
-# Bounds are widened by this share, so that rounding cannot hide a neighbour.
-_SLACK = 1e-12
+_VISITORS_PER_PLACE = 2
 
 
 def nearest_neighbours(
-    points: DataFrame, dims: int, n: int = 5, cell_size: int = 4096
+    points: DataFrame, dims: int, n: int = 5, cell_size: int = 100_000
 ) -> DataFrame:
     """For each ``customer_id``, the ``n`` others with the nearest ``vector``, ties by their id."""
     if cell_size <= n:
@@ -58,14 +60,16 @@ def _among_residents(
     residents: DataFrame, size: int, dims: int, n: int, cell_size: int
 ) -> DataFrame:
     """Each resident's best ``n`` neighbours in its own cell and in every cell within reach."""
-    placed, levels = cut_into_cells(residents, size, dims, cell_size)
     # An explicit number keeps Spark from merging partitions that have few bytes but much work.
     worthwhile = math.ceil((size + 1) / _MIN_RESIDENTS_PER_TASK)
     n_tasks = min(shuffle_partitions(residents.sparkSession), worthwhile)
+    # Smaller cells where full ones would leave tasks without any.
+    cell_size = min(cell_size, max(size // n_tasks, _SMALL_CELL, n + 1))
+    placed, levels = cut_into_cells(residents, size, dims, cell_size)
     results = _search(placed, placed, n, n_tasks)
     if levels:
         results = checkpoint(results)
-        radius = F.least("radius", F.get("distances", n - 1)) * (1 + _SLACK)
+        radius = F.least("radius", F.get("distances", n - 1)) * (1 + SLACK)
         searchers = results.select(
             "customer_id", "vector", radius.alias("radius"), F.col("cell").alias("home")
         )
@@ -105,10 +109,13 @@ def _search(residents: DataFrame, searchers: DataFrame, n: int, n_tasks: int) ->
     """Add each searcher's nearest residents of its ``cell``, within its radius, nearest first."""
     schema = residents.select(*_SEARCHER).schema.toNullable().toDDL()
     id_type = residents.schema["customer_id"].dataType.simpleString()
+    # By hash, a few large cells would fall very unevenly.
+    name, copy = (F.get(F.split("cell", "/"), part) for part in range(2))
+    task = cell_number(name) + F.zeroifnull(copy.cast("int"))
     return (
         residents.select(*_SEARCHER, F.lit(False).alias("searching"))
         .unionByName(searchers.select(*_SEARCHER, F.lit(True).alias("searching")))
-        .repartition(n_tasks, "cell")
+        .repartitionById(n_tasks, task)
         .sortWithinPartitions("cell", "searching")
         .mapInArrow(
             partial(_search_cells, n=n),
@@ -119,58 +126,30 @@ def _search(residents: DataFrame, searchers: DataFrame, n: int, n_tasks: int) ->
 
 def _search_cells(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
     """Hold one cell's residents, which come first, while its searchers stream past."""
-    current, pieces = None, []
-    for (cell, searching), piece in split_by_key(batches, ["cell", "searching"]):
-        if cell != current:
-            current, pieces = cell, []
-        if searching:
-            residents = pa.concat_batches(pieces).sort_by("customer_id")
-            yield _nearest(residents, piece.select(_SEARCHER), n)
-        else:
-            pieces.append(piece)
-
-
-def _nearest(residents: pa.RecordBatch, searchers: pa.RecordBatch, n: int) -> pa.RecordBatch:
-    known, asked = to_matrix(residents["vector"]), to_matrix(searchers["vector"])
+    roles = groupby(split_by_key(batches, ["cell", "searching"]), itemgetter(0))
+    for (_, searching), pieces in roles:
+        if not searching:
+            residents = pa.concat_batches([piece for _, piece in pieces]).sort_by("customer_id")
+            box = Box(to_matrix(residents["vector"]))
+            continue
+        for _, piece in pieces:
+            yield _nearest(residents["customer_id"], box, piece.select(_SEARCHER), n)
+
+
+def _nearest(ids: pa.Array, box: Box, searchers: pa.RecordBatch, n: int) -> pa.RecordBatch:
+    asked = to_matrix(searchers["vector"])
     # The spare place is for the searcher itself.
-    seekers, found = _shortlist(known, asked, searchers["radius"].to_numpy(), n + 1)
-    own_place = pc.index_in(searchers["customer_id"], residents["customer_id"]).fill_null(-1)
+    seekers, found = box.shortlist(asked, searchers["radius"].to_numpy(), n + 1)
+    own_place = pc.index_in(searchers["customer_id"], ids).fill_null(-1)
     is_other = found != own_place.to_numpy()[seekers]
     seekers, found = seekers[is_other], found[is_other]
 
-    distances = np.linalg.norm(known[found] - asked[seekers], axis=1)
-    rank = np.arange(len(seekers)) - np.searchsorted(seekers, seekers)
-    kept = np.lexsort((found, distances, seekers))[rank < n]
-    lengths = np.bincount(seekers[kept], minlength=len(asked))
-    neighbour_ids = to_lists(residents["customer_id"].take(found[kept]), lengths)
+    distances = np.linalg.norm(box.points[found] - asked[seekers], axis=1)
+    order = np.lexsort((found, distances, seekers))
+    lengths = np.bincount(seekers, minlength=len(asked))
+    rank = np.arange(len(order)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    kept, lengths = order[rank < n], np.minimum(lengths, n)
+    neighbour_ids = to_lists(ids.take(found[kept]), lengths)
     return searchers.append_column("neighbour_ids", neighbour_ids).append_column(
         "distances", to_lists(distances[kept], lengths)
     )
-
-
-def _shortlist(
-    known: np.ndarray, asked: np.ndarray, radii: np.ndarray, places: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Indexes into ``asked`` and ``known`` that cover each row's nearest ``places`` in reach.
-
-    Squared distances come from one matrix product. If the known points are split into ``places``
-    parts, the worst of the parts' minima bounds the last place, so nothing has to be sorted.
-    """
-    known, asked = known - known[0], asked - known[0]
-    known_squares, asked_squares = (known**2).sum(axis=1), (asked**2).sum(axis=1)
-    left = np.column_stack([asked, asked_squares, np.ones(len(asked))])
-    right = np.vstack([-2 * known.T, np.ones(len(known)), known_squares])
-    slack = _SLACK * (asked_squares + known_squares.max())
-    # Dealing the points to the parts in turn gives each part some from every corner of the cell.
-    dealt = np.argsort(np.arange(len(known)) % places)
-    right, parts = right[:, dealt], np.unique(np.arange(places) * len(known) // places)
-
-    hits = []
-    for start in range(0, len(asked), _SEARCHERS_AT_ONCE):
-        rows = slice(start, start + _SEARCHERS_AT_ONCE)
-        squares = left[rows] @ right
-        last_place = np.minimum.reduceat(squares, parts, axis=1).max(axis=1)
-        bounds = np.minimum(last_place, radii[rows] ** 2) + slack[rows]
-        hits.append(np.flatnonzero(squares <= bounds[:, None]) + start * len(known))
-    seekers, found = np.divmod(np.concatenate(hits), len(known))
-    return seekers, dealt[found]

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from buyerlens.operators import neighbours
+from buyerlens.operators import cell_search, neighbours
 from buyerlens.operators.features import LOG_FEATURES
 from buyerlens.operators.neighbours import nearest_neighbours
 from buyerlens.sources.workspace import local_table
@@ -61,6 +61,20 @@ def test_the_visitors_of_a_popular_cell_are_shared_out(spark, monkeypatch):
     assert sum(loads) > 3000 and max(loads) < 2 * 40
 
 
+@pytest.mark.parametrize("points_per_box", [2, 16])
+def test_the_boxes_of_a_cell_hide_no_neighbour(monkeypatch, points_per_box):
+    monkeypatch.setattr(cell_search, "_POINTS_PER_BOX", points_per_box)
+    draw = np.random.default_rng(0)
+    points = 1e6 + np.vstack([draw.normal(size=(300, 3)), draw.integers(0, 3, (100, 3))])
+    asked = np.vstack([points, 1e6 + draw.normal(0, 30, (50, 3))])
+    radii = draw.choice([0, 0.4, 1, np.inf], len(asked))
+    distances = np.linalg.norm(asked[:, None] - points, axis=2)
+    wanted = distances <= np.minimum(np.sort(distances)[:, 5], radii)[:, None]
+
+    found = list(zip(*cell_search.Box(points).shortlist(asked, radii, 6)))
+    assert len(set(found)) == len(found) and set(zip(*np.nonzero(wanted))) <= set(found)
+
+
 def test_fewer_customers_than_neighbours_asked_for(spark):
     vectors = [[0.0], [1.0], [1.0]]
     assert_true_neighbours(search(spark, vectors), pd.DataFrame(vectors))
