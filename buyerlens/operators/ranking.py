@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from buyerlens.operators.joins import lookup_join
 from buyerlens.sources.workspace import checkpoint
 
 Ordering = Sequence[Column | str]
 
+_RANGE = ("_group", "_range")
+
 
 def top_per_group(
     frame: DataFrame, by: Sequence[str], order: Ordering, n: int, name: str = "rank"
@@ -33,40 +36,52 @@ def running_totals(
     shifted by the subtotals of the ranges before it, of which there is one per partition. ``order``
     must tell all rows of a group apart, which also keeps the ranges even.
     """
-    ranges = frame.repartitionByRange(*by, *order).withColumns(
-        {"_group": F.struct(F.lit(0), *by), "_range": F.spark_partition_id(), **amounts}
-    )
-    ranges = checkpoint(ranges)
+    ranges = checkpoint(_named(frame.repartitionByRange(*by, *order), by).withColumns({**amounts}))
 
-    group = Window.partitionBy("_group")
-    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    group, earlier = Window.partitionBy("_group"), _earlier_ranges()
     shifts = (
-        ranges.groupBy("_group", "_range")
+        ranges.groupBy(*_RANGE)
         .agg(*[F.sum(name).alias(name) for name in amounts])
         .select(
-            "_group",
-            "_range",
+            *_RANGE,
             *[F.sum(name).over(earlier).alias(f"_before_{name}") for name in amounts],
             *[F.sum(name).over(group).alias(f"{name}_total") for name in amounts],
         )
     )
 
     so_far = (
-        Window.partitionBy("_group", "_range")
+        Window.partitionBy(*_RANGE)
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     totals = {name: F.sum(name).over(so_far) + F.zeroifnull(f"_before_{name}") for name in amounts}
     return (
-        ranges.join(shifts, ["_group", "_range"])
+        ranges.join(shifts, list(_RANGE))
         .withColumns(totals)
-        .drop("_group", "_range", *[f"_before_{name}" for name in amounts])
+        .drop(*_RANGE, *[f"_before_{name}" for name in amounts])
     )
 
 
 def with_rank(frame: DataFrame, order: Ordering, name: str, by: Sequence[str] = ()) -> DataFrame:
-    """Number the rows of each group from 1 without gaps; ``<name>_total`` is the group's size."""
-    return running_totals(frame, order, {name: F.lit(1)}, by)
+    """Number the rows of each group from 1 without gaps; ``<name>_total`` is the group's size.
+
+    The rows are shuffled once, into consecutive ranges of the order, and numbered where they lie.
+    Each range is then shifted by the sizes of those before it.
+    """
+    ranges = frame.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    ranges = checkpoint(_named(ranges, by).withColumn(name, F.monotonically_increasing_id()))
+    before = F.zeroifnull(F.sum("size").over(_earlier_ranges()))
+    shifts = (
+        ranges.groupBy(*_RANGE)
+        .agg(F.count("*").alias("size"), F.min(name).alias("first"))
+        .select(
+            *_RANGE,
+            (before + 1 - F.col("first")).alias("_shift"),
+            F.sum("size").over(Window.partitionBy("_group")).alias(f"{name}_total"),
+        )
+    )
+    shifted = lookup_join(ranges, shifts, _RANGE, stored=True)
+    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop(*_RANGE, "_shift")
 
 
 def value_distribution(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -81,3 +96,12 @@ def value_distribution(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
         .agg(F.count("*").alias("n_equal"))
     )
     return running_totals(counts, ["value"], {"n_up_to": F.col("n_equal")}, by=["feature"])
+
+
+def _named(ranges: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add each row's group, as a struct that is never null, and the number of its range."""
+    return ranges.withColumns({"_group": F.struct(F.lit(0), *by), "_range": F.spark_partition_id()})
+
+
+def _earlier_ranges() -> WindowSpec:
+    return Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

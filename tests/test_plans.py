@@ -9,6 +9,7 @@ from buyerlens.operators.cleaning import valid_lines
 from buyerlens.operators.csv_records import HEADER
 from buyerlens.operators.customers import customer_totals, purchase_facts
 from buyerlens.operators.joins import BROADCAST_BYTES, matching, unseen
+from buyerlens.operators.ranking import with_rank
 from buyerlens.plans import inputs
 from buyerlens.sources.fact_table import new_facts, write_facts
 from buyerlens.sources.invoice_csv import read_invoice_csv
@@ -92,6 +93,12 @@ def test_the_profile_of_all_columns_takes_one_scan(spark, data_dirs, plan_of):
     assert count_steps(plan, "Scan parquet") == 1
 
 
+def test_sorted_ranges_are_ranked_where_they_lie(spark, plan_of):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = plan_of(with_rank(spark.range(1000), ["id"], "place"))
+    assert count_steps(plan, "Exchange") == count_steps(plan, "Window") == 0
+
+
 def test_samples_are_cut_before_the_shuffle(spark, data_dirs, plan_of):
     plan = plan_of(profiles.cluster_sample(inputs.exports(spark, data_dirs["small"]), ["run_date"]))
     assert "row_number(), 10, Partial" in plan
