@@ -48,12 +48,15 @@ class Outage(RuntimeError):
 
 
 def start_session() -> SparkSession:
-    """A local session in a zone with daylight saving, which must have no effect on any result."""
+    """A local session in a zone with daylight saving, which must have no effect on any result.
+
+    As on a cluster, a task that fails is tried again.
+    """
     quick_start = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     return build_session(
         "buyerlens-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
