@@ -24,6 +24,7 @@ from buyerlens.sources.workspace import checkpoint
 # Rows within this share of the largest footrule distance are too alike for it to tell apart.
 _ALIKE = 0.25
 _ROWS_PER_PRODUCT = 2048
+_TILE = ("route", "shard", "block")
 
 
 @dataclass(frozen=True)
@@ -71,6 +72,7 @@ class PermutationIndex:
         rerank_at_least: int = 256,
         shard_rows: int = 8192,
         block_rows: int = 4096,
+        probes: int | None = None,
         id_column: str = "vec_id",
         vector_column: str = "embedding",
     ) -> DataFrame:
@@ -81,27 +83,32 @@ class PermutationIndex:
         than ``rerank_at_least``, all that tie with those, and all with nearly its own permutation.
         A share of 1 makes the search exact. ``score`` is the cosine in double precision.
 
+        With ``probes``, rows are sharded by their nearest pivot, and a query meets only the shards
+        of so many of its own pivots. That spares most of the work where vectors form clusters, but
+        misses neighbours where they do not; ``recall`` tells which. A popular pivot just has more
+        shards and blocks.
+
         Ties go to the smaller id. Rows with the query's own id are no candidates. Otherwise
         repeated rows each count, as queries and as neighbours. Either side may be empty.
         """
         asked = _usable(queries, id_column, vector_column)
         asked = asked.where(F.size("vector") == self.pivots.shape[1])
         asked = _permuted(asked, self.pivots, self.n_nearest)
-        n_shards = max(1, math.ceil(self.n_rows / shard_rows))
-        n_blocks = max(1, math.ceil(asked.count() / block_rows))
-        n_tasks = min(4 * n_shards * n_blocks, shuffle_partitions(queries.sparkSession))
         n_pivots = len(self.pivots)
+        indexed, n_shards = _routed(self.rows, probes and 1, n_pivots, shard_rows)
+        asked, n_blocks = _routed(asked, probes, n_pivots, block_rows)
+        n_tasks = min(4 * int(n_shards @ n_blocks), shuffle_partitions(queries.sparkSession))
 
         def tiles(rows: DataFrame, shard: Column, block: Column):
             placed = rows.withColumn("shard", shard).withColumn("block", block)
-            return placed.repartition(n_tasks, "shard", "block").groupBy("shard", "block")
+            return placed.repartition(n_tasks, *_TILE).groupBy(*_TILE)
 
         def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
             n_reranked = max(math.ceil(rerank_share * len(shard)), rerank_at_least, k)
             return _search_shard(shard, block, n_pivots, n_reranked, k)
 
         found = (
-            tiles(self.rows, _one_of(n_shards), _each_of(n_blocks))
+            tiles(indexed, _one_of(n_shards), _each_of(n_blocks))
             .cogroup(tiles(asked, _each_of(n_shards), _one_of(n_blocks)))
             .applyInArrow(search_tile, "row long, query_id long, vec_id long, score double")
         )
@@ -112,16 +119,30 @@ class PermutationIndex:
         """The share of the true neighbours that ``search`` finds under the given settings."""
         pair = ["query_id", "vec_id"]
         found = self.search(queries, k, **settings).select(*pair, F.lit(1).alias("hit")).distinct()
-        exact = self.search(queries, k, **settings | {"rerank_share": 1})
+        exact = self.search(queries, k, **settings | {"rerank_share": 1, "probes": None})
         return exact.join(found, pair, "left").agg(F.avg(F.zeroifnull("hit"))).first()[0]
 
 
-def _one_of(n: int) -> Column:
-    return F.pmod(F.hash("row"), F.lit(n))
+def _routed(
+    rows: DataFrame, probes: int | None, n_pivots: int, part_rows: int
+) -> tuple[DataFrame, np.ndarray]:
+    """Each row on the ``route`` of each of its first pivots, and the parts that each route needs.
+
+    Without ``probes`` all rows take the same route.
+    """
+    route = F.explode(F.slice("permutation", 1, probes)) if probes else F.lit(0)
+    routed, n_parts = rows.withColumn("route", route), np.ones(n_pivots if probes else 1, np.int64)
+    for number, n_rows in routed.groupBy("route").count().collect():
+        n_parts[number] = math.ceil(n_rows / part_rows)
+    return routed, n_parts
+
+
+def _one_of(n_parts: np.ndarray) -> Column:
+    return F.pmod(F.hash("row"), F.get(F.lit(n_parts), "route"))
 
 
-def _each_of(n: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+def _each_of(n_parts: np.ndarray) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.get(F.lit(n_parts), "route") - 1))
 
 
 def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:

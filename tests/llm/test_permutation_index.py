@@ -69,3 +69,21 @@ def test_odd_rows_ties_and_too_few_candidates(spark):
 def test_nothing_to_find(spark, rows):
     table = with_clashes(spark, rows, EMBEDDINGS)
     assert PermutationIndex.build(table).search(table, 5).collect() == []
+
+
+def test_probes_search_clusters_in_few_shards_of_bounded_size(spark):
+    draw = np.random.default_rng(0)
+    cluster = np.append(draw.integers(1, 60, 2000), np.zeros(1000, int))
+    matrix = draw.normal(size=(60, 16))[cluster] + draw.normal(0, 0.1, (3000, 16))
+    vectors = spark.createDataFrame(
+        list(enumerate(matrix.tolist())), "vec_id long, embedding array<double>"
+    )
+    index = PermutationIndex.build(vectors, n_pivots=64, n_nearest=16)
+    asked = vectors.where("vec_id % 50 = 0")
+    found = index.search(asked, 5, shard_rows=200, block_rows=8, probes=2).collect()
+
+    unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    nearest = np.argsort(-unit[::50] @ unit.T)[:, 1:6]
+    expected = {(50 * n, other) for n, others in enumerate(nearest) for other in others}
+    assert len(found) == 300 and {(row.query_id, row.vec_id) for row in found} == expected
+    assert index.search(asked.limit(0), 5, probes=2).collect() == []
