@@ -1,4 +1,4 @@
-"""Decide which branches of one page layout stay, by what the site's style tree says of its nodes."""
+"""Decide which branches of a page layout stay, by what the style tree says of their nodes."""
 
 from __future__ import annotations
 
