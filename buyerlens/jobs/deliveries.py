@@ -41,11 +41,12 @@ def merge_into_sales(delivery: DataFrame, sales_path: str) -> None:
     just the missing lines are added. A table that does not exist yet is started. One merge at a
     time may write to a table.
     """
-    sales = clean_lines(delivery)
+    sales = clean_lines(delivery, by_month=True)
     if exists(delivery.sparkSession, sales_path):
         sales, found = checkpoint_with(sales, months=F.collect_set("month_year"))
         stored = read_sales(delivery.sparkSession, sales_path)
-        sales = unseen(sales, stored.where(F.col("month_year").isin(found["months"])), ["line_id"])
+        same_months = stored.where(F.col("month_year").isin(found["months"]))
+        sales = unseen(sales, same_months, ["line_id"])
     append_sales(sales, sales_path)
 
 

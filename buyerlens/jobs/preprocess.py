@@ -29,7 +29,7 @@ def clean_table(
 ) -> DataFrame:
     """Clean a Parquet table of raw lines, and overwrite the sales table with the result."""
     raw = read_checked(spark, raw_path, RAW_LINES)
-    write_sales(clean_lines(raw, date_formats=date_formats), sales_path)
+    write_sales(clean_lines(raw, date_formats=date_formats, by_month=True), sales_path)
     return read_sales(spark, sales_path)
 
 
@@ -64,7 +64,7 @@ def preprocess_csv(
     """
     contents = load_csv(spark, csv_path, output, by_header)
     records = contents.records.select(*RAW_LINES.names)
-    write_sales(clean_lines(records, date_formats=date_formats), f"{output}/sales")
+    write_sales(clean_lines(records, date_formats=date_formats, by_month=True), f"{output}/sales")
     sales = read_sales(spark, f"{output}/sales")
 
     columns = publish(quality.missing_profile(records), f"{output}/report/columns")

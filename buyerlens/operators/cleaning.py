@@ -12,10 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buyerlens.functions.dates import STANDARD_FORMAT, month_of, parse_time
+from buyerlens.functions.dates import STANDARD_FORMAT, day_of, month_of, parse_time
 from buyerlens.functions.money import line_total
 from buyerlens.functions.text import normalise_text, row_digest
 from buyerlens.operators.columns import with_columns_once
+from buyerlens.operators.copies import drop_copies
 from buyerlens.schemas import RAW_COLUMNS, RAW_LINES, STORED_SALES, require_schema
 
 
@@ -81,6 +82,7 @@ def clean_lines(
     required: Sequence[str] = RAW_COLUMNS,
     keep: Column | None = None,
     date_formats: Sequence[str] = (STANDARD_FORMAT,),
+    by_month: bool = False,
 ) -> DataFrame:
     """Turn raw invoice lines into sales.
 
@@ -88,10 +90,15 @@ def clean_lines(
     ``keep`` replaces the rule that only purchases count; with ``is_return()`` the result holds the
     returns, whose quantity and total are negative.
 
-    The cheap rules reach the scan, copies collapse in each task before the one shuffle, and dates
-    and totals are parsed once per distinct line.
+    The cheap rules reach the scan, and the lines are shuffled once. With ``by_month`` that shuffle
+    also gathers each month's lines, ready to be stored in the sales table.
     """
-    return conform(_wanted(raw, required, keep).distinct(), date_formats)
+    lines = _wanted(raw, required, keep)
+    if not by_month:
+        return conform(drop_copies(lines), date_formats)
+    month = F.trunc(day_of(parse_time("invoice_date", date_formats)), "month")
+    distinct = drop_copies(lines.withColumn("month", month), "month")
+    return conform(distinct.drop("month"), date_formats)
 
 
 def clean_figures(raw: DataFrame, *, keep: Column | None = None) -> DataFrame:
@@ -101,7 +108,7 @@ def clean_figures(raw: DataFrame, *, keep: Column | None = None) -> DataFrame:
     lines that agree in the seven other values.
     """
     digested = _wanted(raw, RAW_COLUMNS, keep).withColumn("description", F.xxhash64("description"))
-    return conform(digested.distinct()).drop("description", "line_id")
+    return conform(drop_copies(digested)).drop("description", "line_id")
 
 
 def _wanted(raw: DataFrame, required: Sequence[str], keep: Column | None) -> DataFrame:

@@ -103,15 +103,17 @@ def features_of_feed_buyers(history: DataFrame, feed: DataFrame) -> DataFrame:
 def _tallies_per_country(sales: DataFrame) -> DataFrame:
     """Per customer a row of sums for each country, and a row without a country that has counts.
 
-    Countries, invoices and products are all found in the same pass over the sales. The first
-    shuffle is keyed by them, which spreads the lines of a dominant buyer over all tasks.
+    The first shuffles are keyed by country, invoice or product too, which spreads the lines of a
+    dominant buyer over all tasks. Pairs of customer and product are nearly as many as the lines,
+    so they get a pass of their own, in which they carry no sums.
     """
 
     def per_country(measure: str) -> Column:
         return F.when(F.grouping("country") == 0, F.col(measure))
 
-    details = ("country", "invoice_no", "stock_code")
-    summed = ("monetary", "total_quantity", "n_lines")
+    details = ("country", "invoice_no")
+    summed = ("monetary", "total_quantity", "n_lines", "product_diversity")
+    n_products = F.count_distinct("stock_code").alias("product_diversity")
     return (
         sales.fillna({"country": countries.UNKNOWN})
         .groupingSets([("customer_id", detail) for detail in details], "customer_id", *details)
@@ -122,13 +124,13 @@ def _tallies_per_country(sales: DataFrame) -> DataFrame:
             F.sum(per_country("quantity")).alias("total_quantity"),
             F.count(per_country("quantity")).alias("n_lines"),
         )
+        .unionByName(sales.groupBy("customer_id").agg(n_products), allowMissingColumns=True)
         .groupBy(*FEATURE_KEY)
         .agg(
             F.min("first_purchase").alias("first_purchase"),
             F.max("last_purchase").alias("last_purchase"),
             *[F.sum(name).alias(name) for name in summed],
             F.count("invoice_no").alias("frequency"),
-            F.count("stock_code").alias("product_diversity"),
         )
     )
 

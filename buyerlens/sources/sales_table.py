@@ -1,27 +1,28 @@
-"""The cleaned sales table: Parquet, with one folder per month."""
+"""The cleaned sales table: Parquet, with one folder per month.
+
+Sales are written where they lie, as one file per task and month. Those from ``clean_lines`` with
+``by_month`` give few files of whole invoices, which readers can collapse before they shuffle.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from buyerlens.schemas import SALES, STORED_SALES
-from buyerlens.session import shuffle_partitions
 from buyerlens.sources.files import overwrite
 
-_MIN_LOTS_PER_MONTH = 3
-
 
 def write_sales(sales: DataFrame, path: str) -> None:
     """Replace the table with ``sales``."""
-    overwrite(_by_month(sales)).partitionBy("month_year").parquet(path)
+    _save(overwrite(sales.select(*STORED_SALES.names)), path)
 
 
 def append_sales(sales: DataFrame, path: str) -> None:
     """Add files to the months that ``sales`` has lines for. No existing file is touched."""
-    _by_month(sales).write.mode("append").partitionBy("month_year").parquet(path)
+    _save(sales.select(*STORED_SALES.names).write.mode("append"), path)
 
 
 def read_sales(spark: SparkSession, path: str) -> DataFrame:
@@ -39,13 +40,5 @@ def read_foreign_sales(spark: SparkSession, path: str, names: Mapping[str, str])
     )
 
 
-def _by_month(sales: DataFrame) -> DataFrame:
-    """Gather the lines into lots of whole invoices of one month, each of which becomes a file.
-
-    Otherwise every task would leave a sliver of a file in every month, and readers could not
-    collapse an invoice before they shuffle. Rebalancing splits the lots that turn out too large.
-    """
-    lots_per_month = max(_MIN_LOTS_PER_MONTH, shuffle_partitions(sales.sparkSession) // 12)
-    lot = F.pmod(F.xxhash64("customer_id", "invoice_no"), F.lit(lots_per_month))
-    lots = sales.select(*STORED_SALES.names, lot.alias("lot"))
-    return lots.hint("rebalance", "month_year", "lot").drop("lot")
+def _save(writer: DataFrameWriter, path: str) -> None:
+    writer.partitionBy("month_year").parquet(path, compression="zstd")
