@@ -46,7 +46,7 @@ def merge_into_sales(delivery: DataFrame, sales_path: str) -> None:
         sales, found = checkpoint_with(sales, months=F.collect_set("month_year"))
         stored = read_sales(delivery.sparkSession, sales_path)
         same_months = stored.where(F.col("month_year").isin(found["months"]))
-        sales = unseen(sales, same_months, ["line_id"])
+        sales = unseen(sales, same_months, ["line_id"], wide=True)
     append_sales(sales, sales_path)
 
 

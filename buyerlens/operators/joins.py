@@ -106,19 +106,28 @@ def matching(
     return batch, sieve(stored, wanted, keys).join(wanted.distinct(), list(keys))
 
 
-def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+def unseen(
+    batch: DataFrame, stored: DataFrame, keys: Sequence[str], *, wide: bool = False
+) -> DataFrame:
     """The rows of a checkpointed ``batch`` whose key is not stored yet.
 
     Keys are unique on both sides. A small batch leaves the stored table unshuffled, and the keys
     found there are a subset of the batch, hence small too. A large one shuffles only the stored
-    keys that pass its ``sieve``.
+    keys that pass its ``sieve``. Set ``wide`` if the rows are much larger than their keys: the keys
+    are then matched alone, and nearly all new rows stay in the partitions that they are in.
     """
     wanted, seen = batch.select(*keys), stored.select(*keys)
     if _is_small(wanted):
-        seen = F.broadcast(seen.join(F.broadcast(wanted), list(keys), "left_semi"))
-    else:
-        seen = sieve(seen, wanted, keys)
-    return batch.join(seen, list(keys), "left_anti")
+        seen = seen.join(F.broadcast(wanted), list(keys), "left_semi")
+        return batch.join(F.broadcast(seen), list(keys), "left_anti")
+    seen = sieve(seen, wanted, keys)
+    if not wide:
+        return batch.join(seen, list(keys), "left_anti")
+    seen = checkpoint(seen.join(wanted, list(keys)))
+    if _is_small(seen):
+        return batch.join(F.broadcast(seen), list(keys), "left_anti")
+    likely = sieve(batch, seen, keys).join(seen, list(keys), "left_anti")
+    return likely.unionByName(_probe(batch, seen, keys).where("NOT _likely").drop("_likely"))
 
 
 def _probe(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

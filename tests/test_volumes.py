@@ -78,3 +78,16 @@ def test_products_are_counted_apart_from_the_sums(spark, plan_as_run):
     assert {(row.frequency, row.product_diversity) for row in rows} == {(4, 40)}
     plan = plan_as_run(with_recency.call_args.args[0])
     assert re.search(r"Keys \[2\]: \[customer_id#\d+, stock_code#\d+\]\nFunctions: \[\]", plan)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 10_000])
+def test_a_large_merge_shuffles_only_resent_lines(spark, tmp_path, plan_as_run, broadcast_bytes):
+    path = f"{tmp_path}/sales"
+    deliveries.merge_into_sales(raw_table(spark, LINES[:50]), path)
+    with settings(spark, {BROADCAST_BYTES: broadcast_bytes}):
+        with patch.object(deliveries, "append_sales") as append:
+            deliveries.merge_into_sales(raw_table(spark, LINES), path)
+        added = append.call_args.args[0]
+        assert rows_shuffled(plan_as_run(added)) < len(LINES) / 4
+    new = clean_lines(raw_table(spark, LINES[50:]))
+    assert_same_rows(added.select(new.columns).collect(), new.collect())
