@@ -91,3 +91,11 @@ def test_a_large_merge_shuffles_only_resent_lines(spark, tmp_path, plan_as_run,
         assert rows_shuffled(plan_as_run(added)) < len(LINES) / 4
     new = clean_lines(raw_table(spark, LINES[50:]))
     assert_same_rows(added.select(new.columns).collect(), new.collect())
+
+
+def test_a_delivery_for_one_month_is_written_in_bounded_files(spark, tmp_path):
+    march = [line._replace(invoice_date="3/7/24 9:05") for line in LINES]
+    for delivery in (march[:50], march, march):
+        deliveries.merge_into_sales(raw_table(spark, delivery), f"{tmp_path}/sales")
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("sales/*/*.parquet")]
+    assert sum(sizes) == len(march) and max(sizes) < 2 * PER_TASK
