@@ -99,3 +99,16 @@ def test_a_delivery_for_one_month_is_written_in_bounded_files(spark, tmp_path):
         deliveries.merge_into_sales(raw_table(spark, delivery), f"{tmp_path}/sales")
     sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("sales/*/*.parquet")]
     assert sum(sizes) == len(march) and max(sizes) < 2 * PER_TASK
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "full_run_with_restart",
+    ],
+)
+def test_analyses_drop_copies_in_bounded_tasks(spark, tmp_path, name):
+    write_table(tmp_path / "invoice_lines.parquet", "invoice_lines", LINES + LINES[:20])
+    with patch.object(cleaning, "conform", side_effect=Outage) as conform, pytest.raises(Outage):
+        ANALYSES[name](spark, str(tmp_path))
+    assert largest_task(conform.call_args.args[0]) < 2 * PER_TASK
