@@ -105,6 +105,7 @@ def test_a_delivery_for_one_month_is_written_in_bounded_files(spark, tmp_path):
     "name",
     [
         "full_run_with_restart",
+        "segmentation_job",
     ],
 )
 def test_analyses_drop_copies_in_bounded_tasks(spark, tmp_path, name):
