@@ -108,6 +108,7 @@ def test_a_delivery_for_one_month_is_written_in_bounded_files(spark, tmp_path):
         "segmentation_job",
         "fit_save_and_score_feed",
         "scale_feed_customers",
+        "clean_sales",
     ],
 )
 def test_analyses_drop_copies_in_bounded_tasks(spark, tmp_path, name):
