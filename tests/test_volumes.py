@@ -101,6 +101,12 @@ def test_a_delivery_for_one_month_is_written_in_bounded_files(spark, tmp_path):
     assert sum(sizes) == len(march) and max(sizes) < 2 * PER_TASK
 
 
+@pytest.mark.parametrize("clean", [clean_lines, clean_figures])
+def test_even_one_huge_invoice_is_cleaned_in_bounded_tasks(spark, clean):
+    sales = clean(raw_table(spark, [Line(stock_code=str(n)) for n in range(3000)]))
+    assert sales.count() == 3000 and largest_task(sales) < 2 * PER_TASK
+
+
 @pytest.mark.parametrize(
     "name",
     [
