@@ -115,6 +115,7 @@ def test_even_one_huge_invoice_is_cleaned_in_bounded_tasks(spark, clean):
         "fit_save_and_score_feed",
         "scale_feed_customers",
         "clean_sales",
+        "segment_top_products",
     ],
 )
 def test_analyses_drop_copies_in_bounded_tasks(spark, tmp_path, name):
