@@ -116,6 +116,7 @@ def test_even_one_huge_invoice_is_cleaned_in_bounded_tasks(spark, clean):
         "scale_feed_customers",
         "clean_sales",
         "segment_top_products",
+        "rfm_month_end_snapshots",
     ],
 )
 def test_analyses_drop_copies_in_bounded_tasks(spark, tmp_path, name):
