@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.functions.text import commonest
+from buyerlens.operators.copies import drop_copies
 from buyerlens.operators.ranking import with_rank
 from buyerlens.schemas import RAW_COLUMNS
 from buyerlens.sources.workspace import checkpoint_with
@@ -72,9 +73,7 @@ def main_countries(raw: DataFrame) -> DataFrame:
     with_country = F.when(F.col("country").isNotNull(), F.col("n_lines"))
     main_country = commonest(F.col("country"), F.col("n_lines"))
     return (
-        raw.select(*RAW_COLUMNS)
-        .where(F.col("customer_id").isNotNull())
-        .distinct()
+        drop_copies(raw.select(*RAW_COLUMNS).where(F.col("customer_id").isNotNull()))
         .groupBy("customer_id", "country")
         .agg(F.count("*").alias("n_lines"))
         .groupBy("customer_id")

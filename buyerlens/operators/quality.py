@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from buyerlens.functions.dates import KNOWN_FORMATS, parse_time
 from buyerlens.functions.money import sum_where
 from buyerlens.operators.cleaning import is_complete, is_purchase, is_readable, with_parsed_values
+from buyerlens.operators.copies import count_copies
 from buyerlens.schemas import RAW_COLUMNS, SALES_COLUMNS
 
 STAGES = ("raw", "complete", "distinct", "positive", "typed")
@@ -107,4 +108,4 @@ def recover_dates(raw: DataFrame, formats: Sequence[str] = KNOWN_FORMATS) -> Dat
 
 
 def _distinct_lines(raw: DataFrame) -> DataFrame:
-    return with_parsed_values(raw.groupBy(*RAW_COLUMNS).agg(F.count("*").alias("n_copies")))
+    return with_parsed_values(count_copies(raw.select(*RAW_COLUMNS)))

@@ -107,6 +107,12 @@ def test_even_one_huge_invoice_is_cleaned_in_bounded_tasks(spark, clean):
     assert sales.count() == 3000 and largest_task(sales) < 2 * PER_TASK
 
 
+def test_lines_without_a_customer_are_rejected_in_bounded_tasks(spark):
+    guests = [Line(str(n), customer_id=None) for n in range(3000)]
+    rejected = quality.rejected_lines(raw_table(spark, guests))
+    assert rejected.count() == 3000 and largest_task(rejected) < 2 * PER_TASK
+
+
 @pytest.mark.parametrize(
     "name",
     [
