@@ -101,6 +101,12 @@ def test_a_delivery_for_one_month_is_written_in_bounded_files(spark, tmp_path):
     assert sum(sizes) == len(march) and max(sizes) < 2 * PER_TASK
 
 
+def test_a_customers_lines_lie_together_for_later_aggregates(spark):
+    sales = clean_figures(raw_table(spark, LINES))
+    n_pieces = sales.select("customer_id", F.spark_partition_id()).distinct().count()
+    assert n_pieces <= 50 + len(LINES) / PER_TASK
+
+
 @pytest.mark.parametrize("clean", [clean_lines, clean_figures])
 def test_even_one_huge_invoice_is_cleaned_in_bounded_tasks(spark, clean):
     sales = clean(raw_table(spark, [Line(stock_code=str(n)) for n in range(3000)]))
