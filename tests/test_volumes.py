@@ -132,6 +132,7 @@ def test_lines_without_a_customer_are_rejected_in_bounded_tasks(spark):
         "lookalike_customers",
         "segment_feature_contrast",
         "pca_projection",
+        "projection_sample",
     ],
 )
 def test_analyses_drop_copies_in_bounded_tasks(spark, tmp_path, name):
