@@ -133,6 +133,7 @@ def test_lines_without_a_customer_are_rejected_in_bounded_tasks(spark):
         "segment_feature_contrast",
         "pca_projection",
         "projection_sample",
+        "projection_grid",
     ],
 )
 def test_analyses_drop_copies_in_bounded_tasks(spark, tmp_path, name):
