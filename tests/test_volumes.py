@@ -134,6 +134,7 @@ def test_lines_without_a_customer_are_rejected_in_bounded_tasks(spark):
         "pca_projection",
         "projection_sample",
         "projection_grid",
+        "segments_per_country_group",
     ],
 )
 def test_analyses_drop_copies_in_bounded_tasks(spark, tmp_path, name):
