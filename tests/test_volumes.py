@@ -135,6 +135,7 @@ def test_lines_without_a_customer_are_rejected_in_bounded_tasks(spark):
         "projection_sample",
         "projection_grid",
         "segments_per_country_group",
+        "k_sweep",
     ],
 )
 def test_analyses_drop_copies_in_bounded_tasks(spark, tmp_path, name):
