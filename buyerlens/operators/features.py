@@ -14,7 +14,7 @@ from buyerlens.operators.cleaning import clean_figures, valid_lines
 from buyerlens.operators.customers import RFM_COLUMNS, sales_until, with_recency
 from buyerlens.operators.joins import sieve
 from buyerlens.schemas import RAW_COLUMNS
-from buyerlens.sources.workspace import checkpoint_with
+from buyerlens.sources.workspace import checkpoint, checkpoint_with
 
 # The measures with a long right tail. The models see their logarithms.
 SKEWED_MEASURES = (
@@ -94,7 +94,10 @@ def features_of_feed_buyers(history: DataFrame, feed: DataFrame) -> DataFrame:
 
     earlier = sieve(history.select(*RAW_COLUMNS), buyers, ["customer_id"])
     tallies = _tallies_per_country(clean_figures(earlier.unionByName(feed.select(*RAW_COLUMNS))))
-    totals = _with_customer_totals(tallies, "each").join(buyers.drop("last_day"), list(FEATURE_KEY))
+    # Without this checkpoint, the join pushes a filter into just one of the tallies' two passes,
+    # and each of them then shuffles the lines for itself.
+    totals = checkpoint(_with_customer_totals(tallies, "each"))
+    totals = totals.join(buyers.drop("last_day"), list(FEATURE_KEY))
     known = valid_lines(earlier).select("customer_id", F.lit(False).alias("is_new")).distinct()
     totals = totals.join(known, "customer_id", "left").fillna({"is_new": True})
     return with_behaviour(with_recency(totals, today))

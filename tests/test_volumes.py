@@ -50,6 +50,12 @@ def rows_shuffled(plan):
     return sum(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan)))
 
 
+def range_shuffles(plan):
+    were_run = re.findall(r"\bExchange \((\d+)\)", plan.partition("== Initial Plan ==")[0])
+    by_range = re.findall(r"\((\d+)\) Exchange\n.*\nArguments: rangepartitioning", plan)
+    return len(set(were_run) & set(by_range))
+
+
 def largest_task(frame):
     return max(row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect())
 
@@ -80,6 +86,19 @@ def test_products_are_counted_apart_from_the_sums(spark, plan_as_run):
     assert re.search(r"Keys \[2\]: \[customer_id#\d+, stock_code#\d+\]\nFunctions: \[\]", plan)
 
 
+def test_the_lines_of_feed_buyers_are_shuffled_once(spark, tmp_path, plan_as_run):
+    history, feed = (
+        spark.read.parquet(write_table(tmp_path / f"{name}.parquet", "invoice_lines", lines))
+        for name, lines in [("history", LINES[:1500]), ("feed", LINES[1400:])]
+    )
+    frame = type(history)
+    with patch.object(frame, "checkpoint", autospec=True, side_effect=frame.checkpoint) as stored:
+        rows = features.features_of_feed_buyers(history, feed).collect()
+    found = [(row.frequency, row.product_diversity, row.is_new) for row in rows]
+    assert found == [(4, 40, False)] * 50
+    assert sum(range_shuffles(plan_as_run(call.args[0])) for call in stored.call_args_list) == 1
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 10_000])
 def test_a_large_merge_shuffles_only_resent_lines(spark, tmp_path, plan_as_run, broadcast_bytes):
     path = f"{tmp_path}/sales"
